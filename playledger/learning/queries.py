@@ -58,7 +58,7 @@ def cheat_detection(
 def player_clusters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Which of five behavioural segments each player with a session belongs to."""
     rows = materialize(segments.examples(Studio.from_parquet(spark, data_dir).player_dimension), "segments")
-    if rows.isEmpty():
+    if not segments.can_be_split(rows):
         return rows.selectExpr("player_id", "0L as cluster_id")
     return segments.predict(_stored(spark, segments.train(rows), target, "segments"), rows)
 

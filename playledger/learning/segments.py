@@ -26,6 +26,11 @@ def examples(player_dimension: DataFrame) -> DataFrame:
     return player_dimension.where("lifetime_sessions > 0").select("player_id", feature_vector(FEATURES))
 
 
+def can_be_split(rows: DataFrame) -> bool:
+    """Whether any two players differ, which k-means needs."""
+    return rows.select(F.min(F.xxhash64("features")) < F.max(F.xxhash64("features"))).first()[0] is True
+
+
 def train(rows: DataFrame) -> PipelineModel:
     """The scaling that gives every feature the same variance, and k-means centres on that scale."""
     scaler = StandardScaler(inputCol="features", outputCol="point", withMean=True)

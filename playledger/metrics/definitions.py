@@ -16,10 +16,10 @@ TIME_AXES = {SESSIONS: "session_date", TRANSACTIONS: "transaction_date"}
 
 @dataclass(frozen=True)
 class Sum:
-    """The sum of ``value`` over a fact table's rows. It adds up across groups."""
+    """A sum or a count of a fact table's rows, which adds up across groups."""
 
     fact: str
-    value: str
+    aggregate: str
     data_type: str = TOTAL
 
 
@@ -44,15 +44,15 @@ METRICS: dict[str, Sum | Players | Ratio] = {
     "monthly_active_players": Players(SESSIONS),
     "cohort_players": Players(SESSIONS),
     "week4_returned_players": Players(SESSIONS, "week_offset_from_registration = 4"),
-    "session_count": Sum(SESSIONS, "1", "bigint"),
-    "valid_session_count": Sum(SESSIONS, "int(is_valid_session)", "bigint"),
+    "session_count": Sum(SESSIONS, "count(*)", "bigint"),
+    "valid_session_count": Sum(SESSIONS, "count_if(is_valid_session)", "bigint"),
     # Includes idle and other invalid sessions.
-    "play_minutes": Sum(SESSIONS, "session_duration_minutes"),
+    "play_minutes": Sum(SESSIONS, "sum(session_duration_minutes)"),
     "week_4_retention": Ratio("week4_returned_players", "cohort_players"),
-    "net_revenue": Sum(TRANSACTIONS, "net_amount_usd"),
-    "studio_net_revenue": Sum(TRANSACTIONS, "studio_net_revenue_usd"),
+    "net_revenue": Sum(TRANSACTIONS, "sum(net_amount_usd)"),
+    "studio_net_revenue": Sum(TRANSACTIONS, "sum(studio_net_revenue_usd)"),
     # Unsigned, so reversals add to it.
-    "gross_revenue": Sum(TRANSACTIONS, "gross_amount_usd"),
+    "gross_revenue": Sum(TRANSACTIONS, "sum(gross_amount_usd)"),
     "paying_players": Players(TRANSACTIONS, "net_amount_usd > 0"),
     "arppu": Ratio("net_revenue", "paying_players"),
     # Payers need not have played, so this can exceed 1.
@@ -77,7 +77,7 @@ def measures_behind(metrics: Iterable[str]) -> dict[str, Sum | Players]:
 def aggregate(measure: Sum | Players) -> Column:
     """The measure over a group of fact rows."""
     if isinstance(measure, Sum):
-        return F.expr(f"cast(sum({measure.value}) as {measure.data_type})")
+        return F.expr(f"cast({measure.aggregate} as {measure.data_type})")
     return F.expr(f"count(distinct if({measure.condition}, player_id, null))")
 
 

@@ -1,5 +1,6 @@
 """Lookups, range joins and the alignment of aggregates."""
 
+import math
 import operator
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import add_days, week_offset
-from playledger.operators.sizing import fits_broadcast, shuffle_partitions
+from playledger.operators.sizing import fits_broadcast, lane_count, shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 
@@ -36,17 +37,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that would each fill more than half of an average shuffle partition.
+def hot_keys(rows: DataFrame, key: str) -> dict:
+    """The share of rows held by each value of ``key`` that would fill over half a shuffle partition.
 
-    There can be at most twice as many as there are partitions. They are found in a sample, which
-    is enough because they only decide how rows are routed.
+    There can be at most twice as many such values as there are partitions. They are found in a
+    sample, which is enough because they only decide how rows are routed.
     """
     most = 2 * shuffle_partitions(rows.sparkSession)
     sample = rows.select(key).dropna().sample(HOT_KEY_SAMPLE, seed=0)
-    commonest = sample.rollup(key).count().orderBy(F.desc("count")).take(most + 1)
-    sampled = max((count for _, count in commonest), default=0)
-    return [value for value, count in commonest if value is not None and count * most > sampled]
+    commonest = dict(sample.rollup(key).count().orderBy(F.desc("count")).take(most + 1))
+    sampled = commonest.pop(None, 0)
+    return {value: count / sampled for value, count in commonest.items() if count * most > sampled}
 
 
 def join_lookup(
@@ -61,9 +62,9 @@ def join_lookup(
     """Inner- or left-join skewed ``rows`` to a ``lookup`` with few rows per key.
 
     A lookup within the broadcast limit is broadcast. Beyond it both sides are shuffled: rows with
-    a hot or null key are spread over all partitions by the hash of ``spread_by``, and the lookup
-    rows of hot keys are copied to meet them. ``keys_from`` names a cheaper frame with the same
-    spread of keys as ``rows``, in which to find the hot ones.
+    a hot or null key are salted into lanes by the hash of ``spread_by``, in proportion to the key's
+    share, and its lookup rows are copied into each lane. ``keys_from`` names a cheaper frame with
+    the same spread of keys as ``rows``, in which to find the hot ones.
     """
     match = F.col(key) == F.col("_lookup_key")
     if condition is not None:
@@ -71,12 +72,14 @@ def join_lookup(
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:
-        lanes = shuffle_partitions(rows.sparkSession)
-        is_hot = F.col(key).isin(hot_keys(rows if keys_from is None else keys_from, key))
-        lane = F.when(is_hot | F.col(key).isNull(), F.pmod(F.xxhash64(spread_by), F.lit(lanes))).otherwise(0)
-        every_lane = F.sequence(F.lit(0).cast("bigint"), F.when(is_hot, lanes - 1).otherwise(0))
-        rows = rows.withColumn("_lane", lane)
-        lookup = lookup.withColumn("_lookup_lane", F.explode(every_lane))
+        all_lanes = lane_count(rows.sparkSession)
+        lanes = F.when(F.col(key).isNull(), all_lanes).otherwise(1)
+        if shares := hot_keys(rows if keys_from is None else keys_from, key):
+            own_lanes = F.lit([math.ceil(share * all_lanes) for share in shares.values()])
+            by_key = F.map_from_arrays(F.lit(list(shares)), own_lanes)
+            lanes = F.when(F.col(key).isin(*shares), by_key[F.col(key)]).otherwise(lanes)
+        rows = rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes).cast("int"))
+        lookup = lookup.withColumn("_lookup_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         match &= F.col("_lane") == F.col("_lookup_lane")
     joined = rows.join(lookup.withColumnRenamed(key, "_lookup_key"), match, how)
     return joined.drop("_lookup_key", "_lane", "_lookup_lane")

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from playledger.functions.numbers import or_zero, rounded_ratio
 from playledger.operators.joins import join_null_safe
-from playledger.operators.sizing import broadcast_limit, shuffle_partitions
+from playledger.operators.sizing import broadcast_limit, lane_count
 
-CUTS_PER_PARTITION = 8
 MOST_CUTS = 20_000
 BYTES_PER_BLOCK_COUNT = 64
 
@@ -57,10 +56,9 @@ def with_positions(
     names a cheaper frame that holds the same groups and similar values, from which to draw cuts.
     """
     spark = rows.sparkSession
-    lanes = shuffle_partitions(spark)
     source = rows if values_from is None else values_from
     row_count, groups = source.groupBy(*within).count().agg(or_zero(F.sum("count")), F.count("*")).first()
-    cuts = sample_cuts(source, value, min(CUTS_PER_PARTITION * lanes, MOST_CUTS), row_count)
+    cuts = sample_cuts(source, value, min(lane_count(spark), MOST_CUTS), row_count)
     blocked = with_value_block(rows, value, cuts)
 
     counts = blocked.groupBy(*within, "value_block").agg(F.count("*").alias("_block_rows"))
@@ -73,7 +71,7 @@ def with_positions(
         offsets = F.broadcast(offsets)
 
     is_tie = F.col("value_block") % 2 != 0
-    lane = F.when(is_tie, F.pmod(F.xxhash64(*rows.columns), F.lit(lanes))).otherwise(0)
+    lane = F.when(is_tie, F.pmod(F.xxhash64(*rows.columns), F.lit(lane_count(spark)))).otherwise(0)
     in_block = Window.partitionBy("value_block", "_lane").orderBy(value)
     in_group = Window.partitionBy("value_block", "_lane", *within).orderBy(value)
     local = blocked.withColumn("_lane", lane)

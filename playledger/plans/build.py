@@ -33,6 +33,7 @@ LAYERS = (
     ("title_dimension", "player_dimension", "release_facts", "monetization", "cohort_retention"),
     ("title_performance", "studio_kpis", "release_health"),
 )
+TABLE_NAMES = tuple(name for layer in LAYERS for name in layer)
 
 # The column of each table whose sum is used to reconcile one build with another.
 CONTROL_COLUMNS = {
@@ -66,7 +67,7 @@ def build(
     A full build ends by running every declared check. Failures are logged and stored in
     ``quality_results``; they neither stop the build nor remove rows.
     """
-    names = only or [name for layer in LAYERS for name in layer]
+    names = only or TABLE_NAMES
     # The build substitutes stored tables as it goes; the caller's studio keeps reading the feeds.
     studio = Studio(studio.spark, studio.raw, studio.settings)
     stored = build_tables(studio, warehouse, names, run_id, run_at)
@@ -89,7 +90,7 @@ def build_tables(
     ``studio`` reads the stored versions from then on. To resume a stopped run, pass its ``run_id``
     again: the tables it had published are kept. Histories date their changes ``run_at``, or now.
     """
-    if unknown := set(names).difference(*LAYERS):
+    if unknown := set(names).difference(TABLE_NAMES):
         raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
     run_id = run_id or uuid4().hex[:12]
     observed_at = moment(run_at or datetime.now(UTC).replace(tzinfo=None))

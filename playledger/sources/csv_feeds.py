@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.concurrency import run_together
+from playledger.functions.numbers import or_zero
 from playledger.operators.joins import union_all
 from playledger.sources.feeds import FEEDS, SCHEMAS
 from playledger.sources.folders import Versions
@@ -90,12 +91,14 @@ def measure_export(spark: SparkSession, folder: str, feeds: Iterable[str] = FEED
     records = []
     for feed in feeds:
         rows = read_csv_feed(spark, folder, feed)
-        header = F.lit(",".join(rows.columns)).alias("header")
-        records.append(rows.select(F.lit(feed).alias("feed"), header, "_metadata.file_path", "_metadata.file_size"))
-    files = union_all(records).groupBy("feed", "header", "file_path", "file_size").count()
+        labels = (f"'{feed}' as feed", f"'{','.join(rows.columns)}' as header")
+        records.append(rows.selectExpr(*labels, "_metadata.file_path", "_metadata.file_size"))
+        # A row without a file keeps a feed without records in the result.
+        records.append(spark.range(0, 1, 1, 1).selectExpr(*labels))
+    files = union_all(records).groupBy("feed", "header", "file_path", "file_size").agg(F.count("file_path").alias("n"))
     return files.groupBy("feed", "header").agg(
-        F.sum("count").alias("record_count"),
-        F.sum(F.col("file_size") - F.octet_length("header") - len(LINE_END)).alias("record_bytes"),
+        F.sum("n").alias("record_count"),
+        or_zero(F.sum(F.col("file_size") - F.octet_length("header") - len(LINE_END))).alias("record_bytes"),
     )
 
 

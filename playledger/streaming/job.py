@@ -20,6 +20,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -37,7 +38,7 @@ def _with_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[No
 
 
 class StreamJob(ABC):
-    """A job that owns ``folder`` for its checkpoint and tables, and resumes from there.
+    """Follows the feeds in ``landing``. It keeps its checkpoint and tables in ``folder``, and resumes from there.
 
     Subclasses declare the ``columns`` and ``key`` of their result. ``apply`` must read stored
     tables as they were before its batch, so that replaying the batch writes the same rows.
@@ -46,8 +47,9 @@ class StreamJob(ABC):
     columns: str
     key: Sequence[str]
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
+    def __init__(self, spark: SparkSession, landing: str, folder: str, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
+        self.landing = landing
         self.folder = folder
         self.settings = settings
         self.table = self.change_log("result", self.columns, self.key)
@@ -67,17 +69,17 @@ class StreamJob(ABC):
     def change_log(self, name: str, columns: str, key: Sequence[str] = ()) -> ChangeLog:
         return ChangeLog(self.spark, f"{self.folder}/{name}", columns, key)
 
-    def start(self, landing: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
-        """Follow ``landing`` at intervals of ``every``, or else until the files now there are done."""
+    def start(self, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
+        """Run at intervals of ``every``, or else until the files that have landed so far are done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        rows = self.source(partial(stream_feed, self.spark, landing, files_per_batch=files_per_batch))
+        rows = self.source(partial(stream_feed, self.spark, self.landing, files_per_batch=files_per_batch))
         writer = rows.writeStream.outputMode("update").foreachBatch(self.apply).trigger(**trigger)
         with _with_defaults(self.spark, STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def catch_up(self, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
         """Process all files that have landed since the last run, and return the result."""
-        self.start(landing, files_per_batch).awaitTermination()
+        self.start(files_per_batch).awaitTermination()
         return self.result()
 
 

@@ -17,24 +17,32 @@ from playledger.warehouse import cleaning, facts, layouts
 
 
 class SessionFactsStream(StreamJob):
-    """Keeps the session facts current, against the player and release feeds in ``data_dir``.
+    """Keeps the session facts current, against the player and release feeds in ``static_dir``.
 
-    Those two are read afresh for every batch, and should be loaded ahead of the sessions.
+    That is the landing folder unless another is given. The two feeds are read afresh for every
+    batch, and should be loaded ahead of the sessions.
     """
 
     columns = layouts.SESSION_FACTS.columns
     key = ("session_id",)
 
-    def __init__(self, spark: SparkSession, folder: str, data_dir: str, settings: Settings = DEFAULTS) -> None:
-        super().__init__(spark, folder, settings)
-        self.data_dir = data_dir
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing: str,
+        folder: str,
+        settings: Settings = DEFAULTS,
+        static_dir: str | None = None,
+    ) -> None:
+        super().__init__(spark, landing, folder, settings)
+        self.static_dir = static_dir or landing
 
     def source(self, feeds: Feeds) -> DataFrame:
         return winning_deliveries(feeds("raw_play_sessions"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        players = cleaning.clean_players(read_feed(self.spark, self.data_dir, "raw_players"))
-        releases = cleaning.clean_releases(read_feed(self.spark, self.data_dir, "raw_releases"))
+        players = cleaning.clean_players(read_feed(self.spark, self.static_dir, "raw_players"))
+        releases = cleaning.clean_releases(read_feed(self.spark, self.static_dir, "raw_releases"))
         with cached(batch) as batch:
             rows = facts.session_facts(facts.enrich_sessions(batch, players, self.settings), releases, self.settings)
             # The delete takes effect when the new winner has no known player, and so no row of its own.
