@@ -53,8 +53,12 @@ def status_transitions(status_history: DataFrame) -> DataFrame:
     return (
         status_history.withColumn("to_status", successor)
         .dropna(subset="valid_to")
-        .groupBy(month_of("valid_to").alias("transition_month"), F.col("account_status").alias("from_status"), "to_status")
-        .agg(F.count("*").alias("transitions"), F.avg(days_between("valid_from", "valid_to")).alias("avg_days_in_status"))
+        .groupBy(
+            month_of("valid_to").alias("transition_month"), F.col("account_status").alias("from_status"), "to_status"
+        )
+        .agg(
+            F.count("*").alias("transitions"), F.avg(days_between("valid_from", "valid_to")).alias("avg_days_in_status")
+        )
     )
 
 
@@ -79,7 +83,8 @@ def status_forecast(extracts: DataFrame, steps: int = 12) -> DataFrame:
     )
     rate = "coalesce(try_divide(moved_{a}_{b}, left_{a}), double({a} = {b}))"
     arrivals = [" + ".join(f"element_at(path, -1)[{a}] * {rate.format(a=a, b=b)}" for a in numbers) for b in numbers]
-    path = f"aggregate(array_repeat(0, {steps}), array(today), (path, step) -> path || array(array({', '.join(arrivals)})))"
+    extended = f"path || array(array({', '.join(arrivals)}))"
+    path = f"aggregate(array_repeat(0, {steps}), array(today), (path, step) -> {extended})"
     return (
         counts.selectExpr(f"posexplode({path}) as (step, amounts)")
         .selectExpr("bigint(step) as step_number", "posexplode(amounts) as (status, expected_accounts)")

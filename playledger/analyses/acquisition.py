@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import WEEK, elapsed_spans, month_of, month_offset
+from playledger.functions.dates import WEEK, days_between, elapsed_spans, month_of, month_offset
 from playledger.functions.numbers import TOTAL, or_zero, ratio, rounded_ratio, total
 from playledger.functions.revenue import is_payment
 from playledger.operators.joins import align, union_all
 from playledger.operators.subtotals import with_subtotals
 from playledger.settings import DEFAULTS, Settings
+from playledger.warehouse.facts import with_registration
 from playledger.warehouse.reports import weeks_played
 
 HEADLINE_WEEKS = (1, 2, 4)
@@ -31,8 +32,9 @@ def elapsed_week_retention(players: DataFrame, sessions: DataFrame, weeks: Seque
     """The percentage of all accounts back in given weeks, per channel and in total.
 
     Weeks here are spans of 168 hours from the moment of registration, where the retention report
-    counts calendar days. ``sessions`` are enriched sessions, which carry ``registered_at``.
+    counts calendar days.
     """
+    sessions = with_registration(sessions, players, "session_start_at")
     played = weeks_played(sessions, elapsed_spans("registered_at", "session_start_at", WEEK), weeks)
     accounts = F.count("player_id")
     shares = {f"week{week}_pct": rounded_ratio(F.count_if(f"week_{week}") * 100, accounts, 1) for week in weeks}
@@ -49,7 +51,9 @@ def channel_acquisition_cost(marketing: DataFrame, players: DataFrame) -> DataFr
     """Funnel rates and cost per install and registration, by channel and month."""
     spend = marketing.withColumn("activity_month", month_of("week_start_date"))
     signups = players.select(
-        F.col("acquisition_channel").alias("channel"), month_of("registered_at").alias("activity_month"), "registered_at"
+        F.col(
+            "acquisition_channel"
+        ).alias("channel"), month_of("registered_at").alias("activity_month"), "registered_at"
     )
     return (
         union_all([spend, signups])
@@ -72,10 +76,14 @@ def channel_acquisition_cost(marketing: DataFrame, players: DataFrame) -> DataFr
     )
 
 
-def campaign_return(marketing: DataFrame, players: DataFrame, sessions: DataFrame, transactions: DataFrame) -> DataFrame:
+def campaign_return(
+    marketing: DataFrame, players: DataFrame, sessions: DataFrame, transactions: DataFrame
+) -> DataFrame:
     """Each campaign's cost against the week-4 retention and lifetime revenue of its players."""
     spend = marketing.groupBy("campaign_id").agg(total("spend_usd").alias("spend_usd"))
-    revenue = transactions.groupBy("player_id").agg(total("net_amount_usd").alias("net"), F.max(is_payment()).alias("paid"))
+    revenue = transactions.groupBy("player_id").agg(
+        total("net_amount_usd").alias("net"), F.max(is_payment()).alias("paid")
+    )
     acquired = (
         players.selectExpr("player_id", "acquisition_campaign_id as campaign_id")
         .dropna()
@@ -98,6 +106,32 @@ def campaign_return(marketing: DataFrame, players: DataFrame, sessions: DataFram
     )
 
 
+def purchase_funnel(players: DataFrame, sessions: DataFrame, transactions: DataFrame) -> DataFrame:
+    """How far each cohort and channel got: registered, played, paid and paid again.
+
+    Each step counts only those who also took the steps before it.
+    """
+    played = sessions.select("player_id").distinct().withColumn("has_played", F.lit(True))
+    payments = (
+        transactions.where(is_payment())
+        .groupBy("player_id")
+        .agg(F.count("*").alias("payments"), F.min("transaction_at").alias("first_paid_at"))
+    )
+    paid = F.col("has_played") & (F.col("payments") > 0)
+    return (
+        players.join(played, "player_id", "left")
+        .join(payments, "player_id", "left")
+        .groupBy(month_of("registered_at").alias("registration_cohort_month"), "acquisition_channel")
+        .agg(
+            F.count("*").alias("registered"),
+            F.count("has_played").alias("played"),
+            F.count_if(paid).alias("paid"),
+            F.count_if(paid & (F.col("payments") > 1)).alias("paid_again"),
+            F.avg(F.when(paid, days_between("registered_at", "first_paid_at"))).alias("avg_days_to_first_payment"),
+        )
+    )
+
+
 def cohort_lifetime_value(players: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Cumulative revenue and payers per cohort and channel, for every month up to the analysis date's.
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from playledger.functions.dates import HOUR, add_seconds, day_of, floor_to_hours, series
 from playledger.functions.numbers import or_zero, ratio
+from playledger.metrics.definitions import SESSIONS, TRANSACTIONS
+from playledger.metrics.evaluation import compute_metrics
 from playledger.settings import DEFAULTS, Settings
 from playledger.warehouse.reports import window_months
 
@@ -47,6 +49,19 @@ def title_session_share(sessions: DataFrame, titles: DataFrame, settings: Settin
     )
 
 
+def daily_activity(calendar: DataFrame, sessions: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The studio's players, sessions and revenue beside the calendar, on every day of the window."""
+    metrics = ["monthly_active_players", "session_count", "paying_players", "net_revenue"]
+    daily = compute_metrics({SESSIONS: sessions, TRANSACTIONS: transactions}, metrics, "day")
+    return (
+        calendar.where("is_within_history_window")
+        .join(daily.withColumnRenamed("period_start", "date_day"), "date_day", "left")
+        .withColumns({metric: or_zero(metric) for metric in metrics})
+        .withColumnRenamed("monthly_active_players", "active_players")
+        .drop("is_within_history_window")
+    )
+
+
 def rolling_active_players(sessions: DataFrame, titles: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Exact 1-, 7- and 30-day active players of each launched title on every day of the window.
 
@@ -99,7 +114,9 @@ def monthly_player_flows(sessions: DataFrame, settings: Settings = DEFAULTS) ->
             ).alias("players")
         )
     )
-    by_title = by_month.groupBy("title_id").agg(F.map_from_entries(F.collect_list(F.struct(month, "players"))).alias("months"))
+    by_title = by_month.groupBy("title_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(month, "players"))).alias("months")
+    )
     this, last = F.col("months")[month], F.col("months")[F.add_months(month, -1)]
     return by_title.withColumn("activity_month", F.explode(window_months(settings))).select(
         "title_id",

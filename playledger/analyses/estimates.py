@@ -27,12 +27,17 @@ def daily_player_sketches(sessions: DataFrame) -> DataFrame:
 
 def active_players_from_sketches(sketches: DataFrame) -> DataFrame:
     """Sessions and estimated players at every grain, per title and, under a null title, in total."""
-    periods = [F.struct(F.lit(grain).alias("grain"), period_start("session_date", grain).alias("start")) for grain in GRAINS]
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), period_start("session_date", grain).alias("start")) for grain in GRAINS
+    ]
     return (
         sketches.select("*", F.inline(F.array(*periods)).alias("grain", "period_start"))
         .withColumn("title_id", F.expr("explode(array(title_id, null))"))
         .groupBy("grain", "period_start", "title_id")
-        .agg(F.sum("sessions").alias("sessions"), F.hll_sketch_estimate(F.hll_union_agg("players")).alias("active_players"))
+        .agg(
+            F.sum("sessions").alias("sessions"),
+            F.hll_sketch_estimate(F.hll_union_agg("players")).alias("active_players"),
+        )
     )
 
 
@@ -44,7 +49,9 @@ def session_length_quantiles(sessions: DataFrame, levels: Sequence[int] = (50, 9
         .groupBy("title_id", "session_month")
         .agg(F.count("*").alias("valid_sessions"), F.map_from_arrays(F.lit(list(levels)), quantiles).alias("quantiles"))
         .selectExpr("*", "explode(quantiles) as (level, duration_seconds)")
-        .selectExpr("title_id", "session_month", "bigint(level) as percentile_level", "valid_sessions", "duration_seconds")
+        .selectExpr(
+            "title_id", "session_month", "bigint(level) as percentile_level", "valid_sessions", "duration_seconds"
+        )
     )
 
 

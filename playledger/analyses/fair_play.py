@@ -8,6 +8,8 @@ from playledger.operators.sizing import broadcast_limit
 from playledger.sources.folders import materialize
 
 SKILL_PASSES = 10
+# What one board's level takes in a broadcast, apart from the board's id.
+BYTES_PER_LEVEL = 32
 
 
 def anti_cheat_watchlist(scores: DataFrame, standings: DataFrame, players: DataFrame) -> DataFrame:
@@ -53,7 +55,8 @@ def cross_board_skill(scores: DataFrame, passes: int = SKILL_PASSES) -> DataFram
         .persist()
     )
     try:
-        level_bytes = bests.select("leaderboard_id").distinct().agg(F.sum(F.octet_length("leaderboard_id") + 32)).first()[0]
+        boards = bests.select("leaderboard_id").distinct()
+        (level_bytes,) = boards.agg(F.sum(F.octet_length("leaderboard_id") + BYTES_PER_LEVEL)).first()
         strategy = "broadcast" if (level_bytes or 0) <= broadcast_limit(scores.sparkSession) else "merge"
         levels = bests.groupBy("leaderboard_id").agg(F.avg("y").alias("level"))
         for _ in range(passes - 1):

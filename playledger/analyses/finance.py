@@ -120,6 +120,34 @@ def resolve_legacy_skus(transactions: DataFrame, skus: DataFrame) -> DataFrame:
     )
 
 
+def sku_performance(transactions: DataFrame, skus: DataFrame) -> DataFrame:
+    """Lifetime units, buyers, repeat buyers and reversals of every item, unsold ones included."""
+    sold = (
+        transactions.groupBy("sku_id", "player_id")
+        .agg(
+            F.count_if(~is_reversal()).alias("units"),
+            F.count_if(is_reversal()).alias("reversals"),
+            total("net_amount_usd").alias("net"),
+        )
+        .groupBy("sku_id")
+        .agg(
+            F.sum("units").alias("units_sold"),
+            F.count_if(F.col("units") > 0).alias("buyers"),
+            F.count_if(F.col("units") > 1).alias("repeat_buyers"),
+            F.sum("reversals").alias("reversals"),
+            total("net").alias("net_revenue_usd"),
+        )
+    )
+    best_first = Window.partitionBy("title_id").orderBy(F.desc("net_revenue_usd"))
+    return (
+        skus.select("sku_id", "title_id", "sku_name", "sku_category")
+        .join(sold, "sku_id", "left")
+        .withColumns({name: or_zero(name) for name in sold.columns[1:]})
+        .withColumn("reversal_rate", ratio("reversals", "units_sold"))
+        .withColumn("rank_in_title", F.rank().over(best_first).cast("bigint"))
+    )
+
+
 def revenue_by_status_at_purchase(transactions: DataFrame, status_history: DataFrame) -> DataFrame:
     """Monthly revenue and chargebacks by the status that the account had at the time.
 

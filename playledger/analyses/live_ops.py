@@ -1,4 +1,4 @@
-"""Crashes, rollbacks and client versions."""
+"""Crashes, reviews, rollbacks and client versions."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from playledger.functions.numbers import ratio
 from playledger.functions.text import blank_to_null
 from playledger.operators.joins import join_asof, join_intervals
 from playledger.settings import DEFAULTS, Settings
-from playledger.warehouse.facts import RELEASE_WINDOW_DAYS
+from playledger.vocabulary import RATINGS
+from playledger.warehouse.facts import RELEASE_WINDOW_DAYS, around_releases, before_and_after
 
 # The version assumed for a title that has no versioned release on record.
 FIRST_VERSION = "1.0.0"
@@ -37,6 +38,21 @@ def crash_rate_by_release(session_facts: DataFrame) -> DataFrame:
     )
 
 
+def review_shift_by_release(releases: DataFrame, reviews: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """How each release moved its title's store ratings. Ratings outside the scale are ignored."""
+    sides = (
+        around_releases(reviews.where(F.col("rating").isin(*RATINGS)), releases, "reviewed_at", settings)
+        .groupBy("release_id", "is_after")
+        .agg(F.count("*").alias("reviews"), F.avg("rating").alias("avg_rating"))
+    )
+    return (
+        releases.select("release_id", "title_id", "released_at")
+        .join(before_and_after(sides), "release_id", "left")
+        .fillna(0, ["reviews_10d_before", "reviews_10d_after"])
+        .withColumn("avg_rating_delta", F.col("avg_rating_10d_after") - F.col("avg_rating_10d_before"))
+    )
+
+
 def rollback_recovery(releases: DataFrame, sessions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each rollback, the crashes under the release it undid and how many of those players came back."""
     title = Window.partitionBy("title_id")
@@ -82,7 +98,9 @@ def backfill_app_version(sessions: DataFrame, releases: DataFrame, settings: Set
     order = ["released_at", "release_id"]
     is_first = F.row_number().over(Window.partitionBy("title_id").orderBy(*order)) == 1
     versions = releases.dropna(subset="app_version").select(
-        "title_id", *order, F.when(~is_first, day_of("released_at")).alias("since"), F.col("app_version").alias("version")
+        "title_id", *order, F.when(
+            ~is_first, day_of("released_at")
+        ).alias("since"), F.col("app_version").alias("version")
     )
     derived = F.coalesce("version", F.lit(FIRST_VERSION))
     unreported = blank_to_null("app_version").isNull()

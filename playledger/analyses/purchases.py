@@ -17,7 +17,8 @@ def flag_first_purchases(transactions: DataFrame) -> DataFrame:
     sales = transactions.where(is_type(*SALE_TYPES))
     firsts = first_per_key(sales, ["player_id"], ["transaction_at_local", "transaction_id"])
     # Joining back on the transaction rather than the player leaves no key heavier than another.
-    return transactions.join(firsts.selectExpr("transaction_id", "true as is_first"), "transaction_id", "left").selectExpr(
+    marked = transactions.join(firsts.selectExpr("transaction_id", "true as is_first"), "transaction_id", "left")
+    return marked.selectExpr(
         "transaction_id", "player_id", "is_first is not null as is_first_purchase", "is_first_purchase as source_flag"
     )
 
@@ -47,11 +48,13 @@ def match_reversals_to_sales(transactions: DataFrame) -> DataFrame:
     )
 
 
-def attribute_purchases_to_sessions(transactions: DataFrame, sessions: DataFrame) -> DataFrame:
+def attribute_purchases_to_sessions(
+    transactions: DataFrame, sessions: DataFrame, deliveries: DataFrame | None = None
+) -> DataFrame:
     """Give each in-game purchase the player's latest session of that title, however long ago.
 
     Purchases and sessions go on one timeline, so no purchase is ever paired with all its
-    predecessors.
+    predecessors. ``deliveries`` may name the raw session feed, where hot accounts are cheaper to find.
     """
     player = ["player_id", "title_id"]
     starts = sessions.selectExpr(
@@ -68,6 +71,7 @@ def attribute_purchases_to_sessions(transactions: DataFrame, sessions: DataFrame
         sums={"sessions_so_far": is_session.cast("int")},
         maxima={"session": F.when(is_session, F.struct("at", "id", "session_end_at"))},
         keep=F.col("is_purchase"),
+        keys_from=None if deliveries is None else deliveries.select("player_id").union(purchases.select("player_id")),
     )
     return attributed.select(
         F.col("id").alias("transaction_id"),

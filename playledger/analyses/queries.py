@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.analyses import accounts, acquisition, engagement, estimates, fair_play, finance, live_ops, purchases
+from playledger.analyses import (
+    accounts,
+    acquisition,
+    engagement,
+    estimates,
+    fair_play,
+    finance,
+    live_ops,
+    purchases,
+    visits,
+)
 from playledger.operators.sizing import compute_once
 from playledger.plans.studio import Studio
 from playledger.plans.warehouse import Warehouse
@@ -43,6 +53,12 @@ def resolve_legacy_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.resolve_legacy_skus(studio.transaction_facts, studio.skus)
 
 
+def sku_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which items sell, sell again and get refunded, ranked within their title."""
+    studio = Studio.from_parquet(spark, data_dir)
+    return finance.sku_performance(studio.transaction_facts, studio.skus)
+
+
 def revenue_by_status_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and chargebacks by the account's status at the time of each transaction."""
     studio = Studio.from_parquet(spark, data_dir)
@@ -62,7 +78,8 @@ def match_reversals_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_purchases_to_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session that led to each in-game purchase."""
     studio = Studio.from_parquet(spark, data_dir)
-    return purchases.attribute_purchases_to_sessions(studio.transactions, studio.enriched_sessions)
+    deliveries = studio.raw("raw_play_sessions")
+    return purchases.attribute_purchases_to_sessions(studio.transactions, studio.enriched_sessions, deliveries)
 
 
 def retention_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,13 +102,21 @@ def channel_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's cost against the retention and revenue of the players it brought."""
     studio = Studio.from_parquet(spark, data_dir)
-    return acquisition.campaign_return(studio.marketing, studio.players, studio.enriched_sessions, studio.transaction_facts)
+    return acquisition.campaign_return(
+        studio.marketing, studio.players, studio.enriched_sessions, studio.transaction_facts
+    )
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each cohort and channel drops off between registering and paying a second time."""
+    studio = Studio.from_parquet(spark, data_dir)
+    return acquisition.purchase_funnel(studio.players, studio.sessions, studio.transaction_facts)
 
 
 def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative revenue per registered player for each cohort and channel, month by month."""
     studio = Studio.from_parquet(spark, data_dir)
-    return acquisition.cohort_lifetime_value(studio.players, studio.transaction_facts)
+    return acquisition.cohort_lifetime_value(studio.players, studio.transaction_facts, studio.settings)
 
 
 def title_recency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +127,25 @@ def title_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_session_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's share of all sessions, those of unknown players included."""
     studio = Studio.from_parquet(spark, data_dir)
-    return engagement.title_session_share(studio.sessions, studio.titles)
+    return engagement.title_session_share(studio.sessions, studio.titles, studio.settings)
+
+
+def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The studio's players, sessions and revenue on every calendar day, to see weekly and seasonal patterns."""
+    studio = Studio.from_parquet(spark, data_dir)
+    return engagement.daily_activity(studio.calendar_dimension, studio.enriched_sessions, studio.transaction_facts)
+
+
+def play_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's back-to-back sessions merged into visits, as one batch job."""
+    studio = Studio.from_parquet(spark, data_dir)
+    return visits.play_visits(studio.sessions, studio.settings)
 
 
 def rolling_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, 7-day and 30-day active players and stickiness per title and day."""
     studio = Studio.from_parquet(spark, data_dir)
-    return engagement.rolling_active_players(studio.enriched_sessions, studio.titles)
+    return engagement.rolling_active_players(studio.enriched_sessions, studio.titles, studio.settings)
 
 
 def monthly_player_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,22 +168,28 @@ def crash_rate_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_ops.crash_rate_by_release(Studio.from_parquet(spark, data_dir).session_facts)
 
 
+def review_shift_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store ratings in the ten days before and after each release."""
+    studio = Studio.from_parquet(spark, data_dir)
+    return live_ops.review_shift_by_release(studio.releases, studio.reviews, studio.settings)
+
+
 def rollback_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The damage that each rollback ended, and how many affected players came back."""
     studio = Studio.from_parquet(spark, data_dir)
-    return live_ops.rollback_recovery(studio.releases, studio.enriched_sessions)
+    return live_ops.rollback_recovery(studio.releases, studio.enriched_sessions, studio.settings)
 
 
 def backfill_app_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's client version, derived from the releases where none was reported."""
     studio = Studio.from_parquet(spark, data_dir)
-    return live_ops.backfill_app_version(studio.sessions, studio.releases)
+    return live_ops.backfill_app_version(studio.sessions, studio.releases, studio.settings)
 
 
 def derive_account_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's last login and status as its sessions show them."""
     studio = Studio.from_parquet(spark, data_dir)
-    return accounts.derive_account_status(studio.players, studio.sessions)
+    return accounts.derive_account_status(studio.players, studio.sessions, studio.settings)
 
 
 def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,6 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import fields, replace
-from datetime import date
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +19,7 @@ from playledger.plans.warehouse import Warehouse
 from playledger.quality.suites import feed_report, log_results
 from playledger.quality.validation import feed_problems, fit_to_publish
 from playledger.session import build_session
-from playledger.settings import DEFAULTS, Settings
+from playledger.settings import CONF_PREFIX, Settings
 from playledger.sources.csv_feeds import LINE_END, load_feeds
 from playledger.sources.feeds import FEEDS, SCHEMAS
 from playledger.sources.folders import materialize
@@ -34,24 +32,18 @@ SOURCES = {
 }
 
 
-def parse_settings(assignments: Sequence[str]) -> Settings:
-    """The default settings with ``NAME=VALUE`` assignments applied."""
-    types = {field.name: field.type for field in fields(Settings)}
-    parsers = {date: date.fromisoformat, int | None: int}
-    changes = {}
-    for assignment in assignments:
-        name, _, text = assignment.partition("=")
-        if name not in types:
-            raise ValueError(f"unknown setting {name!r}; choose from {', '.join(types)}")
-        try:
-            changes[name] = parsers.get(types[name], types[name])(text)
-        except (ValueError, ArithmeticError):
-            raise ValueError(f"{text!r} is not a valid {name}") from None
-    return replace(DEFAULTS, **changes)
+def _session(assignments: Sequence[str]) -> SparkSession:
+    """A session of its own for the command, with its ``NAME=VALUE`` settings checked and applied."""
+    texts = {name: text for name, _, text in (assignment.partition("=") for assignment in assignments)}
+    Settings.parse(texts)
+    spark = (SparkSession.getActiveSession() or build_session()).newSession()
+    for name, text in texts.items():
+        spark.conf.set(CONF_PREFIX + name, text)
+    return spark
 
 
 def _studio(spark: SparkSession, args: argparse.Namespace) -> Studio:
-    return SOURCES[args.format](spark, args.feeds, parse_settings(args.set))
+    return SOURCES[args.format](spark, args.feeds)
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -82,7 +74,10 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _metrics(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute named metrics by a time grain, groupings and a filter."""
-    _deliver(answer(_studio(spark, args), Request(args.metrics, args.grain, args.by, args.where)), args)
+    studio = _studio(spark, args)
+    if args.warehouse:
+        studio = studio.reading(Warehouse(spark, args.warehouse).stored())
+    _deliver(answer(studio, Request(args.metrics, args.grain, args.by, args.where)), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,7 +90,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run Spark SQL over the tables of a built warehouse."""
-    Warehouse(spark, args.warehouse).publish_tables()
+    for name, rows in Warehouse(spark, args.warehouse).stored().items():
+        rows.createOrReplaceTempView(name)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -113,7 +109,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from landing feed files, resuming where the last run stopped."""
-    job = STREAMS[args.name](spark, args.landing, args.target, parse_settings(args.set))
+    job = STREAMS[args.name](spark, args.landing, args.target)
     job.start(args.files_per_batch, args.every).awaitTermination()
     _deliver(job.result(), args)
 
@@ -121,7 +117,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     settings = argparse.ArgumentParser(add_help=False)
     settings.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="override a setting")
-    feeds = argparse.ArgumentParser(add_help=False, parents=[settings])
+    feeds = argparse.ArgumentParser(add_help=False)
     feeds.add_argument("feeds", help="folder, or catalog database, of the raw feeds")
     feeds.add_argument("--format", choices=SOURCES, default="parquet")
     result = argparse.ArgumentParser(add_help=False)
@@ -132,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name, run, *parents) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        subparser = commands.add_parser(name, parents=[settings, *parents], help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         return subparser
 
@@ -151,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--grain", choices=GRAINS)
     options.add_argument("--by", nargs="+", default=(), metavar="COLUMN")
     options.add_argument("--where", help="SQL condition on the fact rows")
+    options.add_argument("--warehouse", help="read the facts stored here instead of computing them")
 
     options = command("query", _query, result)
     options.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
@@ -171,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("load", help="Parquet file or folder of raw sessions")
     options.add_argument("target", help="folder of the stored facts and summary")
 
-    options = command("stream", _stream, settings, result)
+    options = command("stream", _stream, result)
     options.add_argument("name", choices=STREAMS)
     options.add_argument("landing", help="folder whose <feed>.parquet folders receive new files")
     options.add_argument("target", help="folder for the job's checkpoint and tables")
@@ -187,7 +184,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playledger").setLevel(logging.INFO)
     try:
-        passed = args.run(SparkSession.getActiveSession() or build_session(), args)
+        passed = args.run(_session(args.set), args)
     except ValueError as error:
         parser.error(str(error))
     return 1 if passed is False else 0

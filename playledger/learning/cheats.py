@@ -45,7 +45,10 @@ def examples(scores: DataFrame, cutoff: date) -> DataFrame:
     )
     identical = ["leaderboard_id", "score_value", "submitted_at"]
     shared = scores.groupBy(*identical).agg(F.expr("min(player_id) < max(player_id) as is_shared")).where("is_shared")
-    others = {"other_flagged": F.expr("flagged - int(verdict is true)"), "other_clean": F.expr("clean - int(verdict is false)")}
+    others = {
+        "other_flagged": F.expr("flagged - int(verdict is true)"),
+        "other_clean": F.expr("clean - int(verdict is false)"),
+    }
     return (
         join_lookup(submissions, records, "player_id", "left", spread_by="score_id", keys_from=scores)
         .join(shared, identical, "left")

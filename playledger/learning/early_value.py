@@ -9,8 +9,8 @@ from playledger.functions.dates import day_of, days_between
 from playledger.functions.numbers import or_zero, total_where
 from playledger.functions.revenue import is_type
 from playledger.learning.models import feature_vector, fit
-from playledger.operators.joins import join_lookup
 from playledger.vocabulary import CATALOG_TYPES, LIVE_SERVICE_TYPES, PAID_CHANNELS
+from playledger.warehouse.facts import with_registration
 
 # Counted from the day of registration, which is day 0.
 LAST_OBSERVED_DAY = 6
@@ -31,13 +31,11 @@ FEATURES = {
 
 
 def examples(players: DataFrame, sessions: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Every account with the ``features`` of its first week and the ``actual_net_usd`` that followed.
-
-    ``sessions`` are enriched sessions, which carry ``registered_at``.
-    """
+    """Every account with the ``features`` of its first week and the ``actual_net_usd`` that followed."""
     day = F.col("day")
     play = (
-        sessions.withColumn("day", days_between("registered_at", "session_date").cast("int"))
+        with_registration(sessions, players, "session_start_at")
+        .withColumn("day", days_between("registered_at", "session_date").cast("int"))
         .where(day.between(0, LAST_OBSERVED_DAY))
         .groupBy("player_id")
         .agg(
@@ -49,7 +47,7 @@ def examples(players: DataFrame, sessions: DataFrame, transactions: DataFrame) -
     observed = day <= LAST_OBSERVED_DAY
     live = observed & is_type(*LIVE_SERVICE_TYPES)
     spend = (
-        join_lookup(transactions, players.select("player_id", "registered_at"), "player_id", "inner", "transaction_at")
+        with_registration(transactions, players, "transaction_at")
         .withColumn("day", days_between("registered_at", "transaction_date"))
         .where(day <= LAST_PREDICTED_DAY)
         .groupBy("player_id")

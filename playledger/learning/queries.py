@@ -24,10 +24,12 @@ def _stored(spark: SparkSession, model: PipelineModel, target: str | None, name:
 def churn_prediction(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """For players active one churn period before the analysis date, the chance that they never return."""
     studio = Studio.from_parquet(spark, data_dir)
-    cutoff = studio.settings.days_back(studio.settings.churn_days)
-    cutoffs = [cutoff, *churn.training_cutoffs(cutoff)]
-    rows = materialize(churn.examples(studio.enriched_sessions, studio.players, studio.transaction_facts, cutoffs), "churn")
-    return churn.predict(_stored(spark, churn.train(rows, cutoff), target, "churn"), rows, cutoff)
+    settings = studio.settings
+    cutoff = settings.days_back(settings.churn_days)
+    cutoffs = [cutoff, *churn.training_cutoffs(cutoff, settings)]
+    rows = churn.examples(studio.enriched_sessions, studio.players, studio.transaction_facts, cutoffs, settings)
+    rows = materialize(rows, "churn")
+    return churn.predict(_stored(spark, churn.train(rows, cutoff, settings), target, "churn"), rows, cutoff)
 
 
 def early_value_prediction(
@@ -39,7 +41,9 @@ def early_value_prediction(
     """
     studio = Studio.from_parquet(spark, data_dir)
     registered = F.col("registered_on")
-    matured = registered.between(studio.settings.window_start, studio.settings.days_back(early_value.LAST_PREDICTED_DAY))
+    matured = registered.between(
+        studio.settings.window_start, studio.settings.days_back(early_value.LAST_PREDICTED_DAY)
+    )
     rows = early_value.examples(studio.players, studio.enriched_sessions, studio.transaction_facts)
     rows = materialize(rows.where(matured), "early-value")
     model = _stored(spark, early_value.train(rows.where(registered < cutoff)), target, "early_value")

@@ -33,7 +33,8 @@ def train(rows: DataFrame, cutoff: date) -> PipelineModel:
     """Fit the model in one pass. Its size, like any player's list of titles, is bounded by the catalogue."""
     played = sorted(title for (title,) in rows.select("title_id").distinct().collect())
     encoder = CountVectorizerModel.from_vocabulary(played, inputCol="titles", outputCol="features")
-    earlier = Window.partitionBy("player_id").orderBy("adopted_at", "title_id").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("player_id").orderBy("adopted_at", "title_id")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     half_lives = F.datediff(F.lit(cutoff), "adopted_at") / HALF_LIFE_DAYS
     examples = rows.select(
         F.collect_list("title_id").over(earlier).alias("titles"),

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import add_days, week_offset
-from playledger.operators.sizing import fits_broadcast, lane_count, shuffle_partitions
-
-HOT_KEY_SAMPLE = 0.01
+from playledger.operators.sizing import fits_broadcast
+from playledger.operators.skew import hot_keys, lane_count
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -37,19 +36,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict:
-    """The share of rows held by each value of ``key`` that would fill over half a shuffle partition.
-
-    There can be at most twice as many such values as there are partitions. They are found in a
-    sample, which is enough because they only decide how rows are routed.
-    """
-    most = 2 * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(key).dropna().sample(HOT_KEY_SAMPLE, seed=0)
-    commonest = dict(sample.rollup(key).count().orderBy(F.desc("count")).take(most + 1))
-    sampled = commonest.pop(None, 0)
-    return {value: count / sampled for value, count in commonest.items() if count * most > sampled}
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -62,7 +48,7 @@ def join_lookup(
     """Inner- or left-join skewed ``rows`` to a ``lookup`` with few rows per key.
 
     A lookup within the broadcast limit is broadcast. Beyond it both sides are shuffled: rows with
-    a hot or null key are salted into lanes by the hash of ``spread_by``, in proportion to the key's
+    a hot key are salted into lanes by the hash of ``spread_by``, in proportion to the key's
     share, and its lookup rows are copied into each lane. ``keys_from`` names a cheaper frame with
     the same spread of keys as ``rows``, in which to find the hot ones.
     """
@@ -71,13 +57,11 @@ def join_lookup(
         match &= condition
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    else:
-        all_lanes = lane_count(rows.sparkSession)
-        lanes = F.when(F.col(key).isNull(), all_lanes).otherwise(1)
-        if shares := hot_keys(rows if keys_from is None else keys_from, key):
-            own_lanes = F.lit([math.ceil(share * all_lanes) for share in shares.values()])
-            by_key = F.map_from_arrays(F.lit(list(shares)), own_lanes)
-            lanes = F.when(F.col(key).isin(*shares), by_key[F.col(key)]).otherwise(lanes)
+    elif shares := hot_keys(rows if keys_from is None else keys_from, key):
+        all_lanes, key_hash = lane_count(rows.sparkSession), F.xxhash64(key)
+        own_lanes = [math.ceil(share * all_lanes) for share in shares.values()]
+        by_hash = F.map_from_arrays(F.lit(list(shares)), F.lit(own_lanes))
+        lanes = F.when(key_hash.isin(*shares), by_hash[key_hash]).otherwise(1)
         rows = rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes).cast("int"))
         lookup = lookup.withColumn("_lookup_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         match &= F.col("_lane") == F.col("_lookup_lane")

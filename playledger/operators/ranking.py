@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from playledger.functions.numbers import or_zero, rounded_ratio
 from playledger.operators.joins import join_null_safe
-from playledger.operators.sizing import broadcast_limit, lane_count
+from playledger.operators.sizing import broadcast_limit
+from playledger.operators.skew import lane_count
 
 MOST_CUTS = 20_000
 BYTES_PER_BLOCK_COUNT = 64
@@ -41,7 +42,9 @@ def with_value_block(rows: DataFrame, value: str, cuts: Sequence) -> DataFrame:
     # generated code, which a lambda over the array would not.
     for power in reversed(range(len(cuts).bit_length())):
         step = 1 << power
-        rows = rows.withColumn("_passed", F.expr(f"_passed + if(get(_cuts, _passed + {step - 1}) < `{value}`, {step}, 0)"))
+        rows = rows.withColumn(
+            "_passed", F.expr(f"_passed + if(get(_cuts, _passed + {step - 1}) < `{value}`, {step}, 0)")
+        )
     block = F.expr(f"if(`{value}` is null, -1, 2 * _passed + int(get(_cuts, _passed) <=> `{value}`))")
     return rows.withColumn("value_block", block).drop("_cuts", "_passed")
 

@@ -10,14 +10,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def lane_count(spark: SparkSession) -> int:
-    """How many ways to salt a key that holds all rows.
-
-    With only one lane per partition, hashing would leave some partitions empty and overload others.
-    """
-    return 16 * shuffle_partitions(spark)
-
-
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative when broadcasts are off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -9,6 +9,7 @@ from playledger.functions.columns import ColumnOrName
 from playledger.functions.dates import floor_to_hours
 from playledger.functions.numbers import or_zero
 from playledger.operators.joins import join_null_safe
+from playledger.operators.skew import hot_keys
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -33,36 +34,44 @@ def with_preceding(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     keep: Column | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add sums (0 if none) and maxima (null if none) over the earlier rows of each row's key.
 
-    ``order`` starts with a timestamp and must tell all rows of a key apart. Each key is cut into
-    hours that are sorted separately. What came before an hour is carried in from hourly totals, so
-    the only pass over a whole key sees one row per hour. All rows count towards the results, but
-    only those that satisfy ``keep`` are returned.
+    ``order`` starts with a timestamp and must tell all rows of a key apart. All rows count towards
+    the results, but only those that satisfy ``keep`` are returned.
+
+    Ordinary keys take a plain window. Where the first key column is hot, as seen in ``rows`` or in
+    the cheaper ``keys_from``, the key is cut into hours that are sorted separately. What came before
+    an hour is carried in from hourly totals, so the only pass over a whole hot key sees a row per hour.
     """
     sums, maxima = sums or {}, maxima or {}
     aggregates = {name: (F.sum, value) for name, value in sums.items()}
     aggregates |= {name: (F.max, value) for name, value in maxima.items()}
     keep = F.lit(True) if keep is None else keep
+    hot = hot_keys(rows if keys_from is None else keys_from, keys[0])
+    is_hot = F.xxhash64(keys[0]).isin(list(hot))
     block = [*keys, "_hour"]
-    rows = rows.withColumn("_hour", floor_to_hours(order[0]))
+    rows = rows.withColumn("_hour", F.when(is_hot, floor_to_hours(order[0])))
+
+    earlier_rows = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = rows.withColumns({name: fold(value).over(earlier_rows) for name, (fold, value) in aggregates.items()})
+    local = local.where(keep).withColumns({name: or_zero(name) for name in sums})
+    if not hot:
+        return local.drop("_hour")
 
     earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        rows.groupBy(*block)
-        .agg(F.max(keep).alias("_wanted"), *(fold(value).alias(name) for name, (fold, value) in aggregates.items()))
+        rows.where(is_hot)
+        .groupBy(*block)
+        .agg(*(fold(value).alias(name) for name, (fold, value) in aggregates.items()))
         .withColumns({f"_carried_{name}": fold(name).over(earlier_hours) for name, (fold, _) in aggregates.items()})
-        .where("_wanted")
-        .drop("_wanted", *aggregates)
+        .drop(*aggregates)
     )
-
-    earlier_rows = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = rows.withColumns({name: fold(value).over(earlier_rows) for name, (fold, value) in aggregates.items()})
-    combined = {name: or_zero(name) + or_zero(f"_carried_{name}") for name in sums}
+    combined = {name: F.col(name) + or_zero(f"_carried_{name}") for name in sums}
     combined |= {name: F.greatest(name, f"_carried_{name}") for name in maxima}
     return (
-        join_null_safe(local.where(keep), carried, block, "left")
+        join_null_safe(local, carried, block, "left")
         .withColumns(combined)
         .drop("_hour", *(f"_carried_{name}" for name in aggregates))
     )

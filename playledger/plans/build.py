@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection, Mapping
 from datetime import UTC, datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from playledger.operators.joins import union_all
 from playledger.plans.studio import Studio
 from playledger.plans.warehouse import Warehouse
 from playledger.quality.suites import feed_report, log_results, table_report
+from playledger.sources.folders import materialize
 from playledger.warehouse.histories import ACCOUNT_STATUS_HISTORY, TITLE_HISTORY
 
 log = logging.getLogger(__name__)
@@ -35,6 +37,9 @@ LAYERS = (
 )
 TABLE_NAMES = tuple(name for layer in LAYERS for name in layer)
 
+# These start from the same rollup of the session facts, which a build computes only once.
+MONTHLY_PLAY_READERS = {"title_dimension", "monetization", "title_performance", "studio_kpis"}
+
 # The column of each table whose sum is used to reconcile one build with another.
 CONTROL_COLUMNS = {
     "calendar_dimension": "day_of_month",
@@ -68,11 +73,9 @@ def build(
     ``quality_results``; they neither stop the build nor remove rows.
     """
     names = only or TABLE_NAMES
-    # The build substitutes stored tables as it goes; the caller's studio keeps reading the feeds.
-    studio = Studio(studio.spark, studio.raw, studio.settings)
     stored = build_tables(studio, warehouse, names, run_id, run_at)
     if not only:
-        results = feed_report(studio).unionByName(table_report(stored))
+        results = feed_report(studio.reading(stored)).unionByName(table_report(stored))
         log_results(warehouse.table("quality_results").replace(results))
     return control_totals({name: stored[name] for name in names})
 
@@ -86,9 +89,9 @@ def build_tables(
 ) -> dict[str, DataFrame]:
     """Replace the named tables, and return all the tables that the warehouse then holds.
 
-    Each table is built from the stored versions of those before it, where they exist, and
-    ``studio`` reads the stored versions from then on. To resume a stopped run, pass its ``run_id``
-    again: the tables it had published are kept. Histories date their changes ``run_at``, or now.
+    Each table is built from the stored versions of those before it, where they exist. To resume a
+    stopped run, pass its ``run_id`` again: the tables it had published are kept. Histories date
+    their changes ``run_at``, by default now.
     """
     if unknown := set(names).difference(TABLE_NAMES):
         raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
@@ -96,26 +99,25 @@ def build_tables(
     observed_at = moment(run_at or datetime.now(UTC).replace(tzinfo=None))
     log.info("run %s is building %s", run_id, warehouse.folder)
 
-    def build_table(name: str) -> DataFrame | None:
-        table = warehouse.table(name)
-        latest = table.versions.latest()
-        if name not in names or (latest and latest.label == run_id):
-            return table.read() if latest else None
+    def is_due(name: str) -> bool:
+        latest = warehouse.table(name).versions.latest()
+        return latest is None or latest.label != run_id
+
+    def write(source: Studio, name: str) -> DataFrame:
         log.info("writing %s", name)
         if name == "title_history":
-            return TITLE_HISTORY.merge(table, studio.titles, observed_at, run_id)
+            return TITLE_HISTORY.merge(warehouse.table(name), source.titles, observed_at, run_id)
         if name == "account_status_history":
-            return ACCOUNT_STATUS_HISTORY.merge(table, studio.players, observed_at, run_id)
-        return table.replace(getattr(studio, name), run_id)
+            return ACCOUNT_STATUS_HISTORY.merge(warehouse.table(name), source.players, observed_at, run_id)
+        return warehouse.table(name).replace(getattr(source, name), run_id)
 
-    stored = {}
+    due = set(filter(is_due, names))
+    stored, shared = warehouse.stored(), {}
     for layer in LAYERS:
-        for name, rows in run_together(studio.spark, build_table, layer).items():
-            if rows is not None:
-                stored[name] = rows
-                setattr(studio, name, rows)
-        if "session_facts" in stored:
-            studio.enriched_sessions = stored["session_facts"]
+        writer = partial(write, studio.reading(stored | shared))
+        stored |= run_together(studio.spark, writer, [name for name in layer if name in due])
+        if not shared and len(due & MONTHLY_PLAY_READERS) > 1:
+            shared["monthly_play"] = materialize(studio.reading(stored).monthly_play, "monthly-play")
     return stored
 
 
@@ -125,5 +127,7 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, rows in tables.items():
         column = CONTROL_COLUMNS.get(name)
         control = f"coalesce(sum(cast({column} as decimal(28,3))), 0)" if column else "cast(null as decimal(38,3))"
-        summaries.append(rows.selectExpr(f"'{name}' as table_name", "count(*) as row_count", f"{control} as control_total"))
+        summaries.append(
+            rows.selectExpr(f"'{name}' as table_name", "count(*) as row_count", f"{control} as control_total")
+        )
     return union_all(summaries)

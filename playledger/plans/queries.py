@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from playledger.plans.build import build
 from playledger.plans.studio import Studio
 from playledger.plans.warehouse import Warehouse
-from playledger.settings import DEFAULTS, Settings
+from playledger.settings import Settings
 
 
 def build_warehouse(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     only: Collection[str] = (),
     run_id: str | None = None,
 ) -> DataFrame:

@@ -1,12 +1,13 @@
 """All of the studio's tables, wired together lazily."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from copy import copy
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.operators.sizing import compute_once
-from playledger.settings import DEFAULTS, Settings
+from playledger.settings import Settings
 from playledger.sources.csv_feeds import current_export, raw_table, read_csv_feed
 from playledger.sources.feeds import read_feed
 from playledger.warehouse import cleaning, dimensions, facts, reports, rollups
@@ -15,38 +16,45 @@ from playledger.warehouse import cleaning, dimensions, facts, reports, rollups
 class Studio:
     """Every cleaned feed, fact, dimension and report as an attribute, planned on first use.
 
-    Assigning to an attribute substitutes that DataFrame in whatever is planned afterwards. The
-    warehouse build does this to make later tables read the stored versions of earlier ones.
+    ``raw`` gives a raw feed by its name. Without ``settings``, those of the session apply.
     """
 
-    def __init__(self, spark: SparkSession, raw: Callable[[str], DataFrame], settings: Settings = DEFAULTS) -> None:
+    def __init__(self, spark: SparkSession, raw: Callable[[str], DataFrame], settings: Settings | None = None) -> None:
         self.spark = spark
         self.raw = cache(raw)
-        self.settings = settings
+        self.settings = settings or Settings.of(spark)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> "Studio":
+    def from_parquet(cls, spark: SparkSession, folder: str, settings: Settings | None = None) -> "Studio":
         return cls(spark, partial(read_feed, spark, folder), settings)
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> "Studio":
+    def from_csv(cls, spark: SparkSession, folder: str, settings: Settings | None = None) -> "Studio":
         return cls(spark, partial(read_csv_feed, spark, current_export(spark, folder)), settings)
 
     @classmethod
-    def from_loaded(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> "Studio":
+    def from_loaded(cls, spark: SparkSession, folder: str, settings: Settings | None = None) -> "Studio":
         """Over the raw tables that the CSV loader stored in ``folder``."""
         return cls(spark, lambda feed: raw_table(spark, folder, feed).read(), settings)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str, settings: Settings = DEFAULTS) -> "Studio":
+    def from_catalog(cls, spark: SparkSession, database: str, settings: Settings | None = None) -> "Studio":
         """Over catalog tables that are named after the feeds."""
         return cls(spark, lambda feed: spark.table(f"{database}.{feed}"), settings)
 
+    def reading(self, stored: Mapping[str, DataFrame]) -> "Studio":
+        """A studio that uses the ``stored`` tables in place of computing them from the feeds."""
+        studio = Studio(self.spark, self.raw, self.settings)
+        vars(studio).update(stored)
+        if "session_facts" in stored:
+            studio.enriched_sessions = stored["session_facts"]
+        return studio
+
     def computing_once(self, name: str, *columns: str) -> "Studio":
-        """Have ``name``, or just some of its columns, computed once for the several uses that follow."""
-        rows = getattr(self, name)
-        setattr(self, name, compute_once(rows.select(*columns) if columns else rows, name))
-        return self
+        """A studio that computes ``name``, or just some of its columns, once for all that is built on it."""
+        rows, studio = getattr(self, name), copy(self)
+        setattr(studio, name, compute_once(rows.select(*columns) if columns else rows, name))
+        return studio
 
     @property
     def cleaned_feeds(self) -> dict[str, DataFrame]:

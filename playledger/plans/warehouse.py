@@ -42,9 +42,7 @@ class Warehouse:
             rows.createOrReplaceTempView(name)
         return list(views)
 
-    def publish_tables(self) -> list[str]:
-        """Make every stored table queryable under its name, and return the names."""
-        stored = [name for name in TABLES if self.table(name).exists()]
-        for name in stored:
-            self.table(name).read().createOrReplaceTempView(name)
-        return stored
+    def stored(self) -> dict[str, DataFrame]:
+        """Every table that has been published here, by name."""
+        tables = {name: self.table(name) for name in TABLES}
+        return {name: table.read() for name, table in tables.items() if table.exists()}

@@ -131,7 +131,9 @@ def findings(tables: Tables, checks: Sequence[Check]) -> DataFrame:
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check, passing or not, with its number of failures."""
     faults = _faults(tables, checks)
-    by_row = F.col("check_number").isin([number for number, check in enumerate(checks) if check.kind in _COUNTED_BY_ROW])
+    by_row = F.col("check_number").isin(
+        [number for number, check in enumerate(checks) if check.kind in _COUNTED_BY_ROW]
+    )
     failures = faults.select("check_number", F.when(by_row, F.col("n_records")).otherwise(1).alias("failures"))
     every_check = faults.sparkSession.range(0, len(checks), 1, 1).selectExpr("cast(id as int)", "0")
     totals = failures.union(every_check).groupBy("check_number").agg(F.sum("failures").alias("failures"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playledger.plans.build import build_tables
 from playledger.plans.studio import Studio
 from playledger.plans.warehouse import Warehouse
-from playledger.quality import declared, rules
+from playledger.quality import declared, latency, rules
 from playledger.quality.checks import findings, null_counts
 from playledger.quality.suites import feed_report, feeds_as_checked, log_results, table_report
 from playledger.quality.validation import feed_problems, fit_to_publish
@@ -67,7 +67,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_session_after_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that start before their player registered."""
     studio = Studio.from_parquet(spark, data_dir)
-    return rules.sessions_before_registration(studio.sessions, studio.players, studio.raw("raw_play_sessions"))
+    return rules.sessions_before_registration(studio.enriched_sessions, studio.players)
 
 
 def check_session_after_launch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +97,8 @@ def check_utc_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions = Studio.from_parquet(spark, data_dir).transaction_facts
     rules.unconverted_transactions(transactions).createOrReplaceTempView("unconverted_transactions")
     return rules.utc_shifts(transactions)
+
+
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each feed arrive late, and how many of those restate a closed month."""
+    return latency.feed_latency(Studio.from_parquet(spark, data_dir).cleaned_feeds)

@@ -6,17 +6,13 @@ from pyspark.sql import functions as F
 from playledger.functions.dates import day_of, month_of, seconds_between
 from playledger.functions.numbers import total, total_where
 from playledger.functions.revenue import is_reversal
-from playledger.operators.joins import join_lookup
+from playledger.warehouse.facts import with_registration
 
 
-def sessions_before_registration(
-    sessions: DataFrame, players: DataFrame, deliveries: DataFrame | None = None
-) -> DataFrame:
-    """Sessions that start before their player registered. See ``enrich_sessions`` for ``deliveries``."""
-    starts = sessions.select("session_id", "player_id", "session_start_at")
-    registrations = players.select("player_id", "registered_at")
-    known = join_lookup(starts, registrations, "player_id", "inner", "session_id", keys_from=deliveries)
-    return known.where("session_start_at < registered_at")
+def sessions_before_registration(sessions: DataFrame, players: DataFrame) -> DataFrame:
+    """Sessions that start before their player registered."""
+    early = with_registration(sessions, players, "session_start_at").where("session_start_at < registered_at")
+    return early.select("session_id", "player_id", "session_start_at", "registered_at")
 
 
 def sessions_before_launch(sessions: DataFrame, title_platforms: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Running whole suites of checks, and giving the verdict."""
 
 import logging
-from copy import copy
 
 from pyspark.sql import DataFrame
 
@@ -21,12 +20,10 @@ def feeds_as_checked(studio: Studio) -> Tables:
 
 def rule_violations(studio: Studio) -> dict[str, DataFrame]:
     """The rows that break each business rule."""
-    transactions = studio.transaction_facts
+    sessions, transactions = studio.enriched_sessions, studio.transaction_facts
     return {
-        "check_session_after_registration": rules.sessions_before_registration(
-            studio.sessions, studio.players, studio.raw("raw_play_sessions")
-        ),
-        "check_session_after_launch": rules.sessions_before_launch(studio.enriched_sessions, studio.title_platforms),
+        "check_session_after_registration": rules.sessions_before_registration(sessions, studio.players),
+        "check_session_after_launch": rules.sessions_before_launch(sessions, studio.title_platforms),
         "check_refunds_within_sales": rules.titles_refunded_beyond_sales(transactions),
         "check_monthly_net_nonnegative": rules.months_with_negative_net(transactions),
         "check_utc_conversion": rules.unconverted_transactions(transactions),
@@ -36,9 +33,11 @@ def rule_violations(studio: Studio) -> dict[str, DataFrame]:
 def feed_report(studio: Studio) -> DataFrame:
     """The result of every declared feed check and business rule. No failure stops the others."""
     checked = ("session_id", "player_id", "title_id", "platform_id", "session_start_at", "network_type")
-    studio = copy(studio).computing_once("sessions", *checked, "duration_seconds")
+    studio = studio.computing_once("sessions", *checked, "duration_seconds")
     rule_results = (
-        violations.selectExpr("'rule' as kind", f"'{rule}' as subject", "count(*) as failures", "count(*) = 0 as passed")
+        violations.selectExpr(
+            "'rule' as kind", f"'{rule}' as subject", "count(*) as failures", "count(*) = 0 as passed"
+        )
         for rule, violations in rule_violations(studio).items()
     )
     return union_all([run_checks(feeds_as_checked(studio), FEED_CHECKS), *rule_results])
@@ -54,7 +53,9 @@ def log_results(report: DataFrame) -> bool:
     results = report.collect()
     for kind, subject, column, failures, passed in results:
         check = " ".join(filter(None, (kind, subject, column)))
-        log.log(logging.DEBUG if passed else logging.INFO, "%s: %s", check, "passed" if passed else f"{failures} failures")
+        log.log(
+            logging.DEBUG if passed else logging.INFO, "%s: %s", check, "passed" if passed else f"{failures} failures"
+        )
     failed = sum(not result.passed for result in results)
     log.log(logging.WARNING if failed else logging.INFO, "%d of %d checks failed", failed, len(results))
     return not failed

@@ -1,9 +1,14 @@
 """The dates and thresholds behind every business rule."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, fields
 from datetime import date, timedelta
 from decimal import Decimal
 
+from pyspark.sql import SparkSession
+
+CONF_PREFIX = "spark.playledger."
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -59,6 +64,27 @@ class Settings:
         if type(self.revision) is not int or self.revision < self.pinned_revision:
             raise ValueError(f"the revision override must be a whole number of at least {self.pinned_revision}")
 
+    @classmethod
+    def parse(cls, texts: Mapping[str, str]) -> "Settings":
+        """The defaults, except for the settings given as text."""
+        types = {field.name: field.type for field in fields(cls)}
+        parsers = {date: date.fromisoformat, int | None: int}
+        changes = {}
+        for name, text in texts.items():
+            if name not in types:
+                raise ValueError(f"unknown setting {name!r}; choose from {', '.join(types)}")
+            try:
+                changes[name] = parsers.get(types[name], types[name])(text)
+            except (ValueError, ArithmeticError):
+                raise ValueError(f"{text!r} is not a valid {name}") from None
+        return cls(**changes)
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> "Settings":
+        """The defaults, except for what the session sets as ``spark.playledger.<name>``."""
+        texts = {field.name: spark.conf.get(CONF_PREFIX + field.name, None) for field in fields(cls)}
+        return cls.parse({name: text for name, text in texts.items() if text is not None})
+
     @property
     def revision(self) -> int:
         return self.pinned_revision if self.revision_override is None else self.revision_override

@@ -64,7 +64,9 @@ class ChangeLog:
             changes = scope(self._scan(batches))
             rows = first_per_key(changes, self.key, [F.desc("batch_id"), "deleted"])
             if snapshot:
-                unchanged = join_null_safe(scope(self._scan([snapshot])), changes.select(self.key), self.key, "left_anti")
+                unchanged = join_null_safe(
+                    scope(self._scan([snapshot])), changes.select(self.key), self.key, "left_anti"
+                )
                 rows = rows.unionByName(unchanged)
         return self.contract.select(rows.where("deleted is not true"))
 

@@ -27,7 +27,8 @@ def _field(name: str, data_type: str) -> Column:
     text = F.col(name).cast("string")
     if data_type == "string":
         quote = F.lit('"')
-        text = F.when(text.rlike('[,"\r\n]'), F.concat(quote, F.replace(text, quote, F.lit('""')), quote)).otherwise(text)
+        needs_quotes = text.contains(",") | text.contains('"') | text.contains("\r") | text.contains("\n")
+        text = F.when(needs_quotes, F.concat(quote, F.replace(text, quote, F.lit('""')), quote)).otherwise(text)
     elif data_type == "boolean":
         text = F.when(F.col(name), "True").when(~F.col(name), "False")
     elif data_type == "timestamp_ntz":

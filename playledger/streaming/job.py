@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from playledger.settings import DEFAULTS, Settings
+from playledger.settings import Settings
 from playledger.sources.changelog import ChangeLog
 from playledger.sources.feeds import stream_feed
 
@@ -47,11 +47,11 @@ class StreamJob(ABC):
     columns: str
     key: Sequence[str]
 
-    def __init__(self, spark: SparkSession, landing: str, folder: str, settings: Settings = DEFAULTS) -> None:
+    def __init__(self, spark: SparkSession, landing: str, folder: str, settings: Settings | None = None) -> None:
         self.spark = spark
         self.landing = landing
         self.folder = folder
-        self.settings = settings
+        self.settings = settings or Settings.of(spark)
         self.table = self.change_log("result", self.columns, self.key)
 
     @abstractmethod

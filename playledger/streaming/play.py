@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playledger.analyses.visits import VISIT_GAP_SECONDS, merge_visits, single_session_visits, summarize_visits
 from playledger.functions.numbers import ratio
 from playledger.operators.joins import union_all
-from playledger.settings import DEFAULTS, Settings
+from playledger.settings import Settings
 from playledger.sources.changelog import ChangeLog
 from playledger.sources.feeds import read_feed
 from playledger.streaming.deliveries import record_sessions, winning_deliveries
@@ -31,7 +31,7 @@ class SessionFactsStream(StreamJob):
         spark: SparkSession,
         landing: str,
         folder: str,
-        settings: Settings = DEFAULTS,
+        settings: Settings | None = None,
         static_dir: str | None = None,
     ) -> None:
         super().__init__(spark, landing, folder, settings)
@@ -80,13 +80,20 @@ class CrashAlertsStream(StreamJob):
             record_sessions(self.sessions, batch, batch_id)
             .withColumn("window_start", F.window("session_start_at", self.window_length, self.window_step)["start"])
             .selectExpr(
-                *self.key, "if(deleted, -1, 1) as sessions", "if(crashed_flag, sessions, 0) as crashes", "true as changed"
+                *self.key,
+                "if(deleted, -1, 1) as sessions",
+                "if(crashed_flag, sessions, 0) as crashes",
+                "true as changed",
             )
         )
         totals = (
             union_all([changes, self.windows.read(batch_id)])
             .groupBy(*self.key)
-            .agg(F.sum("sessions").alias("sessions"), F.sum("crashes").alias("crashes"), F.max("changed").alias("changed"))
+            .agg(
+                F.sum("sessions").alias("sessions"),
+                F.sum("crashes").alias("crashes"),
+                F.max("changed").alias("changed"),
+            )
             .where("changed")
         )
         changed = self.windows.write(batch_id, totals.withColumn("crash_rate", ratio("crashes", "sessions")))
@@ -131,7 +138,9 @@ class VisitsStream(StreamJob):
         rebuilt = changes.where("deleted").select("player_id").distinct()
         if batch_id > 0 and not rebuilt.isEmpty():
             standing = self.sessions.read(batch_id + 1, lambda stored: stored.join(rebuilt, "player_id", "left_semi"))
-            pieces = union_all([pieces.join(rebuilt, "player_id", "left_anti"), single_session_visits(standing, self.settings)])
+            pieces = union_all(
+                [pieces.join(rebuilt, "player_id", "left_anti"), single_session_visits(standing, self.settings)]
+            )
         self.table.write(batch_id, merge_visits(pieces), deletes=reopened)
 
     def result(self) -> DataFrame:

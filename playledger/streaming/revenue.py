@@ -90,7 +90,9 @@ class PayerSegmentsStream(StreamJob):
             )
         )
         with cached(players) as players:
-            in_doubt = players.where(F.col("settled_at").isNull() & (F.col("paid_usd") >= self.settings.whale_floor_usd))
+            in_doubt = players.where(
+                F.col("settled_at").isNull() & (F.col("paid_usd") >= self.settings.whale_floor_usd)
+            )
             replayed = self._first_whale_moments(self.spend.read(batch_id + 1).join(in_doubt, "player_id", "left_semi"))
             tiers = {
                 "payer_segment": payer_segment("live_service_net_usd", self.settings),

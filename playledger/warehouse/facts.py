@@ -17,6 +17,16 @@ from playledger.warehouse import layouts
 RELEASE_WINDOW_DAYS = 10
 
 
+def with_registration(
+    events: DataFrame, players: DataFrame, time: str, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """The events of known players with ``registered_at``, which is looked up unless already there."""
+    if "registered_at" in events.columns:
+        return events
+    registrations = players.select("player_id", "registered_at")
+    return join_lookup(events, registrations, "player_id", "inner", spread_by=time, keys_from=keys_from)
+
+
 def enrich_sessions(
     sessions: DataFrame, players: DataFrame, settings: Settings = DEFAULTS, deliveries: DataFrame | None = None
 ) -> DataFrame:
@@ -25,10 +35,8 @@ def enrich_sessions(
     Sessions of null or unknown players are dropped. ``deliveries`` may name the raw feed, where
     heavily used accounts can be found without first removing repeats.
     """
-    registrations = players.select("player_id", "registered_at")
-    known = join_lookup(sessions, registrations, "player_id", "inner", "session_start_at", keys_from=deliveries)
     start = F.col("session_start_at")
-    return known.withColumns(
+    return with_registration(sessions, players, "session_start_at", deliveries).withColumns(
         {
             "session_date": day_of(start),
             "session_week": period_start(start, "week"),
@@ -130,7 +138,9 @@ def release_facts(releases: DataFrame, sessions: DataFrame, settings: Settings =
         )
         .withColumn("crash_rate", rounded_ratio("crashes", "sessions", 4, precision=6))
     )
-    counts = [f"{name}_10d_{side}" for name in ("sessions", "active_players", "crashes") for side in ("before", "after")]
+    counts = [
+        f"{name}_10d_{side}" for name in ("sessions", "active_players", "crashes") for side in ("before", "after")
+    ]
     variance = F.col("dev_days_actual") - F.col("dev_days_estimated")
     session_delta = F.col("sessions_10d_after") - F.col("sessions_10d_before")
     return layouts.RELEASE_FACTS.select(

@@ -29,6 +29,16 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Studio.from_parquet(spark, data_dir).transactions
 
 
+def clean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaderboard submissions under the warehouse's column names."""
+    return Studio.from_parquet(spark, data_dir).scores
+
+
+def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store reviews under the warehouse's column names."""
+    return Studio.from_parquet(spark, data_dir).reviews
+
+
 def publish_cleaned_feeds(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the cleaned feeds as ``stg_`` views, and profile their columns through those names."""
     views = Warehouse(spark, target).publish_cleaned_feeds(Studio.from_parquet(spark, data_dir))

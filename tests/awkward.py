@@ -12,7 +12,7 @@ DAYS = (
     "2026-02-04 2026-02-05 2026-03-08 2026-04-01 2026-05-06 2026-05-07 2026-06-05 2026-06-06 2026-07-05 2026-07-06 "
     "2026-08-05 2026-08-06 2026-09-01"
 ).split()
-CLOCK_TIMES = "00:00 00:00 00:40 01:30 02:30 05:59:59.999999 06:00 06:00:00.5 18:00 19:00 20:00 23:50 23:59:59.25".split()
+TIMES = "00:00 00:00 00:40 01:30 02:30 05:59:59.999999 06:00 06:00:00.5 18:00 19:00 20:00 23:50 23:59:59.25".split()
 PLAYERS = [f"P{number:02d}" for number in range(40)] + ["p00", "Pé", "P00 "]
 TITLES = ["T1", "T2", "T3", "T10", "t1", "Tü"]
 PLATFORMS = ["pc_store", "console_store", "phone_store"]
@@ -33,7 +33,7 @@ def awkward_feeds(seed):
         return None if chance.random() < 0.15 else pick(options)
 
     def moment():
-        return datetime.fromisoformat(f"{pick(DAYS)} {pick(CLOCK_TIMES)}")
+        return datetime.fromisoformat(f"{pick(DAYS)} {pick(TIMES)}")
 
     def flag():
         return maybe([True, False, False])
@@ -101,7 +101,9 @@ def awkward_feeds(seed):
             "acquisition_channel": maybe(CHANNELS),
             "acquisition_campaign_id": maybe(["C1", " C1 ", "C2", "c2", ""]),
             "birth_year": maybe([1900, 2004]),
-            "email": maybe(["", " ", *(f"{case}{chance.randrange(12)}@mail.example" for case in (" É", "é", "x", "y"))]),
+            "email": maybe(
+                ["", " ", *(f"{case}{chance.randrange(12)}@mail.example" for case in (" É", "é", "x", "y"))]
+            ),
             "account_status": maybe(STATUSES),
             "last_login_at": maybe([moment()]),
         }
@@ -141,12 +143,18 @@ def awkward_feeds(seed):
         }
 
     # Deliveries that agree in id, start and load time are copies of each other.
-    deliveries = {(s["session_id"], s["session_start_at"], s["_loaded_at"]): s for s in (session() for _ in range(1_200))}
+    deliveries = {
+        (s["session_id"], s["session_start_at"], s["_loaded_at"]): s for s in (session() for _ in range(1_200))
+    }
     sessions = [*deliveries.values(), *chance.choices(list(deliveries.values()), k=60)]
     chance.shuffle(sessions)
     return {
         "platforms": [
-            {"platform": name, "platform_family": pick(["pc", "arcade"]), "storefront_fee_rate": pick(["0.125", "0.31"])}
+            {
+                "platform": name,
+                "platform_family": pick(["pc", "arcade"]),
+                "storefront_fee_rate": pick(["0.125", "0.31"]),
+            }
             for name in PLATFORMS
         ],
         "titles": [title(title_id) for title_id in [*TITLES, "never_played"]],

@@ -67,7 +67,10 @@ def feed_table(feed, records):
     """Dicts as a raw feed. The first column is numbered, from ``P1`` for players and so on."""
     first, *others = (name for name, _, _ in _columns(SCHEMAS[feed]))
     rows = [
-        (record.get(first, f"{first[0].upper()}{number}"), *(record.get(name, DEFAULT_VALUES.get(name)) for name in others))
+        (
+            record.get(first, f"{first[0].upper()}{number}"),
+            *(record.get(name, DEFAULT_VALUES.get(name)) for name in others),
+        )
         for number, record in enumerate(records, start=1)
     ]
     return arrow_table(SCHEMAS[feed], rows)

@@ -12,7 +12,10 @@ def test_list_prices_round_half_away_from_zero(studio):
     built = studio(
         platforms=[{"platform": "pc_store", "storefront_fee_rate": "0.3"}],
         players=[{"country_code": " br"}],
-        transactions=[{"gross_amount_usd": "0.15", "platform_fee_usd": "0.04"}, {"player_id": "erased", "platform": "web"}],
+        transactions=[
+            {"gross_amount_usd": "0.15", "platform_fee_usd": "0.04"},
+            {"player_id": "erased", "platform": "web"},
+        ],
     )
     assert values(finance.price_transactions(built.transactions, built.platforms, built.players)) == [
         ("T1", Decimal("0.05"), Decimal("-0.01"), "BRL", Decimal("0.77")),
@@ -22,7 +25,9 @@ def test_list_prices_round_half_away_from_zero(studio):
 
 def test_a_second_reversal_of_one_sale_is_a_repeat(studio):
     timeline = [("refund", 1), ("iap", 2), ("refund", 2), ("chargeback", 3), ("iap", 4), ("refund", 5)]
-    built = studio(transactions=[{"transaction_type": kind, "transaction_at": f"2026-01-0{day}"} for kind, day in timeline])
+    built = studio(
+        transactions=[{"transaction_type": kind, "transaction_at": f"2026-01-0{day}"} for kind, day in timeline]
+    )
     assert values(purchases.match_reversals_to_sales(built.transactions).drop("sale_month")) == [
         ("T1", None, None, False),
         ("T3", "T2", 0, False),
@@ -78,7 +83,9 @@ def test_accounts_are_linked_through_emails_and_cheats_but_not_through_erased_ac
     players = [{"email": email, "account_status": "banned" if "other" in email else None} for email in emails]
     copied = [("P2", 1), ("P3", 1), ("P3", 2), ("erased", 2), ("erased", 3), ("P4", 3)]
     cheat = {"flagged_for_cheating": True, "submitted_at": "2026-01-01"}
-    built = studio(players=players, high_scores=[cheat | {"player_id": who, "score_value": score} for who, score in copied])
+    built = studio(
+        players=players, high_scores=[cheat | {"player_id": who, "score_value": score} for who, score in copied]
+    )
     assert values(fair_play.linked_account_groups(built.players, built.scores)) == [
         (player, "P1", 3, 1) for player in ("P1", "P2", "P3")
     ]

@@ -56,7 +56,7 @@ def test_tables_built_from_stored_tables_are_right(warehouse, awkward_dir, name)
 
 
 def test_reports_are_read_in_order(warehouse):
-    rows = [tuple(row) for row in warehouse.read("monetization").select("title_id", "activity_month", "purchase_category").collect()]
+    rows = warehouse.read("monetization").select("title_id", "activity_month", "purchase_category").collect()
     assert rows == sorted(rows)
 
 
@@ -95,7 +95,11 @@ def test_rebuilding_one_table_touches_no_other(spark, warehouse, awkward_dir):
 
 def test_one_table_can_be_built_alone_and_with_other_thresholds(spark, awkward_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    build(Studio.from_parquet(spark, awkward_dir, replace(DEFAULTS, last_retention_week=1)), warehouse, ["cohort_retention"])
+    build(
+        Studio.from_parquet(spark, awkward_dir, replace(DEFAULTS, last_retention_week=1)),
+        warehouse,
+        ["cohort_retention"],
+    )
     assert set(values(warehouse.read("cohort_retention"), "week_offset")) == {0, 1}
 
 

@@ -4,7 +4,8 @@ from decimal import Decimal
 
 import pytest
 
-from playledger.cli import main, parse_settings
+from playledger.cli import main
+from playledger.settings import Settings
 from playledger.sources.feeds import read_feed
 from tests.builders import land, on, values, write_feeds
 
@@ -28,7 +29,7 @@ def run(spark, tmp_path_factory):
 
 
 def test_settings_are_parsed_by_their_types():
-    settings = parse_settings(["as_of=2026-01-31", "whale_floor_usd=99.5", "revision_override=4"])
+    settings = Settings.parse({"as_of": "2026-01-31", "whale_floor_usd": "99.5", "revision_override": "4"})
     assert (settings.as_of, settings.whale_floor_usd, settings.revision) == (on("2026-01-31"), Decimal("99.5"), 4)
 
 
@@ -43,6 +44,7 @@ def test_export_load_build_and_query_with_sql(feeds, run, tmp_path):
     assert main(["load", str(tmp_path / "csv"), str(tmp_path / "raw")]) == 0
     run("build", tmp_path / "raw", tmp_path / "built", "--format", "loaded", "--only", "transaction_facts")
     assert values(run("sql", tmp_path / "built", "select sum(net_amount_usd) as net from transaction_facts")) == [(20,)]
+    assert values(run("metrics", tmp_path / "no-feeds", "net_revenue", "--warehouse", tmp_path / "built")) == [(20,)]
 
 
 def test_metrics_from_catalog_tables(spark, feeds, run):
@@ -51,8 +53,14 @@ def test_metrics_from_catalog_tables(spark, feeds, run):
     assert values(result) == [(on("2026-01-01"), "T1", 20)]
 
 
+def test_settings_reach_a_named_query(feeds, run):
+    assert values(run("query", "top_spenders", feeds, "--set", "dolphin_floor_usd=20"), "payer_segment") == ["dolphin"]
+    assert values(run("query", "top_spenders", feeds), "payer_segment") == ["minnow"]
+
+
 def test_merge(feeds, run, tmp_path):
-    assert values(run("merge", feeds, f"{feeds}/raw_play_sessions.parquet", tmp_path / "store"), "sessions_before") == [1]
+    summary = run("merge", feeds, f"{feeds}/raw_play_sessions.parquet", tmp_path / "store")
+    assert values(summary, "sessions_before") == [1]
 
 
 def test_stream(run, tmp_path):

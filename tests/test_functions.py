@@ -43,7 +43,8 @@ def test_session_minutes_equal_exact_division(spark):
 
 
 def test_an_absurd_duration_has_no_minutes(spark):
-    assert evaluate(spark, "duration_seconds bigint", [(2**63 - 1,), (10**13,), (None,)], session_minutes()) == [None] * 3
+    rows = [(2**63 - 1,), (10**13,), (None,)]
+    assert evaluate(spark, "duration_seconds bigint", rows, session_minutes()) == [None] * 3
 
 
 def test_local_time_around_clock_changes(spark):
@@ -52,7 +53,9 @@ def test_local_time_around_clock_changes(spark):
         "2026-03-08 02:30": "2026-03-08 07:30",
         "2026-01-31 20:00": "2026-02-01 01:00",
     }
-    found = evaluate(spark, "t timestamp_ntz", [(time,) for time in expected], dates.local_to_utc("t", "America/New_York"))
+    found = evaluate(
+        spark, "t timestamp_ntz", [(time,) for time in expected], dates.local_to_utc("t", "America/New_York")
+    )
     assert found == [at(time) for time in expected.values()]
 
 

@@ -73,7 +73,9 @@ def test_early_value_beats_the_training_mean(spark, data_dir, sql):
 
 
 def test_cheat_detection_beats_distrusting_unverified_scores(spark, data_dir, sql):
-    truth = sql("SELECT score_id, is_verified IS FALSE AS unverified FROM raw_high_scores WHERE submitted_at >= '2026-06-01'")
+    truth = sql(
+        "SELECT score_id, is_verified IS FALSE AS unverified FROM raw_high_scores WHERE submitted_at >= '2026-06-01'"
+    )
     rows = matched(queries.cheat_detection(spark, data_dir), truth, "score_id")
     assert rows.cheat_probability.between(0, 1).all()
     rows = rows.dropna(subset="flagged_for_cheating")
@@ -84,7 +86,9 @@ def test_cheat_detection_beats_distrusting_unverified_scores(spark, data_dir, sq
 
 def test_clusters_are_tighter_than_bands_of_sessions(spark, data_dir, sql):
     truth = sql("FROM player_dimension WHERE lifetime_sessions > 0")
-    rows = matched(queries.player_clusters(spark, data_dir), truth, "player_id").sort_values(["lifetime_sessions", "player_id"])
+    rows = matched(queries.player_clusters(spark, data_dir), truth, "player_id").sort_values(
+        ["lifetime_sessions", "player_id"]
+    )
     logs = np.log1p(rows[list(segments.FEATURES)].astype(float).clip(lower=0))
     points = (logs - logs.mean()) / logs.std(ddof=0)
 
@@ -136,7 +140,8 @@ def test_predictions_ignore_the_future(spark, awkward_dir, tmp_path):
 
 
 def test_stored_models_give_the_same_predictions(spark, awkward_dir, tmp_path):
-    studio, target, june, july = Studio.from_parquet(spark, awkward_dir), str(tmp_path), on("2026-06-01"), on("2026-07-06")
+    studio, target = Studio.from_parquet(spark, awkward_dir), str(tmp_path)
+    june, july = on("2026-06-01"), on("2026-07-06")
     sessions, players, transactions = studio.enriched_sessions, studio.players, studio.transaction_facts
     scoring = {
         "churn": lambda model: churn.predict(model, churn.examples(sessions, players, transactions, [july]), july),

@@ -40,7 +40,10 @@ def test_every_metric_over_all_time(small):
 
 def test_a_metric_is_null_where_its_fact_table_has_no_rows(small):
     request = Request(["net_revenue", "monthly_active_players", "payer_conversion_rate"], "month", ["title_id"])
-    assert values(answer(small, request)) == [(on("2026-01-01"), "T1", 30, 2, 0.5), (on("2026-02-01"), "T1", -10, None, None)]
+    assert values(answer(small, request)) == [
+        (on("2026-01-01"), "T1", 30, 2, 0.5),
+        (on("2026-02-01"), "T1", -10, None, None),
+    ]
 
 
 def test_a_filter_and_a_grouping_by_release(small):
@@ -59,7 +62,10 @@ def test_counts_of_nothing_are_zero(small):
         (Request(["daily_fun"]), "unknown metric"),
         (Request([]), "at least one"),
         (Request(["arppu"], "decade"), "unknown grain"),
-        (Request(["payer_conversion_rate"], by=["network_type"]), "transaction_facts cannot be grouped by network_type"),
+        (
+            Request(["payer_conversion_rate"], by=["network_type"]),
+            "transaction_facts cannot be grouped by network_type",
+        ),
     ],
 )
 def test_bad_requests_are_rejected(small, bad_request, complaint):

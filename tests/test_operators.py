@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger.operators.components import connected_components
-from playledger.operators.joins import align, hot_keys, join_asof, join_band, join_intervals, join_lookup
+from playledger.operators.joins import align, join_asof, join_band, join_intervals, join_lookup
 from playledger.operators.profile import profile_columns
 from playledger.operators.ranking import top_ranks, with_positions, with_value_block
+from playledger.operators.skew import hot_keys
 from playledger.operators.subtotals import with_subtotals
 from playledger.operators.windows import with_preceding
 from tests.builders import at, frame, on, values
@@ -35,7 +36,7 @@ def test_a_lookup_spreads_hot_and_null_keys_without_losing_rows(spark_unaided):
     rows = spark_unaided.range(90_000).selectExpr("id", "case id % 3 when 0 then 7 when 1 then id end as key")
     lookup = spark_unaided.range(90_000).selectExpr("id as key", "id * 2 as twice")
     joined = join_lookup(rows, lookup, "key", "left", spread_by="id")
-    assert hot_keys(rows, "key") == [7]
+    assert list(hot_keys(rows, "key").values()) == pytest.approx([1 / 3, 1 / 3], abs=0.05)
     assert joined.selectExpr("count(*)", "count_if(twice = key * 2)").first() == (90_000, 60_000)
     assert largest_partition_share(joined) < 0.15
     assert largest_partition_share(rows.join(lookup, "key", "left")) > 0.33
@@ -77,7 +78,9 @@ def test_band_includes_its_start_but_not_its_end(spark):
     times = ["2026-01-10 08:59:59", "2026-01-10 09:00", "2026-01-30 08:59:59", "2026-01-30 09:00"]
     events = frame(spark, "key string, at timestamp_ntz", [("a", time) for time in times])
     anchors = frame(spark, "key string, centre timestamp_ntz", [("a", "2026-01-20 09:00")])
-    assert values(join_band(events, anchors, "key", "at", "centre", 10, HORIZON), "at") == [at(time) for time in times[1:3]]
+    assert values(join_band(events, anchors, "key", "at", "centre", 10, HORIZON), "at") == [
+        at(time) for time in times[1:3]
+    ]
 
 
 def test_align_keeps_the_keys_of_every_side_and_matches_nulls(spark):

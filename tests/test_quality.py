@@ -53,7 +53,10 @@ def test_sound_feeds_pass_everything(studio):
 
 
 def test_broken_rules_are_all_reported(studio):
-    faults = {"play_sessions": [{"session_start_at": "2026-01-09 23:59"}], "transactions": [{"transaction_type": "refund"}]}
+    faults = {
+        "play_sessions": [{"session_start_at": "2026-01-09 23:59"}],
+        "transactions": [{"transaction_type": "refund"}],
+    }
     broken = studio(**SOUND_FEEDS | faults)
     report = feed_report(broken)
     assert not log_results(report)
@@ -70,6 +73,8 @@ def test_broken_rules_are_all_reported(studio):
 
 def test_a_missed_conversion_is_listed_with_both_times(studio):
     facts = studio(transactions=[{}, {}]).transaction_facts
-    facts = facts.withColumn("transaction_at", F.expr("if(transaction_id = 'T1', transaction_at_local, transaction_at)"))
+    facts = facts.withColumn(
+        "transaction_at", F.expr("if(transaction_id = 'T1', transaction_at_local, transaction_at)")
+    )
     assert values(rules.unconverted_transactions(facts)) == [("T1", at("2026-01-10 12:00"), at("2026-01-10 12:00"))]
     assert values(rules.utc_shifts(facts), "shift_minutes", "violations") == [(0, 1), (300, 0)]

@@ -36,13 +36,20 @@ def test_studio_summary_covers_thirteen_months_and_payers_need_not_play(studio):
     columns = ("activity_month", "payer_conversion_rate", "top_player_revenue_share", "blended_cac_usd")
     months = values(built.studio_kpis, *columns)
     assert len(months) == 13
-    assert months[5:7] == [(on("2026-01-01"), 2, Decimal("0.75"), Decimal("5.01")), (on("2026-02-01"), None, None, None)]
+    assert months[5:7] == [
+        (on("2026-01-01"), 2, Decimal("0.75"), Decimal("5.01")),
+        (on("2026-02-01"), None, None, None),
+    ]
 
 
 def test_legacy_ids_are_other_and_a_refund_lands_in_its_own_month(studio):
     refund = {"sku_id": "SKU1", "transaction_type": "refund", "transaction_at": "2026-01-31 20:00"}
     built = studio(
-        skus=[{"sku_id": "SKU1", "sku_category": "cosmetic"}], transactions=[{"sku_id": " SKU1"}, {"sku_id": "SK-1"}, refund]
+        skus=[{"sku_id": "SKU1", "sku_category": "cosmetic"}], transactions=[
+            {"sku_id": " SKU1"},
+            {"sku_id": "SK-1"},
+            refund,
+        ]
     )
     assert values(built.monetization, "activity_month", "purchase_category", "net_revenue_usd", "refund_rate") == [
         (on("2026-01-01"), "cosmetic", 10, 0),
@@ -66,8 +73,12 @@ def test_close_releases_share_their_sessions_and_revenue(studio):
 
 
 def test_retention_is_masked_until_the_week_begins_and_zero_without_a_channel(studio):
-    players = [{"registered_at": "2026-08-02", "acquisition_channel": channel} for channel in ("organic", "organic", None)]
-    sessions = [{"player_id": who, "session_start_at": day} for who in ("P1", "P3") for day in ("2026-08-02", "2026-08-09")]
+    players = [
+        {"registered_at": "2026-08-02", "acquisition_channel": channel} for channel in ("organic", "organic", None)
+    ]
+    sessions = [
+        {"player_id": who, "session_start_at": day} for who in ("P1", "P3") for day in ("2026-08-02", "2026-08-09")
+    ]
     triangle = studio(players=players, play_sessions=sessions).cohort_retention
     columns = ("acquisition_channel", "week_offset", "cohort_size", "retained_players", "retention_rate")
     assert values(triangle.where("week_offset < 2"), *columns) == [

@@ -29,7 +29,9 @@ def test_the_first_delivery_stands_whole(studio):
 
 def test_unknown_players_lose_their_sessions_but_not_their_transactions(studio):
     erased = {"session_id": "S", "player_id": "erased", "_loaded_at": "2026-01-11"}
-    built = studio(players=[{}], play_sessions=[erased, {"session_id": "S"}, {"player_id": None}], transactions=[erased])
+    built = studio(
+        players=[{}], play_sessions=[erased, {"session_id": "S"}, {"player_id": None}], transactions=[erased]
+    )
     assert (built.session_facts.count(), built.transaction_facts.count()) == (0, 1)
 
 
@@ -49,14 +51,23 @@ def test_signs_and_streams(studio):
         "refund": (-40, -28, "reversal", True),
         "season_pass": (40, 28, "live_service", True),
     }
-    built = studio(transactions=[{"transaction_type": kind, "gross_amount_usd": 40, "platform_fee_usd": 12} for kind in expected])
+    built = studio(
+        transactions=[{"transaction_type": kind, "gross_amount_usd": 40, "platform_fee_usd": 12} for kind in expected]
+    )
     columns = ("net_amount_usd", "studio_net_revenue_usd", "revenue_stream_group", "is_live_service_revenue")
     assert {row[0]: row[1:] for row in values(built.transaction_facts, "transaction_type", *columns)} == expected
     assert set(values(built.transactions, "gross_amount_usd_signed")) == {-40}
 
 
 def test_payer_tiers_include_their_floors(studio):
-    tiers = {"0": "non_payer", "0.01": "minnow", "49.99": "minnow", "50": "dolphin", "299.99": "dolphin", "300": "whale"}
+    tiers = {
+        "0": "non_payer",
+        "0.01": "minnow",
+        "49.99": "minnow",
+        "50": "dolphin",
+        "299.99": "dolphin",
+        "300": "whale",
+    }
     spend = studio(transactions=[{"player_id": amount, "gross_amount_usd": amount} for amount in tiers]).player_spend
     assert dict(values(spend, "player_id", "payer_segment")) == tiers
 
@@ -90,7 +101,9 @@ def test_a_crash_rate_must_rise_by_more_than_five_points(studio):
         return [{"title_id": title, "session_start_at": day, "crashed_flag": n < crashes} for n in range(sessions)]
 
     after = {"exactly_five": (20, 3), "just_over": (33, 5), "fewer_sessions": (19, 0)}
-    sessions = [s for title in after for s in side(title, "2026-01-10", 20, 2) + side(title, "2026-01-20", *after[title])]
+    sessions = [
+        s for title in after for s in side(title, "2026-01-10", 20, 2) + side(title, "2026-01-20", *after[title])
+    ]
     releases = [{"title_id": title, "released_at": "2026-01-20"} for title in [*after, "unplayed"]]
     facts = studio(players=[{}], play_sessions=sessions, releases=releases).release_facts
     assert dict(values(facts, "title_id", "made_engagement_worse")) == {
@@ -127,14 +140,21 @@ def test_lifecycle_stages_at_their_limits(studio):
         for player in range(case[2])
     ]
     dimension = studio(titles=titles, players=[{}] * 5, play_sessions=sessions).title_dimension
-    assert dict(values(dimension, "title_id", "lifecycle_stage")) == {str(case): stage for case, stage in stages.items()}
+    assert dict(values(dimension, "title_id", "lifecycle_stage")) == {
+        str(case): stage for case, stage in stages.items()
+    }
 
 
 def test_churn_follows_play_and_later_sessions_count(studio):
     idle = {"P1": 30, "P2": 31, "P3": -2}
     sessions = [{"player_id": player, "session_start_at": DEFAULTS.days_back(days)} for player, days in idle.items()]
     dimension = studio(players=[{"account_status": "active"}] * 4, play_sessions=sessions).player_dimension
-    assert values(dimension, "days_since_last_session", "is_churned") == [(None, True), (-2, False), (30, False), (31, True)]
+    assert values(dimension, "days_since_last_session", "is_churned") == [
+        (None, True),
+        (-2, False),
+        (30, False),
+        (31, True),
+    ]
     assert "email_address" not in dimension.columns
 
 

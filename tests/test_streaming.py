@@ -66,7 +66,8 @@ def daily_revenue(studio):
 
 def payer_segments(studio):
     tiers = dict(values(studio.player_spend, "player_id", "payer_segment"))
-    for player, rows in grouped(studio.transaction_facts.where("is_live_service_revenue").collect(), lambda t: t.player_id):
+    spend = studio.transaction_facts.where("is_live_service_revenue").collect()
+    for player, rows in grouped(spend, lambda t: t.player_id):
         times = sorted({t.transaction_at for t in rows})
         balances = list(accumulate(sum(t.net_amount_usd for t in rows if t.transaction_at == time) for time in times))
         became_whale = next((time for time, balance in zip(times, balances) if balance >= 300), None)
@@ -87,12 +88,22 @@ def leaderboard_top(studio):
     for board, entries in grouped(scores, lambda s: s.leaderboard_id):
         best = {player: max(s.score_value for s in own) for player, own in grouped(entries, lambda s: s.player_id)}
         for player, score in best.items():
-            times = [s.submitted_at for s in entries if (s.player_id, s.score_value) == (player, score) and s.submitted_at]
+            times = [
+                s.submitted_at for s in entries if (s.player_id, s.score_value) == (player, score) and s.submitted_at
+            ]
             if (rank := 1 + sum(other > score for other in best.values())) <= 10:
                 yield board, player, score, min(times, default=None), rank
 
 
-BRUTE_FORCE = (session_facts, crash_alerts, play_visits, daily_revenue, payer_segments, in_session_purchases, leaderboard_top)
+BRUTE_FORCE = (
+    session_facts,
+    crash_alerts,
+    play_visits,
+    daily_revenue,
+    payer_segments,
+    in_session_purchases,
+    leaderboard_top,
+)
 
 
 @pytest.mark.parametrize("brute_force", BRUTE_FORCE)
