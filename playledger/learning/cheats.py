@@ -6,14 +6,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.learning.models import feature_vector, fit_classifier, probability
+from playledger.learning.models import feature_columns, fit_classifier, probability
 from playledger.operators.joins import join_lookup
 
 # `excess` is how far a score's logarithm lies above its board's median.
 FEATURES = {
     "unverified": "not is_verified",
     "verification_unknown": "is_verified is null",
-    **{f"excess_over_{low}": f"least(greatest(excess - {low}, 0), 0.5)" for low in (0.5, 1.0, 1.5, 2.0)},
+    **{f"excess_band_{band}": f"least(greatest(excess - {band / 2}, 0), 0.5)" for band in (1, 2, 3, 4)},
     "sent_by_several_accounts": "is_shared",
     "odds_of_other_flags": "ln((other_flagged + 0.1) / (other_clean + 2))",
     "has_other_flags": "other_flagged > 0",
@@ -23,7 +23,7 @@ FEATURES = {
 
 
 def examples(scores: DataFrame, cutoff: date) -> DataFrame:
-    """Every submission with its ``features``, which use no verdict from ``cutoff`` on.
+    """Every submission with its features, which use no verdict from ``cutoff`` on.
 
     A submission's own verdict is taken out of its player's record, or the model would only learn
     to read it back.
@@ -53,13 +53,13 @@ def examples(scores: DataFrame, cutoff: date) -> DataFrame:
         join_lookup(submissions, records, "player_id", "left", spread_by="score_id", keys_from=scores)
         .join(shared, identical, "left")
         .withColumns(others)
-        .select("score_id", "submitted_at", "flagged_for_cheating", "verdict", feature_vector(FEATURES))
+        .select("score_id", "submitted_at", "flagged_for_cheating", "verdict", *feature_columns(FEATURES))
     )
 
 
 def train(rows: DataFrame) -> PipelineModel:
     """Learn from the submissions that had been judged before the cutoff."""
-    return fit_classifier(rows.dropna(subset="verdict"), "verdict", len(FEATURES))
+    return fit_classifier(rows.dropna(subset="verdict"), FEATURES, "verdict")
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

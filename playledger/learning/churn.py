@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.learning.models import feature_vector, fit_classifier, probability
+from playledger.learning.models import feature_columns, fit_classifier, probability
 from playledger.settings import DEFAULTS, Settings
 from playledger.vocabulary import PAID_CHANNELS
 
@@ -53,7 +53,7 @@ def examples(
 ) -> DataFrame:
     """One row per cutoff and player who played in the churn period before it.
 
-    ``features`` use only what was dated before the cutoff. ``days_to_return`` is the outcome: the
+    Features use only what was dated before the cutoff. ``days_to_return`` is the outcome: the
     days from the cutoff to the player's next session, null if there is none.
     """
     each_cutoff = F.explode(F.lit(list(cutoffs)))
@@ -79,7 +79,7 @@ def examples(
         play.join(spend, ["player_id", "cutoff"], "left")
         .join(players.select("player_id", "registered_at", "acquisition_channel"), "player_id")
         .withColumn("tenure", F.datediff("cutoff", "registered_at"))
-        .select("player_id", "cutoff", "days_to_return", feature_vector(FEATURES))
+        .select("player_id", "cutoff", "days_to_return", *feature_columns(FEATURES))
     )
 
 
@@ -87,7 +87,7 @@ def train(rows: DataFrame, cutoff: date, settings: Settings = DEFAULTS) -> Pipel
     """Learn from the examples whose whole churn period lies before ``cutoff``."""
     complete = rows.where(F.date_add("cutoff", settings.churn_days) < cutoff)
     churned = F.coalesce(F.col("days_to_return") > settings.churn_days, F.lit(True))
-    return fit_classifier(complete.withColumn("churned", churned), "churned", len(FEATURES))
+    return fit_classifier(complete.withColumn("churned", churned), FEATURES, "churned")
 
 
 def predict(model: PipelineModel, rows: DataFrame, cutoff: date) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playledger.functions.dates import day_of, days_between
 from playledger.functions.numbers import or_zero, total_where
 from playledger.functions.revenue import is_type
-from playledger.learning.models import feature_vector, fit
+from playledger.learning.models import feature_columns, fit
 from playledger.vocabulary import CATALOG_TYPES, LIVE_SERVICE_TYPES, PAID_CHANNELS
 from playledger.warehouse.facts import with_registration
 
@@ -31,7 +31,7 @@ FEATURES = {
 
 
 def examples(players: DataFrame, sessions: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Every account with the ``features`` of its first week and the ``actual_net_usd`` that followed."""
+    """Every account with the features of its first week and the ``actual_net_usd`` that followed."""
     day = F.col("day")
     play = (
         with_registration(sessions, players, "session_start_at")
@@ -65,14 +65,14 @@ def examples(players: DataFrame, sessions: DataFrame, transactions: DataFrame) -
             "player_id",
             day_of("registered_at").alias("registered_on"),
             or_zero("later_net").alias("actual_net_usd"),
-            feature_vector(FEATURES),
+            *feature_columns(FEATURES),
         )
     )
 
 
 def train(rows: DataFrame) -> PipelineModel:
     """A ridge regression, solved in one pass over the examples."""
-    return fit(LinearRegression(solver="normal", regParam=0.1), rows, "actual_net_usd", len(FEATURES))
+    return fit(LinearRegression(solver="normal", regParam=0.1), rows, FEATURES, "actual_net_usd")
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

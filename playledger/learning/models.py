@@ -2,36 +2,41 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.sources.folders import Versions
 
+Features = Mapping[str, str]
 
-def feature_vector(features: Mapping[str, str]) -> Column:
-    """The ``features`` column from named SQL expressions. True is 1, and null is 0."""
-    values = ", ".join(f"coalesce(double({expression}), 0)" for expression in features.values())
-    return array_to_vector(F.expr(f"array({values})")).alias("features")
 
+def feature_columns(features: Features) -> list[Column]:
+    """One double column per named SQL expression. True is 1, and null is 0."""
+    return [F.expr(f"coalesce(double({expression}), 0) as {name}") for name, expression in features.items()]
 
-def fit(estimator: Estimator, examples: DataFrame, label: str, feature_count: int) -> PipelineModel:
-    """Fit a supervised ``estimator`` to the ``features`` and ``label`` of ``examples``.
+
+def assembler(features: Features) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(features), outputCol="features")
+
+
+def fit(estimator: Estimator, examples: DataFrame, features: Features, label: str) -> PipelineModel:
+    """Fit a supervised ``estimator`` to the feature columns and the ``label`` of ``examples``.
 
     Two nearly weightless blank examples, labelled 0 and 1, act as a prior. They leave a real fit
     as it is, and give a neutral model where history is empty or knows only one outcome.
     """
-    blank = array_to_vector(F.array_repeat(F.lit(0.0), feature_count))
-    prior = examples.sparkSession.range(0, 2, 1, 1).select(blank, F.col("id").cast("double"), F.lit(1e-3))
-    weighted = examples.selectExpr("features", f"double({label}) as label", "1D as weight").union(prior)
-    return PipelineModel([estimator.fit(weighted, {estimator.weightCol: "weight"})])
+    prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr("double(id)", "1e-3", *["0D"] * len(features))
+    weighted = examples.selectExpr(f"double({label}) as label", "1D as weight", *features).union(prior)
+    return Pipeline(stages=[assembler(features), estimator.setWeightCol("weight")]).fit(weighted)
 
 
-def fit_classifier(examples: DataFrame, label: str, feature_count: int) -> PipelineModel:
+def fit_classifier(examples: DataFrame, features: Features, label: str) -> PipelineModel:
     """A logistic regression, whose probabilities are calibrated without a further step."""
-    return fit(LogisticRegression(regParam=0.002, tol=1e-4, maxIter=50), examples, label, feature_count)
+    return fit(LogisticRegression(regParam=0.002, tol=1e-3, maxIter=25), examples, features, label)
 
 
 def probability() -> Column:

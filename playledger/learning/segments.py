@@ -4,8 +4,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playledger.learning.models import feature_vector
+from playledger.learning.models import assembler, feature_columns
 
 SEGMENTS = 5
 
@@ -22,19 +23,20 @@ FEATURES = {measure: f"ln(1 + greatest({measure}, 0))" for measure in _MEASURES}
 
 
 def examples(player_dimension: DataFrame) -> DataFrame:
-    """The ``features`` of every player who has played."""
-    return player_dimension.where("lifetime_sessions > 0").select("player_id", feature_vector(FEATURES))
+    """The features of every player who has played."""
+    return player_dimension.where("lifetime_sessions > 0").select("player_id", *feature_columns(FEATURES))
 
 
 def can_be_split(rows: DataFrame) -> bool:
     """Whether any two players differ, which k-means needs."""
-    return rows.select(F.min(F.xxhash64("features")) < F.max(F.xxhash64("features"))).first()[0] is True
+    return any(rows.select(*(F.min(name) < F.max(name) for name in FEATURES)).first())
 
 
 def train(rows: DataFrame) -> PipelineModel:
     """The scaling that gives every feature the same variance, and k-means centres on that scale."""
     scaler = StandardScaler(inputCol="features", outputCol="point", withMean=True)
-    return Pipeline(stages=[scaler, KMeans(featuresCol="point", k=SEGMENTS, tol=0.005, maxIter=100, seed=0)]).fit(rows)
+    centres = KMeans(featuresCol="point", k=SEGMENTS, tol=0.005, maxIter=100, seed=0)
+    return Pipeline(stages=[assembler(FEATURES), scaler, centres]).fit(rows)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

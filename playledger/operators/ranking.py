@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from playledger.functions.numbers import or_zero, rounded_ratio
 from playledger.operators.joins import join_null_safe
-from playledger.operators.sizing import broadcast_limit
+from playledger.operators.sizing import broadcast_limit, shuffle_partitions
 from playledger.operators.skew import lane_count
 
+CUTS_PER_PARTITION = 16
 MOST_CUTS = 20_000
 BYTES_PER_BLOCK_COUNT = 64
 
@@ -61,7 +62,7 @@ def with_positions(
     spark = rows.sparkSession
     source = rows if values_from is None else values_from
     row_count, groups = source.groupBy(*within).count().agg(or_zero(F.sum("count")), F.count("*")).first()
-    cuts = sample_cuts(source, value, min(lane_count(spark), MOST_CUTS), row_count)
+    cuts = sample_cuts(source, value, min(CUTS_PER_PARTITION * shuffle_partitions(spark), MOST_CUTS), row_count)
     blocked = with_value_block(rows, value, cuts)
 
     counts = blocked.groupBy(*within, "value_block").agg(F.count("*").alias("_block_rows"))

@@ -22,7 +22,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all the files that ``rows`` is computed from."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 

@@ -24,6 +24,6 @@ def hot_keys(rows: DataFrame, key: str) -> dict[int, float]:
 def lane_count(spark: SparkSession) -> int:
     """How many ways to split a key that holds all rows.
 
-    With only one lane per partition, hashing would leave some partitions empty and overload others.
+    Lanes are hashed to partitions, so it takes many per partition for their loads to even out.
     """
-    return 16 * shuffle_partitions(spark)
+    return 64 * shuffle_partitions(spark)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from playledger.sources.folders import Versions
 
 
-class ContractViolation(ValueError):
+class ContractViolation(Exception):
     """Rows were refused because ``column`` breaks the table's contract."""
 
     def __init__(self, column: str, reason: str) -> None:
@@ -66,7 +66,7 @@ class Verdict(NamedTuple):
 class Table:
     """A stored table whose readers see the old rows or the new ones, never a mixture."""
 
-    def __init__(self, spark: SparkSession, path: str, contract: Contract | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, contract: Contract) -> None:
         self.spark = spark
         self.contract = contract
         self.versions = Versions(spark, path)
@@ -86,12 +86,11 @@ class Table:
         Columns are checked on the plan. The key is checked on the still unpublished files, whose
         statistics answer the question without computing the rows a second time.
         """
-        contract = self.contract or Contract(rows.schema.toDDL())
-        contract.check_columns(rows)
+        self.contract.check_columns(rows)
         with self.versions.publishing(label) as version:
-            rows.write.partitionBy(*contract.partition_by).parquet(version.path)
-            stored = self._scan(version.path, contract)
-            contract.check_key(stored)
+            rows.write.partitionBy(*self.contract.partition_by).parquet(version.path)
+            stored = self._scan(version.path)
+            self.contract.check_key(stored)
         return stored
 
     def offer(self, rows: DataFrame) -> Verdict:
@@ -102,9 +101,7 @@ class Table:
             return Verdict(False, violation.column, self.contract.null_keys(rows))
         return Verdict(True, None, 0)
 
-    def _scan(self, path: str, contract: Contract | None = None) -> DataFrame:
-        contract = contract or self.contract
-        if contract is None:
-            return self.spark.read.parquet(path)
-        rows = self.spark.read.schema(contract.columns).parquet(path)
-        return contract.select(rows) if contract.partition_by else rows
+    def _scan(self, path: str) -> DataFrame:
+        rows = self.spark.read.schema(self.contract.columns).parquet(path)
+        # Spark reads partition columns last.
+        return self.contract.select(rows) if self.contract.partition_by else rows

@@ -141,7 +141,7 @@ def release_facts(releases: DataFrame, sessions: DataFrame, settings: Settings =
     counts = [
         f"{name}_10d_{side}" for name in ("sessions", "active_players", "crashes") for side in ("before", "after")
     ]
-    variance = F.col("dev_days_actual") - F.col("dev_days_estimated")
+    variance = F.try_subtract("dev_days_actual", "dev_days_estimated")
     session_delta = F.col("sessions_10d_after") - F.col("sessions_10d_before")
     return layouts.RELEASE_FACTS.select(
         releases.join(before_and_after(sides), "release_id", "left")
@@ -151,7 +151,7 @@ def release_facts(releases: DataFrame, sessions: DataFrame, settings: Settings =
                 "released_date": day_of("released_at"),
                 "dev_days_variance": variance,
                 "dev_days_variance_pct": rounded_ratio(variance, "dev_days_estimated", 4, precision=9),
-                "is_over_budget": variance > 0,
+                "is_over_budget": F.col("dev_days_actual") > F.col("dev_days_estimated"),
                 "session_count_delta": session_delta,
                 "made_engagement_worse": (session_delta < 0) | _crash_rate_jumped(settings),
             }

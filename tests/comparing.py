@@ -1,11 +1,18 @@
-"""Comparing a query's rows with those of its plain SQL."""
+"""Comparing a query's rows with those of its plain SQL, and looking at its plan."""
 
 import math
+import re
 
 import duckdb
 
 from playledger.sources.feeds import SCHEMAS
 
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
 
 def database(data_dir):
     """An in-process DuckDB with the feeds of ``data_dir`` as views."""

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -50,3 +51,25 @@ def awkward_dir(tmp_path_factory):
 def studio(spark):
     """Builds a studio from the rows given for each feed; other feeds are empty."""
     return partial(make_studio, spark)
+
+
+@pytest.fixture(scope="session")
+def finished_cases():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, finished_cases):
+    """Runs ``check(name)`` for all selected cases of a test at once, and reports this case's outcome.
+
+    Jobs on tiny data spend their time planning on one core, so this shortens the suite severalfold.
+    """
+
+    def run(check):
+        if request.function not in finished_cases:
+            names = [item.callspec.params["name"] for item in request.session.items if item.obj is request.function]
+            with ThreadPoolExecutor(5) as pool:
+                finished_cases[request.function] = {name: pool.submit(check, name) for name in names}
+        finished_cases[request.function][request.node.callspec.params["name"]].result()
+
+    return run

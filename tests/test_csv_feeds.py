@@ -1,4 +1,4 @@
-"""The CSV exchange format, byte by byte and as a round trip."""
+"""The CSV exchange format, byte by byte and loaded back."""
 
 import csv
 import io

@@ -12,13 +12,13 @@ from tests.awkward import awkward_feeds
 from tests.builders import at, on, values, write_feeds
 from tests.comparing import database
 
-MODELS = [
-    queries.churn_prediction,
-    queries.early_value_prediction,
-    queries.cheat_detection,
-    queries.player_clusters,
-    queries.title_recommendations,
-]
+MODELS = {
+    "churn": queries.churn_prediction,
+    "early_value": queries.early_value_prediction,
+    "cheats": queries.cheat_detection,
+    "segments": queries.player_clusters,
+    "recommendations": queries.title_recommendations,
+}
 
 
 @pytest.fixture(scope="module")
@@ -122,7 +122,8 @@ def test_recommendations_beat_the_most_played_titles(spark, data_dir, sql):
     assert hit_rate(offered) > hit_rate(baseline) + 0.1
 
 
-def test_predictions_ignore_the_future(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("name", ["churn", "early_value", "cheats"])
+def test_predictions_ignore_the_future(spark, awkward_dir, tmp_path, side_by_side, name):
     feeds = awkward_feeds(seed=1)
     for number, player in enumerate(feeds["players"]):
         later = {"player_id": player["player_id"], "gross_amount_usd": 100 * number}
@@ -133,13 +134,17 @@ def test_predictions_ignore_the_future(spark, awkward_dir, tmp_path):
         if score["submitted_at"] and at(str(score["submitted_at"])) >= at("2026-06-01"):
             score["flagged_for_cheating"] = not score["flagged_for_cheating"]
     changed_dir = write_feeds(tmp_path, **feeds)
-    for query in MODELS[:3]:
-        before, after = (values(query(spark, folder)) for folder in (awkward_dir, changed_dir))
+
+    def check(model):
+        before, after = (values(MODELS[model](spark, folder)) for folder in (awkward_dir, changed_dir))
         assert [row[1] for row in before] != [row[1] for row in after]
         assert [row[2] for row in before] == pytest.approx([row[2] for row in after], abs=1e-6)
 
+    side_by_side(check)
+
 
-def test_stored_models_give_the_same_predictions(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("name", MODELS)
+def test_stored_models_give_the_same_predictions(spark, awkward_dir, tmp_path, side_by_side, name):
     studio, target = Studio.from_parquet(spark, awkward_dir), str(tmp_path)
     june, july = on("2026-06-01"), on("2026-07-06")
     sessions, players, transactions = studio.enriched_sessions, studio.players, studio.transaction_facts
@@ -152,19 +157,26 @@ def test_stored_models_give_the_same_predictions(spark, awkward_dir, tmp_path):
             model, recommendations.adoptions(sessions, studio.titles, june)
         ),
     }
-    for query, (name, score) in zip(MODELS, scoring.items()):
-        fresh = values(query(spark, awkward_dir, target))
-        assert fresh and set(fresh) <= set(values(score(load_model(spark, f"{target}/models/{name}"))))
 
+    def check(model):
+        fresh = values(MODELS[model](spark, awkward_dir, target))
+        assert fresh and set(fresh) <= set(values(scoring[model](load_model(spark, f"{target}/models/{model}"))))
+
+    side_by_side(check)
 
-@pytest.mark.parametrize("query", MODELS)
-def test_models_cope_without_any_history(spark, tmp_path, query):
+
+@pytest.mark.parametrize("name", MODELS)
+def test_models_cope_without_any_history(spark, tmp_path, side_by_side, name):
     data_dir = write_feeds(
         tmp_path,
         players=[{"registered_at": "2026-06-07"}],
         play_sessions=[{"session_start_at": "2026-07-01"}],
         high_scores=[{"submitted_at": "2026-07-01"}],
     )
-    rows = query(spark, data_dir).collect()
-    assert len(rows) == (0 if query is queries.title_recommendations else 1)
-    assert all(np.isfinite(row[-1]) for row in rows)
+
+    def check(model):
+        rows = MODELS[model](spark, data_dir).collect()
+        assert len(rows) == (0 if model == "recommendations" else 1)
+        assert all(np.isfinite(row[-1]) for row in rows)
+
+    side_by_side(check)

@@ -44,6 +44,7 @@ def test_each_kind_of_check_and_its_treatment_of_nulls(spark):
     results = values(run_checks(tables, list(expected)))
     assert results == sorted((c.kind, "child", c.columns[0], count, count == 0) for c, count in expected.items())
     assert values(findings(tables, list(expected)[-1:]), "value_1", "n_records") == [("x", 2)]
+    assert [check.offending_rows(tables).count() for check in expected] == [2, 1, 2, 2, 0, 2]
 
 
 def test_sound_feeds_pass_everything(studio):

@@ -70,7 +70,7 @@ def test_a_partitioned_table_keeps_its_column_order_even_when_empty(spark, tmp_p
 
 def test_reading_a_table_that_was_never_written(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        Table(spark, str(tmp_path / "nothing")).read()
+        Table(spark, str(tmp_path / "nothing"), Contract(COLUMNS)).read()
 
 
 def test_a_change_log_follows_a_dict_through_replays_and_compactions(spark, tmp_path):

@@ -95,20 +95,24 @@ def leaderboard_top(studio):
                 yield board, player, score, min(times, default=None), rank
 
 
-BRUTE_FORCE = (
-    session_facts,
-    crash_alerts,
-    play_visits,
-    daily_revenue,
-    payer_segments,
-    in_session_purchases,
-    leaderboard_top,
-)
-
-
-@pytest.mark.parametrize("brute_force", BRUTE_FORCE)
-def test_a_stream_that_crashes_and_resumes_equals_brute_force(spark, awkward_dir, tmp_path, brute_force):
-    job = STREAMS[brute_force.__name__]
+BRUTE_FORCE = {
+    "session_facts": session_facts,
+    "crash_alerts": crash_alerts,
+    "play_visits": play_visits,
+    "daily_revenue": daily_revenue,
+    "payer_segments": payer_segments,
+    "in_session_purchases": in_session_purchases,
+    "leaderboard_top": leaderboard_top,
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_that_crashes_and_resumes_equals_brute_force(spark, awkward_dir, tmp_path, side_by_side, name):
+    side_by_side(lambda job: crash_and_resume(spark.newSession(), awkward_dir, tmp_path / job, job))
+
+
+def crash_and_resume(spark, awkward_dir, tmp_path, name):
+    job, brute_force = STREAMS[name], BRUTE_FORCE[name]
 
     class CrashesBeforeItsSecondCommit(job):
         def apply(self, batch, batch_id):
