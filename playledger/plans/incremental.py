@@ -60,4 +60,4 @@ class SessionStore:
             F.count_distinct("player_id").alias("monthly_active_players"),
             valid_minutes().alias("valid_minutes"),
         )
-        self._summary.write(batch_id, summary)
+        self._summary.upsert(batch_id, summary)

@@ -1,25 +1,21 @@
 """Parquet tables that are updated batch by batch, at a cost that follows the size of the batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import join_null_safe
-from playledger.operators.windows import first_per_key
 from playledger.sources.folders import Version, Versions
 from playledger.sources.tables import Contract
 
-Scope = Callable[[DataFrame], DataFrame]
-
 
 class ChangeLog:
-    """A table stored as a snapshot and the rows that each later batch upserted or deleted.
+    """A table stored as the rows that each batch added and the keys that it deleted.
 
-    Plain Parquet has no ``MERGE``, so a batch writes only its changes and readers take the latest
-    row of each key. Writing a batch again replaces the earlier attempt, and ``read(before=...)``
-    shows the table as that batch first found it. Together these make a replay harmless. Without a
-    ``key`` the table is append-only.
+    Plain Parquet has no ``MERGE``, so readers skip the rows whose key a later batch deleted. While
+    deletes are few they are broadcast, and reading needs no shuffle. Writing a batch again replaces
+    the earlier attempt, and ``read(before=...)`` shows the table as that batch first found it.
+    Together these make a replay harmless. Without a ``key`` the table is append-only.
     """
 
     def __init__(
@@ -32,60 +28,71 @@ class ChangeLog:
         self.versions = Versions(spark, path)
 
     def next_batch(self) -> int:
-        return max(self._published("batch"), default=-1) + 1
+        return max(self._published()["batch"], default=-1) + 1
 
-    def write(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
-        """Publish a batch, and return its stored rows with a flag ``deleted``.
+    def write(
+        self, batch_id: int, rows: DataFrame, deletes: DataFrame | None = None, replacing: str = "false"
+    ) -> DataFrame:
+        """Publish a batch, and return its rows as stored.
 
-        An upsert wins over a delete of the same key. Deletes need only the key, unless the table
-        is read with a scope on other columns: then every replaced row must be deleted in full.
+        Earlier rows are deleted if their key is in ``deletes``, or in those of the new rows that
+        meet the SQL condition ``replacing``. The other new rows must have new keys.
         """
         self._compact(before=batch_id)
-        upserts = self.contract.select(upserts)
-        self.contract.check_columns(upserts)
-        changes = upserts.withColumn("deleted", F.lit(False))
-        if deletes is not None:
-            known = [name for name in deletes.columns if name in upserts.columns]
-            changes = changes.unionByName(deletes.selectExpr(*known, "true as deleted"), allowMissingColumns=True)
+        rows = self.contract.select(rows)
+        self.contract.check_columns(rows)
         with self.versions.publishing(f"batch-{batch_id}") as version:
-            changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(version.path)
-        return self._scan([version]).drop("batch_id")
-
-    def read(self, before: int | None = None, scope: Scope = lambda rows: rows) -> DataFrame:
-        """The table as of all batches, or of those ``before`` one.
-
-        ``scope`` narrows the stored rows before their versions are resolved, so that only the part
-        of the table that is needed gets shuffled.
-        """
+            self._store(rows, batch_id, f"{version.path}/rows")
+            stored = self._scan([version], "rows").drop("batch_id")
+            if self.key and batch_id > 0:
+                keys = stored.where(replacing).select(self.key)
+                keys = keys if deletes is None else keys.union(deletes.select(self.key))
+                self._store(keys, batch_id, f"{version.path}/deleted")
+        return stored
+
+    def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Publish a batch whose rows all replace any earlier ones with their key."""
+        return self.write(batch_id, rows, replacing="true")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as of all batches, or of those ``before`` one."""
         snapshot, batches = self._parts(before)
-        if not self.key or (snapshot is None and len(batches) <= 1):
-            rows = scope(self._scan([snapshot, *batches] if snapshot else batches))
-        else:
-            changes = scope(self._scan(batches))
-            rows = first_per_key(changes, self.key, [F.desc("batch_id"), "deleted"])
-            if snapshot:
-                unchanged = join_null_safe(
-                    scope(self._scan([snapshot])), changes.select(self.key), self.key, "left_anti"
-                )
-                rows = rows.unionByName(unchanged)
-        return self.contract.select(rows.where("deleted is not true"))
-
-    def _published(self, kind: str, before: int | None = None) -> dict[int, Version]:
-        """The last published attempt of each batch or snapshot, by batch id."""
-        labelled = ((*version.label.split("-"), version) for version in self.versions.published())
-        attempts = {int(batch_id): version for label, batch_id, version in labelled if label == kind}
-        return {batch_id: version for batch_id, version in attempts.items() if before is None or batch_id < before}
-
-    def _parts(self, before: int | None) -> tuple[Version | None, list[Version]]:
-        snapshots = self._published("snapshot", before)
-        covered = max(snapshots, default=-1)
-        batches = self._published("batch", before)
-        return snapshots.get(covered), [version for batch_id, version in batches.items() if batch_id > covered]
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.contract.columns}, deleted boolean, batch_id bigint")
-        rows = reader.parquet(*(version.path for version in versions))
-        return rows if versions else rows.limit(0)
+        rows = self._scan([*snapshot, *batches.values()], "rows")
+        deleting = [version for batch_id, version in batches.items() if self.key and batch_id > 0]
+        if deleting:
+            deleted = self._scan(deleting, "deleted").select(F.struct(*self.key, "batch_id").alias("deleted"))
+            same_key = " and ".join(f"{name} <=> deleted.{name}" for name in self.key)
+            rows = rows.join(deleted, F.expr(f"{same_key} and batch_id < deleted.batch_id"), "left_anti")
+        return rows.drop("batch_id")
+
+    def deleted_by(self, batch_id: int) -> DataFrame:
+        """The keys that one of the batches after the first deleted."""
+        return self._scan([self._published()["batch"][batch_id]], "deleted").select(self.key)
+
+    def _published(self, before: int | None = None) -> dict[str, dict[int, Version]]:
+        """The last published attempt of each batch and of each snapshot, by batch id."""
+        attempts = {"batch": {}, "snapshot": {}}
+        for version in self.versions.published():
+            kind, batch_id = version.label.split("-")
+            if before is None or int(batch_id) < before:
+                attempts[kind][int(batch_id)] = version
+        return attempts
+
+    def _parts(self, before: int | None) -> tuple[list[Version], dict[int, Version]]:
+        """The latest snapshot, if there is one, and the batches after it."""
+        published = self._published(before)
+        covered = max(published["snapshot"], default=-1)
+        later = {batch_id: version for batch_id, version in published["batch"].items() if batch_id > covered}
+        return [published["snapshot"][covered]] if covered >= 0 else [], later
+
+    def _store(self, rows: DataFrame, batch_id: int, path: str) -> None:
+        rows.selectExpr("*", f"{batch_id}L as batch_id").write.parquet(path)
+
+    def _scan(self, versions: Sequence[Version], part: str) -> DataFrame:
+        schema = f"{self.contract.columns}, batch_id bigint"
+        if not versions:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{version.path}/{part}" for version in versions))
 
     def _compact(self, before: int) -> None:
         """Fold the batches into a new snapshot once there are enough of them.
@@ -95,6 +102,6 @@ class ChangeLog:
         snapshot, batches = self._parts(before)
         if len(batches) >= self.compact_every:
             with self.versions.publishing(f"snapshot-{before - 1}") as version:
-                self.read(before).write.parquet(version.path)
-            if snapshot:
-                self.versions.discard_own(below=snapshot.number)
+                self._store(self.read(before), before - 1, f"{version.path}/rows")
+            for previous in snapshot:
+                self.versions.discard_own(below=previous.number)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.sources.changelog import ChangeLog
-from playledger.streaming.job import cached
+from playledger.sources.tables import Contract
+from playledger.streaming.job import Feeds, StreamJob
 from playledger.warehouse.cleaning import DELIVERY_ORDER, clean_deliveries
 
 
@@ -31,15 +31,33 @@ def winning_deliveries(raw: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def record_sessions(sessions: ChangeLog, winners: DataFrame, batch_id: int) -> DataFrame:
-    """Store a batch of winning deliveries; return them with those they displace, marked ``deleted``.
+class SessionLog:
+    """The standing delivery of every session, for jobs that must undo one that is displaced.
 
-    Stored sessions are searched only when a batch displaces one, which takes loads arriving out
-    of order. New sessions and ordinary repeats never touch them.
+    Beside a session's id and start it keeps only ``columns``, given with their types.
     """
-    with cached(winners) as winners:
-        replacing = winners.where("replaces").select("session_id")
-        displaced = None
-        if batch_id > 0 and replacing.count():
-            displaced = sessions.read(batch_id, lambda stored: stored.join(replacing, "session_id", "left_semi"))
-        return sessions.write(batch_id, winners, displaced)
+
+    def __init__(self, job: StreamJob, columns: str) -> None:
+        self._payload = Contract(columns).schema.names
+        stored = f"session_id string, session_start_at timestamp_ntz, replaces boolean, {columns}"
+        self._standing = job.change_log("sessions", stored, ["session_id"])
+        self._displaced = job.change_log("displaced_sessions", stored)
+
+    def winners(self, feeds: Feeds) -> DataFrame:
+        return winning_deliveries(feeds("raw_play_sessions"), *self._payload)
+
+    def record(self, winners: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Store a batch of winners, and return them and the earlier deliveries that they displace.
+
+        Stored sessions are searched only when a batch displaces one, which takes loads arriving out
+        of order. Otherwise the second result is known to be empty, and Spark skips all work on it.
+        """
+        arrived = self._standing.write(batch_id, winners, replacing="replaces")
+        if batch_id == 0 or (replaced := self._standing.deleted_by(batch_id)).isEmpty():
+            return arrived, arrived.limit(0)
+        displaced = self._standing.read(batch_id).join(replaced, "session_id", "left_semi")
+        return arrived, self._displaced.write(batch_id, displaced)
+
+    def standing(self, batch_id: int) -> DataFrame:
+        """The sessions as they stand once ``batch_id`` has been recorded."""
+        return self._standing.read(batch_id + 1)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.analyses.visits import VISIT_GAP_SECONDS, merge_visits, single_session_visits, summarize_visits
+from playledger.functions.dates import add_seconds
 from playledger.functions.numbers import ratio
 from playledger.operators.joins import union_all
 from playledger.settings import Settings
 from playledger.sources.changelog import ChangeLog
 from playledger.sources.feeds import read_feed
-from playledger.streaming.deliveries import record_sessions, winning_deliveries
+from playledger.streaming.deliveries import SessionLog, winning_deliveries
 from playledger.streaming.job import Feeds, StreamJob, cached
 from playledger.warehouse import cleaning, facts, layouts
 
@@ -45,8 +46,8 @@ class SessionFactsStream(StreamJob):
         releases = cleaning.clean_releases(read_feed(self.spark, self.static_dir, "raw_releases"))
         with cached(batch) as batch:
             rows = facts.session_facts(facts.enrich_sessions(batch, players, self.settings), releases, self.settings)
-            # The delete takes effect when the new winner has no known player, and so no row of its own.
-            self.table.write(batch_id, rows, deletes=batch.where("replaces").select("session_id"))
+            # A winner without a known player has no row of its own, but still removes the one it displaces.
+            self.table.write(batch_id, rows, deletes=batch.where("replaces"))
 
 
 class CrashAlertsStream(StreamJob):
@@ -64,27 +65,22 @@ class CrashAlertsStream(StreamJob):
     min_sessions = 5
 
     @cached_property
-    def sessions(self) -> ChangeLog:
-        columns = "session_id string, title_id string, session_start_at timestamp_ntz, crashed_flag boolean"
-        return self.change_log("sessions", columns, ["session_id"])
+    def sessions(self) -> SessionLog:
+        return SessionLog(self, "title_id string, crashed_flag boolean")
 
     @cached_property
     def windows(self) -> ChangeLog:
         return self.change_log("windows", self.columns, self.key)
 
     def source(self, feeds: Feeds) -> DataFrame:
-        return winning_deliveries(feeds("raw_play_sessions"), "title_id", "crashed_flag")
+        return self.sessions.winners(feeds)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        arrived, displaced = self.sessions.record(batch, batch_id)
         changes = (
-            record_sessions(self.sessions, batch, batch_id)
+            union_all([arrived.withColumn("sessions", F.lit(1)), displaced.withColumn("sessions", F.lit(-1))])
             .withColumn("window_start", F.window("session_start_at", self.window_length, self.window_step)["start"])
-            .selectExpr(
-                *self.key,
-                "if(deleted, -1, 1) as sessions",
-                "if(crashed_flag, sessions, 0) as crashes",
-                "true as changed",
-            )
+            .selectExpr(*self.key, "sessions", "if(crashed_flag, sessions, 0) as crashes", "true as changed")
         )
         totals = (
             union_all([changes, self.windows.read(batch_id)])
@@ -96,10 +92,10 @@ class CrashAlertsStream(StreamJob):
             )
             .where("changed")
         )
-        changed = self.windows.write(batch_id, totals.withColumn("crash_rate", ratio("crashes", "sessions")))
+        changed = self.windows.upsert(batch_id, totals.withColumn("crash_rate", ratio("crashes", "sessions")))
         sessions = F.col("sessions")
         alarming = (sessions >= self.min_sessions) & (F.col("crashes") > sessions * self.settings.crash_rate_ceiling)
-        self.table.write(batch_id, changed.where(alarming), deletes=changed.where(~alarming))
+        self.table.write(batch_id, changed.where(alarming), deletes=changed)
 
 
 class VisitsStream(StreamJob):
@@ -115,33 +111,25 @@ class VisitsStream(StreamJob):
     key = ("player_id", "visit_start_at")
 
     @cached_property
-    def sessions(self) -> ChangeLog:
-        columns = """
-            session_id string, player_id string, title_id string, session_start_at timestamp_ntz,
-            duration_seconds bigint"""
-        return self.change_log("sessions", columns, ["session_id"])
+    def sessions(self) -> SessionLog:
+        return SessionLog(self, "player_id string, title_id string, duration_seconds bigint")
 
     def source(self, feeds: Feeds) -> DataFrame:
-        return winning_deliveries(feeds("raw_play_sessions"), "player_id", "title_id", "duration_seconds")
+        return self.sessions.winners(feeds)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = record_sessions(self.sessions, batch, batch_id)
-        touched = changes.groupBy(F.col("player_id").alias("touched_player")).agg(
-            F.min("session_start_at").alias("since"), F.max("deleted").alias("rebuild")
-        )
-        in_reach = F.expr(
-            f"player_id = touched_player and (rebuild or visit_end_at + interval {VISIT_GAP_SECONDS} seconds > since)"
+        arrived, displaced = self.sessions.record(batch, batch_id)
+        stored, new = self.table.read(batch_id), single_session_visits(arrived, self.settings)
+        reach = new.groupBy(F.col("player_id").alias("visitor")).agg(
+            add_seconds(F.min("visit_start_at"), -VISIT_GAP_SECONDS).alias("since")
         )
-        reopened = self.table.read(batch_id, lambda visits: visits.join(touched, in_reach, "left_semi"))
-        pieces = union_all([reopened, single_session_visits(changes.where("not deleted"), self.settings)])
-
-        rebuilt = changes.where("deleted").select("player_id").distinct()
-        if batch_id > 0 and not rebuilt.isEmpty():
-            standing = self.sessions.read(batch_id + 1, lambda stored: stored.join(rebuilt, "player_id", "left_semi"))
-            pieces = union_all(
-                [pieces.join(rebuilt, "player_id", "left_anti"), single_session_visits(standing, self.settings)]
-            )
-        self.table.write(batch_id, merge_visits(pieces), deletes=reopened)
+        reopened = stored.join(reach, F.expr("player_id = visitor and visit_end_at > since"), "left_semi")
+        extended = union_all([reopened, new]).join(displaced, "player_id", "left_anti")
+
+        dissolved = stored.join(displaced, "player_id", "left_semi")
+        remaining = self.sessions.standing(batch_id).join(displaced, "player_id", "left_semi")
+        pieces = union_all([extended, single_session_visits(remaining, self.settings)])
+        self.table.write(batch_id, merge_visits(pieces), deletes=reopened.union(dissolved))
 
     def result(self) -> DataFrame:
         return summarize_visits(self.table.read())

@@ -12,7 +12,7 @@ from playledger.functions.revenue import is_payment, is_type, payer_segment
 from playledger.operators.joins import union_all
 from playledger.operators.windows import with_preceding
 from playledger.sources.changelog import ChangeLog
-from playledger.streaming.deliveries import record_sessions, winning_deliveries
+from playledger.streaming.deliveries import SessionLog
 from playledger.streaming.job import Feeds, StreamJob, cached
 from playledger.vocabulary import LIVE_SERVICE_TYPES
 from playledger.warehouse.cleaning import clean_transactions
@@ -46,7 +46,7 @@ class DailyRevenueStream(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write(batch_id, batch)
+        self.table.upsert(batch_id, batch)
 
 
 class PayerSegmentsStream(StreamJob):
@@ -77,7 +77,7 @@ class PayerSegmentsStream(StreamJob):
             F.max("transaction_at").alias("last_transaction_at"),
             F.min("transaction_at").alias("changed_since"),
         )
-        stored = self.table.read(batch_id, lambda players: players.join(added, "player_id", "left_semi"))
+        stored = self.table.read(batch_id).join(added, "player_id", "left_semi")
         settled = F.when(F.max("became_whale_at") < F.max("changed_since"), F.max("became_whale_at"))
         players = (
             union_all([added, stored])
@@ -98,7 +98,7 @@ class PayerSegmentsStream(StreamJob):
                 "payer_segment": payer_segment("live_service_net_usd", self.settings),
                 "became_whale_at": F.coalesce("settled_at", "reached_at"),
             }
-            self.table.write(batch_id, players.join(replayed, "player_id", "left").withColumns(tiers))
+            self.table.upsert(batch_id, players.join(replayed, "player_id", "left").withColumns(tiers))
 
     def _first_whale_moments(self, spend: DataFrame) -> DataFrame:
         """When each player's balance first reached the floor. Rows of one instant count together."""
@@ -124,11 +124,8 @@ class InSessionPurchasesStream(StreamJob):
     key = ("transaction_id", "session_id")
 
     @cached_property
-    def sessions(self) -> ChangeLog:
-        columns = """
-            session_id string, player_id string, title_id string, session_start_at timestamp_ntz,
-            duration_seconds bigint"""
-        return self.change_log("sessions", columns, ["session_id"])
+    def sessions(self) -> SessionLog:
+        return SessionLog(self, "player_id string, title_id string, duration_seconds bigint")
 
     @cached_property
     def purchases(self) -> ChangeLog:
@@ -138,22 +135,22 @@ class InSessionPurchasesStream(StreamJob):
         return self.change_log("purchases", columns)
 
     def source(self, feeds: Feeds) -> DataFrame:
-        sessions = winning_deliveries(feeds("raw_play_sessions"), "player_id", "title_id", "duration_seconds")
         purchases = clean_transactions(feeds("raw_transactions"), self.settings).where(is_type(*LIVE_SERVICE_TYPES))
-        return union_all([sessions, self.purchases.contract.select(purchases)])
+        return union_all([self.sessions.winners(feeds), self.purchases.contract.select(purchases)])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as batch:
-            bought = self.purchases.write(batch_id, batch.where("transaction_id is not null")).drop("deleted")
-            changed = record_sessions(self.sessions, batch.where("session_id is not null"), batch_id)
-
-        def could_hold_a_purchase(sessions: DataFrame) -> DataFrame:
-            earliest = add_seconds(F.min("transaction_at"), -self.settings.max_session_seconds)
-            buyers = bought.groupBy(F.col("player_id").alias("buyer")).agg(earliest.alias("earliest"))
-            return sessions.join(buyers, F.expr("player_id = buyer and session_start_at > earliest"), "left_semi")
-
-        of_old_purchases = purchases_within_sessions(self.purchases.read(batch_id), changed, self.settings)
-        standing = self.sessions.read(batch_id + 1, could_hold_a_purchase)
-        of_new_purchases = purchases_within_sessions(bought, standing, self.settings)
-        pairs = union_all([of_old_purchases.where("not deleted"), of_new_purchases])
-        self.table.write(batch_id, pairs, deletes=of_old_purchases.where("deleted"))
+            bought = self.purchases.write(batch_id, batch.where("transaction_id is not null"))
+            arrived, displaced = self.sessions.record(batch.where("session_id is not null"), batch_id)
+
+        # The time bounds reach the scans, which skip the files of batches that are too old to match.
+        first_start = arrived.agg(F.min("session_start_at")).scalar()
+        first_holder = bought.agg(add_seconds(F.min("transaction_at"), -self.settings.max_session_seconds)).scalar()
+        old_purchases = self.purchases.read(batch_id).where(F.col("transaction_at") >= first_start)
+        standing = self.sessions.standing(batch_id).where(F.col("session_start_at") > first_holder)
+        pairs = [
+            purchases_within_sessions(old_purchases, arrived, self.settings),
+            purchases_within_sessions(bought, standing, self.settings),
+        ]
+        withdrawn = self.table.read(batch_id).join(displaced, "session_id", "left_semi")
+        self.table.write(batch_id, union_all(pairs), deletes=withdrawn)

@@ -37,10 +37,10 @@ def test_a_stopped_merge_is_invisible_and_can_be_run_again(studio, tmp_path, mon
     built = studio(players=[{}], play_sessions=[{}, {}])
     store, write = SessionStore(built, str(tmp_path)), ChangeLog.write
 
-    def stop_at_the_summary(log, *arguments):
+    def stop_at_the_summary(log, *arguments, **options):
         if log.versions.path.endswith("summary"):
             raise OSError("stopped")
-        return write(log, *arguments)
+        return write(log, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(ChangeLog, "write", stop_at_the_summary)

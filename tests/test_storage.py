@@ -87,7 +87,8 @@ def test_a_change_log_follows_a_dict_through_replays_and_compactions(spark, tmp_
     for batch_id, (upserts, deletes) in enumerate(batches):
         log.write(batch_id, frame(spark, COLUMNS, [("first attempt", 0)]))
         assert dict(values(log.read(before=batch_id))) == expected
-        log.write(batch_id, frame(spark, COLUMNS, list(upserts.items())), frame(spark, "id string", list(zip(deletes))))
+        rows, keys = frame(spark, COLUMNS, list(upserts.items())), frame(spark, "id string", list(zip(deletes)))
+        log.write(batch_id, rows, keys, replacing="true")
         expected = {key: amount for key, amount in expected.items() if key not in deletes} | upserts
         stored = values(log.read())
         assert (dict(stored), len(stored)) == (expected, len(expected))
