@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import GRAINS, period_start
-from playledger.operators.ranking import sample_cuts, with_value_block
+from playledger.operators.blocks import sample_cuts, with_value_block
 
 # 2^14 HyperLogLog registers take at most 16 KB and have a standard error of 0.8%.
 PLAYER_SKETCH_BITS = 14
@@ -74,7 +74,7 @@ def global_score_percentiles(best_scores: DataFrame) -> DataFrame:
     that is itself a cut, as any common one is, gets its exact percentile.
     """
     row_count = best_scores.count()
-    cuts = sample_cuts(best_scores, "best_score", PERCENTILE_CUTS, row_count)
+    cuts = sample_cuts(best_scores, "best_score", row_count, PERCENTILE_CUTS)
     blocked = with_value_block(best_scores, "best_score", cuts)
     size = F.col("count")
     below = F.sum(size).over(Window.orderBy("value_block")) - size

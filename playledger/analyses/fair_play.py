@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.operators.components import connected_components
-from playledger.operators.sizing import broadcast_limit
+from playledger.operators.joins import join_lookup, union_all
+from playledger.operators.sizing import compute_once
 from playledger.sources.folders import materialize
 
 SKILL_PASSES = 10
-# What one board's level takes in a broadcast, apart from the board's id.
-BYTES_PER_LEVEL = 32
 
 
 def anti_cheat_watchlist(scores: DataFrame, standings: DataFrame, players: DataFrame) -> DataFrame:
@@ -54,48 +53,41 @@ def cross_board_skill(scores: DataFrame, passes: int = SKILL_PASSES) -> DataFram
         .withColumn("boards", F.count("*").over(Window.partitionBy("player_id")))
         .persist()
     )
+
+    def with_levels(rated: DataFrame) -> DataFrame:
+        levels = materialize(rated.groupBy("leaderboard_id").agg(F.expr("avg(y - skill) as level")), "levels")
+        return join_lookup(bests, levels, "leaderboard_id", "inner", spread_by="player_id")
+
     try:
-        boards = bests.select("leaderboard_id").distinct()
-        (level_bytes,) = boards.agg(F.sum(F.octet_length("leaderboard_id") + BYTES_PER_LEVEL)).first()
-        strategy = "broadcast" if (level_bytes or 0) <= broadcast_limit(scores.sparkSession) else "merge"
-        levels = bests.groupBy("leaderboard_id").agg(F.avg("y").alias("level"))
+        rated = bests.withColumn("skill", F.lit(0.0))
         for _ in range(passes - 1):
-            levels = (
-                bests.join(levels.hint(strategy), "leaderboard_id")
-                .withColumn("skill", F.expr("sum(y - level) over (partition by player_id) / (boards + 1)"))
-                .groupBy("leaderboard_id")
-                .agg(F.expr("avg(y - skill) as level"))
-            )
-        skills = (
-            bests.join(levels.hint(strategy), "leaderboard_id")
-            .groupBy("player_id", "boards")
-            .agg(F.expr("exp(sum(y - level) / (boards + 1)) as skill_factor"))
-        )
-        return materialize(skills, "skills")
+            skill = F.expr("sum(y - level) over (partition by player_id) / (boards + 1)")
+            rated = with_levels(rated).withColumn("skill", skill)
+        factor = F.expr("exp(sum(y - level) / (boards + 1)) as skill_factor")
+        return materialize(with_levels(rated).groupBy("player_id", "boards").agg(factor), "skills")
     finally:
         bests.unpersist()
 
 
-def _spokes(accounts: DataFrame, shared: list[str]) -> DataFrame:
-    """Link the accounts that share values to the smallest among them: n - 1 edges, not all pairs."""
-    hubs = (
-        accounts.groupBy(*shared)
-        .agg(F.min("player_id").alias("hub"), F.max("player_id").alias("last"))
-        .where("hub < last")
-    )
-    return accounts.join(hubs, shared).select("player_id", "hub")
+def linked_account_groups(players: DataFrame, scores: DataFrame) -> DataFrame:
+    """Groups of known accounts connected by any chain of shared emails or identical cheat scores.
 
+    The accounts that share a trace are linked to the smallest among them: n - 1 edges, not all pairs.
+    """
+    submission = ["leaderboard_id", "score_value", "submitted_at"]
+    emails = players.where("email_address <> ''").select("player_id", "email_address")
+    cheats = scores.where("flagged_for_cheating").select("player_id", *submission).dropna()
+    traces = union_all([emails, cheats.join(players, "player_id", "left_semi")]).select(
+        "player_id", F.struct("email_address", *submission).alias("trace")
+    )
+    hubs = traces.groupBy("trace").agg(F.min("player_id").alias("hub"), F.max("player_id").alias("last"))
+    spokes = join_lookup(traces, compute_once(hubs.where("hub < last"), "hubs"), "trace", "inner", "player_id")
+    members = connected_components(spokes.select("player_id", "hub")).toDF("player_id", "group_id")
 
-def linked_account_groups(players: DataFrame, scores: DataFrame) -> DataFrame:
-    """Groups of known accounts connected by any chain of shared emails or identical cheat scores."""
-    by_email = _spokes(players.where("email_address <> ''"), ["email_address"])
-    cheats = scores.where("flagged_for_cheating").join(players, "player_id", "left_semi")
-    by_cheat = _spokes(cheats, ["leaderboard_id", "score_value", "submitted_at"])
-    members = connected_components(by_email.union(by_cheat)).selectExpr("node as player_id", "component as group_id")
-    banned = players.where("account_status = 'banned'").selectExpr("player_id", "true as is_banned")
+    banned = members.join(players.where("account_status = 'banned'"), "player_id", "left_semi")
     groups = (
-        members.join(banned, "player_id", "left")
+        union_all([members, banned.withColumnRenamed("player_id", "banned_id")])
         .groupBy("group_id")
-        .agg(F.count("*").alias("group_size"), F.count("is_banned").alias("banned_accounts"))
+        .agg(F.count("player_id").alias("group_size"), F.count("banned_id").alias("banned_accounts"))
     )
-    return members.join(groups, "group_id").select("player_id", "group_id", "group_size", "banned_accounts")
+    return join_lookup(members, groups, "group_id", "inner", spread_by="player_id")

@@ -57,21 +57,23 @@ def attribute_purchases_to_sessions(
     predecessors. ``deliveries`` may name the raw session feed, where hot accounts are cheaper to find.
     """
     player = ["player_id", "title_id"]
-    starts = sessions.selectExpr(
-        *player, "session_start_at as at", "false as is_purchase", "session_id as id", "session_end_at"
-    )
     purchases = transactions.where(is_type(*IN_GAME_TYPES)).selectExpr(
         *player, "transaction_at as at", "true as is_purchase", "transaction_id as id"
     )
+
+    def timeline(played: DataFrame) -> DataFrame:
+        starts = ("session_start_at as at", "false as is_purchase", "session_id as id", "session_end_at")
+        return union_all([played.selectExpr(*player, *starts), purchases])
+
     is_session = ~F.col("is_purchase")
     attributed = with_preceding(
-        union_all([starts, purchases]),
+        timeline(sessions),
         keys=player,
         order=["at", "is_purchase", "id"],
         sums={"sessions_so_far": is_session.cast("int")},
         maxima={"session": F.when(is_session, F.struct("at", "id", "session_end_at"))},
         keep=F.col("is_purchase"),
-        keys_from=None if deliveries is None else deliveries.select("player_id").union(purchases.select("player_id")),
+        sample_from=None if deliveries is None else timeline(deliveries),
     )
     return attributed.select(
         F.col("id").alias("transaction_id"),

@@ -1,9 +1,11 @@
 """Visits: a player's sessions, across titles, that follow each other without a real break."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import add_seconds, day_of
+from playledger.functions.dates import add_seconds, elapsed_spans, moment
 from playledger.functions.play import is_valid_session
 from playledger.settings import DEFAULTS, Settings
 
@@ -25,27 +27,26 @@ def single_session_visits(sessions: DataFrame, settings: Settings = DEFAULTS) ->
 def merge_visits(visits: DataFrame) -> DataFrame:
     """Unite each player's visits that overlap or lie within the gap of each other.
 
-    Visits that start on the same day are united first. That leaves at most 48 per player and day,
-    so the pass over a whole player stays small even for an account that is never idle.
+    Visits that start in the same gap-long slot belong together in any case, so they are
+    combined before the shuffle. The window over a player then sees a number of rows that is bounded
+    by the calendar and the catalogue, even for an account that is never idle.
     """
-    within_days = _unite(visits.withColumn("day", day_of("visit_start_at")), ["player_id", "day"])
-    return _unite(within_days, ["player_id"])
-
-
-def _unite(visits: DataFrame, keys: list[str]) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy("visit_start_at")
+    start = F.col("visit_start_at")
+    extent = [
+        F.min(start).alias("visit_start_at"),
+        F.max("visit_end_at").alias("visit_end_at"),
+        F.sum("sessions").alias("sessions"),
+    ]
+    slot = elapsed_spans(moment(date(2000, 1, 1)), start, VISIT_GAP_SECONDS)
+    in_order = Window.partitionBy("player_id").orderBy(start)
     reach = F.max("visit_end_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_break = F.col("visit_start_at") >= add_seconds(reach, VISIT_GAP_SECONDS)
     return (
-        visits.withColumn("after_break", after_break)
+        visits.groupBy("player_id", slot, "titles")
+        .agg(*extent)
+        .withColumn("after_break", start >= add_seconds(reach, VISIT_GAP_SECONDS))
         .withColumn("visit", F.count_if("after_break").over(in_order))
-        .groupBy(*keys, "visit")
-        .agg(
-            F.min("visit_start_at").alias("visit_start_at"),
-            F.max("visit_end_at").alias("visit_end_at"),
-            F.sum("sessions").alias("sessions"),
-            F.array_distinct(F.flatten(F.collect_set("titles"))).alias("titles"),
-        )
+        .groupBy("player_id", "visit")
+        .agg(*extent, F.array_distinct(F.flatten(F.collect_set("titles"))).alias("titles"))
         .drop("visit")
     )
 

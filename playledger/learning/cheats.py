@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playledger.learning.models import feature_columns, fit_classifier, probability
 from playledger.operators.joins import join_lookup
+from playledger.operators.sizing import compute_once
 
 # `excess` is how far a score's logarithm lies above its board's median.
 FEATURES = {
@@ -31,11 +32,15 @@ def examples(scores: DataFrame, cutoff: date) -> DataFrame:
     submissions = scores.withColumns(
         {
             "size": F.log(F.greatest(F.col("score_value").cast("double"), F.lit(1.0))),
+            "entry": F.struct("leaderboard_id", "score_value", "submitted_at"),
             "verdict": F.when(F.col("submitted_at") < cutoff, F.col("flagged_for_cheating")),
         }
     )
     medians = submissions.groupBy("leaderboard_id").agg(F.percentile_approx("size", 0.5, 200).alias("median"))
-    submissions = submissions.join(medians, "leaderboard_id", "left").withColumn("excess", F.expr("size - median"))
+    entries = submissions.groupBy("entry").agg(F.expr("min(player_id) < max(player_id) as is_shared"))
+    shared = compute_once(entries.where("is_shared"), "shared-entries")
+    submissions = join_lookup(submissions, compute_once(medians, "medians"), "leaderboard_id", "left", "score_id")
+    submissions = submissions.withColumn("excess", F.expr("size - median"))
     records = submissions.groupBy("player_id").agg(
         F.count("*").alias("submissions"),
         F.expr("count_if(excess > 1.5) as outliers"),
@@ -43,15 +48,13 @@ def examples(scores: DataFrame, cutoff: date) -> DataFrame:
         F.expr("count_if(verdict) as flagged"),
         F.expr("count_if(not verdict) as clean"),
     )
-    identical = ["leaderboard_id", "score_value", "submitted_at"]
-    shared = scores.groupBy(*identical).agg(F.expr("min(player_id) < max(player_id) as is_shared")).where("is_shared")
+    submissions = join_lookup(submissions, shared, "entry", "left", "score_id")
     others = {
         "other_flagged": F.expr("flagged - int(verdict is true)"),
         "other_clean": F.expr("clean - int(verdict is false)"),
     }
     return (
         join_lookup(submissions, records, "player_id", "left", spread_by="score_id", keys_from=scores)
-        .join(shared, identical, "left")
         .withColumns(others)
         .select("score_id", "submitted_at", "flagged_for_cheating", "verdict", *feature_columns(FEATURES))
     )

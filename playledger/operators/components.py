@@ -8,6 +8,7 @@ and the neighbours of a node are only ever reduced to their minimum, never gathe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.joins import join_lookup
 from playledger.sources.folders import materialize
 
 
@@ -19,26 +20,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.dropna().select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
     edges = materialize(ends.where("high <> low").distinct(), "edges")
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
     centres = edges.select("low").distinct().selectExpr("low as node", "low as component")
     return edges.selectExpr("high as node", "low as component").union(centres)
 
 
-def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
+def _with_lowest_neighbour(edges: DataFrame, end: str, other_end: str) -> DataFrame:
+    """Add the ``lowest`` of the lower neighbours of each edge's ``end``; null if it has none."""
+    lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    return join_lookup(edges, lowest, end, "left", spread_by=other_end)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of every edge to that end's own lowest neighbour."""
-    moved = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
-    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
+    return _with_lowest_neighbour(edges, "low", "high").selectExpr("high", "coalesce(lowest, low) as low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
-    node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    attached = edges.join(_lowest_neighbours(edges, "high"), "high")
-    return attached.select(node.alias("high"), F.col("lowest").alias("low")).distinct()
+    attached = _with_lowest_neighbour(edges, "high", "low")
+    return attached.selectExpr("if(low = lowest, high, low) as high", "lowest as low").distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -57,7 +57,7 @@ def join_lookup(
         match &= condition
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    elif shares := hot_keys(rows if keys_from is None else keys_from, key):
+    elif shares := hot_keys(rows if keys_from is None else keys_from, key).shares:
         all_lanes, key_hash = lane_count(rows.sparkSession), F.xxhash64(key)
         own_lanes = [math.ceil(share * all_lanes) for share in shares.values()]
         by_hash = F.map_from_arrays(F.lit(list(shares)), F.lit(own_lanes))

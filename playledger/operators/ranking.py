@@ -14,42 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.numbers import or_zero, rounded_ratio
+from playledger.operators.blocks import sample_cuts, with_value_block
 from playledger.operators.joins import join_null_safe
-from playledger.operators.sizing import broadcast_limit, shuffle_partitions
+from playledger.operators.sizing import broadcast_limit
 from playledger.operators.skew import lane_count
 
-CUTS_PER_PARTITION = 16
-MOST_CUTS = 20_000
 BYTES_PER_BLOCK_COUNT = 64
 
 
-def sample_cuts(rows: DataFrame, value: str, cuts: int, row_count: int) -> list:
-    """About ``cuts`` values of an exact numeric column, drawn evenly over its rows and sorted."""
-    sample = rows.select(value).dropna().sample(min(1.0, cuts / max(row_count, 1)), seed=0)
-    return sorted({row[0] for row in sample.collect()})
-
-
-def with_value_block(rows: DataFrame, value: str, cuts: Sequence) -> DataFrame:
-    """Add ``value_block``, which never falls as ``value`` rises.
-
-    Even blocks lie between two cuts. Odd blocks hold a single value: a cut, or null in block -1.
-    """
-    cuts = cuts or [0]
-    bounds = F.split(F.lit(",".join(map(str, cuts))), ",").cast(f"array<{dict(rows.dtypes)[value]}>")
-    # Exploding a one-element array names the cuts once. As a plain column they would be copied into
-    # every step below, and planning would slow to a crawl.
-    rows = rows.select("*", F.explode(F.array(bounds)).alias("_cuts"), F.lit(0).alias("_passed"))
-    # A binary search for the number of cuts below the value. One projection per step keeps it in
-    # generated code, which a lambda over the array would not.
-    for power in reversed(range(len(cuts).bit_length())):
-        step = 1 << power
-        rows = rows.withColumn(
-            "_passed", F.expr(f"_passed + if(get(_cuts, _passed + {step - 1}) < `{value}`, {step}, 0)")
-        )
-    block = F.expr(f"if(`{value}` is null, -1, 2 * _passed + int(get(_cuts, _passed) <=> `{value}`))")
-    return rows.withColumn("value_block", block).drop("_cuts", "_passed")
-
-
 def with_positions(
     rows: DataFrame, value: str, within: Sequence[str], overall: bool = False, values_from: DataFrame | None = None
 ) -> DataFrame:
@@ -62,7 +34,7 @@ def with_positions(
     spark = rows.sparkSession
     source = rows if values_from is None else values_from
     row_count, groups = source.groupBy(*within).count().agg(or_zero(F.sum("count")), F.count("*")).first()
-    cuts = sample_cuts(source, value, min(CUTS_PER_PARTITION * shuffle_partitions(spark), MOST_CUTS), row_count)
+    cuts = sample_cuts(source, value, row_count)
     blocked = with_value_block(rows, value, cuts)
 
     counts = blocked.groupBy(*within, "value_block").agg(F.count("*").alias("_block_rows"))

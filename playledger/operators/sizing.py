@@ -31,6 +31,11 @@ def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
     return estimated_bytes(rows) * copies <= broadcast_limit(rows.sparkSession)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the input of ``rows`` is within the broadcast limit, so that no split or reuse pays."""
+    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
 def compute_once(rows: DataFrame, label: str) -> DataFrame:
-    """Store a result that a plan reads several times, unless its input is too small to matter."""
-    return rows if input_bytes(rows) <= broadcast_limit(rows.sparkSession) else materialize(rows, label)
+    """Store a result that is read several times or whose size matters, unless its input is small."""
+    return rows if is_small(rows) else materialize(rows, label)

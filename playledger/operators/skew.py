@@ -1,5 +1,7 @@
 """Finding the keys that are too heavy for one task. They decide how rows are routed, never a result."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,17 +10,24 @@ from playledger.operators.sizing import shuffle_partitions
 HOT_KEY_SAMPLE = 0.01
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[int, float]:
-    """The share of rows of each key that would fill over half a shuffle partition, by its ``xxhash64``.
+class HotKeys(NamedTuple):
+    """The share of all rows that each hot key holds, by the key's ``xxhash64``, and their rows together."""
+
+    shares: dict[int, float]
+    estimated_rows: float
+
+
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The values of ``key``, null included, that would each fill over half a shuffle partition.
 
-    Null counts as a key. The result is bounded: at most twice as many keys as there are partitions
-    can be this heavy.
+    The result is bounded: at most twice as many keys as there are partitions can be this heavy.
     """
     most = 2 * shuffle_partitions(rows.sparkSession)
     sample = rows.select(F.xxhash64(key).alias("hash")).sample(HOT_KEY_SAMPLE, seed=0)
     commonest = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(most + 1))
     sampled = commonest.pop(None, 0)
-    return {key_hash: count / sampled for key_hash, count in commonest.items() if count * most > sampled}
+    hot = {key_hash: count for key_hash, count in commonest.items() if count * most > sampled}
+    return HotKeys({key_hash: count / sampled for key_hash, count in hot.items()}, sum(hot.values()) / HOT_KEY_SAMPLE)
 
 
 def lane_count(spark: SparkSession) -> int:

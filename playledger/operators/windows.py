@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import ColumnOrName
-from playledger.functions.dates import floor_to_hours
 from playledger.functions.numbers import or_zero
+from playledger.operators.blocks import sample_cuts, with_value_block
 from playledger.operators.joins import join_null_safe
+from playledger.operators.sizing import is_small
 from playledger.operators.skew import hot_keys
 
 
@@ -34,44 +35,50 @@ def with_preceding(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     keep: Column | None = None,
-    keys_from: DataFrame | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add sums (0 if none) and maxima (null if none) over the earlier rows of each row's key.
 
-    ``order`` starts with a timestamp and must tell all rows of a key apart. All rows count towards
-    the results, but only those that satisfy ``keep`` are returned.
+    ``order`` must tell all rows of a key apart. All rows count towards the results, but only those
+    that satisfy ``keep`` are returned.
 
-    Ordinary keys take a plain window. Where the first key column is hot, as seen in ``rows`` or in
-    the cheaper ``keys_from``, the key is cut into hours that are sorted separately. What came before
-    an hour is carried in from hourly totals, so the only pass over a whole hot key sees a row per hour.
+    Ordinary keys take a plain window. Where the first key column is hot, the rows are cut into
+    blocks along ``order`` and each block is sorted on its own. What came before a block is carried
+    in from block totals, so the only pass over a whole hot key sees one row per block.
+    ``sample_from`` names a cheaper frame with much the same rows, in which to find keys and cuts.
     """
     sums, maxima = sums or {}, maxima or {}
-    aggregates = {name: (F.sum, value) for name, value in sums.items()}
-    aggregates |= {name: (F.max, value) for name, value in maxima.items()}
-    keep = F.lit(True) if keep is None else keep
-    hot = hot_keys(rows if keys_from is None else keys_from, keys[0])
-    is_hot = F.xxhash64(keys[0]).isin(list(hot))
-    block = [*keys, "_hour"]
-    rows = rows.withColumn("_hour", F.when(is_hot, floor_to_hours(order[0])))
-
-    earlier_rows = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = rows.withColumns({name: fold(value).over(earlier_rows) for name, (fold, value) in aggregates.items()})
-    local = local.where(keep).withColumns({name: or_zero(name) for name in sums})
-    if not hot:
-        return local.drop("_hour")
-
-    earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    folds = {name: (F.sum, value) for name, value in sums.items()}
+    folds |= {name: (F.max, value) for name, value in maxima.items()}
+
+    def within(part: DataFrame, partition: Sequence[str]) -> DataFrame:
+        earlier = _earlier(partition, order)
+        part = part.withColumns({name: fold(value).over(earlier) for name, (fold, value) in folds.items()})
+        return (part if keep is None else part.where(keep)).withColumns({name: or_zero(name) for name in sums})
+
+    source = rows if sample_from is None else sample_from
+    if is_small(source) or not (hot := hot_keys(source, keys[0])).shares:
+        return within(rows, keys)
+
+    is_hot = F.xxhash64(keys[0]).isin(*hot.shares)
+    position = F.when(is_hot, F.struct(*order))
+    cuts = sample_cuts(source.withColumn("_position", position), "_position", hot.estimated_rows)
+    blocked = with_value_block(rows.withColumn("_position", position), "_position", cuts).drop("_position")
+    block, earlier_blocks = [*keys, "value_block"], _earlier(keys, ["value_block"])
     carried = (
-        rows.where(is_hot)
+        blocked.where(is_hot)
         .groupBy(*block)
-        .agg(*(fold(value).alias(name) for name, (fold, value) in aggregates.items()))
-        .withColumns({f"_carried_{name}": fold(name).over(earlier_hours) for name, (fold, _) in aggregates.items()})
-        .drop(*aggregates)
+        .agg(*(fold(value).alias(name) for name, (fold, value) in folds.items()))
+        .select(*block, *(fold(name).over(earlier_blocks).alias(f"_in_{name}") for name, (fold, _) in folds.items()))
     )
-    combined = {name: F.col(name) + or_zero(f"_carried_{name}") for name in sums}
-    combined |= {name: F.greatest(name, f"_carried_{name}") for name in maxima}
+    combined = {name: F.col(name) + or_zero(f"_in_{name}") for name in sums}
+    combined |= {name: F.greatest(name, f"_in_{name}") for name in maxima}
     return (
-        join_null_safe(local, carried, block, "left")
+        join_null_safe(within(blocked, block), carried, block, "left")
         .withColumns(combined)
-        .drop("_hour", *(f"_carried_{name}" for name in aggregates))
+        .drop("value_block", *(f"_in_{name}" for name in folds))
     )
+
+
+def _earlier(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

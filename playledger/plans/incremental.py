@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.sizing import compute_once
 from playledger.plans.studio import Studio
 from playledger.sources.changelog import ChangeLog
 from playledger.warehouse import facts
@@ -53,7 +54,8 @@ class SessionStore:
         rows = facts.session_facts(enriched, studio.releases, studio.settings)
         added = self._facts.write(batch_id, rows.withColumn("is_added", F.lit(batch_id > 0)))
 
-        affected = self._facts.read(before=batch_id + 1).join(added.select(CELL).distinct(), CELL, "left_semi")
+        cells = compute_once(added.select(CELL).distinct(), "cells")
+        affected = self._facts.read(before=batch_id + 1).join(cells, CELL, "left_semi")
         summary = affected.groupBy(CELL).agg(
             F.count_if(~F.col("is_added")).alias("sessions_before"),
             F.count_if("is_added").alias("sessions_added"),

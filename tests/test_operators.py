@@ -6,10 +6,11 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from playledger.operators.blocks import sample_cuts, with_value_block
 from playledger.operators.components import connected_components
 from playledger.operators.joins import align, join_asof, join_band, join_intervals, join_lookup
 from playledger.operators.profile import profile_columns
-from playledger.operators.ranking import top_ranks, with_positions, with_value_block
+from playledger.operators.ranking import top_ranks, with_positions
 from playledger.operators.skew import hot_keys
 from playledger.operators.subtotals import with_subtotals
 from playledger.operators.windows import with_preceding
@@ -115,6 +116,15 @@ def test_preceding_aggregates_equal_a_plain_scan(either_spark):
     assert values(scanned, "id", "total", "highest") == expected
 
 
+def test_one_key_at_one_instant_is_still_scanned_in_balance(spark_unaided):
+    rows = spark_unaided.range(60_000).selectExpr(
+        "id", "'only' as key", "timestamp_ntz '2026-01-01 00:00:00.123456' at"
+    )
+    scanned = with_preceding(rows, ["key"], ["at", "id"], sums={"earlier": F.lit(1)}).where("earlier = id")
+    assert scanned.count() == 60_000
+    assert largest_partition_share(scanned) < 0.25
+
+
 @pytest.mark.parametrize("count", [0, 1, 700])
 def test_positions_equal_counting_by_hand(either_spark, count):
     chance = random.Random(count)
@@ -143,7 +153,8 @@ def test_one_board_with_a_giant_tie_is_ranked_in_balance(spark):
 
 def test_value_blocks_isolate_each_cut(spark):
     rows = frame(spark, "score bigint", [(score,) for score in (None, 9, 10, 11, 19, 20, 30, 31)])
-    assert values(with_value_block(rows, "score", [10, 20, 30]), "value_block") == [-1, 0, 1, 2, 2, 3, 5, 6]
+    cuts = sample_cuts(rows.where("score in (10, 20, 30)"), "score", row_count=3)
+    assert values(with_value_block(rows, "score", cuts), "value_block") == [-1, 0, 1, 2, 2, 3, 5, 6]
 
 
 def test_top_ranks_keep_ties_and_leave_gaps(spark):
@@ -151,7 +162,7 @@ def test_top_ranks_keep_ties_and_leave_gaps(spark):
     assert values(top_ranks(rows, "board", "score", 3)) == [*[("a", 8, 3)] * 3, *[("a", 9, 1)] * 2, ("b", 1, 1)]
 
 
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark_at_scale):
     chain = random.Random(0).sample(range(200), 200)
     edges = [
         *zip(chain, chain[1:]),
@@ -159,7 +170,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
         *[(5_001, 5_002), (5_002, 5_003), (5_003, 5_001), (5_002, 5_001)],
         *[(7_000, 7_000), (8_000, None)],
     ]
-    assert values(connected_components(frame(spark, "a bigint, b bigint", edges))) == [
+    assert values(connected_components(frame(spark_at_scale, "a bigint, b bigint", edges))) == [
         *((node, 0) for node in range(200)),
         *((node, 1_000) for node in [*range(1_000, 1_300), 1_999]),
         *((node, 5_001) for node in (5_001, 5_002, 5_003)),
