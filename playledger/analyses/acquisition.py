@@ -34,7 +34,7 @@ def elapsed_week_retention(players: DataFrame, sessions: DataFrame, weeks: Seque
     Weeks here are spans of 168 hours from the moment of registration, where the retention report
     counts calendar days.
     """
-    sessions = with_registration(sessions, players, "session_start_at")
+    sessions = with_registration(sessions, players, "session_id")
     played = weeks_played(sessions, elapsed_spans("registered_at", "session_start_at", WEEK), weeks)
     accounts = F.count("player_id")
     shares = {f"week{week}_pct": rounded_ratio(F.count_if(f"week_{week}") * 100, accounts, 1) for week in weeks}

@@ -156,7 +156,7 @@ def revenue_by_status_at_purchase(transactions: DataFrame, status_history: DataF
     versions = status_history.select("player_id", "valid_from", "valid_to", "account_status")
     in_force = F.expr("valid_from <= transaction_at and (valid_to is null or transaction_at < valid_to)")
     return (
-        join_lookup(transactions, versions, "player_id", "left", spread_by="transaction_at", condition=in_force)
+        join_lookup(transactions, versions, "player_id", "left", spread_by="transaction_id", condition=in_force)
         .groupBy("transaction_month", F.col("valid_from").isNotNull().alias("has_history"), "account_status")
         .agg(
             F.count("*").alias("transactions"),

@@ -34,7 +34,7 @@ def examples(players: DataFrame, sessions: DataFrame, transactions: DataFrame) -
     """Every account with the features of its first week and the ``actual_net_usd`` that followed."""
     day = F.col("day")
     play = (
-        with_registration(sessions, players, "session_start_at")
+        with_registration(sessions, players, "session_id")
         .withColumn("day", days_between("registered_at", "session_date").cast("int"))
         .where(day.between(0, LAST_OBSERVED_DAY))
         .groupBy("player_id")
@@ -47,7 +47,7 @@ def examples(players: DataFrame, sessions: DataFrame, transactions: DataFrame) -
     observed = day <= LAST_OBSERVED_DAY
     live = observed & is_type(*LIVE_SERVICE_TYPES)
     spend = (
-        with_registration(transactions, players, "transaction_at")
+        with_registration(transactions, players, "transaction_id")
         .withColumn("day", days_between("registered_at", "transaction_date"))
         .where(day <= LAST_PREDICTED_DAY)
         .groupBy("player_id")

@@ -11,7 +11,7 @@ from playledger.warehouse.facts import with_registration
 
 def sessions_before_registration(sessions: DataFrame, players: DataFrame) -> DataFrame:
     """Sessions that start before their player registered."""
-    early = with_registration(sessions, players, "session_start_at").where("session_start_at < registered_at")
+    early = with_registration(sessions, players, "session_id").where("session_start_at < registered_at")
     return early.select("session_id", "player_id", "session_start_at", "registered_at")
 
 

@@ -53,9 +53,7 @@ def log_results(report: DataFrame) -> bool:
     results = report.collect()
     for kind, subject, column, failures, passed in results:
         check = " ".join(filter(None, (kind, subject, column)))
-        log.log(
-            logging.DEBUG if passed else logging.INFO, "%s: %s", check, "passed" if passed else f"{failures} failures"
-        )
+        log.log(logging.DEBUG if passed else logging.INFO, "%s: %d failures", check, failures)
     failed = sum(not result.passed for result in results)
     log.log(logging.WARNING if failed else logging.INFO, "%d of %d checks failed", failed, len(results))
     return not failed

@@ -70,12 +70,20 @@ class ChangeLog:
         return self._scan([self._published()["batch"][batch_id]], "deleted").select(self.key)
 
     def _published(self, before: int | None = None) -> dict[str, dict[int, Version]]:
-        """The last published attempt of each batch and of each snapshot, by batch id."""
-        attempts = {"batch": {}, "snapshot": {}}
+        """The last published attempt of each batch and of each snapshot, by batch id.
+
+        Writing a batch again voids all that followed it, as when a stream starts over.
+        """
+        standing: list[tuple[int, str, Version]] = []
         for version in self.versions.published():
             kind, batch_id = version.label.split("-")
-            if before is None or int(batch_id) < before:
-                attempts[kind][int(batch_id)] = version
+            while standing and standing[-1][:2] >= (int(batch_id), kind):
+                standing.pop()
+            standing.append((int(batch_id), kind, version))
+        attempts = {"batch": {}, "snapshot": {}}
+        for batch_id, kind, version in standing:
+            if before is None or batch_id < before:
+                attempts[kind][batch_id] = version
         return attempts
 
     def _parts(self, before: int | None) -> tuple[list[Version], dict[int, Version]]:

@@ -13,7 +13,8 @@ def winning_deliveries(raw: DataFrame, *columns: str) -> DataFrame:
 
     ``replaces`` tells whether an earlier batch had let another delivery stand. The state is one
     row per session, with ``columns`` (by default all) of its best delivery so far. Each delivery is
-    stamped with the time of its batch, which tells the winners of this batch from older ones.
+    stamped with the time of its batch, which tells the winners of this batch from older ones. A
+    replayed batch keeps its time, so this only needs the clock to move forward between batches.
     """
     deliveries = clean_deliveries(raw)
     payload = columns or deliveries.drop("session_id", *DELIVERY_ORDER).columns

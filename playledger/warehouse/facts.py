@@ -18,13 +18,13 @@ RELEASE_WINDOW_DAYS = 10
 
 
 def with_registration(
-    events: DataFrame, players: DataFrame, time: str, keys_from: DataFrame | None = None
+    events: DataFrame, players: DataFrame, event_id: str, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """The events of known players with ``registered_at``, which is looked up unless already there."""
     if "registered_at" in events.columns:
         return events
     registrations = players.select("player_id", "registered_at")
-    return join_lookup(events, registrations, "player_id", "inner", spread_by=time, keys_from=keys_from)
+    return join_lookup(events, registrations, "player_id", "inner", spread_by=event_id, keys_from=keys_from)
 
 
 def enrich_sessions(
@@ -36,7 +36,7 @@ def enrich_sessions(
     heavily used accounts can be found without first removing repeats.
     """
     start = F.col("session_start_at")
-    return with_registration(sessions, players, "session_start_at", deliveries).withColumns(
+    return with_registration(sessions, players, "session_id", deliveries).withColumns(
         {
             "session_date": day_of(start),
             "session_week": period_start(start, "week"),

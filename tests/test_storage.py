@@ -95,6 +95,13 @@ def test_a_change_log_follows_a_dict_through_replays_and_compactions(spark, tmp_
     assert not list(tmp_path.glob("*.batch-0.*"))
 
 
+def test_starting_over_voids_later_batches_and_snapshots(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), COLUMNS, compact_every=1)
+    for batch_id, amount in ((0, 1), (1, 2), (0, 3)):
+        log.write(batch_id, frame(spark, COLUMNS, [("a", amount)]))
+    assert (values(log.read()), log.next_batch()) == ([("a", 3)], 1)
+
+
 def test_compaction_removes_nothing_that_an_earlier_run_wrote(spark, tmp_path):
     ChangeLog(spark, str(tmp_path), COLUMNS).write(0, frame(spark, COLUMNS, [("a", 0)]))
     log = ChangeLog(spark, str(tmp_path), COLUMNS, compact_every=1)
