@@ -119,8 +119,9 @@ def monetization(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def release_health(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each release's effect on engagement, crashes and revenue, and flag regressions."""
-    played = ("player_id", "title_id", "session_start_at", "duration_seconds", "crashed_flag")
-    studio = Studio.from_parquet(spark, data_dir).computing_once("sessions", *played)
+    times = ("session_start_at", "session_date", "session_month")
+    played = ("player_id", "title_id", *times, "is_valid_session", "session_duration_minutes", "crashed_flag")
+    studio = Studio.from_parquet(spark, data_dir).computing_once("enriched_sessions", *played)
     return Warehouse(spark, target).store("release_health", studio)
 
 

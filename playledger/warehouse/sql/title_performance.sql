@@ -1,21 +1,24 @@
 -- uses: reporting_months, title_dimension, session_facts, transaction_facts
-WITH cells AS (
-    SELECT t.title_id, title_name, monetization_model, lifecycle_stage, activity_month, s.*, x.*, r.*
-    FROM title_dimension t JOIN reporting_months ON activity_month >= date_trunc('month', launch_date),
-    LATERAL (
-        SELECT count(DISTINCT player_id) AS actives, count(*) AS sessions, count(*) FILTER (is_valid_session) AS valid,
-               sum(session_duration_minutes) FILTER (is_valid_session) AS minutes
-        FROM session_facts WHERE title_id = t.title_id AND session_month = activity_month
-    ) s,
-    LATERAL (
-        SELECT count(DISTINCT player_id) FILTER (net_amount_usd > 0) AS payers, coalesce(sum(net_amount_usd), 0) AS net,
-               coalesce(sum(studio_net_revenue_usd), 0) AS studio_net
-        FROM transaction_facts WHERE title_id = t.title_id AND transaction_month = activity_month
-    ) x,
-    LATERAL (
-        SELECT count(*) AS reviews, sum(rating) AS stars, count(rating) AS rated
-        FROM raw_reviews WHERE title_id = t.title_id AND date_trunc('month', reviewed_at) = activity_month
-    ) r
+WITH play AS (
+    SELECT title_id, session_month AS activity_month, count(DISTINCT player_id) AS actives, count(*) AS sessions,
+           count(*) FILTER (is_valid_session) AS valid,
+           sum(session_duration_minutes) FILTER (is_valid_session) AS minutes
+    FROM session_facts GROUP BY ALL
+), money AS (
+    SELECT title_id, transaction_month AS activity_month, sum(net_amount_usd) AS net,
+           sum(studio_net_revenue_usd) AS studio_net, count(DISTINCT player_id) FILTER (net_amount_usd > 0) AS payers
+    FROM transaction_facts GROUP BY ALL
+), opinions AS (
+    SELECT title_id, date_trunc('month', reviewed_at)::DATE AS activity_month, count(*) AS reviews,
+           sum(rating) AS stars, count(rating) AS rated
+    FROM raw_reviews GROUP BY ALL
+), cells AS (
+    SELECT title_id, title_name, monetization_model, lifecycle_stage, activity_month, minutes, stars, rated,
+           coalesce(COLUMNS(['actives', 'sessions', 'valid', 'net', 'studio_net', 'payers', 'reviews']), 0)
+    FROM title_dimension JOIN reporting_months ON activity_month >= date_trunc('month', launch_date)
+    LEFT JOIN play USING (title_id, activity_month)
+    LEFT JOIN money USING (title_id, activity_month)
+    LEFT JOIN opinions USING (title_id, activity_month)
 )
 SELECT title_id, title_name, monetization_model, lifecycle_stage, activity_month, actives AS monthly_active_players,
        sessions, valid AS valid_sessions, payers AS paying_players, reviews AS review_count,
