@@ -1,11 +1,11 @@
 """How much each title is played, by whom and when."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import HOUR, add_seconds, day_of, floor_to_hours, series
+from playledger.functions.dates import add_seconds, day_of, moment, series
 from playledger.functions.numbers import or_zero, ratio
 from playledger.metrics.definitions import SESSIONS, TRANSACTIONS
 from playledger.metrics.evaluation import compute_metrics
@@ -179,23 +179,34 @@ def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
     Sessions are cut at the full hours they cross. Every hour then starts from zero and can be
     swept on its own, over the net change at each instant.
     """
-    start, end, hour = F.col("session_start_at"), F.col("end"), F.col("hour")
+    # Times are handled as offsets from a midnight, since interval arithmetic needs no calendar.
+    origin, one_hour = moment(date.min), F.expr("interval 1 hour")
+    start, end, hour = F.col("start"), F.col("end"), F.col("hour")
     pieces = (
         sessions.where("is_valid_session")
-        .select("title_id", start, add_seconds(start, F.col("duration_seconds")).alias("end"))
-        .withColumn("hour", F.explode(series(floor_to_hours(start), end, "1 hour")))
+        .withColumn("start", F.col("session_start_at") - origin)
+        .withColumn("end", add_seconds(start, F.col("duration_seconds")))
+        .selectExpr("*", "explode(sequence(start div interval 1 hour, `end` div interval 1 hour)) as hour_number")
+        .withColumn("hour", one_hour * F.col("hour_number"))
         .where(hour < end)
     )
-    opens, closes = F.greatest(start, hour), F.when(end < add_seconds(hour, HOUR), end)
+    opens, closes = F.greatest(start, hour), F.when(end < hour + one_hour, end)
     changes = (
-        pieces.select("title_id", "hour", F.stack(F.lit(2), opens, F.lit(1), closes, F.lit(-1)).alias("at", "change"))
+        pieces.select("title_id", hour, F.stack(F.lit(2), opens, F.lit(1), closes, F.lit(-1)).alias("at", "change"))
         .dropna(subset="at")
-        .groupBy("title_id", "hour", "at")
+        .groupBy("title_id", hour, "at")
         .agg(F.sum("change").alias("change"))
     )
-    levels = changes.withColumn("running", F.sum("change").over(Window.partitionBy("title_id", "hour").orderBy("at")))
+    running = F.sum("change").over(Window.partitionBy("title_id", hour).orderBy("at"))
     return (
-        levels.groupBy("title_id", day_of(hour).alias("date_day"))
-        .agg(F.expr("min(struct(-running as lowest, at)) as peak"))
-        .selectExpr("title_id", "date_day", "-peak.lowest as peak_sessions", "peak.at as peak_at")
+        changes.withColumn("running", running)
+        .where("change > 0")
+        .groupBy("title_id", day_of(origin + hour).alias("date_day"))
+        .agg(F.expr("min(struct(-running as negated, at)) as peak"))
+        .select(
+            "title_id",
+            "date_day",
+            F.negative("peak.negated").alias("peak_sessions"),
+            (origin + F.col("peak.at")).alias("peak_at"),
+        )
     )

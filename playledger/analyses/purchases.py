@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import add_seconds, floor_to_hours, month_of, seconds_between, series
+from playledger.functions.dates import HOUR, add_seconds, month_of, seconds_between, time_slot
 from playledger.functions.play import is_valid_session
 from playledger.functions.revenue import is_reversal, is_type
 from playledger.operators.joins import union_all
@@ -93,9 +93,9 @@ def purchases_within_sessions(purchases: DataFrame, sessions: DataFrame, setting
     """
     start, at = F.col("session_start_at"), F.col("transaction_at")
     end = add_seconds(start, F.col("duration_seconds"))
-    hours = F.explode(series(floor_to_hours(start), end, "1 hour"))
+    hours = F.explode(F.sequence(time_slot(start, HOUR), time_slot(end, HOUR)))
     return (
-        purchases.withColumn("hour", floor_to_hours(at))
+        purchases.withColumn("hour", time_slot(at, HOUR))
         .join(sessions.where(is_valid_session(settings)).withColumn("hour", hours), ["player_id", "title_id", "hour"])
         .where((start <= at) & (at < end))
         .withColumn("seconds_into_session", seconds_between(start, at))

@@ -1,11 +1,9 @@
 """Visits: a player's sessions, across titles, that follow each other without a real break."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import add_seconds, elapsed_spans, moment
+from playledger.functions.dates import add_seconds, time_slot
 from playledger.functions.play import is_valid_session
 from playledger.settings import DEFAULTS, Settings
 
@@ -37,7 +35,7 @@ def merge_visits(visits: DataFrame) -> DataFrame:
         F.max("visit_end_at").alias("visit_end_at"),
         F.sum("sessions").alias("sessions"),
     ]
-    slot = elapsed_spans(moment(date(2000, 1, 1)), start, VISIT_GAP_SECONDS)
+    slot = time_slot(start, VISIT_GAP_SECONDS)
     in_order = Window.partitionBy("player_id").orderBy(start)
     reach = F.max("visit_end_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

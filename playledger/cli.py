@@ -150,7 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--warehouse", help="read the facts stored here instead of computing them")
 
     options = command("query", _query, result)
-    options.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
+    options.formatter_class = argparse.RawDescriptionHelpFormatter
+    options.epilog = "\n".join(f"{name:34}{query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
+    options.add_argument("name", choices=QUERIES, metavar="name", help="one of those listed below")
     options.add_argument("feeds", help="folder of the raw feeds")
     options.add_argument("--target", help="folder for what the query stores")
 

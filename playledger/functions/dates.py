@@ -83,10 +83,9 @@ def add_days(time: ColumnOrName, days: int) -> Column:
     return add_seconds(time, days * DAY)
 
 
-def floor_to_hours(time: ColumnOrName, hours: int = 1) -> Column:
-    """The start of the slot that holds ``time``, when each day is cut into slots of ``hours``."""
-    hour = F.hour(time)
-    return add_seconds(day_of(time).cast("timestamp_ntz"), (hour - hour % hours) * HOUR)
+def time_slot(time: ColumnOrName, slot_seconds: int) -> Column:
+    """The number of the slot that holds ``time``, when all of time is cut into equal slots."""
+    return F.floor(seconds_between(moment(date.min), time) / slot_seconds)
 
 
 def local_to_utc(time: ColumnOrName, zone: str) -> Column:

@@ -1,7 +1,5 @@
 """The studio's rules about play."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +9,8 @@ from playledger.settings import Settings
 
 def is_valid_session(settings: Settings) -> Column:
     """Whether ``duration_seconds`` is plausible. A crash doesn't make a session invalid."""
-    in_range = F.col("duration_seconds").between(settings.min_session_seconds, settings.max_session_seconds)
-    return F.coalesce(in_range, F.lit(False))
+    shortest, longest = settings.min_session_seconds, settings.max_session_seconds
+    return F.expr(f"coalesce(duration_seconds between {shortest} and {longest}, false)")
 
 
 def session_minutes() -> Column:
@@ -21,8 +19,8 @@ def session_minutes() -> Column:
     A second is 5/3 of a hundredth of a minute, which never lands on a tie. Rounding in floating
     point is therefore exact, and saves a decimal division on every session.
     """
-    hundredths = F.rint(F.col("duration_seconds") * (5 / 3)).try_cast("bigint").try_cast("decimal(12,0)")
-    return (hundredths * Decimal("0.01")).cast("decimal(12,2)")
+    hundredths = "try_cast(try_cast(rint(duration_seconds * (5 / 3)) as bigint) as decimal(12,0))"
+    return F.expr(f"cast({hundredths} * 0.01 as decimal(12,2))")
 
 
 def days_since(time: str, settings: Settings) -> Column:

@@ -9,7 +9,7 @@ from playledger.vocabulary import CATALOG_TYPES, LIVE_SERVICE_TYPES, REVERSAL_TY
 
 
 def is_type(*types: str) -> Column:
-    return F.col("transaction_type").isin(*types)
+    return F.expr(f"transaction_type in ({', '.join(map(repr, types))})")
 
 
 def is_reversal() -> Column:

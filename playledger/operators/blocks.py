@@ -20,7 +20,8 @@ _LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 def sample_cuts(rows: DataFrame, value: str, row_count: float, cuts: int | None = None) -> list[str]:
     """About ``cuts`` distinct values of a column, drawn evenly over its ``row_count`` rows, as JSON."""
     cuts = cuts or min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MOST_CUTS)
-    sample = rows.select(F.col(value).alias("cut")).dropna().sample(min(1.0, cuts / max(row_count, 1)), seed=0)
+    fraction = min(1.0, cuts / max(row_count, 1))
+    sample = rows.select(F.col(value).alias("cut")).dropna().sample(fraction=fraction, seed=0)
     return sorted({text for (text,) in sample.select(F.to_json(F.struct("cut"), _LOSSLESS_JSON)).collect()})
 
 

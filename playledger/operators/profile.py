@@ -1,5 +1,6 @@
 """Column statistics for reconciling one copy of a table with another."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -13,21 +14,30 @@ def profile_columns(tables: Mapping[str, DataFrame], table_column: str) -> DataF
     """Rows, nulls, exact distinct values and, for strings, code points of every column.
 
     Each table is scanned once and unpivoted into cells, and equal cells are counted before the
-    shuffle. A weightless cell per column keeps the columns of empty tables in the result.
+    shuffle. A cell has a slot per data type, which saves rendering every value as text. A weightless
+    cell per column keeps the columns of empty tables in the result.
     """
     columns = [(table, name, data_type) for table, rows in tables.items() for name, data_type in rows.dtypes]
+    types = dict.fromkeys(["string", *(data_type for *_, data_type in columns)])
+    slots = [f"slot_{number}" for number in range(len(types))]
+    entries = defaultdict(list)
+    for position, (table, name, data_type) in enumerate(columns):
+        filled = (f"`{name}`" if slot_type == data_type else f"cast(null as {slot_type})" for slot_type in types)
+        entries[table].append(f"{position}, {', '.join(filled)}")
+
     spark = next(iter(tables.values())).sparkSession
     cells = [spark.range(0, len(columns), 1, 1).selectExpr("cast(id as int) as position", "0 as weight")]
-    for table, rows in tables.items():
-        pairs = [f"{at}, cast(`{name}` as string)" for at, (owner, name, _) in enumerate(columns) if owner == table]
-        cells.append(rows.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) as (position, value)", "1 as weight"))
+    for table, own in entries.items():
+        unpivoted = f"stack({len(own)}, {', '.join(own)}) as (position, {', '.join(slots)})"
+        cells.append(tables[table].selectExpr(unpivoted, "1 as weight"))
 
-    values = union_all(cells).groupBy("position", "value").agg(F.sum("weight").alias("copies"))
+    is_null = F.expr(" and ".join(f"{slot} is null" for slot in slots))
+    values = union_all(cells).groupBy("position", *slots).agg(F.sum("weight").alias("copies"))
     statistics = values.groupBy("position").agg(
         F.sum("copies").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("copies"))).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        or_zero(F.sum(F.length("value") * F.col("copies"))).alias("text_length"),
+        F.sum(F.when(is_null, F.col("copies"))).alias("null_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+        or_zero(F.sum(F.length(slots[0]) * F.col("copies"))).alias("text_length"),
     )
     table, name, data_type = (F.lit(list(part))[F.col("position")] for part in zip(*columns))
     return statistics.select(

@@ -23,7 +23,7 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     The result is bounded: at most twice as many keys as there are partitions can be this heavy.
     """
     most = 2 * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(F.xxhash64(key).alias("hash")).sample(HOT_KEY_SAMPLE, seed=0)
+    sample = rows.select(F.xxhash64(key).alias("hash")).sample(fraction=HOT_KEY_SAMPLE, seed=0)
     commonest = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(most + 1))
     sampled = commonest.pop(None, 0)
     hot = {key_hash: count for key_hash, count in commonest.items() if count * most > sampled}

@@ -19,8 +19,10 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     Spark applies this limit before the shuffle as well as after it, so a key with any number of
     copies sends one row per input partition.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+    # Sorting starts from a hash, because ids tend to share the first bytes that Spark compares cheaply.
+    position = F.row_number().over(Window.partitionBy("_key_hash", *keys).orderBy(*order))
+    numbered = rows.withColumn("_key_hash", F.hash(*keys)).withColumn("_position", position)
+    return numbered.where("_position = 1").drop("_key_hash", "_position")
 
 
 def period_delta(value: str, keys: Sequence[str], period: str) -> Column:

@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playledger.operators.sizing import input_bytes
 from playledger.sources.folders import Versions
 
+# Each task writes a file into every partition that it has rows for. From this much input on, a
+# shuffle costs less than all those small files would.
+REBALANCE_FROM_BYTES = 50 << 30
+
 
 class ContractViolation(Exception):
     """Rows were refused because ``column`` breaks the table's contract."""
@@ -87,6 +92,8 @@ class Table:
         statistics answer the question without computing the rows a second time.
         """
         self.contract.check_columns(rows)
+        if self.contract.partition_by and input_bytes(rows) >= REBALANCE_FROM_BYTES:
+            rows = rows.hint("rebalance", *self.contract.partition_by)
         with self.versions.publishing(label) as version:
             rows.write.partitionBy(*self.contract.partition_by).parquet(version.path)
             stored = self._scan(version.path)

@@ -14,17 +14,23 @@ def valid_minutes() -> Column:
     return total_where("session_duration_minutes", F.col("is_valid_session"))
 
 
+def _play_totals() -> list[Column]:
+    return [
+        F.count("*").alias("sessions"),
+        F.count_if("is_valid_session").alias("valid_sessions"),
+        valid_minutes().alias("valid_minutes"),
+        F.min("session_start_at").alias("first_session_at"),
+        F.max("session_start_at").alias("last_session_at"),
+    ]
+
+
 def monthly_play(sessions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Sessions reduced to one row per title, player and month.
 
     Title and studio reports start from here, where even the busiest account has only a few rows.
     """
     return sessions.groupBy("title_id", "player_id", F.col("session_month").alias("activity_month")).agg(
-        F.count("*").alias("sessions"),
-        F.count_if("is_valid_session").alias("valid_sessions"),
-        valid_minutes().alias("valid_minutes"),
-        F.min("session_start_at").alias("first_session_at"),
-        F.max("session_start_at").alias("last_session_at"),
+        *_play_totals(),
         F.count_if(F.col("session_date") >= settings.days_back(60)).alias("sessions_last_60d"),
     )
 
@@ -33,17 +39,24 @@ def player_activity(sessions: DataFrame) -> DataFrame:
     """Lifetime play of every player with a session.
 
     The favourite title and main storefront have the most sessions, valid or not, and the smallest
-    id wins a tie. The state per player is a counter for each title and storefront played.
+    id wins a tie. They are picked from one row per title and storefront that the player has used.
     """
-    return sessions.groupBy("player_id").agg(
-        F.count("*").alias("lifetime_sessions"),
-        F.count_if("is_valid_session").alias("lifetime_valid_sessions"),
-        valid_minutes().alias("lifetime_play_minutes"),
+    used = sessions.groupBy("player_id", "title_id", "platform_id").agg(*_play_totals())
+    # One shuffle by player serves both windows and the final aggregate.
+    tallied = used.repartition("player_id").selectExpr(
+        "*",
+        "sum(sessions) over (partition by player_id, title_id) as of_title",
+        "sum(sessions) over (partition by player_id, platform_id) as on_platform",
+    )
+    return tallied.groupBy("player_id").agg(
+        F.sum("sessions").alias("lifetime_sessions"),
+        F.sum("valid_sessions").alias("lifetime_valid_sessions"),
+        total("valid_minutes").alias("lifetime_play_minutes"),
         F.size(F.collect_set("title_id")).cast("bigint").alias("distinct_titles_played"),
-        F.min("session_start_at").alias("first_session_at"),
-        F.max("session_start_at").alias("last_session_at"),
-        F.mode("title_id", deterministic=True).alias("favorite_title_id"),
-        F.mode("platform_id", deterministic=True).alias("primary_platform_id"),
+        F.min("first_session_at").alias("first_session_at"),
+        F.max("last_session_at").alias("last_session_at"),
+        F.expr("min_by(title_id, (-of_title, title_id)) as favorite_title_id"),
+        F.expr("min_by(platform_id, (-on_platform, platform_id)) as primary_platform_id"),
     )
 
 

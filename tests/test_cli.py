@@ -58,6 +58,12 @@ def test_settings_reach_a_named_query(feeds, run):
     assert values(run("query", "top_spenders", feeds), "payer_segment") == ["minnow"]
 
 
+def test_help_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["query", "--help"])
+    assert "The ten accounts with the highest live-service spend." in capsys.readouterr().out
+
+
 def test_merge(feeds, run, tmp_path):
     summary = run("merge", feeds, f"{feeds}/raw_play_sessions.parquet", tmp_path / "store")
     assert values(summary, "sessions_before") == [1]

@@ -34,10 +34,10 @@ def spark_unaided(spark_at_scale):
 
 
 def test_a_lookup_spreads_hot_and_null_keys_without_losing_rows(spark_unaided):
-    rows = spark_unaided.range(90_000).selectExpr("id", "case id % 3 when 0 then 7 when 1 then id end as key")
-    lookup = spark_unaided.range(90_000).selectExpr("id as key", "id * 2 as twice")
+    rows = spark_unaided.range(0, 90_000, 1, 4).selectExpr("id", "case id % 3 when 0 then 7 when 1 then id end as key")
+    lookup = spark_unaided.range(0, 90_000, 1, 4).selectExpr("id as key", "id * 2 as twice")
     joined = join_lookup(rows, lookup, "key", "left", spread_by="id")
-    assert list(hot_keys(rows, "key").values()) == pytest.approx([1 / 3, 1 / 3], abs=0.05)
+    assert list(hot_keys(rows, "key").shares.values()) == pytest.approx([1 / 3, 1 / 3], abs=0.05)
     assert joined.selectExpr("count(*)", "count_if(twice = key * 2)").first() == (90_000, 60_000)
     assert largest_partition_share(joined) < 0.15
     assert largest_partition_share(rows.join(lookup, "key", "left")) > 0.33
@@ -117,7 +117,7 @@ def test_preceding_aggregates_equal_a_plain_scan(either_spark):
 
 
 def test_one_key_at_one_instant_is_still_scanned_in_balance(spark_unaided):
-    rows = spark_unaided.range(60_000).selectExpr(
+    rows = spark_unaided.range(0, 60_000, 1, 4).selectExpr(
         "id", "'only' as key", "timestamp_ntz '2026-01-01 00:00:00.123456' at"
     )
     scanned = with_preceding(rows, ["key"], ["at", "id"], sums={"earlier": F.lit(1)}).where("earlier = id")
@@ -146,11 +146,16 @@ def test_positions_equal_counting_by_hand(either_spark, count):
 def test_one_board_with_a_giant_tie_is_ranked_in_balance(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(60_000).selectExpr("id", "'only' as board", "if(id % 2 = 0, 30001, id) as score")
+    rows = session.range(0, 60_000, 1, 4).selectExpr("id", "'only' as board", "if(id % 2 = 0, 30001, id) as score")
     placed = with_positions(rows, "score", ["board"]).where("rows_below + rows_above < group_rows")
     assert largest_partition_share(placed) < 0.25
 
 
+def test_the_same_rows_always_give_the_same_cuts(spark):
+    rows = spark.range(0, 10_000, 1, 4)
+    assert sample_cuts(rows, "id", 10_000) == sample_cuts(rows, "id", 10_000)
+
+
 def test_value_blocks_isolate_each_cut(spark):
     rows = frame(spark, "score bigint", [(score,) for score in (None, 9, 10, 11, 19, 20, 30, 31)])
     cuts = sample_cuts(rows.where("score in (10, 20, 30)"), "score", row_count=3)

@@ -32,7 +32,8 @@ def test_no_stored_table_needs_a_cross_join_python_or_an_unchecked_broadcast(spa
 
 
 def test_session_facts_shuffle_sessions_once_while_players_fit_a_broadcast(planned):
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(planned.session_facts)) == ["session_id", "title_id"]
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\(.*?(\w+_id)#", plan_of(planned.session_facts))
+    assert shuffle_keys == ["session_id", "title_id"]
 
 
 def test_copies_of_a_session_are_dropped_before_the_shuffle(planned):

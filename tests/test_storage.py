@@ -68,6 +68,13 @@ def test_a_partitioned_table_keeps_its_column_order_even_when_empty(spark, tmp_p
         assert (table.read().dtypes, values(table.read())) == (written.dtypes, values(written))
 
 
+def test_a_large_table_is_written_without_a_file_per_task_and_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("playledger.sources.tables.REBALANCE_FROM_BYTES", 1)
+    table = Table(spark, str(tmp_path), Contract("id bigint, part bigint", partition_by=("part",)))
+    stored = table.replace(spark.range(0, 600, 1, 6).selectExpr("id", "id % 3 as part"))
+    assert (stored.count(), len(stored.inputFiles())) == (600, 3)
+
+
 def test_reading_a_table_that_was_never_written(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path / "nothing"), Contract(COLUMNS)).read()
