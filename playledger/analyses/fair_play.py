@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.operators.components import connected_components
 from playledger.operators.joins import join_lookup, union_all
-from playledger.operators.sizing import compute_once
+from playledger.operators.sizing import compute_once, fitting_partitions
 from playledger.sources.folders import materialize
 
 SKILL_PASSES = 10
@@ -50,6 +50,7 @@ def cross_board_skill(scores: DataFrame, passes: int = SKILL_PASSES) -> DataFram
         scores.where("not flagged_for_cheating and leaderboard_id is not null and score_value > 0")
         .groupBy("player_id", "leaderboard_id")
         .agg(F.log(F.max("score_value")).alias("y"))
+        .repartition(fitting_partitions(scores), "player_id")
         .withColumn("boards", F.count("*").over(Window.partitionBy("player_id")))
         .persist()
     )

@@ -150,7 +150,8 @@ def rolling_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_player_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's monthly change in active players, as new, retained, returning and lapsed."""
-    return engagement.monthly_player_flows(Studio.from_parquet(spark, data_dir).enriched_sessions)
+    studio = Studio.from_parquet(spark, data_dir)
+    return engagement.monthly_player_flows(studio.enriched_sessions, studio.settings)
 
 
 def title_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,9 @@ def join_lookup(
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     elif shares := hot_keys(rows if keys_from is None else keys_from, key).shares:
-        all_lanes, key_hash = lane_count(rows.sparkSession), F.xxhash64(key)
+        # Both sides must hash the key as the same type to agree on which keys are hot.
+        key_hash = F.xxhash64(F.col(key).try_cast(dict(rows.dtypes)[key]))
+        all_lanes = lane_count(rows.sparkSession)
         own_lanes = [math.ceil(share * all_lanes) for share in shares.values()]
         by_hash = F.map_from_arrays(F.lit(list(shares)), F.lit(own_lanes))
         lanes = F.when(key_hash.isin(*shares), by_hash[key_hash]).otherwise(1)

@@ -1,9 +1,15 @@
 """Size checks that choose between physical strategies. They never change a result."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.sources.folders import materialize
 
+# The least and the most compressed input that is worth a task of its own.
+SMALLEST_TASK_BYTES = 1 << 20
+LARGEST_TASK_BYTES = 32 << 20
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -26,6 +32,13 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def fitting_partitions(rows: DataFrame) -> int:
+    """A partition count for where Spark cannot adapt it: cached rows and streaming state."""
+    size, spark = input_bytes(rows), rows.sparkSession
+    busy_cores = min(math.ceil(size / SMALLEST_TASK_BYTES), spark.sparkContext.defaultParallelism)
+    return min(max(1, busy_cores, math.ceil(size / LARGEST_TASK_BYTES)), shuffle_partitions(spark))
+
+
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
     """Whether ``rows`` stays within the broadcast limit when each row is held ``copies`` times."""
     return estimated_bytes(rows) * copies <= broadcast_limit(rows.sparkSession)

@@ -112,7 +112,8 @@ def build_tables(
         return warehouse.table(name).replace(getattr(source, name), run_id)
 
     due = set(filter(is_due, names))
-    stored, shared = warehouse.stored(), {}
+    stored = {name: rows for name, rows in warehouse.stored().items() if name not in due}
+    shared = {}
     for layer in LAYERS:
         writer = partial(write, studio.reading(stored | shared))
         stored |= run_together(studio.spark, writer, [name for name in layer if name in due])

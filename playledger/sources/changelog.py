@@ -28,7 +28,8 @@ class ChangeLog:
         self.versions = Versions(spark, path)
 
     def next_batch(self) -> int:
-        return max(self._published()["batch"], default=-1) + 1
+        published = self._published()
+        return max([*published["batch"], *published["snapshot"]], default=-1) + 1
 
     def write(
         self, batch_id: int, rows: DataFrame, deletes: DataFrame | None = None, replacing: str = "false"

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,18 +24,24 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 @contextmanager
-def _with_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as it takes to start a query."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for as long as it takes a starting query to copy the session."""
+    with _STARTING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 class StreamJob(ABC):
@@ -69,17 +76,24 @@ class StreamJob(ABC):
     def change_log(self, name: str, columns: str, key: Sequence[str] = ()) -> ChangeLog:
         return ChangeLog(self.spark, f"{self.folder}/{name}", columns, key)
 
-    def start(self, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
-        """Run at intervals of ``every``, or else until the files that have landed so far are done."""
+    def start(
+        self, files_per_batch: int | None = None, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run at intervals of ``every``, or else until the files that have landed so far are done.
+
+        The first start fixes the number of state ``partitions``, by default to the session's shuffle
+        partitions. Each costs a commit per batch, so a small stream should ask for few.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         rows = self.source(partial(stream_feed, self.spark, self.landing, files_per_batch=files_per_batch))
         writer = rows.writeStream.outputMode("update").foreachBatch(self.apply).trigger(**trigger)
-        with _with_defaults(self.spark, STATE_SETTINGS):
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with _configured(self.spark, STATE_SETTINGS | sizing):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
+    def catch_up(self, files_per_batch: int | None = None, partitions: int | None = None) -> DataFrame:
         """Process all files that have landed since the last run, and return the result."""
-        self.start(files_per_batch).awaitTermination()
+        self.start(files_per_batch, partitions=partitions).awaitTermination()
         return self.result()
 
 

@@ -10,6 +10,7 @@ from playledger.functions.dates import add_seconds
 from playledger.functions.numbers import total, total_where
 from playledger.functions.revenue import is_payment, is_type, payer_segment
 from playledger.operators.joins import union_all
+from playledger.operators.sizing import fitting_partitions
 from playledger.operators.windows import with_preceding
 from playledger.sources.changelog import ChangeLog
 from playledger.streaming.deliveries import SessionLog
@@ -89,7 +90,7 @@ class PayerSegmentsStream(StreamJob):
                 settled.alias("settled_at"),
             )
         )
-        with cached(players) as players:
+        with cached(players.coalesce(fitting_partitions(players))) as players:
             in_doubt = players.where(
                 F.col("settled_at").isNull() & (F.col("paid_usd") >= self.settings.whale_floor_usd)
             )

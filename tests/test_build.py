@@ -12,7 +12,7 @@ from playledger.quality.declared import TABLE_CHECKS
 from playledger.quality.queries import check_built_tables
 from playledger.settings import DEFAULTS
 from playledger.sources.feeds import read_feed
-from tests.builders import values
+from tests.builders import at, values
 from tests.comparing import assert_matches_sql
 
 
@@ -103,6 +103,14 @@ def test_one_table_can_be_built_alone_and_with_other_thresholds(spark, awkward_d
     assert set(values(warehouse.read("cohort_retention"), "week_offset")) == {0, 1}
 
 
+def test_a_later_run_rebuilds_from_the_new_feeds_and_extends_the_history(spark, studio, tmp_path):
+    warehouse, tables = Warehouse(spark, str(tmp_path)), ["transaction_facts", "monetization", "title_history"]
+    for day, sales in ((1, 1), (2, 3)):
+        feeds = studio(transactions=[{}] * sales, titles=[{"list_price_usd": day}])
+        totals = build(feeds, warehouse, tables, run_at=at(f"2026-01-0{day}"))
+    assert values(totals) == [("monetization", 1, 30), ("title_history", 2, None), ("transaction_facts", 3, 30)]
+
+
 def test_an_unknown_table_is_rejected(studio, warehouse):
     with pytest.raises(ValueError, match="unknown tables: fun_facts"):
         build(studio(), warehouse, only=["fun_facts"])

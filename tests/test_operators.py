@@ -35,7 +35,7 @@ def spark_unaided(spark_at_scale):
 
 def test_a_lookup_spreads_hot_and_null_keys_without_losing_rows(spark_unaided):
     rows = spark_unaided.range(0, 90_000, 1, 4).selectExpr("id", "case id % 3 when 0 then 7 when 1 then id end as key")
-    lookup = spark_unaided.range(0, 90_000, 1, 4).selectExpr("id as key", "id * 2 as twice")
+    lookup = spark_unaided.range(0, 90_000, 1, 4).selectExpr("int(id) as key", "id * 2 as twice")
     joined = join_lookup(rows, lookup, "key", "left", spread_by="id")
     assert list(hot_keys(rows, "key").shares.values()) == pytest.approx([1 / 3, 1 / 3], abs=0.05)
     assert joined.selectExpr("count(*)", "count_if(twice = key * 2)").first() == (90_000, 60_000)

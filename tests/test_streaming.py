@@ -139,7 +139,7 @@ def deliver(spark, tmp_path):
 
     def run(name, **feeds):
         land(tmp_path / "landing", **dict.fromkeys(STREAMED_FEEDS) | feeds)
-        return STREAMS[name](spark, str(tmp_path / "landing"), str(tmp_path / "job")).catch_up()
+        return STREAMS[name](spark, str(tmp_path / "landing"), str(tmp_path / "job")).catch_up(partitions=2)
 
     return run
 
@@ -149,6 +149,12 @@ def test_a_winning_delivery_of_an_unknown_player_removes_the_fact(deliver):
     assert deliver("session_facts", play_sessions=[{"player_id": "erased", "_loaded_at": "2026-01-11"}]).isEmpty()
 
 
+def test_a_stream_leaves_the_session_as_it_found_it(spark, deliver):
+    before = spark.conf.getAll
+    assert values(deliver("daily_revenue", transactions=[{}, {}]), "transactions", "paying_players") == [(2, 1)]
+    assert spark.conf.getAll == before
+
+
 def test_late_sessions_withdraw_an_alert(deliver):
     assert deliver("crash_alerts", play_sessions=[{"crashed_flag": True}] * 3 + [{}] * 16).count() == 4
     assert deliver("crash_alerts", play_sessions=[{"session_id": "twentieth"}]).isEmpty()
