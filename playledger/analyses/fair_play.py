@@ -77,7 +77,7 @@ def linked_account_groups(players: DataFrame, scores: DataFrame) -> DataFrame:
     """
     submission = ["leaderboard_id", "score_value", "submitted_at"]
     emails = players.where("email_address <> ''").select("player_id", "email_address")
-    cheats = scores.where("flagged_for_cheating").select("player_id", *submission).dropna()
+    cheats = scores.where("flagged_for_cheating").select("player_id", *submission).dropna().distinct()
     traces = union_all([emails, cheats.join(players, "player_id", "left_semi")]).select(
         "player_id", F.struct("email_address", *submission).alias("trace")
     )

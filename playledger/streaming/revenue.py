@@ -144,7 +144,7 @@ class InSessionPurchasesStream(StreamJob):
             bought = self.purchases.write(batch_id, batch.where("transaction_id is not null"))
             arrived, displaced = self.sessions.record(batch.where("session_id is not null"), batch_id)
 
-        # The time bounds reach the scans, which skip the files of batches that are too old to match.
+        # Stored rows that are too old to match anything in this batch are left out before the shuffle.
         first_start = arrived.agg(F.min("session_start_at")).scalar()
         first_holder = bought.agg(add_seconds(F.min("transaction_at"), -self.settings.max_session_seconds)).scalar()
         old_purchases = self.purchases.read(batch_id).where(F.col("transaction_at") >= first_start)

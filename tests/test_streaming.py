@@ -126,8 +126,8 @@ def crash_and_resume(spark, awkward_dir, tmp_path, name):
         land(tmp_path / "landing", **{feed: feeds[feed][part::3] for feed in STREAMED_FEEDS})
     folders = str(tmp_path / "landing"), str(tmp_path / "job")
     with pytest.raises(StreamingQueryException, match="power cut"):
-        CrashesBeforeItsSecondCommit(spark, *folders).catch_up(files_per_batch=1)
-    result = values(job(spark, *folders).catch_up(files_per_batch=1))
+        CrashesBeforeItsSecondCommit(spark, *folders).catch_up(files_per_batch=1, partitions=3)
+    result = values(job(spark, *folders).catch_up(files_per_batch=1, partitions=3))
     expected = set(brute_force(Studio.from_parquet(spark, awkward_dir)))
     assert (set(result), len(result)) == (expected, len(expected))
     assert len(expected) > 20
