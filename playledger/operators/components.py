@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.joins import join_lookup
-from playledger.sources.folders import materialize
+from playledger.sources.folders import Passes
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node`` and ``component``, the smallest node that can be reached from it.
     """
     ends = edges.dropna().select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
-    edges = materialize(ends.where("high <> low").distinct(), "edges")
+    passes = Passes(edges.sparkSession, "edges")
+    edges = passes.store(ends.where("high <> low").distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
+        edges = passes.store(_small_star(passes.store(_large_star(edges))))
     centres = edges.select("low").distinct().selectExpr("low as node", "low as component")
     return edges.selectExpr("high as node", "low as component").union(centres)
 

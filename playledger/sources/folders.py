@@ -18,6 +18,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI, so that code outside Spark resolves it to the same place."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -50,6 +56,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Passes:
+    """Stores the successive results of an iteration, each computed from the last, and keeps only the newest."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self.spark = spark
+        self._folder = scratch_folder(spark, label)
+        self._count = 0
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        self._count += 1
+        rows.write.parquet(f"{self._folder}/{self._count}")
+        files, previous = _locate(self.spark, f"{self._folder}/{self._count - 1}")
+        files.delete(previous, True)
+        return self.spark.read.schema(rows.schema).parquet(f"{self._folder}/{self._count}")
+
+
 class Version(NamedTuple):
     number: int
     label: str
