@@ -6,6 +6,8 @@ merge by plain union, and why the share of a short text that lies within a far l
 which a sketch of fixed size cannot do. Everything here is made of built-in functions.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,20 +24,22 @@ FRACTION = 1 / 8
 def fingerprint(text: ColumnOrName = "text", shingle_words: int = SHINGLE_WORDS, fraction: float = FRACTION) -> Column:
     """A struct of the sorted distinct ``hashes`` of the kept shingles, and a ``digest`` of all the words.
 
-    Words are split at white space and lower-cased. A text with fewer than ``shingle_words`` is one shingle,
-    and a null or empty text has none. The digest tells apart texts too short to keep any hash.
+    Words are split at ASCII white space and lower-cased. A text with fewer than ``shingle_words`` is one
+    shingle, and a null or empty text has none. The digest tells apart texts too short to keep any hash.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"the fraction must be above 0 and at most 1, unlike {fraction}")
     highest = int(fraction * 2**64) - 2**63 - 1
 
     def of_words(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-        hashes = F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + i) for i in range(shingle_words))))
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
+        hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, shingle_words)))
         kept = F.filter(hashes, lambda value: (value <= highest) & (F.size(words) > 0))
         return F.struct(F.xxhash64(words).alias("digest"), F.sort_array(F.array_distinct(kept)).alias("hashes"))
 
-    words = F.transform(F.array_remove(F.split(F.lower(whole_text(text)), r"\s+"), ""), lambda word: F.xxhash64(word))
+    # Splitting at a single character needs no regular expression, which would be most of the work.
+    spaced = reduce(lambda value, blank: F.replace(value, F.lit(blank), F.lit(" ")), "\t\n\v\f\r", whole_text(text))
+    words = F.transform(F.array_remove(F.split(F.lower(spaced), " "), ""), lambda word: F.xxhash64(word))
     # As the argument of a lambda the words are computed once, and not again for every shingle.
     return F.transform(F.array(words), of_words)[0]
 
