@@ -12,7 +12,18 @@ LIBRARY = Path(__file__).parent
 
 
 def statement(name: str, *other_roots: Path) -> str:
-    """The complete SQL for ``name``, with all that it uses as common table expressions."""
+    """The complete SQL for ``name`` as one query, with all that it uses as common table expressions."""
+    steps = (f"{part} AS MATERIALIZED (\n{text})" for part, text in _steps(name, *other_roots).items())
+    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+
+
+def script(name: str, *other_roots: Path) -> str:
+    """The same as a script that stores each step, so that no later filter can change what a step sees."""
+    steps = (f"CREATE OR REPLACE TABLE {part} AS (\n{text});\n" for part, text in _steps(name, *other_roots).items())
+    return "".join(steps) + f"SELECT * FROM {name}"
+
+
+def _steps(name: str, *other_roots: Path) -> dict[str, str]:
     files = {path.stem: path for root in (LIBRARY, *other_roots) for path in root.glob("*/sql/*.sql")}
     bodies: dict[str, str] = {}
 
@@ -24,4 +35,4 @@ def statement(name: str, *other_roots: Path) -> str:
         bodies.setdefault(part, text)
 
     include(name)
-    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in bodies.items()) + f"\nSELECT * FROM {name}"
+    return bodies

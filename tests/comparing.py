@@ -16,7 +16,8 @@ def plan_of(rows):
 
 def database(data_dir):
     """An in-process DuckDB with the feeds of ``data_dir`` as views."""
-    connection = duckdb.connect()
+    # A join's filter must not reach below a DISTINCT ON, where it would change which row comes first.
+    connection = duckdb.connect(config={"disabled_optimizers": "join_filter_pushdown"})
     for feed in SCHEMAS:
         connection.read_parquet(f"{data_dir}/{feed}.parquet").create_view(feed)
     return connection

@@ -6,7 +6,7 @@ import pytest
 
 from playledger.learning import cheats, churn, early_value, queries, recommendations, segments
 from playledger.learning.models import load_model
-from playledger.plain_sql import statement
+from playledger.plain_sql import script
 from playledger.plans.studio import Studio
 from tests.awkward import awkward_feeds
 from tests.builders import at, on, values, write_feeds
@@ -30,7 +30,7 @@ def data_dir(data_root):
 def sql(data_dir):
     with database(data_dir) as connection:
         for table in ("session_facts", "transaction_facts", "player_dimension"):
-            connection.sql(f"CREATE TABLE {table} AS {statement(table)}")
+            connection.sql(script(table))
         yield lambda query: connection.sql(query).df()
 
 
