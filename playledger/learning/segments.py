@@ -35,7 +35,9 @@ def can_be_split(rows: DataFrame) -> bool:
 def train(rows: DataFrame) -> PipelineModel:
     """The scaling that gives every feature the same variance, and k-means centres on that scale."""
     scaler = StandardScaler(inputCol="features", outputCol="point", withMean=True)
-    centres = KMeans(featuresCol="point", k=SEGMENTS, tol=0.005, maxIter=100, seed=0)
+    # Spark's k-means fails if it is asked for more centres than there are distinct points.
+    count = rows.select(*FEATURES).distinct().limit(SEGMENTS).count()
+    centres = KMeans(featuresCol="point", k=count, tol=0.005, maxIter=100, seed=0)
     return Pipeline(stages=[assembler(FEATURES), scaler, centres]).fit(rows)
 
 

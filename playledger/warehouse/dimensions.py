@@ -90,7 +90,7 @@ def players_with_spend(players: DataFrame, player_spend: DataFrame) -> DataFrame
     amounts = ("live_service_net_usd", "lifetime_net_revenue_usd", "lifetime_studio_net_usd")
     return players.join(player_spend, "player_id", "left").withColumns(
         {
-            **{name: or_zero(name).cast(AMOUNT) for name in amounts},
+            **{name: or_zero(name) for name in amounts},
             "payer_segment": F.coalesce("payer_segment", F.lit("non_payer")),
             "is_payer": F.coalesce("is_payer", F.lit(False)),
         }
@@ -109,7 +109,7 @@ def player_dimension(
     Churn is judged by play alone, whatever ``account_status`` says.
     """
     favorites = titles.selectExpr("title_id as favorite_title_id", "title_name as favorite_title_name")
-    counts = ("lifetime_sessions", "lifetime_valid_sessions", "distinct_titles_played")
+    counts = ("lifetime_sessions", "lifetime_valid_sessions", "lifetime_play_minutes", "distinct_titles_played")
     idle_days = days_since("last_session_at", settings)
     return layouts.PLAYER_DIMENSION.select(
         players_with_spend(players, player_spend)
@@ -117,7 +117,6 @@ def player_dimension(
         .withColumns(
             {
                 **{name: or_zero(name) for name in counts},
-                "lifetime_play_minutes": or_zero("lifetime_play_minutes").cast(AMOUNT),
                 "registration_cohort_month": month_of("registered_at"),
                 "age_years": F.try_subtract(F.lit(settings.as_of.year), "birth_year"),
                 "days_since_last_session": idle_days,

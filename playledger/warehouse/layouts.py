@@ -38,8 +38,8 @@ PLAYER_DIMENSION = Contract(
     last_session_at timestamp_ntz, days_since_last_session bigint, favorite_title_id string,
     favorite_title_name string, primary_platform_id string, first_purchase_at timestamp_ntz,
     registration_cohort_month date, age_years bigint, lifetime_sessions bigint, lifetime_valid_sessions bigint,
-    lifetime_play_minutes decimal(12,2), distinct_titles_played bigint, live_service_net_usd decimal(12,2),
-    lifetime_net_revenue_usd decimal(12,2), lifetime_studio_net_usd decimal(12,2), payer_segment string,
+    lifetime_play_minutes decimal(22,2), distinct_titles_played bigint, live_service_net_usd decimal(22,2),
+    lifetime_net_revenue_usd decimal(22,2), lifetime_studio_net_usd decimal(22,2), payer_segment string,
     is_payer boolean, is_churned boolean""",
     key="player_id",
 )

@@ -7,11 +7,11 @@ SELECT p.player_id, registered_at, country_code, platform_registered_on_id, acqu
        date_trunc('month', registered_at)::DATE AS registration_cohort_month, 2026 - birth_year AS age_years,
        coalesce(a.lifetime_sessions, 0) AS lifetime_sessions,
        coalesce(a.lifetime_valid_sessions, 0) AS lifetime_valid_sessions,
-       coalesce(a.lifetime_play_minutes, 0)::DECIMAL(12, 2) AS lifetime_play_minutes,
+       coalesce(a.lifetime_play_minutes, 0)::DECIMAL(22, 2) AS lifetime_play_minutes,
        coalesce(a.distinct_titles_played, 0) AS distinct_titles_played,
-       coalesce(s.live_service_net_usd, 0)::DECIMAL(12, 2) AS live_service_net_usd,
-       coalesce(s.lifetime_net_revenue_usd, 0)::DECIMAL(12, 2) AS lifetime_net_revenue_usd,
-       coalesce(s.lifetime_studio_net_usd, 0)::DECIMAL(12, 2) AS lifetime_studio_net_usd,
+       coalesce(s.live_service_net_usd, 0)::DECIMAL(22, 2) AS live_service_net_usd,
+       coalesce(s.lifetime_net_revenue_usd, 0)::DECIMAL(22, 2) AS lifetime_net_revenue_usd,
+       coalesce(s.lifetime_studio_net_usd, 0)::DECIMAL(22, 2) AS lifetime_studio_net_usd,
        coalesce(s.payer_segment, 'non_payer') AS payer_segment, s.is_payer IS TRUE AS is_payer,
        (days_since_last_session <= 30) IS NOT TRUE AS is_churned
 FROM clean_players p LEFT JOIN player_activity a USING (player_id) LEFT JOIN player_spend s USING (player_id)
