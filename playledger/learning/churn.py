@@ -11,8 +11,6 @@ from playledger.learning.models import feature_columns, fit_classifier, probabil
 from playledger.settings import DEFAULTS, Settings
 from playledger.vocabulary import PAID_CHANNELS
 
-TRAINING_PERIODS = 3
-
 # What is known of a player's sessions at a cutoff; `ago` is 1 for the day before it.
 _PLAY = {
     "idle_days": "min(ago) filter (where ago > 0)",
@@ -40,8 +38,9 @@ FEATURES = {
 
 
 def training_cutoffs(cutoff: date, settings: Settings = DEFAULTS) -> list[date]:
-    """Earlier cutoffs whose outcomes were all known before ``cutoff``."""
-    return [cutoff - timedelta(days=(settings.churn_days + 1) * (period + 1)) for period in range(TRAINING_PERIODS)]
+    """The start of every whole churn period between the start of the reporting window and ``cutoff``."""
+    period = timedelta(days=settings.churn_days + 1)
+    return [cutoff - period * (earlier + 1) for earlier in range((cutoff - settings.window_start) // period)]
 
 
 def examples(
