@@ -1,15 +1,17 @@
 """Folders on the cluster's shared file system: scratch space and published versions."""
 
+import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import NamedTuple
+from collections.abc import Collection, Iterator
+from contextlib import closing, contextmanager
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 PUBLISHED_MARKER = "_PUBLISHED"
+NOTE_FILE = "_NOTE.json"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -18,6 +20,24 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str) -> list:
+    """The Hadoop paths below ``folder`` that match a glob pattern."""
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    files, location = _locate(spark, f"{literal_folder}/{pattern}")
+    return [status.getPath() for status in files.globStatus(location) or ()]
+
+
+def names_below(spark: SparkSession, folder: str, pattern: str) -> set[str]:
+    """The last components of the paths below ``folder`` that match a glob pattern."""
+    return {path.getName() for path in _matches(spark, folder, pattern)}
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, so that it means the same in any session."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, so that code outside Spark resolves it to the same place."""
     files, location = _locate(spark, path)
@@ -92,17 +112,15 @@ class Versions:
 
     def published(self) -> list[Version]:
         """The published versions, oldest first."""
-        literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        files, pattern = _locate(self.spark, f"{literal_path}/*/{PUBLISHED_MARKER}")
-        names = [marker.getPath().getParent().getName() for marker in files.globStatus(pattern) or ()]
+        names = [marker.getParent().getName() for marker in _matches(self.spark, self.path, f"*/{PUBLISHED_MARKER}")]
         return sorted(Version(int(name.split(".")[0]), name.split(".")[1], f"{self.path}/{name}") for name in names)
 
     def latest(self) -> Version | None:
         return max(self.published(), default=None)
 
     @contextmanager
-    def publishing(self, label: str) -> Iterator[Version]:
-        """Yield a new version to write into; publish it on success and discard it on failure."""
+    def publishing(self, label: str, note: Any = None) -> Iterator[Version]:
+        """Yield a new version to write into; publish it, with any ``note``, on success and discard it on failure."""
         if not re.fullmatch(r"[\w-]+", label, re.ASCII):
             raise ValueError(f"a label holds only letters, digits, _ and -, unlike {label!r}")
         latest = self.latest()
@@ -114,12 +132,23 @@ class Versions:
         except Exception:
             files.delete(marker.getParent(), True)
             raise
+        if note is not None:
+            with closing(files.create(_locate(self.spark, f"{version.path}/{NOTE_FILE}")[1], False)) as stream:
+                stream.write(json.dumps(note).encode())
         files.create(marker, False).close()
         self._written_here.append(version)
 
-    def discard_own(self, below: int) -> None:
-        """Remove the versions numbered below ``below`` that this very object wrote."""
-        for version in [version for version in self._written_here if version.number < below]:
+    def note(self, version: Version) -> Any:
+        """The small JSON value that a version was published with, or None."""
+        files, location = _locate(self.spark, f"{version.path}/{NOTE_FILE}")
+        if not files.exists(location):
+            return None
+        with closing(files.open(location)) as stream:
+            return json.loads(stream.readAllBytes())
+
+    def discard_own(self, below: int, keep: Collection[Version] = ()) -> None:
+        """Remove the versions numbered below ``below`` that this very object wrote, except those to ``keep``."""
+        for version in [version for version in self._written_here if version.number < below and version not in keep]:
             files, location = _locate(self.spark, version.path)
             files.delete(location, True)
             self._written_here.remove(version)

@@ -1,8 +1,9 @@
 """Parquet tables that are replaced whole, and the contracts that guard them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,12 +70,18 @@ class Verdict(NamedTuple):
 
 
 class Table:
-    """A stored table whose readers see the old rows or the new ones, never a mixture."""
+    """A stored table whose readers see the old rows or the new ones, never a mixture.
 
-    def __init__(self, spark: SparkSession, path: str, contract: Contract) -> None:
+    ``on_replace`` is called whenever new rows have been published.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, contract: Contract, on_replace: Callable[[], None] = lambda: None
+    ) -> None:
         self.spark = spark
         self.contract = contract
         self.versions = Versions(spark, path)
+        self._on_replace = on_replace
 
     def exists(self) -> bool:
         return self.versions.latest() is not None
@@ -85,7 +92,7 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.versions.path}")
         return self._scan(latest.path)
 
-    def replace(self, rows: DataFrame, label: str = "run") -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "run", note: Any = None) -> DataFrame:
         """Check ``rows`` against the contract, make them the whole table and return them as stored.
 
         Columns are checked on the plan. The key is checked on the still unpublished files, whose
@@ -94,10 +101,11 @@ class Table:
         self.contract.check_columns(rows)
         if self.contract.partition_by and input_bytes(rows) >= REBALANCE_FROM_BYTES:
             rows = rows.hint("rebalance", *self.contract.partition_by)
-        with self.versions.publishing(label) as version:
+        with self.versions.publishing(label, note) as version:
             rows.write.partitionBy(*self.contract.partition_by).parquet(version.path)
             stored = self._scan(version.path)
             self.contract.check_key(stored)
+        self._on_replace()
         return stored
 
     def offer(self, rows: DataFrame) -> Verdict:

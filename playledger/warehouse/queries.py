@@ -139,7 +139,8 @@ def account_status_history(spark: SparkSession, data_dir: str, target: str | Non
     """Store the history of every account's status, from successive extracts of the player feed.
 
     A new history starts from the earliest extract. The extracts are then merged in a single pass,
-    and those that the history has already seen change nothing.
+    and those that the history has already seen change nothing. Extracts older than the history are
+    refused, so load them before the first build, which dates the current accounts by the clock.
     """
     table = Warehouse(spark, target).table("account_status_history")
     extracts = read_feed(spark, data_dir, "raw_player_extracts")
