@@ -1,6 +1,10 @@
-"""The raw feeds and their declared schemas. Types are never inferred."""
+"""The raw feeds, their declared schemas, and the step that brings every delivery onto them."""
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType, TimestampType
 
 # Column names and types of each feed, in file order.
 SCHEMAS = {
@@ -49,14 +53,76 @@ SCHEMAS = {
 FEEDS = tuple(feed for feed in SCHEMAS if feed != "raw_player_extracts")
 
 
+class NonconformingFeed(ValueError):
+    """A delivery lacks columns that its feed declares."""
+
+
+def declared_types(feed: str) -> dict[str, str]:
+    return dict(re.findall(r"(\w+) (\w+(?:\(\d+,\d+\))?)", SCHEMAS[feed]))
+
+
+def conversions(rows: DataFrame, feed: str) -> dict[str, str | None]:
+    """For each declared column, SQL that gives its declared type or null where that fails; None if it is missing.
+
+    Columns match by name, in any case. A number must keep its value, and a zoned timestamp is taken in UTC.
+    """
+    offered = {field.name.lower(): field.dataType for field in rows.schema}
+
+    def conversion(name: str, wanted: str) -> str:
+        cast = f"try_cast({name} as {wanted})"
+        if offered[name].simpleString() == wanted:
+            return name
+        if isinstance(offered[name], TimestampType):
+            return f"try_cast(timestampadd(microsecond, unix_micros({name}), timestamp_ntz '1970-01-01') as {wanted})"
+        if isinstance(offered[name], NumericType) and wanted != "string":
+            return f"if(try_cast({cast} as {offered[name].simpleString()}) = {name}, {cast}, null)"
+        return cast
+
+    return {name: conversion(name, kind) if name in offered else None for name, kind in declared_types(feed).items()}
+
+
+def conformed_columns(rows: DataFrame, feed: str) -> list[str]:
+    """The select list of ``conform``."""
+    converted = conversions(rows, feed)
+    if missing := [name for name, sql in converted.items() if sql is None]:
+        raise NonconformingFeed(f"{feed} lacks the column {', '.join(missing)}")
+
+    def checked(name: str, sql: str) -> str:
+        refusal = f"raise_error('{feed} has a value in {name} that will not convert: ' || string({name}))"
+        return name if sql == name else f"if({name} is null, null, coalesce({sql}, {refusal})) as {name}"
+
+    return [checked(name, sql) for name, sql in converted.items()]
+
+
+def conform(rows: DataFrame, feed: str) -> DataFrame:
+    """A delivery under exactly the feed's declared columns and types. Nothing is ever filled in with null.
+
+    A missing column raises at once, and a value that won't convert fails the job that reads it. Both
+    errors name the feed and the column.
+    """
+    columns = conformed_columns(rows, feed)
+    return rows if columns == rows.columns else rows.selectExpr(*columns)
+
+
 def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """Read ``<folder>/<feed>.parquet``, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[feed]).parquet(f"{folder}/{feed}.parquet")
+    """Read and conform ``<folder>/<feed>.parquet``, which may be one file or a folder of files that are alike."""
+    return conform(_delivered(spark, f"{folder}/{feed}.parquet", feed), feed)
 
 
 def stream_feed(spark: SparkSession, folder: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow the Parquet files that land in the folder ``<folder>/<feed>.parquet``."""
-    reader = spark.readStream.schema(SCHEMAS[feed])
+    """Follow and conform the Parquet files that land in ``<folder>/<feed>.parquet``, all like the first."""
+    path = f"{folder}/{feed}.parquet"
+    reader = spark.readStream.schema(_delivered(spark, path, feed).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{folder}/{feed}.parquet")
+    return conform(reader.parquet(path), feed)
+
+
+def _delivered(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """The files at ``path`` under the schema that they really have, or under the declared one if there are none."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(SCHEMAS[feed]).parquet(path)
