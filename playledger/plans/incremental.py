@@ -1,11 +1,14 @@
 """Keeping the session facts and their monthly summary current without a full rebuild."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.sizing import compute_once
 from playledger.plans.studio import Studio
-from playledger.sources.changelog import ChangeLog
+from playledger.sources.changelog import ChangeLog, month_part, parts_of
 from playledger.warehouse import facts
 from playledger.warehouse.cleaning import clean_sessions
 from playledger.warehouse.layouts import SESSION_FACTS
@@ -30,20 +33,27 @@ class SessionStore:
     def __init__(self, studio: Studio, folder: str) -> None:
         self.studio = studio
         self._seen = ChangeLog(studio.spark, f"{folder}/seen_sessions", "session_id string")
-        self._facts = ChangeLog(studio.spark, f"{folder}/facts", f"{SESSION_FACTS.columns}, is_added boolean")
+        columns = f"{SESSION_FACTS.columns}, is_added boolean"
+        self._facts = ChangeLog(studio.spark, f"{folder}/facts", columns, part=month_part("session_month"))
         self._summary = ChangeLog(studio.spark, f"{folder}/summary", SUMMARY_COLUMNS, CELL)
 
-    def facts(self) -> DataFrame:
-        return self._facts.read(before=self._summary.next_batch()).drop("is_added")
+    def facts(self, months: Collection[date] | None = None) -> DataFrame:
+        """All facts, or only the files of some ``months``."""
+        parts = None if months is None else [month.year * 12 + month.month for month in months]
+        return self._facts.read(self._summary.next_batch(), parts).drop("is_added")
 
     def summary(self) -> DataFrame:
         """Per title and month, the sessions of the first load and of later ones, players and minutes."""
         return self._summary.read()
 
     def merge(self, load: DataFrame) -> None:
-        """Append the load's new sessions, and recompute the summary rows that they fall into."""
+        """Append the load's new sessions, and recompute the summary rows that they fall into.
+
+        Only the facts of their months are read, and only the files of seen ids within the load's range of ids.
+        """
         studio, batch_id = self.studio, self._summary.next_batch()
-        seen = self._seen.read(before=batch_id)
+        lowest, highest = load.agg(F.min("session_id"), F.max("session_id")).first()
+        seen = self._seen.read(before=batch_id).where(F.col("session_id").between(lowest, highest))
         new_ids = self._seen.write(batch_id, load.select("session_id").distinct().join(seen, "session_id", "left_anti"))
         if new_ids.isEmpty():
             return
@@ -55,7 +65,7 @@ class SessionStore:
         added = self._facts.write(batch_id, rows.withColumn("is_added", F.lit(batch_id > 0)))
 
         cells = compute_once(added.select(CELL).distinct(), "cells")
-        affected = self._facts.read(before=batch_id + 1).join(cells, CELL, "left_semi")
+        affected = self._facts.read(batch_id + 1, parts_of(cells, self._facts.part)).join(cells, CELL, "left_semi")
         summary = affected.groupBy(CELL).agg(
             F.count_if(~F.col("is_added")).alias("sessions_before"),
             F.count_if("is_added").alias("sessions_added"),

@@ -1,14 +1,31 @@
-"""Parquet tables that are updated batch by batch, at a cost that follows the size of the batch."""
+"""Parquet tables that are updated batch by batch. A batch writes only its changes, and reads only their parts."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.sources.folders import Version, Versions
+from playledger.functions.columns import ColumnOrName
+from playledger.operators.joins import union_all
+from playledger.sources.folders import Version, Versions, names_below
 from playledger.sources.tables import Contract
 
 
+def month_part(time: ColumnOrName) -> Column:
+    """A part for each calendar month, numbered without gaps."""
+    return F.year(time) * 12 + F.month(time)
+
+
+def bucket_part(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def parts_of(rows: DataFrame, first: Column, last: Column | None = None) -> set[int]:
+    """The parts that ``rows`` touch, each from its ``first`` to its ``last``. The number of parts bounds the result."""
+    touched = first if last is None else F.explode(F.sequence(first, last))
+    return {part for (part,) in rows.select(touched).dropna().distinct().collect()}
+
+
 class ChangeLog:
     """A table stored as the rows that each batch added and the keys that it deleted.
 
@@ -16,15 +33,25 @@ class ChangeLog:
     deletes are few they are broadcast, and reading needs no shuffle. Writing a batch again replaces
     the earlier attempt, and ``read(before=...)`` shows the table as that batch first found it.
     Together these make a replay harmless. Without a ``key`` the table is append-only.
+
+    ``part`` is an integer expression that partitions the files. A read can be confined to some parts, and
+    a snapshot holds only the parts that changed since the one before.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: str, key: Sequence[str] = (), compact_every: int = 50
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        key: Sequence[str] = (),
+        compact_every: int = 50,
+        part: Column | None = None,
     ) -> None:
         self.spark = spark
         self.contract = Contract(columns)
         self.key = list(key)
         self.compact_every = compact_every
+        self.part = F.lit(0) if part is None else F.zeroifnull(part)
         self.versions = Versions(spark, path)
 
     def next_batch(self) -> int:
@@ -36,39 +63,38 @@ class ChangeLog:
     ) -> DataFrame:
         """Publish a batch, and return its rows as stored.
 
-        Earlier rows are deleted if their key is in ``deletes``, or in those of the new rows that
-        meet the SQL condition ``replacing``. The other new rows must have new keys.
+        Earlier rows are deleted if they have the key and the part of a row in ``deletes``, or of a new row
+        that meets the SQL condition ``replacing``. The other new rows must have new keys.
         """
         self._compact(before=batch_id)
         rows = self.contract.select(rows)
         self.contract.check_columns(rows)
         with self.versions.publishing(f"batch-{batch_id}") as version:
-            self._store(rows, batch_id, f"{version.path}/rows")
+            self._store(rows.withColumn("part", self.part), batch_id, f"{version.path}/rows")
             stored = self._scan([version], "rows").drop("batch_id")
             if self.key and batch_id > 0:
-                keys = stored.where(replacing).select(self.key)
-                keys = keys if deletes is None else keys.union(deletes.select(self.key))
+                keys = stored.where(replacing).select(*self.key, "part")
+                keys = keys if deletes is None else keys.union(deletes.select(*self.key, self.part))
                 self._store(keys, batch_id, f"{version.path}/deleted")
-        return stored
+        return stored.drop("part")
 
     def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Publish a batch whose rows all replace any earlier ones with their key."""
+        """Publish a batch whose rows all replace any earlier ones with their key, which must decide their part."""
         return self.write(batch_id, rows, replacing="true")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as of all batches, or of those ``before`` one."""
-        snapshot, batches = self._parts(before)
-        rows = self._scan([*snapshot, *batches.values()], "rows")
-        deleting = [version for batch_id, version in batches.items() if self.key and batch_id > 0]
-        if deleting:
-            deleted = self._scan(deleting, "deleted").select(F.struct(*self.key, "batch_id").alias("deleted"))
-            same_key = " and ".join(f"{name} <=> deleted.{name}" for name in self.key)
+    def read(self, before: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The table, or some ``parts`` of it, as of all batches or of those ``before`` one."""
+        snapshots, batches = self._sources(before)
+        held = (self._scan([version], "rows").where(F.col("part").isin(own)) for version, own in snapshots.items())
+        rows = union_all([self._scan(list(batches.values()), "rows"), *held])
+        is_wanted = F.lit(True) if parts is None else F.col("part").isin(sorted(parts))
+        rows = rows.where(is_wanted)
+        if deleting := [version for batch_id, version in batches.items() if self.key and batch_id > 0]:
+            deleted = self._scan(deleting, "deleted").where(is_wanted)
+            deleted = deleted.select(F.struct(*self.key, "part", "batch_id").alias("deleted"))
+            same_key = " and ".join(f"{name} <=> deleted.{name}" for name in (*self.key, "part"))
             rows = rows.join(deleted, F.expr(f"{same_key} and batch_id < deleted.batch_id"), "left_anti")
-        return rows.drop("batch_id")
-
-    def deleted_by(self, batch_id: int) -> DataFrame:
-        """The keys that one of the batches after the first deleted."""
-        return self._scan([self._published()["batch"][batch_id]], "deleted").select(self.key)
+        return rows.drop("batch_id", "part")
 
     def _published(self, before: int | None = None) -> dict[str, dict[int, Version]]:
         """The last published attempt of each batch and of each snapshot, by batch id.
@@ -87,30 +113,41 @@ class ChangeLog:
                 attempts[kind][batch_id] = version
         return attempts
 
-    def _parts(self, before: int | None) -> tuple[list[Version], dict[int, Version]]:
-        """The latest snapshot, if there is one, and the batches after it."""
+    def _sources(self, before: int | None) -> tuple[dict[Version, list[int]], dict[int, Version]]:
+        """The snapshots in use, newest first, with the parts that each is the latest for; and the batches after."""
         published = self._published(before)
-        covered = max(published["snapshot"], default=-1)
-        later = {batch_id: version for batch_id, version in published["batch"].items() if batch_id > covered}
-        return [published["snapshot"][covered]] if covered >= 0 else [], later
+        snapshots, covered = {}, set()
+        for version in reversed(published["snapshot"].values()):
+            own = set(self.versions.note(version)) - covered
+            if own or not snapshots:
+                snapshots[version] = sorted(own)
+            covered |= own
+        folded = max(published["snapshot"], default=-1)
+        return snapshots, {batch_id: version for batch_id, version in published["batch"].items() if batch_id > folded}
 
     def _store(self, rows: DataFrame, batch_id: int, path: str) -> None:
-        rows.selectExpr("*", f"{batch_id}L as batch_id").write.parquet(path)
+        rows.selectExpr("*", f"{batch_id}L as batch_id").write.partitionBy("part").parquet(path)
 
-    def _scan(self, versions: Sequence[Version], part: str) -> DataFrame:
-        schema = f"{self.contract.columns}, batch_id bigint"
+    def _scan(self, versions: Sequence[Version], kind: str) -> DataFrame:
+        schema = f"{self.contract.columns}, batch_id bigint, part int"
         if not versions:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{version.path}/{part}" for version in versions))
+        # The option lets the partitions of one scan lie below several folders.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(f"{version.path}/{kind}" for version in versions))
 
     def _compact(self, before: int) -> None:
-        """Fold the batches into a new snapshot once there are enough of them.
+        """Fold the batches into a snapshot of the parts that they touched, once there are enough of them.
 
-        The previous snapshot and its batches stay for readers that are still using them.
+        What the table was read from until now stays, for readers that are still using it.
         """
-        snapshot, batches = self._parts(before)
-        if len(batches) >= self.compact_every:
-            with self.versions.publishing(f"snapshot-{before - 1}") as version:
-                self._store(self.read(before), before - 1, f"{version.path}/rows")
-            for previous in snapshot:
-                self.versions.discard_own(below=previous.number)
+        snapshots, batches = self._sources(before)
+        if len(batches) < self.compact_every:
+            return
+        folders = (name for version in batches.values() for name in names_below(self.spark, version.path, "*/part=*"))
+        touched = sorted({int(name.removeprefix("part=")) for name in folders})
+        with self.versions.publishing(f"snapshot-{before - 1}", note=touched) as version:
+            rows = self.read(before, touched).withColumn("part", self.part)
+            self._store(rows.hint("rebalance", "part"), before - 1, f"{version.path}/rows")
+        if snapshots:
+            self.versions.discard_own(below=max(snapshots).number, keep=snapshots)

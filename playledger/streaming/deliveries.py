@@ -1,64 +1,83 @@
 """Deciding which delivery of each session stands, when they arrive in any order."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.dates import month_of
+from playledger.operators.joins import union_all
+from playledger.sources.changelog import month_part, parts_of
 from playledger.sources.tables import Contract
-from playledger.streaming.job import Feeds, StreamJob
+from playledger.streaming.job import Feeds, StreamJob, cached
 from playledger.warehouse.cleaning import DELIVERY_ORDER, clean_deliveries
 
 
-def winning_deliveries(raw: DataFrame, *columns: str) -> DataFrame:
-    """The deliveries that became their session's first in each micro-batch, for update mode.
+def deliveries_with_state(raw: DataFrame, *columns: str) -> DataFrame:
+    """A stream, for update mode, of each batch's deliveries and of the state of the sessions that they name.
 
-    ``replaces`` tells whether an earlier batch had let another delivery stand. The state is one
-    row per session, with ``columns`` (by default all) of its best delivery so far. Each delivery is
-    stamped with the time of its batch, which tells the winners of this batch from older ones. A
-    replayed batch keeps its time, so this only needs the clock to move forward between batches.
+    A ``delivery`` holds ``columns``, by default all. The ``state`` holds none of them: only where the best
+    delivery so far comes in the order, how many there have been, and the months in which they started.
     """
     deliveries = clean_deliveries(raw)
     payload = columns or deliveries.drop("session_id", *DELIVERY_ORDER).columns
-    return (
-        deliveries.withColumn("arrived_at", F.current_timestamp())
-        .groupBy("session_id")
-        .agg(
-            F.min(F.struct(*DELIVERY_ORDER, "arrived_at", *payload)).alias("winner"),
-            F.min("arrived_at").alias("first_arrival"),
-            F.max("arrived_at").alias("last_arrival"),
-        )
-        .where("winner.arrived_at = last_arrival")
-        .selectExpr("session_id", "winner.*", "first_arrival < last_arrival as replaces")
-        .drop("arrived_at")
+    state = F.struct(
+        F.min(F.struct(*DELIVERY_ORDER)).alias("best"),
+        F.count("*").alias("deliveries"),
+        F.collect_set(month_of("session_start_at")).alias("months"),
     )
+    arrivals = deliveries.select("session_id", F.struct(*DELIVERY_ORDER, *payload).alias("delivery"))
+    return union_all([arrivals, deliveries.groupBy("session_id").agg(state.alias("state"))])
+
+
+def winners_of(batch: DataFrame) -> DataFrame:
+    """The deliveries of a batch that now stand, with the ``earlier_months`` in which one that they replace may lie.
+
+    That is null for a session that no earlier batch named. A copy of the standing delivery replaces it.
+    """
+    sessions = batch.groupBy("session_id").agg(
+        F.min("delivery").alias("delivery"), F.count("delivery").alias("arrived"), F.max("state").alias("state")
+    )
+    is_best = " and ".join(f"delivery.{name} <=> state.best.{name}" for name in DELIVERY_ORDER)
+    earlier_months = "if(state.deliveries > arrived, state.months, null) as earlier_months"
+    return sessions.where(is_best).selectExpr("session_id", "delivery.*", earlier_months)
+
+
+def replaced_by(winners: DataFrame) -> DataFrame:
+    """The id of each session that a winner replaces, with a start in each month in which it may be stored."""
+    return winners.select("session_id", F.explode("earlier_months").alias("session_start_at"))
 
 
 class SessionLog:
-    """The standing delivery of every session, for jobs that must undo one that is displaced.
+    """The standing delivery of every session, by month, for jobs that must undo one that is displaced.
 
     Beside a session's id and start it keeps only ``columns``, given with their types.
     """
 
     def __init__(self, job: StreamJob, columns: str) -> None:
         self._payload = Contract(columns).schema.names
-        stored = f"session_id string, session_start_at timestamp_ntz, replaces boolean, {columns}"
-        self._standing = job.change_log("sessions", stored, ["session_id"])
+        stored = f"session_id string, session_start_at timestamp_ntz, {columns}"
+        self.part = month_part("session_start_at")
+        self._standing = job.change_log("sessions", stored, ["session_id"], self.part)
         self._displaced = job.change_log("displaced_sessions", stored)
 
-    def winners(self, feeds: Feeds) -> DataFrame:
-        return winning_deliveries(feeds("raw_play_sessions"), *self._payload)
+    def source(self, feeds: Feeds) -> DataFrame:
+        return deliveries_with_state(feeds("raw_play_sessions"), *self._payload)
 
-    def record(self, winners: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Store a batch of winners, and return them and the earlier deliveries that they displace.
+    def record(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Store the winners of a batch of ``source``, and return them and the earlier deliveries that they displace.
 
-        Stored sessions are searched only when a batch displaces one, which takes loads arriving out
-        of order. Otherwise the second result is known to be empty, and Spark skips all work on it.
+        Stored sessions are searched only when a batch displaces one, and only in its months. Otherwise the
+        second result is known to be empty, and Spark skips all work on it.
         """
-        arrived = self._standing.write(batch_id, winners, replacing="replaces")
-        if batch_id == 0 or (replaced := self._standing.deleted_by(batch_id)).isEmpty():
-            return arrived, arrived.limit(0)
-        displaced = self._standing.read(batch_id).join(replaced, "session_id", "left_semi")
-        return arrived, self._displaced.write(batch_id, displaced)
-
-    def standing(self, batch_id: int) -> DataFrame:
-        """The sessions as they stand once ``batch_id`` has been recorded."""
-        return self._standing.read(batch_id + 1)
+        with cached(winners_of(batch)) as winners:
+            replaced = replaced_by(winners)
+            arrived = self._standing.write(batch_id, winners, deletes=replaced)
+            if batch_id == 0 or not (months := parts_of(replaced, self.part)):
+                return arrived, arrived.limit(0)
+            displaced = self._standing.read(batch_id, months).join(replaced, "session_id", "left_semi")
+            return arrived, self._displaced.write(batch_id, displaced)
+
+    def standing(self, batch_id: int, months: Collection[int]) -> DataFrame:
+        """The sessions of some months, as they stand once ``batch_id`` has been recorded."""
+        return self._standing.read(batch_id + 1, months)

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from functools import partial
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playledger.settings import Settings
@@ -59,7 +59,11 @@ class StreamJob(ABC):
         self.landing = landing
         self.folder = folder
         self.settings = settings or Settings.of(spark)
-        self.table = self.change_log("result", self.columns, self.key)
+        self.table = self.change_log("result", self.columns, self.key, self.part())
+
+    def part(self) -> Column | None:
+        """What partitions the result, if it grows with the feeds."""
+        return None
 
     @abstractmethod
     def source(self, feeds: Feeds) -> DataFrame:
@@ -73,8 +77,8 @@ class StreamJob(ABC):
         """The stored result as of the last finished batch."""
         return self.table.read()
 
-    def change_log(self, name: str, columns: str, key: Sequence[str] = ()) -> ChangeLog:
-        return ChangeLog(self.spark, f"{self.folder}/{name}", columns, key)
+    def change_log(self, name: str, columns: str, key: Sequence[str] = (), part: Column | None = None) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.folder}/{name}", columns, key, part=part)
 
     def start(
         self, files_per_batch: int | None = None, every: str | None = None, partitions: int | None = None

@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.analyses.visits import VISIT_GAP_SECONDS, merge_visits, single_session_visits, summarize_visits
@@ -10,9 +10,9 @@ from playledger.functions.dates import add_seconds
 from playledger.functions.numbers import ratio
 from playledger.operators.joins import union_all
 from playledger.settings import Settings
-from playledger.sources.changelog import ChangeLog
+from playledger.sources.changelog import ChangeLog, month_part, parts_of
 from playledger.sources.feeds import read_feed
-from playledger.streaming.deliveries import SessionLog, winning_deliveries
+from playledger.streaming.deliveries import SessionLog, deliveries_with_state, replaced_by, winners_of
 from playledger.streaming.job import Feeds, StreamJob, cached
 from playledger.warehouse import cleaning, facts, layouts
 
@@ -38,16 +38,19 @@ class SessionFactsStream(StreamJob):
         super().__init__(spark, landing, folder, settings)
         self.static_dir = static_dir or landing
 
+    def part(self) -> Column:
+        return month_part("session_start_at")
+
     def source(self, feeds: Feeds) -> DataFrame:
-        return winning_deliveries(feeds("raw_play_sessions"))
+        return deliveries_with_state(feeds("raw_play_sessions"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         players = cleaning.clean_players(read_feed(self.spark, self.static_dir, "raw_players"))
         releases = cleaning.clean_releases(read_feed(self.spark, self.static_dir, "raw_releases"))
-        with cached(batch) as batch:
-            rows = facts.session_facts(facts.enrich_sessions(batch, players, self.settings), releases, self.settings)
+        with cached(winners_of(batch)) as winners:
+            rows = facts.session_facts(facts.enrich_sessions(winners, players, self.settings), releases, self.settings)
             # A winner without a known player has no row of its own, but still removes the one it displaces.
-            self.table.write(batch_id, rows, deletes=batch.where("replaces"))
+            self.table.write(batch_id, rows, deletes=replaced_by(winners))
 
 
 class CrashAlertsStream(StreamJob):
@@ -73,7 +76,7 @@ class CrashAlertsStream(StreamJob):
         return self.change_log("windows", self.columns, self.key)
 
     def source(self, feeds: Feeds) -> DataFrame:
-        return self.sessions.winners(feeds)
+        return self.sessions.source(feeds)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived, displaced = self.sessions.record(batch, batch_id)
@@ -102,7 +105,8 @@ class VisitsStream(StreamJob):
     """Keeps each player's visits, as sessions extend them, unite them or, when displaced, split them.
 
     New sessions are merged with the stored visits that they could reach, not with earlier sessions.
-    Only a player who lost a session has their visits rebuilt from their sessions.
+    Only a visit that lost a session is rebuilt from its sessions. Visits are stored by month, and the
+    few that cross the end of one are kept together in a part that every batch reads.
     """
 
     columns = """
@@ -110,25 +114,39 @@ class VisitsStream(StreamJob):
         titles array<string>"""
     key = ("player_id", "visit_start_at")
 
+    across_months = -1
+
+    def part(self) -> Column:
+        first, last = month_part("visit_start_at"), month_part("visit_end_at")
+        return F.when(first == last, first).otherwise(self.across_months)
+
     @cached_property
     def sessions(self) -> SessionLog:
         return SessionLog(self, "player_id string, title_id string, duration_seconds bigint")
 
     def source(self, feeds: Feeds) -> DataFrame:
-        return self.sessions.winners(feeds)
+        return self.sessions.source(feeds)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived, displaced = self.sessions.record(batch, batch_id)
-        stored, new = self.table.read(batch_id), single_session_visits(arrived, self.settings)
-        reach = new.groupBy(F.col("player_id").alias("visitor")).agg(
-            add_seconds(F.min("visit_start_at"), -VISIT_GAP_SECONDS).alias("since")
+        new = single_session_visits(arrived, self.settings)
+        since, until = add_seconds("visit_start_at", -VISIT_GAP_SECONDS), add_seconds("visit_end_at", VISIT_GAP_SECONDS)
+        months = parts_of(new, month_part(since), month_part(until)) | parts_of(displaced, self.sessions.part)
+        stored = self.table.read(batch_id, months | {self.across_months})
+
+        holds = F.expr("player_id = visitor and session_start_at between visit_start_at and visit_end_at")
+        dissolved = stored.join(displaced.withColumnRenamed("player_id", "visitor"), holds, "left_semi")
+        their_months = parts_of(dissolved, month_part("visit_start_at"), month_part("visit_end_at"))
+        remaining = (
+            self.sessions.standing(batch_id - 1, their_months)
+            .join(dissolved.withColumnRenamed("player_id", "visitor"), holds, "left_semi")
+            .join(displaced, "session_id", "left_anti")
         )
-        reopened = stored.join(reach, F.expr("player_id = visitor and visit_end_at > since"), "left_semi")
-        extended = union_all([reopened, new]).join(displaced, "player_id", "left_anti")
 
-        dissolved = stored.join(displaced, "player_id", "left_semi")
-        remaining = self.sessions.standing(batch_id).join(displaced, "player_id", "left_semi")
-        pieces = union_all([extended, single_session_visits(remaining, self.settings)])
+        reach = new.groupBy(F.col("player_id").alias("visitor")).agg(F.min(since).alias("since"))
+        reopened = stored.join(reach, F.expr("player_id = visitor and visit_end_at > since"), "left_semi")
+        intact = reopened.join(dissolved, list(self.key), "left_anti")
+        pieces = union_all([intact, new, single_session_visits(remaining, self.settings)])
         self.table.write(batch_id, merge_visits(pieces), deletes=reopened.union(dissolved))
 
     def result(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.analyses.purchases import purchases_within_sessions
@@ -12,7 +12,7 @@ from playledger.functions.revenue import is_payment, is_type, payer_segment
 from playledger.operators.joins import union_all
 from playledger.operators.sizing import fitting_partitions
 from playledger.operators.windows import with_preceding
-from playledger.sources.changelog import ChangeLog
+from playledger.sources.changelog import ChangeLog, bucket_part, month_part, parts_of
 from playledger.streaming.deliveries import SessionLog
 from playledger.streaming.job import Feeds, StreamJob, cached
 from playledger.vocabulary import LIVE_SERVICE_TYPES
@@ -54,7 +54,8 @@ class PayerSegmentsStream(StreamJob):
     """Keeps each player's live-service spend, payer tier and the moment they first became a whale.
 
     Totals are carried forward. A player's past is replayed only if their payments could have
-    reached the whale floor and the batch could change when they did.
+    reached the whale floor and the batch could change when they did. Both tables are stored in
+    ``buckets`` of players, whose number must not change once the job has run.
     """
 
     columns = """
@@ -62,9 +63,15 @@ class PayerSegmentsStream(StreamJob):
         last_transaction_at timestamp_ntz, became_whale_at timestamp_ntz, paid_usd decimal(22,2)"""
     key = ("player_id",)
 
+    buckets = 16
+
+    def part(self) -> Column:
+        return bucket_part("player_id", self.buckets)
+
     @cached_property
     def spend(self) -> ChangeLog:
-        return self.change_log("spend", "player_id string, transaction_at timestamp_ntz, net_amount_usd decimal(12,2)")
+        columns = "player_id string, transaction_at timestamp_ntz, net_amount_usd decimal(12,2)"
+        return self.change_log("spend", columns, part=self.part())
 
     def source(self, feeds: Feeds) -> DataFrame:
         transactions = transaction_facts(clean_transactions(feeds("raw_transactions"), self.settings))
@@ -78,7 +85,7 @@ class PayerSegmentsStream(StreamJob):
             F.max("transaction_at").alias("last_transaction_at"),
             F.min("transaction_at").alias("changed_since"),
         )
-        stored = self.table.read(batch_id).join(added, "player_id", "left_semi")
+        stored = self.table.read(batch_id, parts_of(arrived, self.part())).join(added, "player_id", "left_semi")
         settled = F.when(F.max("became_whale_at") < F.max("changed_since"), F.max("became_whale_at"))
         players = (
             union_all([added, stored])
@@ -94,7 +101,8 @@ class PayerSegmentsStream(StreamJob):
             in_doubt = players.where(
                 F.col("settled_at").isNull() & (F.col("paid_usd") >= self.settings.whale_floor_usd)
             )
-            replayed = self._first_whale_moments(self.spend.read(batch_id + 1).join(in_doubt, "player_id", "left_semi"))
+            past = self.spend.read(batch_id + 1, parts_of(in_doubt, self.part()))
+            replayed = self._first_whale_moments(past.join(in_doubt, "player_id", "left_semi"))
             tiers = {
                 "payer_segment": payer_segment("live_service_net_usd", self.settings),
                 "became_whale_at": F.coalesce("settled_at", "reached_at"),
@@ -116,14 +124,17 @@ class InSessionPurchasesStream(StreamJob):
     """Keeps the pairs of a live-service purchase and a session it happened in. Either may come first.
 
     A stream-stream join could not take back the pairs of a displaced delivery. So both sides are
-    stored, and each batch joins what changed on one side with what stands on the other.
+    stored by month, and each batch joins what changed on one side with those months of the other.
     """
 
     columns = """
         transaction_id string, session_id string, player_id string, title_id string,
-        seconds_into_session bigint, gross_amount_usd decimal(12,2)"""
+        seconds_into_session bigint, gross_amount_usd decimal(12,2), session_start_at timestamp_ntz"""
     key = ("transaction_id", "session_id")
 
+    def part(self) -> Column:
+        return month_part("session_start_at")
+
     @cached_property
     def sessions(self) -> SessionLog:
         return SessionLog(self, "player_id string, title_id string, duration_seconds bigint")
@@ -133,25 +144,26 @@ class InSessionPurchasesStream(StreamJob):
         columns = """
             transaction_id string, player_id string, title_id string, transaction_at timestamp_ntz,
             gross_amount_usd decimal(12,2)"""
-        return self.change_log("purchases", columns)
+        return self.change_log("purchases", columns, part=month_part("transaction_at"))
 
     def source(self, feeds: Feeds) -> DataFrame:
         purchases = clean_transactions(feeds("raw_transactions"), self.settings).where(is_type(*LIVE_SERVICE_TYPES))
-        return union_all([self.sessions.winners(feeds), self.purchases.contract.select(purchases)])
+        return union_all([self.sessions.source(feeds), self.purchases.contract.select(purchases)])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as batch:
             bought = self.purchases.write(batch_id, batch.where("transaction_id is not null"))
             arrived, displaced = self.sessions.record(batch.where("session_id is not null"), batch_id)
 
-        # Stored rows that are too old to match anything in this batch are left out before the shuffle.
-        first_start = arrived.agg(F.min("session_start_at")).scalar()
-        first_holder = bought.agg(add_seconds(F.min("transaction_at"), -self.settings.max_session_seconds)).scalar()
-        old_purchases = self.purchases.read(batch_id).where(F.col("transaction_at") >= first_start)
-        standing = self.sessions.standing(batch_id).where(F.col("session_start_at") > first_holder)
+        longest = self.settings.max_session_seconds
+        played_months = parts_of(arrived, self.sessions.part, month_part(add_seconds("session_start_at", longest)))
+        bought_months = parts_of(bought, month_part(add_seconds("transaction_at", -longest)), self.purchases.part)
         pairs = [
-            purchases_within_sessions(old_purchases, arrived, self.settings),
-            purchases_within_sessions(bought, standing, self.settings),
+            purchases_within_sessions(self.purchases.read(batch_id, played_months), arrived, self.settings),
+            purchases_within_sessions(bought, self.sessions.standing(batch_id, bought_months), self.settings),
         ]
-        withdrawn = self.table.read(batch_id).join(displaced, "session_id", "left_semi")
-        self.table.write(batch_id, union_all(pairs), deletes=withdrawn)
+        stored = self.table.read(batch_id, parts_of(displaced, self.part()))
+        self.table.write(batch_id, union_all(pairs), deletes=stored.join(displaced, "session_id", "left_semi"))
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("session_start_at")

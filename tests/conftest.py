@@ -1,10 +1,12 @@
 import os
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
 
 from playledger.session import build_session
+from playledger.sources.changelog import ChangeLog
 from tests.awkward import awkward_feeds
 from tests.builders import make_studio, write_feeds
 
@@ -75,3 +77,16 @@ def side_by_side(request, finished_cases):
         finished_cases[request.function][request.node.callspec.params["name"]].result()
 
     return run
+
+
+@pytest.fixture
+def parts_read(monkeypatch):
+    """For each change log by its folder's name, the parts that were asked of it; None stands for all."""
+    asked, read = defaultdict(set), ChangeLog.read
+
+    def recording(log, before=None, parts=None):
+        asked[log.versions.path.rpartition("/")[2]] |= {None} if parts is None else set(parts)
+        return read(log, before, parts)
+
+    monkeypatch.setattr(ChangeLog, "read", recording)
+    return asked

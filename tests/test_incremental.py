@@ -6,6 +6,7 @@ from playledger.plans.incremental import SessionStore
 from playledger.plans.studio import Studio
 from playledger.sources.changelog import ChangeLog
 from tests.builders import on, values
+from tests.comparing import plan_of
 
 
 def test_successive_and_repeated_loads_end_at_the_full_rebuild(either_spark, awkward_dir, tmp_path):
@@ -48,3 +49,13 @@ def test_a_stopped_merge_is_invisible_and_can_be_run_again(studio, tmp_path, mon
     assert store.facts().isEmpty()
     store.merge(built.raw("raw_play_sessions"))
     assert values(store.facts(), "session_id") == ["S1", "S2"]
+
+
+def test_a_load_of_one_month_reads_the_facts_of_that_month(studio, tmp_path, parts_read):
+    store = SessionStore(studio(players=[{}]), str(tmp_path))
+    store.merge(studio(play_sessions=[{}, {"session_start_at": "2025-09-09"}]).raw("raw_play_sessions"))
+    parts_read.clear()
+    store.merge(studio(play_sessions=[{"session_id": "new"}]).raw("raw_play_sessions"))
+    assert parts_read["facts"] == {2026 * 12 + 1}
+    january = store.facts([on("2026-01-01")])
+    assert values(january, "session_id") == ["S1", "new"] and "PartitionFilters: []" not in plan_of(january)

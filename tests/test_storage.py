@@ -1,5 +1,6 @@
 """Stored tables, their contracts, change logs and scratch space."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from playledger.sources.changelog import ChangeLog
 from playledger.sources.folders import materialize, shared_folder
 from playledger.sources.tables import Contract, ContractViolation, Table
 from tests.builders import frame, values
+from tests.comparing import plan_of
 
 COLUMNS = "id string, amount bigint"
 
@@ -102,6 +104,19 @@ def test_a_change_log_follows_a_dict_through_replays_and_compactions(spark, tmp_
     assert not list(tmp_path.glob("*.batch-0.*"))
 
 
+def test_reads_and_compactions_leave_other_parts_alone(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), COLUMNS, ["id"], compact_every=1, part=F.col("amount").cast("int"))
+    log.write(0, frame(spark, COLUMNS, [("resting", 1), ("moving", 2)]))
+    for batch_id in (1, 2, 3, 4):
+        old, new = (frame(spark, COLUMNS, [("moving", batch_id + step)]) for step in (1, 2))
+        log.write(batch_id, new, deletes=old)
+    assert values(log.read()) == [("moving", 6), ("resting", 1)]
+    assert [folder.parts[-3].split(".")[1] for folder in tmp_path.glob("*/rows/part=1")] == ["snapshot-0"]
+    assert values(log.read(parts=[5, 6])) == [("moving", 6)]
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", plan_of(log.read(parts=[5, 6])))
+    assert filters and all("part" in condition for condition in filters)
+
+
 def test_starting_over_voids_later_batches_and_snapshots(spark, tmp_path):
     log = ChangeLog(spark, str(tmp_path), COLUMNS, compact_every=1)
     for batch_id, amount in ((0, 1), (1, 2), (0, 3)):

@@ -182,3 +182,19 @@ def test_a_purchase_waits_for_its_session_and_follows_the_winning_delivery(deliv
     assert deliver(name, transactions=[{}]).isEmpty()
     assert values(deliver(name, play_sessions=[session]), "seconds_into_session") == [300]
     assert deliver(name, play_sessions=[{"session_start_at": "2026-01-10 16:50"}]).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["play_visits", "in_session_purchases", "payer_segments"])
+def test_a_batch_reads_only_the_parts_that_it_touches(spark, tmp_path, parts_read, name):
+    land(tmp_path / "landing", play_sessions=[{}], transactions=[{"gross_amount_usd": 300}])
+    STREAMS[name](spark, str(tmp_path / "landing"), str(tmp_path / "job")).start(partitions=1).awaitTermination()
+    (part,) = set().union(*parts_read.values()) - {STREAMS["play_visits"].across_months}
+    assert part in (2026 * 12 + 1, *range(STREAMS["payer_segments"].buckets))
+
+
+def test_session_state_holds_neither_payload_nor_clock_and_a_late_copy_counts_once(spark, deliver, tmp_path):
+    session = {"device_model": "a device with a long name"}
+    deliver("session_facts", players=[{}], releases=[], play_sessions=[session])
+    assert values(deliver("session_facts", play_sessions=[session]), "device_model") == [session["device_model"]]
+    state = spark.read.format("statestore").load(str(tmp_path / "job" / "checkpoint")).schema["value"].simpleString()
+    assert "string" not in state and state.count("timestamp") == state.count("timestamp_ntz") == 2
