@@ -77,22 +77,24 @@ def join_intervals(
     """Join each event to the intervals of its key with ``starts_at <= time < ends_at``.
 
     A null bound is open. Intervals are copied to the weeks they touch and the week joins the key,
-    so an event only meets nearby intervals and a dominant key is spread over time. Weeks outside
-    ``horizon`` are folded into its first or last, which bounds the copies and loses no match.
+    so an event only meets a few intervals and a dominant key is spread over time. Weeks are counted in a
+    cycle as long as ``horizon``, which bounds the copies and spreads the events of any dates alike.
     """
     first_day, last_day = horizon
-    last_week = (last_day - first_day).days // 7
-
-    def week(name: str, if_null: int = 0) -> Column:
-        offset = F.coalesce(week_offset(F.lit(first_day), name), F.lit(if_null))
-        return F.least(F.greatest(offset, F.lit(0)), F.lit(last_week))
-
-    weekly = intervals.withColumn("_week", F.explode(F.sequence(week("starts_at"), week("ends_at", last_week))))
-    strategy = "broadcast" if fits_broadcast(intervals, copies=last_week + 1) else "merge"
+    cycle = (last_day - first_day).days // 7 + 1
+    first_week, last_week, week = (week_offset(F.lit(first_day), name) for name in ("starts_at", "ends_at", time))
+    further_weeks = F.greatest(F.least(last_week - first_week, F.lit(cycle - 1)), F.lit(0))
+    weekly = intervals.withColumn("_week", F.explode(F.sequence(F.lit(0), further_weeks)))
+    weekly = weekly.withColumn("_week", F.pmod(F.zeroifnull(first_week) + F.col("_week"), F.lit(cycle)))
+    mean_copies = F.ceil(F.zeroifnull(F.avg(further_weeks))) + 1
+    if not (fits := fits_broadcast(intervals, copies=cycle)):
+        # Most intervals touch far fewer weeks than they might, so the real copies decide.
+        fits = fits_broadcast(intervals) and fits_broadcast(intervals, intervals.agg(mean_copies).first()[0])
+    strategy = "broadcast" if fits else "merge"
     starts, ends, at = F.col("starts_at"), F.col("ends_at"), F.col(time)
     match = [
         F.col(key) == F.col("_interval_key"),
-        week(time) == F.col("_week"),
+        F.pmod(week, F.lit(cycle)) == F.col("_week"),
         starts.isNull() | (starts <= at),
         ends.isNull() | (at < ends),
     ]

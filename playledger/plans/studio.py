@@ -9,20 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from playledger.operators.sizing import compute_once
 from playledger.settings import Settings
 from playledger.sources.csv_feeds import current_export, raw_table, read_csv_feed
-from playledger.sources.feeds import read_feed
+from playledger.sources.feeds import conform, read_feed
 from playledger.warehouse import cleaning, dimensions, facts, reports, rollups
 
 
 class Studio:
     """Every cleaned feed, fact, dimension and report as an attribute, planned on first use.
 
-    ``raw`` gives a raw feed by its name. Without ``settings``, those of the session apply.
+    ``raw`` gives a raw feed by its name, and each is conformed to its declared schema. Without
+    ``settings``, those of the session apply.
     """
 
     def __init__(self, spark: SparkSession, raw: Callable[[str], DataFrame], settings: Settings | None = None) -> None:
         self.spark = spark
-        self.raw = cache(raw)
+        self.raw = cache(lambda feed: conform(raw(feed), feed))
         self.settings = settings or Settings.of(spark)
+        # The attributes that are read back from storage, and so cost no more than a scan.
+        self._at_hand: frozenset[str] = frozenset()
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str, settings: Settings | None = None) -> "Studio":
@@ -45,17 +48,26 @@ class Studio:
     def reading(self, stored: Mapping[str, DataFrame]) -> "Studio":
         """A studio that uses the ``stored`` tables in place of computing them from the feeds."""
         studio = Studio(self.spark, self.raw, self.settings)
-        vars(studio).update(stored)
         if "session_facts" in stored:
-            studio.enriched_sessions = stored["session_facts"]
+            stored = {**stored, "enriched_sessions": stored["session_facts"]}
+        vars(studio).update(stored, _at_hand=frozenset(stored))
         return studio
 
     def computing_once(self, name: str, *columns: str) -> "Studio":
         """A studio that computes ``name``, or just some of its columns, once for all that is built on it."""
+        if name in self._at_hand:
+            return self
         rows, studio = getattr(self, name), copy(self)
+        studio._at_hand |= {name}
         setattr(studio, name, compute_once(rows.select(*columns) if columns else rows, name))
         return studio
 
+    def _of_known_players(self, rollup: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A rollup by player of the enriched sessions. Unless those are at hand, it precedes the join to players."""
+        if "enriched_sessions" in self._at_hand:
+            return rollup(self.enriched_sessions)
+        return rollup(facts.with_periods(self.sessions, self.settings)).join(self.players, "player_id", "left_semi")
+
     @property
     def cleaned_feeds(self) -> dict[str, DataFrame]:
         """The cleaned version of each warehouse feed, under the feed's name."""
@@ -140,11 +152,11 @@ class Studio:
 
     @cached_property
     def monthly_play(self) -> DataFrame:
-        return rollups.monthly_play(self.enriched_sessions, self.settings)
+        return self._of_known_players(partial(rollups.monthly_play, settings=self.settings))
 
     @cached_property
     def player_activity(self) -> DataFrame:
-        return rollups.player_activity(self.enriched_sessions)
+        return self._of_known_players(rollups.player_activity)
 
     @cached_property
     def player_spend(self) -> DataFrame:

@@ -27,16 +27,10 @@ def with_registration(
     return join_lookup(events, registrations, "player_id", "inner", spread_by=event_id, keys_from=keys_from)
 
 
-def enrich_sessions(
-    sessions: DataFrame, players: DataFrame, settings: Settings = DEFAULTS, deliveries: DataFrame | None = None
-) -> DataFrame:
-    """Cleaned sessions of known players with their periods, minutes, validity and cohort.
-
-    Sessions of null or unknown players are dropped. ``deliveries`` may name the raw feed, where
-    heavily used accounts can be found without first removing repeats.
-    """
+def with_periods(sessions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Cleaned sessions with their periods, minutes and validity, none of which needs a join."""
     start = F.col("session_start_at")
-    return with_registration(sessions, players, "session_id", deliveries).withColumns(
+    return sessions.withColumns(
         {
             "session_date": day_of(start),
             "session_week": period_start(start, "week"),
@@ -44,12 +38,25 @@ def enrich_sessions(
             "is_weekend_session": is_weekend(start),
             "session_duration_minutes": session_minutes(),
             "is_valid_session": is_valid_session(settings),
-            "registration_cohort_month": month_of("registered_at"),
-            "week_offset_from_registration": week_offset("registered_at", start),
         }
     )
 
 
+def enrich_sessions(
+    sessions: DataFrame, players: DataFrame, settings: Settings = DEFAULTS, deliveries: DataFrame | None = None
+) -> DataFrame:
+    """Cleaned sessions of known players with their periods, minutes, validity and cohort.
+
+    Sessions of null or unknown players are dropped. ``deliveries`` may name the raw feed, where
+    heavily used accounts can be found without first removing repeats.
+    """
+    cohort = {
+        "registration_cohort_month": month_of("registered_at"),
+        "week_offset_from_registration": week_offset("registered_at", "session_start_at"),
+    }
+    return with_periods(with_registration(sessions, players, "session_id", deliveries), settings).withColumns(cohort)
+
+
 def session_facts(enriched_sessions: DataFrame, releases: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Enriched sessions with the release that was in effect when each began."""
     versions = releases.selectExpr(

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from playledger.functions.dates import month_of, series
 from playledger.functions.numbers import TOTAL, or_zero, rounded_ratio, total, total_where
-from playledger.functions.revenue import is_reversal, is_type, paying_players, purchase_category
+from playledger.functions.revenue import is_payment, is_reversal, is_type, paying_players, purchase_category
 from playledger.operators.joins import align
 from playledger.operators.ranking import percentile, with_positions
+from playledger.operators.sizing import compute_once
 from playledger.operators.windows import period_delta
 from playledger.settings import DEFAULTS, Settings
 from playledger.warehouse import layouts
@@ -87,10 +88,39 @@ def title_performance(
     )
 
 
-def _top_share(transactions: DataFrame, entity: str, name: str) -> DataFrame:
-    """Per month, the share of net revenue that the best ``entity`` brought."""
-    totals = transactions.groupBy("activity_month", entity).agg(total("net_amount_usd").alias("net"))
-    return totals.groupBy("activity_month").agg(rounded_ratio(F.max("net"), F.sum("net"), 4).alias(name))
+def _monthly_revenue(transactions: DataFrame) -> DataFrame:
+    """Each month's revenue by stream, its payers, and the shares of its best title and player, from one scan."""
+    month, net = "activity_month", F.col("net_amount_usd")
+    money = {
+        "net_revenue_usd": total(net),
+        "studio_net_revenue_usd": total("studio_net_revenue_usd"),
+        "net_revenue_premium_usd": total_where(net, is_type("premium_purchase")),
+        "net_revenue_iap_usd": total_where(net, is_type("iap")),
+        "net_revenue_season_pass_usd": total_where(net, is_type("season_pass")),
+        "net_revenue_dlc_usd": total_where(net, is_type("dlc")),
+        "refunds_chargebacks_usd": total_where(net, is_reversal()),
+    }
+    titles_and_players = (
+        _by_month(transactions)
+        .groupingSets([(month, "title_id"), (month, "player_id")], month, "title_id", "player_id")
+        .agg(
+            (F.grouping("player_id") == 1).alias("is_title"),
+            F.max(is_payment()).alias("paid"),
+            *(amount.alias(name) for name, amount in money.items()),
+        )
+    )
+    is_title = F.col("is_title")
+
+    def top_share(among: Column) -> Column:
+        own = F.when(among, F.col("net_revenue_usd"))
+        return rounded_ratio(F.max(own), F.sum(own), 4)
+
+    return titles_and_players.groupBy(month).agg(
+        *(total(F.when(is_title, F.col(name))).alias(name) for name in money),
+        F.count_if(~is_title & F.col("paid")).alias("paying_players"),
+        top_share(is_title).alias("top_title_revenue_share"),
+        top_share(~is_title).alias("top_player_revenue_share"),
+    )
 
 
 def studio_kpis(
@@ -106,9 +136,7 @@ def studio_kpis(
     Portfolio counts are those of the analysis date on every row, and a marketing week belongs
     wholly to the month in which it starts.
     """
-    month = "activity_month"
-    transactions = _by_month(transactions)
-    net, stage = F.col("net_amount_usd"), F.col("lifecycle_stage")
+    month, stage = "activity_month", F.col("lifecycle_stage")
     portfolio = titles.agg(
         F.count("*").alias("titles_total"),
         F.count_if(stage == "launch_window").alias("titles_in_launch"),
@@ -119,24 +147,15 @@ def studio_kpis(
         F.count_distinct("player_id").alias("monthly_active_players"), F.sum("sessions").alias("sessions")
     )
     registrations = players.groupBy(month_of("registered_at").alias(month)).agg(F.count("*").alias("new_registrations"))
-    revenue = transactions.groupBy(month).agg(
-        *_revenue_totals(),
-        total_where(net, is_type("premium_purchase")).alias("net_revenue_premium_usd"),
-        total_where(net, is_type("iap")).alias("net_revenue_iap_usd"),
-        total_where(net, is_type("season_pass")).alias("net_revenue_season_pass_usd"),
-        total_where(net, is_type("dlc")).alias("net_revenue_dlc_usd"),
-        total_where(net, is_reversal()).alias("refunds_chargebacks_usd"),
-    )
     acquisition = marketing.groupBy(month_of("week_start_date").alias(month)).agg(
         total("spend_usd").alias("marketing_spend_usd"), F.sum("installs").alias("marketing_installs")
     )
-    additive = [engagement, registrations, revenue, acquisition]
-    top_title = _top_share(transactions, "title_id", "top_title_revenue_share")
-    top_player = _top_share(transactions, "player_id", "top_player_revenue_share")
+    measures = align([month], engagement, registrations, _monthly_revenue(transactions), acquisition)
+    additive = measures.drop(month, "top_title_revenue_share", "top_player_revenue_share").columns
     return layouts.STUDIO_KPIS.select(
         portfolio.withColumn(month, F.explode(window_months(settings)))
-        .join(align([month], *additive, top_title, top_player), month, "left")
-        .withColumns({name: or_zero(name) for part in additive for name in part.columns if name != month})
+        .join(measures, month, "left")
+        .withColumns({name: or_zero(name) for name in additive})
         .withColumns(
             {
                 "payer_conversion_rate": rounded_ratio("paying_players", "monthly_active_players", 4),
@@ -276,7 +295,8 @@ def leaderboard_standings(scores: DataFrame) -> DataFrame:
     lists those.
     """
     submitted = scores.selectExpr("leaderboard_id", "score_value as best_score")
-    placed = with_positions(best_scores(scores), "best_score", ["leaderboard_id"], overall=True, values_from=submitted)
+    bests = compute_once(best_scores(scores), "best-scores")
+    placed = with_positions(bests, "best_score", ["leaderboard_id"], overall=True, values_from=submitted)
     flagged = (
         scores.where("flagged_for_cheating")
         .groupBy("player_id", "leaderboard_id")
