@@ -18,7 +18,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
     for package in PACKAGES
     for name, function in getmembers(import_module(f"playledger.{package}.queries"), isfunction)
-    if list(signature(function).parameters)[:2] == ["spark", "data_dir"]
+    if function.__module__.endswith(".queries") and list(signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
 
 STREAMS: dict[str, type[StreamJob]] = {

@@ -4,6 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import datetime
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from playledger.quality.validation import feed_problems, fit_to_publish
 from playledger.session import build_session
 from playledger.settings import CONF_PREFIX, Settings
 from playledger.sources.csv_feeds import LINE_END, load_feeds
-from playledger.sources.feeds import FEEDS, SCHEMAS
+from playledger.sources.feeds import FEEDS, SCHEMAS, conform
 from playledger.sources.folders import materialize
 
 SOURCES = {
@@ -56,8 +57,9 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Build the warehouse: dimensions, facts, reports, histories and checks."""
     warehouse = Warehouse(spark, args.target)
-    _deliver(build(_studio(spark, args), warehouse, args.only, args.run_id), args)
-    return not args.strict or warehouse.read("quality_results").where("not passed").isEmpty()
+    _deliver(build(_studio(spark, args), warehouse, args.only, args.run_id, args.run_at), args)
+    results = warehouse.table("quality_results")
+    return not (args.strict and results.exists()) or results.read().where("not passed").isEmpty()
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -80,12 +82,27 @@ def _metrics(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(answer(studio, Request(args.metrics, args.grain, args.by, args.where)), args)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one named query on Parquet feeds."""
-    query = QUERIES[args.name]
-    if args.target and "target" not in signature(query).parameters:
-        raise ValueError(f"{args.name} stores nothing; use --output to keep its rows")
-    _deliver(query(spark, args.feeds, target=args.target) if args.target else query(spark, args.feeds), args)
+def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run one named query on Parquet feeds. One that checks the feeds fails if they do."""
+    query, verdicts = QUERIES[args.name], []
+    accepted = signature(query).parameters
+    options = {name: value for name in ("target", "warehouse") if (value := getattr(args, name))}
+    if unknown := options.keys() - accepted:
+        raise ValueError(f"{args.name} takes no --{unknown.pop()}")
+    if "on_verdict" in accepted:
+        options["on_verdict"] = verdicts.append
+    _deliver(query(spark, args.feeds, **options), args)
+    return all(verdicts)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give a built warehouse's tables and the cleaned feeds lasting names in the catalog."""
+    print(*Warehouse(spark, args.warehouse).publish_names(args.feeds, args.schema), sep="\n")
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of old table versions, which are safe to expire."""
+    print(*Warehouse(spark, args.warehouse).superseded(args.keep), sep="\n")
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,7 +120,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a Parquet load of raw sessions into stored facts and their monthly summary."""
     store = SessionStore(_studio(spark, args), args.target)
-    store.merge(spark.read.schema(SCHEMAS["raw_play_sessions"]).parquet(args.load))
+    store.merge(conform(spark.read.parquet(args.load), "raw_play_sessions"))
     _deliver(store.summary(), args)
 
 
@@ -135,9 +152,9 @@ def _parser() -> argparse.ArgumentParser:
     options = command("build", _build, feeds, result)
     options.add_argument("target", help="warehouse folder")
     options.add_argument("--run-id", help="the id of a stopped run, to resume it")
-    scope = options.add_mutually_exclusive_group()
-    scope.add_argument("--only", nargs="+", default=(), choices=TABLE_NAMES, metavar="TABLE", help="rebuild just these")
-    scope.add_argument("--strict", action="store_true", help="fail at the end if a check failed")
+    options.add_argument("--run-at", type=datetime.fromisoformat, help="the UTC time for history changes, if not now")
+    options.add_argument("--only", nargs="+", default=(), choices=TABLE_NAMES, metavar="TABLE", help="just these")
+    options.add_argument("--strict", action="store_true", help="fail at the end if a check failed")
 
     command("check", _check, feeds)
     command("validate", _validate, feeds, result)
@@ -155,6 +172,16 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=QUERIES, metavar="name", help="one of those listed below")
     options.add_argument("feeds", help="folder of the raw feeds")
     options.add_argument("--target", help="folder for what the query stores")
+    options.add_argument("--warehouse", help="read the tables stored here instead of computing them")
+
+    options = command("publish", _publish)
+    options.add_argument("feeds", help="folder of the raw feeds")
+    options.add_argument("warehouse")
+    options.add_argument("--schema", default="playledger")
+
+    options = command("superseded", _superseded)
+    options.add_argument("warehouse")
+    options.add_argument("--keep", type=int, default=2, help="how many versions of each table to leave out")
 
     options = command("sql", _sql, result)
     options.add_argument("warehouse")

@@ -7,12 +7,15 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playledger.concurrency import run_together
 from playledger.functions.dates import moment
 from playledger.operators.joins import union_all
 from playledger.plans.studio import Studio
 from playledger.plans.warehouse import Warehouse
+from playledger.quality.checks import run_checks
+from playledger.quality.declared import TABLE_CHECKS
 from playledger.quality.suites import feed_report, log_results, table_report
 from playledger.sources.folders import materialize
 from playledger.warehouse.histories import ACCOUNT_STATUS_HISTORY, TITLE_HISTORY
@@ -69,17 +72,34 @@ def build(
 ) -> DataFrame:
     """Build the warehouse, or ``only`` some tables, and return their control totals as stored.
 
-    A full build ends by running every declared check. Failures are logged and stored in
-    ``quality_results``; they neither stop the build nor remove rows.
+    A full build ends by running every declared check, and a partial one those that it could have changed.
+    Failures are logged and stored in ``quality_results``; they neither stop the build nor remove rows.
     """
     names = only or TABLE_NAMES
     stored = build_tables(studio, warehouse, names, run_id, run_at)
-    if not only:
+    if only:
+        recheck(warehouse, stored, only)
+    else:
         results = feed_report(studio.reading(stored)).unionByName(table_report(stored))
         log_results(warehouse.table("quality_results").replace(results))
     return control_totals({name: stored[name] for name in names})
 
 
+def recheck(warehouse: Warehouse, stored: Mapping[str, DataFrame], rebuilt: Collection[str]) -> None:
+    """Run the checks on the ``rebuilt`` tables and those that point at them, and keep all other stored results.
+
+    A check waits for as long as its table or its parent has never been built.
+    """
+    checks = [check for check in TABLE_CHECKS if check.tables <= stored.keys() and not check.tables.isdisjoint(rebuilt)]
+    if not checks:
+        return
+    table, results = warehouse.table("quality_results"), run_checks(stored, checks)
+    if table.exists():
+        rerun = [f"{check.kind} {check.table} {check.columns[0]}" for check in checks]
+        results = results.union(table.read().where(~F.concat_ws(" ", "kind", "subject", "column_name").isin(rerun)))
+    log_results(table.replace(results))
+
+
 def build_tables(
     studio: Studio,
     warehouse: Warehouse,

@@ -1,10 +1,13 @@
-"""The entry point of the full build."""
+"""The entry points of the full build."""
 
 from collections.abc import Collection
+from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.plans.build import build
+from playledger.plans.names import describe_relations
 from playledger.plans.studio import Studio
 from playledger.plans.warehouse import Warehouse
 from playledger.settings import Settings
@@ -17,6 +20,22 @@ def build_warehouse(
     settings: Settings | None = None,
     only: Collection[str] = (),
     run_id: str | None = None,
+    run_at: datetime | None = None,
 ) -> DataFrame:
     """Build and check all dimensions, facts, reports and histories; return their control totals."""
-    return build(Studio.from_parquet(spark, data_dir, settings), Warehouse(spark, target), only, run_id)
+    return build(Studio.from_parquet(spark, data_dir, settings), Warehouse(spark, target), only, run_id, run_at)
+
+
+def publish_warehouse_catalog(
+    spark: SparkSession, data_dir: str, target: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """Build the warehouse, give its tables and the cleaned feeds lasting names, and list them as others see them.
+
+    The names go into the catalog ``schema``. By default that is ``playledger``, or a schema of its own for
+    a warehouse in scratch space.
+    """
+    schema = schema or ("playledger" if target else f"playledger_{uuid4().hex[:12]}")
+    studio, warehouse = Studio.from_parquet(spark, data_dir), Warehouse(spark, target)
+    build(studio, warehouse)
+    seen_by_others = describe_relations(spark.newSession(), schema, warehouse.publish_names(data_dir, schema))
+    return spark.createDataFrame(seen_by_others.collect(), seen_by_others.schema)

@@ -1,9 +1,13 @@
 """A folder of stored tables, each in a subfolder of its name."""
 
+import re
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.plans.names import DESCRIPTIONS, register_cleaned_feeds, register_table
 from playledger.plans.studio import Studio
-from playledger.sources.folders import scratch_folder
+from playledger.sources.folders import Versions, scratch_folder
 from playledger.sources.tables import Table
 from playledger.warehouse.layouts import TABLES
 
@@ -14,11 +18,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = folder or scratch_folder(spark, "warehouse")
+        # One empty version for each catalog schema that the tables are registered in, labelled with its name.
+        self._schemas = Versions(spark, f"{self.folder}/catalog_schemas")
 
     def table(self, name: str) -> Table:
         if name not in TABLES:
             raise ValueError(f"unknown table {name!r}; choose from {', '.join(TABLES)}")
-        return Table(self.spark, f"{self.folder}/{name}", TABLES[name])
+        return Table(self.spark, f"{self.folder}/{name}", TABLES[name], partial(self._keep_names_current, name))
 
     def read(self, name: str) -> DataFrame:
         """A stored table, in its reading order if it has one."""
@@ -46,3 +52,39 @@ class Warehouse:
         """Every table that has been published here, by name."""
         tables = {name: self.table(name) for name in TABLES}
         return {name: table.read() for name, table in tables.items() if table.exists()}
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The folders of all but each table's newest ``keep`` versions, for the storage's own tools to expire."""
+        if keep < 1:
+            raise ValueError("the current version of a table must be kept")
+        return [version.path for name in TABLES for version in self.table(name).versions.published()[:-keep]]
+
+    def register(self, schema: str) -> list[str]:
+        """Give the stored tables lasting names in a catalog schema, and return those. Rebuilds keep them current."""
+        if not re.fullmatch(r"\w+", schema, re.ASCII):
+            raise ValueError(f"a schema name holds only letters, digits and _, unlike {schema!r}")
+        self.spark.sql(f"create schema if not exists `{schema}`")
+        names = [name for name in DESCRIPTIONS if self.table(name).exists()]
+        for name in names:
+            register_table(self.table(name), schema, name)
+        if schema not in {version.label for version in self._schemas.published()}:
+            with self._schemas.publishing(schema):
+                pass
+        return names
+
+    def publish_names(self, data_dir: str, schema: str) -> list[str]:
+        """Register the stored tables, and the cleaned feeds of ``data_dir`` as ``stg_<feed>``. Returns all names."""
+        studio = Studio.from_parquet(self.spark, data_dir)
+        self.table("stg_platforms").replace(studio.platforms)
+        return self.register(schema) + register_cleaned_feeds(self.spark, data_dir, schema, studio.settings)
+
+    def _keep_names_current(self, name: str) -> None:
+        for schema in (version.label for version in self._schemas.published()):
+            if name in DESCRIPTIONS and self.spark.catalog.databaseExists(schema):
+                register_table(self.table(name), schema, name)
+
+
+def open_studio(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> Studio:
+    """A studio over Parquet feeds, which reads whatever is stored in ``warehouse`` instead of computing it again."""
+    studio = Studio.from_parquet(spark, data_dir)
+    return studio.reading(Warehouse(spark, warehouse).stored()) if warehouse else studio

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +17,29 @@ _COUNTED_BY_ROW = ("not_null", "relationship")
 
 @dataclass(frozen=True)
 class Check:
-    """One expectation of a table. Null passes, except in ``not_null`` and in keys of several columns."""
+    """One expectation of a table. Null passes, except in ``not_null`` and in keys of several columns.
+
+    ``where`` is a SQL condition that confines the check to some rows of its table; all rows of a parent count.
+    """
 
     kind: str
     table: str
     columns: tuple[str, ...]
     allowed: tuple = ()
     parent: tuple[str, str] | None = None
+    where: str = "true"
+
+    @property
+    def tables(self) -> set[str]:
+        """The tables that the result depends on."""
+        return {self.table, self.parent[0]} if self.parent else {self.table}
+
+    def only_where(self, condition: str) -> "Check":
+        return replace(self, where=condition)
 
     def offending_rows(self, tables: Tables) -> DataFrame:
         """What to look at when this check fails: the rows, or for a key the values that repeat."""
-        rows, value = tables[self.table], F.col(self.columns[0])
+        rows, value = tables[self.table].where(self.where), F.col(self.columns[0])
         if self.kind == "not_null":
             return rows.where(value.isNull())
         if self.kind == "accepted_values":
@@ -92,7 +104,7 @@ def _faults(tables: Tables, checks: Sequence[Check]) -> DataFrame:
         testimony[table].append(f"{condition}, {number}, {is_parent}, {', '.join(texts)}")
 
     for number, check in enumerate(checks):
-        testify(check.table, _suspect(check), number, False, check.columns)
+        testify(check.table, f"({check.where}) and {_suspect(check)}", number, False, check.columns)
         if check.parent:
             testify(check.parent[0], "true", number, True, check.parent[1:])
 
@@ -142,12 +154,13 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
 
 def null_counts(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """The rows checked and the nulls found for each checked column, in one pass per table."""
-    columns = defaultdict(list)
+    entries = defaultdict(list)
     for check in checks:
-        columns[check.table].append(check.columns[0])
-    counts = []
-    for table, names in columns.items():
-        nulls = ", ".join(f"{_literal(name)}, count_if(`{name}` is null)" for name in names)
-        totals = tables[table].selectExpr("count(*) as rows_checked", f"map({nulls}) as nulls")
-        counts.append(totals.withColumn("subject", F.lit(table)))
-    return union_all(counts).selectExpr("subject", "rows_checked", "explode(nulls) as (column_name, null_rows)")
+        is_null = f"({check.where}) and `{check.columns[0]}` is null"
+        tallies = f"count_if({check.where}) as rows_checked, count_if({is_null}) as null_rows"
+        entries[check.table].append(f"struct({_literal(check.columns[0])} as column_name, {tallies})")
+    counts = (
+        tables[table].selectExpr(f"{_literal(table)} as subject", f"array({', '.join(own)}) as counts")
+        for table, own in entries.items()
+    )
+    return union_all(counts).selectExpr("subject", "inline(counts)")

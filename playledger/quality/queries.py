@@ -1,6 +1,7 @@
 """Entry points that check the Parquet feeds in ``data_dir``."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from playledger.plans.studio import Studio
 from playledger.plans.warehouse import Warehouse
 from playledger.quality import declared, latency, rules
 from playledger.quality.checks import findings, null_counts
+from playledger.quality.reconciliation import RECONCILED_TABLES, reconcile
 from playledger.quality.suites import feed_report, feeds_as_checked, log_results, table_report
 from playledger.quality.validation import feed_problems, fit_to_publish
 from playledger.sources.feeds import FEEDS, read_feed
@@ -17,10 +19,13 @@ from playledger.sources.folders import materialize
 log = logging.getLogger(__name__)
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every declared feed check and business rule, log the verdict and return each result."""
+def quality_report(spark: SparkSession, data_dir: str, on_verdict: Callable[[bool], object] = bool) -> DataFrame:
+    """Run every declared feed check and business rule, and return each result.
+
+    ``on_verdict`` is told whether they all passed.
+    """
     report = materialize(feed_report(Studio.from_parquet(spark, data_dir)), "quality-report")
-    log_results(report)
+    on_verdict(log_results(report))
     return report
 
 
@@ -32,11 +37,22 @@ def check_built_tables(spark: SparkSession, data_dir: str, target: str | None =
     return table_report(build_tables(Studio.from_parquet(spark, data_dir), warehouse, missing))
 
 
-def validate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every raw record with a missing parent or an impossible time, and log the verdict."""
+def reconcile_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Explain what each built table leaves out of the feeds' sessions and revenue, first building any not stored."""
+    studio, warehouse = Studio.from_parquet(spark, data_dir), Warehouse(spark, target)
+    missing = [name for name in RECONCILED_TABLES if not warehouse.table(name).exists()]
+    return reconcile(studio, build_tables(studio, warehouse, missing))
+
+
+def validate_feeds(spark: SparkSession, data_dir: str, on_verdict: Callable[[bool], object] = bool) -> DataFrame:
+    """List every raw record with a missing parent or an impossible time.
+
+    ``on_verdict`` is told whether the feeds are fit to publish.
+    """
     problems = materialize(feed_problems(Studio.from_parquet(spark, data_dir).raw), "feed-problems")
-    if not fit_to_publish(problems):
+    if not (is_fit := fit_to_publish(problems)):
         log.warning("the feeds in %s are unfit to publish", data_dir)
+    on_verdict(is_fit)
     return problems
 
 

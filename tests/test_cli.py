@@ -74,6 +74,6 @@ def test_stream(run, tmp_path):
     assert values(run("stream", "leaderboard_top", tmp_path / "landing", tmp_path / "job"), "board_rank") == [1]
 
 
-@pytest.mark.parametrize("command", ["check", "validate"])
+@pytest.mark.parametrize("command", ["check", "validate", "query quality_report", "query validate_feeds"])
 def test_bad_data_fails_the_command(feeds, command):
-    assert main([command, feeds]) == 1
+    assert main([*command.split(), feeds]) == 1

@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from playledger.quality import declared, rules
-from playledger.quality.checks import accepted_values, findings, not_null, relationship, run_checks, unique
+from playledger.quality.checks import accepted_values, findings, not_null, null_counts, relationship, run_checks, unique
 from playledger.quality.suites import feed_report, log_results
 from playledger.quality.validation import feed_problems, fit_to_publish
 from tests.builders import at, frame, values
@@ -47,6 +47,14 @@ def test_each_kind_of_check_and_its_treatment_of_nulls(spark):
     assert [check.offending_rows(tables).count() for check in expected] == [2, 1, 2, 2, 0, 2]
 
 
+def test_a_check_can_be_confined_to_some_rows(spark):
+    tables = {"items": frame(spark, "name string, size bigint", [("a", 1), ("a", 2), (None, 2), (None, None)])}
+    checks = [check.only_where("size = 2") for check in (*not_null("items", "name"), unique("items", "name"))]
+    assert values(run_checks(tables, checks), "kind", "failures") == [("not_null", 1), ("unique", 0)]
+    assert [check.offending_rows(tables).count() for check in checks] == [1, 0]
+    assert values(null_counts(tables, checks[:1]), "rows_checked", "null_rows") == [(2, 1)]
+
+
 def test_sound_feeds_pass_everything(studio):
     sound = studio(**SOUND_FEEDS)
     assert log_results(feed_report(sound))
