@@ -48,32 +48,25 @@ def match_reversals_to_sales(transactions: DataFrame) -> DataFrame:
     )
 
 
-def attribute_purchases_to_sessions(
-    transactions: DataFrame, sessions: DataFrame, deliveries: DataFrame | None = None
-) -> DataFrame:
+def attribute_purchases_to_sessions(transactions: DataFrame, sessions: DataFrame) -> DataFrame:
     """Give each in-game purchase the player's latest session of that title, however long ago.
 
     Purchases and sessions go on one timeline, so no purchase is ever paired with all its
-    predecessors. ``deliveries`` may name the raw session feed, where hot accounts are cheaper to find.
+    predecessors.
     """
     player = ["player_id", "title_id"]
     purchases = transactions.where(is_type(*IN_GAME_TYPES)).selectExpr(
         *player, "transaction_at as at", "true as is_purchase", "transaction_id as id"
     )
-
-    def timeline(played: DataFrame) -> DataFrame:
-        starts = ("session_start_at as at", "false as is_purchase", "session_id as id", "session_end_at")
-        return union_all([played.selectExpr(*player, *starts), purchases])
-
+    starts = ("session_start_at as at", "false as is_purchase", "session_id as id", "session_end_at")
     is_session = ~F.col("is_purchase")
     attributed = with_preceding(
-        timeline(sessions),
+        union_all([sessions.selectExpr(*player, *starts), purchases]),
         keys=player,
         order=["at", "is_purchase", "id"],
         sums={"sessions_so_far": is_session.cast("int")},
         maxima={"session": F.when(is_session, F.struct("at", "id", "session_end_at"))},
         keep=F.col("is_purchase"),
-        sample_from=None if deliveries is None else timeline(deliveries),
     )
     return attributed.select(
         F.col("id").alias("transaction_id"),

@@ -1,4 +1,8 @@
-"""Entry points that run one analysis on the Parquet feeds in ``data_dir``."""
+"""Entry points that run one analysis on the Parquet feeds in ``data_dir``.
+
+Those that start from facts or dimensions read them from a built ``warehouse`` if one is given, and
+otherwise compute them from the feeds.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +15,13 @@ from playledger.analyses import (
     fair_play,
     finance,
     live_ops,
+    portfolio,
     purchases,
     visits,
 )
 from playledger.operators.sizing import compute_once
 from playledger.plans.studio import Studio
-from playledger.plans.warehouse import Warehouse
+from playledger.plans.warehouse import Warehouse, open_studio
 from playledger.warehouse.histories import ACCOUNT_STATUS_HISTORY
 from playledger.warehouse.reports import best_scores
 
@@ -25,19 +30,24 @@ def _status_history(studio: Studio) -> DataFrame:
     return ACCOUNT_STATUS_HISTORY.versions(studio.raw("raw_player_extracts"), F.col("_loaded_at"))
 
 
-def finance_revenue_book(spark: SparkSession, data_dir: str) -> DataFrame:
+def finance_revenue_book(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The monthly close by title, storefront and stream, with reversals, fees and subtotals."""
-    return finance.revenue_book(Studio.from_parquet(spark, data_dir).transaction_facts)
+    return finance.revenue_book(open_studio(spark, data_dir, warehouse).transaction_facts)
+
 
+def top_spenders(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The ten accounts with the highest live-service spend.
 
-def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten accounts with the highest live-service spend."""
-    return finance.top_spenders(Studio.from_parquet(spark, data_dir).players_with_spend)
+    Accounts are ranked by their full totals. One of ten billion dollars or more is too wide for the list, and null.
+    """
+    top = finance.top_spenders(open_studio(spark, data_dir, warehouse).players_with_spend)
+    amounts = ("live_service_net_usd", "lifetime_net_revenue_usd")
+    return top.withColumns({name: F.col(name).try_cast("decimal(12,2)") for name in amounts})
 
 
-def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_concentration(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """How revenue splits over transaction types and payer tiers, and what the top player brings."""
-    studio = Studio.from_parquet(spark, data_dir)
+    studio = open_studio(spark, data_dir, warehouse)
     return finance.revenue_concentration(studio.transaction_facts, studio.players_with_spend)
 
 
@@ -47,21 +57,21 @@ def price_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.price_transactions(studio.transactions, studio.platforms, studio.players)
 
 
-def resolve_legacy_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_legacy_skus(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Revenue by category when pre-migration item ids are recognised too."""
-    studio = Studio.from_parquet(spark, data_dir)
+    studio = open_studio(spark, data_dir, warehouse)
     return finance.resolve_legacy_skus(studio.transaction_facts, studio.skus)
 
 
-def sku_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_performance(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Which items sell, sell again and get refunded, ranked within their title."""
-    studio = Studio.from_parquet(spark, data_dir)
+    studio = open_studio(spark, data_dir, warehouse)
     return finance.sku_performance(studio.transaction_facts, studio.skus)
 
 
-def revenue_by_status_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_status_at_purchase(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Monthly revenue and chargebacks by the account's status at the time of each transaction."""
-    studio = Studio.from_parquet(spark, data_dir)
+    studio = open_studio(spark, data_dir, warehouse)
     return finance.revenue_by_status_at_purchase(studio.transaction_facts, _status_history(studio))
 
 
@@ -75,21 +85,21 @@ def match_reversals_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.match_reversals_to_sales(Studio.from_parquet(spark, data_dir).transactions)
 
 
-def attribute_purchases_to_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_purchases_to_sessions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The session that led to each in-game purchase."""
-    studio = Studio.from_parquet(spark, data_dir)
-    deliveries = studio.raw("raw_play_sessions")
-    return purchases.attribute_purchases_to_sessions(studio.transactions, studio.enriched_sessions, deliveries)
+    timeline = ("session_id", "player_id", "title_id", "session_start_at", "session_end_at")
+    studio = open_studio(spark, data_dir, warehouse).computing_once("enriched_sessions", *timeline)
+    return purchases.attribute_purchases_to_sessions(studio.transactions, studio.enriched_sessions)
 
 
-def retention_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_by_channel(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Pooled retention in weeks 1, 2 and 4 for each acquisition channel."""
-    return acquisition.retention_by_channel(Studio.from_parquet(spark, data_dir).cohort_retention)
+    return acquisition.retention_by_channel(open_studio(spark, data_dir, warehouse).cohort_retention)
 
 
-def elapsed_week_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def elapsed_week_retention(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The percentage of players back in weeks 1, 2 and 4 by elapsed time, per channel and overall."""
-    studio = Studio.from_parquet(spark, data_dir)
+    studio = open_studio(spark, data_dir, warehouse)
     return acquisition.elapsed_week_retention(studio.players, studio.enriched_sessions)
 
 
@@ -99,29 +109,43 @@ def channel_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return acquisition.channel_acquisition_cost(studio.marketing, studio.players)
 
 
-def campaign_return(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_return(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each campaign's cost against the retention and revenue of the players it brought."""
-    studio = Studio.from_parquet(spark, data_dir)
+    studio = open_studio(spark, data_dir, warehouse)
     return acquisition.campaign_return(
         studio.marketing, studio.players, studio.enriched_sessions, studio.transaction_facts
     )
 
 
-def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_funnel(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Where each cohort and channel drops off between registering and paying a second time."""
-    studio = Studio.from_parquet(spark, data_dir)
-    return acquisition.purchase_funnel(studio.players, studio.sessions, studio.transaction_facts)
+    studio = open_studio(spark, data_dir, warehouse)
+    return acquisition.purchase_funnel(studio.players, studio.monthly_play, studio.transaction_facts)
 
 
-def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_lifetime_value(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Cumulative revenue per registered player for each cohort and channel, month by month."""
-    studio = Studio.from_parquet(spark, data_dir)
+    studio = open_studio(spark, data_dir, warehouse)
     return acquisition.cohort_lifetime_value(studio.players, studio.transaction_facts, studio.settings)
 
 
-def title_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_recency(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Titles by lifetime sessions with their stage and idle days, to spot droughts."""
-    return engagement.title_recency(Studio.from_parquet(spark, data_dir).title_dimension)
+    return engagement.title_recency(open_studio(spark, data_dir, warehouse).title_dimension)
+
+
+def sunset_shortlist(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Titles for the portfolio review: those whose players and revenue both fell, and those already idle."""
+    studio = open_studio(spark, data_dir, warehouse).computing_once("enriched_sessions", *portfolio.PLAY_COLUMNS)
+    return portfolio.sunset_shortlist(
+        studio.title_dimension, studio.enriched_sessions, studio.transaction_facts, studio.settings
+    )
+
+
+def weekend_engagement_lift(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """How much more each title is played on a weekend day than on a weekday."""
+    studio = open_studio(spark, data_dir, warehouse)
+    return portfolio.weekend_lift(studio.titles, studio.enriched_sessions, studio.settings)
 
 
 def title_session_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +154,9 @@ def title_session_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.title_session_share(studio.sessions, studio.titles, studio.settings)
 
 
-def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_activity(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The studio's players, sessions and revenue on every calendar day, to see weekly and seasonal patterns."""
-    studio = Studio.from_parquet(spark, data_dir)
+    studio = open_studio(spark, data_dir, warehouse)
     return engagement.daily_activity(studio.calendar_dimension, studio.enriched_sessions, studio.transaction_facts)
 
 
@@ -142,31 +166,31 @@ def play_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.play_visits(studio.sessions, studio.settings)
 
 
-def rolling_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_active_players(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Daily, 7-day and 30-day active players and stickiness per title and day."""
-    studio = Studio.from_parquet(spark, data_dir)
+    studio = open_studio(spark, data_dir, warehouse)
     return engagement.rolling_active_players(studio.enriched_sessions, studio.titles, studio.settings)
 
 
-def monthly_player_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_player_flows(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each title's monthly change in active players, as new, retained, returning and lapsed."""
-    studio = Studio.from_parquet(spark, data_dir)
+    studio = open_studio(spark, data_dir, warehouse)
     return engagement.monthly_player_flows(studio.enriched_sessions, studio.settings)
 
 
-def title_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_audience_overlap(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The players that titles share and which title they came from, to guide cross-promotion."""
-    return engagement.title_audience_overlap(Studio.from_parquet(spark, data_dir).enriched_sessions)
+    return engagement.title_audience_overlap(open_studio(spark, data_dir, warehouse).enriched_sessions)
 
 
-def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each title's daily peak of simultaneous sessions."""
-    return engagement.peak_concurrent_sessions(Studio.from_parquet(spark, data_dir).enriched_sessions)
+    return engagement.peak_concurrent_sessions(open_studio(spark, data_dir, warehouse).enriched_sessions)
 
 
-def crash_rate_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def crash_rate_by_release(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Crashes by release, storefront and device."""
-    return live_ops.crash_rate_by_release(Studio.from_parquet(spark, data_dir).session_facts)
+    return live_ops.crash_rate_by_release(open_studio(spark, data_dir, warehouse).session_facts)
 
 
 def review_shift_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,9 +199,9 @@ def review_shift_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_ops.review_shift_by_release(studio.releases, studio.reviews, studio.settings)
 
 
-def rollback_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollback_recovery(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The damage that each rollback ended, and how many affected players came back."""
-    studio = Studio.from_parquet(spark, data_dir)
+    studio = open_studio(spark, data_dir, warehouse)
     return live_ops.rollback_recovery(studio.releases, studio.enriched_sessions, studio.settings)
 
 
@@ -193,9 +217,9 @@ def derive_account_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.derive_account_status(studio.players, studio.sessions, studio.settings)
 
 
-def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_by_segment(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Churn and the spend behind it by acquisition channel and payer tier."""
-    return accounts.churn_by_segment(Studio.from_parquet(spark, data_dir).player_dimension)
+    return accounts.churn_by_segment(open_studio(spark, data_dir, warehouse).player_dimension)
 
 
 def account_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,9 +232,9 @@ def account_status_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.status_forecast(Studio.from_parquet(spark, data_dir).raw("raw_player_extracts"))
 
 
-def anti_cheat_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def anti_cheat_watchlist(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every player with flagged scores, with their best clean rank and account status."""
-    studio = Studio.from_parquet(spark, data_dir)
+    studio = open_studio(spark, data_dir, warehouse)
     return fair_play.anti_cheat_watchlist(studio.scores, studio.leaderboard_standings, studio.players)
 
 
@@ -225,20 +249,22 @@ def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return fair_play.linked_account_groups(studio.players, studio.scores)
 
 
-def approx_active_players(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def approx_active_players(
+    spark: SparkSession, data_dir: str, target: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Store one player sketch per title and day, and estimate actives at every grain from those alone."""
-    sketches = estimates.daily_player_sketches(Studio.from_parquet(spark, data_dir).enriched_sessions)
+    sketches = estimates.daily_player_sketches(open_studio(spark, data_dir, warehouse).enriched_sessions)
     return estimates.active_players_from_sketches(Warehouse(spark, target).table("player_sketches").replace(sketches))
 
 
-def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_session_length_quantiles(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The estimated median and long tail of session length by title and month."""
-    return estimates.session_length_quantiles(Studio.from_parquet(spark, data_dir).enriched_sessions)
+    return estimates.session_length_quantiles(open_studio(spark, data_dir, warehouse).enriched_sessions)
 
 
-def approx_heavy_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_players(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Shared or automated accounts that make up an outsized share of a title's sessions."""
-    return estimates.heavy_players(Studio.from_parquet(spark, data_dir).enriched_sessions)
+    return estimates.heavy_players(open_studio(spark, data_dir, warehouse).enriched_sessions)
 
 
 def approx_global_score_percentile(spark: SparkSession, data_dir: str) -> DataFrame:

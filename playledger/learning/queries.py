@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from playledger.learning import cheats, churn, early_value, recommendations, segments
 from playledger.learning.models import store_model
 from playledger.plans.studio import Studio
+from playledger.plans.warehouse import open_studio
 from playledger.sources.folders import materialize, scratch_folder
 
 
@@ -21,9 +22,11 @@ def _stored(spark: SparkSession, model: PipelineModel, target: str | None, name:
     return model
 
 
-def churn_prediction(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession, data_dir: str, target: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """For players active one churn period before the analysis date, the chance that they never return."""
-    studio = Studio.from_parquet(spark, data_dir)
+    studio = open_studio(spark, data_dir, warehouse)
     settings = studio.settings
     cutoff = settings.days_back(settings.churn_days)
     cutoffs = [cutoff, *churn.training_cutoffs(cutoff, settings)]
@@ -33,13 +36,17 @@ def churn_prediction(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def early_value_prediction(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = date(2026, 4, 1)
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: date = date(2026, 4, 1),
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Predicted against actual revenue on days 7 to 59, for accounts registered from ``cutoff`` on.
 
     The model learns from earlier accounts. Those too young to have an outcome are left out.
     """
-    studio = Studio.from_parquet(spark, data_dir)
+    studio = open_studio(spark, data_dir, warehouse)
     registered = F.col("registered_on")
     matured = registered.between(
         studio.settings.window_start, studio.settings.days_back(early_value.LAST_PREDICTED_DAY)
@@ -59,19 +66,25 @@ def cheat_detection(
     return cheats.predict(model, rows.where(F.col("submitted_at") >= cutoff))
 
 
-def player_clusters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def player_clusters(
+    spark: SparkSession, data_dir: str, target: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Which of five behavioural segments each player with a session belongs to."""
-    rows = materialize(segments.examples(Studio.from_parquet(spark, data_dir).player_dimension), "segments")
+    rows = materialize(segments.examples(open_studio(spark, data_dir, warehouse).player_dimension), "segments")
     if not segments.can_be_split(rows):
         return rows.selectExpr("player_id", "0L as cluster_id")
     return segments.predict(_stored(spark, segments.train(rows), target, "segments"), rows)
 
 
 def title_recommendations(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = date(2026, 6, 1)
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: date = date(2026, 6, 1),
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Three unplayed titles for each player, from what was played before ``cutoff``."""
-    studio = Studio.from_parquet(spark, data_dir)
+    studio = open_studio(spark, data_dir, warehouse)
     rows = materialize(recommendations.adoptions(studio.enriched_sessions, studio.titles, cutoff), "adoptions")
     if rows.isEmpty():
         return rows.selectExpr("player_id", "1L as recommendation_rank", "title_id")

@@ -10,6 +10,7 @@ from playledger.metrics.definitions import SESSIONS, TRANSACTIONS, measures_behi
 from playledger.metrics.evaluation import compute_metrics, metrics_at_every_grain
 from playledger.operators.joins import union_all
 from playledger.plans.studio import Studio
+from playledger.plans.warehouse import open_studio
 
 
 class Request(NamedTuple):
@@ -37,9 +38,11 @@ def answer(studio: Studio, request: Request) -> DataFrame:
     return compute_metrics({fact: getattr(studio, sources[fact]) for fact in needed}, *request)
 
 
-def query_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_metrics(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Answer the standing requests, as one row per request, period, group and metric."""
-    studio = Studio.from_parquet(spark, data_dir)
+    grouped = ("session_date", "network_type", "platform_id")
+    measured = ("player_id", "is_valid_session", "session_duration_minutes")
+    studio = open_studio(spark, data_dir, warehouse).computing_once("enriched_sessions", *grouped, *measured)
     return union_all(
         answer(studio, request)
         .select(
@@ -53,32 +56,35 @@ def query_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_studio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_studio_performance(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Net revenue, active players and payer conversion for every month with play or revenue."""
     request = Request(["net_revenue", "monthly_active_players", "payer_conversion_rate"], "month")
-    return answer(Studio.from_parquet(spark, data_dir), request).withColumnRenamed("period_start", "activity_month")
+    monthly = answer(open_studio(spark, data_dir, warehouse), request)
+    return monthly.withColumnRenamed("period_start", "activity_month")
 
 
-def revenue_by_title_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_title_month(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Net revenue, and revenue per paying player, by title and month."""
-    revenue = answer(Studio.from_parquet(spark, data_dir), Request(["net_revenue", "arppu"], "month", ["title_id"]))
+    request = Request(["net_revenue", "arppu"], "month", ["title_id"])
+    revenue = answer(open_studio(spark, data_dir, warehouse), request)
     return revenue.selectExpr("title_id", "period_start as activity_month", "net_revenue", "arppu")
 
 
-def week4_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def week4_retention_by_cohort(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Of each registration cohort's players of a title, the share who played it in their week 4."""
     metrics = ["cohort_players", "week4_returned_players", "week_4_retention"]
-    return answer(Studio.from_parquet(spark, data_dir), Request(metrics, by=["title_id", "registration_cohort_month"]))
+    request = Request(metrics, by=["title_id", "registration_cohort_month"])
+    return answer(open_studio(spark, data_dir, warehouse), request)
 
 
-def engagement_metrics_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_metrics_by_grain(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """All session metrics at every time grain, per title and for the whole studio."""
     players = ["monthly_active_players", "cohort_players", "week4_returned_players"]
     metrics = [*players, "session_count", "valid_session_count", "play_minutes", "week_4_retention"]
-    return metrics_at_every_grain(Studio.from_parquet(spark, data_dir).enriched_sessions, metrics)
+    return metrics_at_every_grain(open_studio(spark, data_dir, warehouse).enriched_sessions, metrics)
 
 
-def revenue_metrics_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_metrics_by_grain(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """All revenue metrics at every time grain, per title and for the whole studio."""
     metrics = ["net_revenue", "studio_net_revenue", "gross_revenue", "paying_players", "arppu"]
-    return metrics_at_every_grain(Studio.from_parquet(spark, data_dir).transaction_facts, metrics)
+    return metrics_at_every_grain(open_studio(spark, data_dir, warehouse).transaction_facts, metrics)

@@ -37,7 +37,6 @@ def with_preceding(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     keep: Column | None = None,
-    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add sums (0 if none) and maxima (null if none) over the earlier rows of each row's key.
 
@@ -47,7 +46,6 @@ def with_preceding(
     Ordinary keys take a plain window. Where the first key column is hot, the rows are cut into
     blocks along ``order`` and each block is sorted on its own. What came before a block is carried
     in from block totals, so the only pass over a whole hot key sees one row per block.
-    ``sample_from`` names a cheaper frame with much the same rows, in which to find keys and cuts.
     """
     sums, maxima = sums or {}, maxima or {}
     folds = {name: (F.sum, value) for name, value in sums.items()}
@@ -58,13 +56,12 @@ def with_preceding(
         part = part.withColumns({name: fold(value).over(earlier) for name, (fold, value) in folds.items()})
         return (part if keep is None else part.where(keep)).withColumns({name: or_zero(name) for name in sums})
 
-    source = rows if sample_from is None else sample_from
-    if is_small(source) or not (hot := hot_keys(source, keys[0])).shares:
+    if is_small(rows) or not (hot := hot_keys(rows, keys[0])).shares:
         return within(rows, keys)
 
     is_hot = F.xxhash64(keys[0]).isin(*hot.shares)
     position = F.when(is_hot, F.struct(*order))
-    cuts = sample_cuts(source.withColumn("_position", position), "_position", hot.estimated_rows)
+    cuts = sample_cuts(rows.withColumn("_position", position), "_position", hot.estimated_rows)
     blocked = with_value_block(rows.withColumn("_position", position), "_position", cuts).drop("_position")
     block, earlier_blocks = [*keys, "value_block"], _earlier(keys, ["value_block"])
     carried = (

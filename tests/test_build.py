@@ -1,15 +1,19 @@
 """The full build: stopping, resuming, rebuilding one table and checking the result."""
 
 from dataclasses import replace
+from inspect import signature
 
 import pytest
 
-from playledger.plain_sql import statement
+from playledger.catalog import QUERIES
+from playledger.plain_sql import LIBRARY, script
 from playledger.plans.build import TABLE_NAMES, build
+from playledger.plans.names import describe_relations
 from playledger.plans.studio import Studio
 from playledger.plans.warehouse import Warehouse
 from playledger.quality.declared import TABLE_CHECKS
-from playledger.quality.queries import check_built_tables
+from playledger.quality.queries import check_built_tables, reconcile_warehouse
+from playledger.quality.reconciliation import RECONCILED_TABLES, reconcile
 from playledger.settings import DEFAULTS
 from playledger.sources.feeds import read_feed
 from tests.builders import at, values
@@ -52,7 +56,7 @@ def test_resuming_keeps_finished_tables_and_builds_the_rest(resumed):
 
 @pytest.mark.parametrize("name", [name for name in TABLE_NAMES if not name.endswith("_history")])
 def test_tables_built_from_stored_tables_are_right(warehouse, awkward_dir, name):
-    assert_matches_sql(warehouse.read(name), statement(name), awkward_dir)
+    assert_matches_sql(warehouse.read(name), script(name), awkward_dir)
 
 
 def test_reports_are_read_in_order(warehouse):
@@ -85,6 +89,83 @@ def test_checks_of_built_tables_equal_counting_by_hand(spark, warehouse, awkward
     assert results == sorted((check.kind, check.table, check.columns[0], failures(check)) for check in TABLE_CHECKS)
 
 
+def test_the_build_leaves_nothing_unexplained(spark, warehouse, awkward_dir):
+    assert values(reconcile_warehouse(spark, awkward_dir, warehouse.folder), "unexplained") == [0] * 10
+
+
+def test_each_row_left_out_counts_under_its_first_reason(spark, studio):
+    stray, old = {"player_id": "erased", "title_id": "unknown"}, {"session_start_at": "2025-07-31"}
+    sessions = [{}, {"session_id": "S1"}, stray, old | {"title_id": "unknown"}, old, {"session_start_at": "2025-12-31"}]
+    feeds = studio(players=[{}], titles=[{"launch_date": "2026-01-31"}], play_sessions=sessions, transactions=[stray])
+    figures = "lifetime_sessions", "sessions", "net_amount_usd", "lifetime_net_revenue_usd", "net_revenue_usd"
+    ones = spark.range(1).selectExpr(*(f"1 as {figure}" for figure in figures))
+    lines = {row[:2]: row[2:] for row in values(reconcile(feeds, dict.fromkeys(RECONCILED_TABLES, ones)))}
+    assert lines["sessions", "title_performance"] == (6, 1, 1, 1, 1, 1, 1, 0)
+    assert lines["sessions", "studio_kpis"] == (6, 1, 1, 1, 0, 2, 0, 1)
+    assert lines["net_revenue", "player_dimension"] == (10, 1, 0, 10, 0, 0, 0, -1)
+    assert lines["net_revenue", "title_performance"] == (10, 1, 0, 0, 10, 0, 0, -1)
+
+
+def test_another_session_reads_everything_by_name(spark, warehouse, awkward_dir):
+    names, other = warehouse.publish_names(awkward_dir, "studio"), spark.newSession()
+    listed = describe_relations(other, "studio", names).collect()
+    assert len(listed) == 28 and sum(row.is_view for row in listed) == 10 and all(row.description for row in listed)
+    assert all(row.row_count == warehouse.table(row.relation_name).read().count() for row in listed if not row.is_view)
+    for feed, cleaned in Studio.from_parquet(spark, awkward_dir).cleaned_feeds.items():
+        named = other.sql(f"select * from studio.{feed.replace('raw_', 'stg_')}")
+        assert dict(named.dtypes) == dict(cleaned.dtypes) and values(named, *cleaned.columns) == values(cleaned)
+
+
+def test_a_name_follows_a_rebuild_and_old_versions_can_be_listed(spark, studio, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.store("transaction_facts", studio(transactions=[{}]))
+    first = warehouse.table("transaction_facts").versions.latest()
+    assert warehouse.register("sales") == ["transaction_facts"]
+    Warehouse(spark, str(tmp_path)).store("transaction_facts", studio(transactions=[{}] * 3))
+    assert spark.newSession().table("sales.transaction_facts").count() == 3
+    assert (warehouse.superseded(), warehouse.superseded(keep=2)) == ([first.path], [])
+    assert spark.read.parquet(first.path).count() == 1
+
+
+def test_a_managed_table_is_never_taken_over(spark, studio, tmp_path):
+    spark.sql("create schema theirs")
+    spark.sql("create table theirs.platform_dimension using parquet as select 1 as precious")
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.store("platform_dimension", studio())
+    with pytest.raises(ValueError, match="not an external table"):
+        warehouse.register("theirs")
+    assert spark.table("theirs.platform_dimension").count() == 1
+
+
+ON_A_WAREHOUSE = [
+    name
+    for name, query in QUERIES.items()
+    if "warehouse" in signature(query).parameters and list(LIBRARY.glob(f"*/sql/{name}.sql"))
+]
+
+
+@pytest.mark.parametrize("name", ON_A_WAREHOUSE)
+def test_analyses_give_the_same_rows_from_stored_tables(spark, warehouse, awkward_dir, side_by_side, name):
+    def check(query):
+        rows = QUERIES[query](spark, awkward_dir, warehouse=warehouse.folder)
+        assert any(warehouse.folder in file for file in rows.inputFiles())
+        assert not any("raw_play_sessions" in file for file in rows.inputFiles())
+        assert_matches_sql(rows, script(query), awkward_dir)
+
+    side_by_side(check)
+
+
+def test_a_partial_rebuild_reruns_the_checks_it_could_change(spark, studio, tmp_path):
+    warehouse, item = Warehouse(spark, str(tmp_path)), {"sku_category": "hats"}
+    build(studio(skus=[item], transactions=[{"sku_id": "S2"}]), warehouse, ["sku_dimension", "transaction_facts"])
+    first = warehouse.read("quality_results")
+    assert values(first.where("not passed"), "column_name") == ["sku_category", "sku_id"]
+    build(studio(skus=[item, item]), warehouse, ["sku_dimension"])
+    second = warehouse.read("quality_results")
+    assert values(second.where("not passed"), "column_name") == ["sku_category"]
+    assert values(second, "kind", "subject", "column_name") == values(first, "kind", "subject", "column_name")
+
+
 def test_rebuilding_one_table_touches_no_other(spark, warehouse, awkward_dir):
     before, history = versions(warehouse), values(warehouse.read("title_history"))
     totals = build(Studio.from_parquet(spark, awkward_dir), warehouse, only=["title_history"])

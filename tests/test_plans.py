@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from playledger.catalog import QUERIES
 from playledger.plans.build import CONTROL_COLUMNS
 from playledger.plans.studio import Studio
 from playledger.quality.checks import run_checks
@@ -55,3 +56,26 @@ def test_all_feed_checks_scan_each_feed_once(planned):
 def test_stored_facts_are_pruned_by_month(spark, awkward_dir):
     january = transaction_facts(spark, awkward_dir).where("transaction_month = date '2026-01-01'")
     assert re.search(r"PartitionFilters: \[[^]]*2026-01-01", plan_of(january))
+
+
+@pytest.mark.parametrize("rollup", ["monthly_play", "player_activity"])
+def test_rollups_meet_the_players_only_after_aggregating(spark_at_scale, awkward_dir, rollup):
+    plan = plan_of(getattr(Studio.from_parquet(spark_at_scale, awkward_dir), rollup))
+    assert plan.count("Join") == 1 and "_lane" not in plan
+    assert plan.index("SortMergeJoin") < plan.index("Aggregate")
+
+
+def test_the_studio_report_scans_the_transactions_once(planned):
+    assert sum("gross_amount_usd" in scan for scan in scanned_columns(planned.studio_kpis)) == 1
+
+
+@pytest.mark.parametrize("name", ["query_metrics", "attribute_purchases_to_sessions", "sunset_shortlist"])
+def test_sessions_that_are_used_twice_are_cleaned_once(spark_at_scale, awkward_dir, name):
+    files = QUERIES[name](spark_at_scale, awkward_dir).inputFiles()
+    assert not any("raw_play_sessions" in file for file in files)
+    assert len({file.rpartition("/")[0] for file in files if "enriched_sessions" in file}) == 1
+
+
+def test_standings_go_back_to_the_scores_only_for_the_flagged_ones(spark_at_scale, awkward_dir):
+    scans = scanned_columns(Studio.from_parquet(spark_at_scale, awkward_dir).leaderboard_standings)
+    assert sum("flagged_for_cheating" in scan for scan in scans) == 1
