@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 def row_key(*content: str) -> Column:
     """Identifies a row even where ids are null or repeated. Keys are ordered by ``doc_id``, null last."""
-    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*content).alias("content"))
+    # This is the type that a stored key is read back with. Any other would make a join shuffle the texts again.
+    stored_type = "struct<no_id:boolean, doc_id:long, content:long>"
+    return F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*content)).cast(stored_type)
 
 
 def repeat_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
