@@ -85,7 +85,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, size: Column | None = None) ->
     placed = _lay_out(sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name"), recipe.seed)
     placed = materialize(placed, "layout")
     quotas = house.quotas(spark, recipe.shard_blocks).join(sources, "source_number")
-    blocks = _choose_blocks(quotas, house.block_tokens, recipe)
+    # The planner takes the blocks to be as few as the shards that they come from, and would broadcast them.
+    blocks = _choose_blocks(quotas, house.block_tokens, recipe).hint("merge")
     return Mix(placed, _cut_into_blocks(placed, house.block_tokens, recipe).join(blocks, ["source_number", "block"]))
 
 
