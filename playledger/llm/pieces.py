@@ -4,8 +4,9 @@ Both are one pass over the rows, with no shuffle. The model file is read where t
 is broadcast. Its own normalizer prepares each text, and ``lattice.PieceLattice`` chooses the pieces.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -80,7 +81,8 @@ class PieceCodec:
         scores = {piece: model.pieces[number].score for piece, number in self._ids.items()}
         self._lattice = PieceLattice(scores, by_merges=model.trainer_spec.model_type == TrainerSpec.BPE)
         self._pieces_span_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self._ids)
-        self._memo = WordMemo(self._word_starts, lambda words: [self._word_ids(word) for word in words])
+        self._may_join = _joining_bytes(self._ids) if self._byte_ids else np.ones(1 << 16, bool)
+        self._memo = WordMemo(self._cuts, lambda words: [self._word_ids(word) for word in words])
         # A piece that opens a text loses the space that the normalizer put before it; those forms come second.
         prefix = SPACE_MARK if model.normalizer_spec.add_dummy_prefix else ""
         forms = [_surface(model, entry, dropped) for dropped in ("", prefix) for entry in model.pieces]
@@ -100,6 +102,11 @@ class PieceCodec:
         forms[openers[openers < offsets[1:]]] += size
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(forms)), b"")
 
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """The positions that no piece can reach across."""
+        apart = ~self._may_join[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        return np.concatenate([np.flatnonzero(apart) + 1, self._word_starts(data)])
+
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """The first space mark of every run of them, unless the vocabulary has pieces that reach across one."""
         if self._pieces_span_words:
@@ -139,6 +146,15 @@ def _broadcast_model(spark: SparkSession, model_file: str) -> Broadcast:
     return spark.sparkContext.broadcast(model_bytes)
 
 
+def _joining_bytes(pieces: Iterable[str]) -> np.ndarray:
+    """For each pair of bytes, whether it occurs within a character or a piece."""
+    joins = np.zeros((256, 256), bool)
+    joins[:, 0x80:0xC0] = True
+    for first, second in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        joins[first, second] = True
+    return joins.ravel()
+
+
 def _byte_of(entry: _Piece) -> int:
     """The value of a byte piece, which is spelled like ``<0x0A>``."""
     return int(entry.piece[1:-1], 16)

@@ -15,7 +15,7 @@ from playledger.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from playledger.llm.queries import PIECE_MODEL, piece_encodings, read_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-TEXTS = st.lists(st.text(max_size=30) | st.text("theinsa é\n▁日", max_size=60), min_size=1, max_size=5)
+TEXTS = st.lists(st.text(max_size=30) | st.text("theinsa .,é\n▁日", max_size=60), min_size=1, max_size=5)
 
 
 @pytest.fixture(scope="module")
