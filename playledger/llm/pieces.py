@@ -20,11 +20,13 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from playledger.llm.arrays import strings
 from playledger.llm.lattice import PieceLattice
-from playledger.llm.memo import MEMO_SLICE_BYTES, WordMemo
+from playledger.llm.memo import MEMO_BYTES, MEMO_SLICE_BYTES, WordMemo
 from playledger.llm.tasks import ship_library, text_slices, whole_text
 
 SPACE_MARK = "\u2581"
 
+# Half the usual memo, since the automaton and its merge verdicts take as much again.
+_MEMO_BYTES = MEMO_BYTES // 2
 _Piece = ModelProto.SentencePiece
 
 
@@ -46,6 +48,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
                 ids = codec.encode(texts)
                 restored = pc.equal(codec.decode(ids), texts.cast(pa.binary()))
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids, "round_trip": restored})
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     encoded = texts.mapInArrow(encode, "doc_id long, ids array<int>, round_trip boolean")
@@ -82,7 +85,7 @@ class PieceCodec:
         self._lattice = PieceLattice(scores, by_merges=model.trainer_spec.model_type == TrainerSpec.BPE)
         self._pieces_span_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self._ids)
         self._may_join = _joining_bytes(self._ids) if self._byte_ids else np.ones(1 << 16, bool)
-        self._memo = WordMemo(self._cuts, lambda words: [self._word_ids(word) for word in words])
+        self._memo = WordMemo(self._cuts, lambda words: [self._word_ids(word) for word in words], _MEMO_BYTES)
         # A piece that opens a text loses the space that the normalizer put before it; those forms come second.
         prefix = SPACE_MARK if model.normalizer_spec.add_dummy_prefix else ""
         forms = [_surface(model, entry, dropped) for dropped in ("", prefix) for entry in model.pieces]
