@@ -98,26 +98,35 @@ def text_encoder(tokenizer_json: str) -> WordMemo:
     def encode(words: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    if _splits_before_spaces(json.loads(tokenizer_json)):
-        return WordMemo(_spaces_after_words, encode)
+    if _splits_after_words(json.loads(tokenizer_json)):
+        return WordMemo(_word_ends, encode)
     return WordMemo(lambda _: np.empty(0, np.int64), encode)
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, in which a space after a word always opens a new token."""
+def _splits_after_words(definition: dict) -> bool:
+    """Whether this is a plain byte-level tokenizer, in which no token reaches across the end of a word."""
     splitter = definition["pre_tokenizer"] or {}
+
+    def is_in_the_way(token: dict) -> bool:
+        cuts = _word_ends(np.frombuffer(f"   {token['content']}".encode(), np.uint8))
+        return token["rstrip"] or token["single_word"] or cuts.size > 0
+
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not any(token["rstrip"] or " " in token["content"] for token in definition["added_tokens"])
+        and not splitter["add_prefix_space"]
+        and not any(map(is_in_the_way, definition["added_tokens"]))
     )
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """The spaces that follow a character which is surely not white space."""
-    spaces = np.flatnonzero((data[3:] == 0x20) & (data[2:-1] > 0x20)) + 3
-    return spaces[(data[spaces - 2] != 0xC2) & ~np.isin(data[spaces - 3], _WIDE_SPACE_LEADS)]
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Where a space or line break follows what is surely not white space, or punctuation follows a letter a-z."""
+    before, after = data[2:-1], data[3:]
+    blanks = np.flatnonzero(((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))) + 3
+    blanks = blanks[(data[blanks - 2] != 0xC2) & ~np.isin(data[blanks - 3], _WIDE_SPACE_LEADS)]
+    marks = np.flatnonzero(np.isin(after, np.frombuffer(b".,;:!?)", np.uint8), kind="sort"))
+    return np.concatenate([blanks, marks[(before[marks] >= ord("a")) & (before[marks] <= ord("z"))] + 3])
 
 
 def _write_file(

@@ -70,7 +70,7 @@ def test_any_range_of_ids_of_any_width_is_restored(count):
 def test_encoding_word_by_word_changes_no_id(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = text_encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
-    parts = st.sampled_from([*"ab1.é日🎲   \n\t\x1c\x85\xa0  　", "'s", "the", "<|endoftext|>"])
+    parts = st.sampled_from([*"ab1.,)é日🎲   \n\t\x1c\x85\xa0  　", "'s", "the", "<|endoftext|>"])
 
     @settings(max_examples=300, deadline=None, derandomize=True, database=None)
     @given(st.lists(st.lists(parts, max_size=30).map("".join), min_size=1, max_size=4))
