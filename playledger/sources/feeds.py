@@ -4,7 +4,9 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType, TimestampType
+from pyspark.sql.types import NumericType, StructType, TimestampType
+
+from playledger.sources.folders import first_file
 
 # Column names and types of each feed, in file order.
 SCHEMAS = {
@@ -52,6 +54,8 @@ SCHEMAS = {
 # The feeds that make up the warehouse. Earlier player extracts only serve the status history.
 FEEDS = tuple(feed for feed in SCHEMAS if feed != "raw_player_extracts")
 
+_delivered: dict[str, tuple[tuple | None, StructType]] = {}
+
 
 class NonconformingFeed(ValueError):
     """A delivery lacks columns that its feed declares."""
@@ -106,23 +110,32 @@ def conform(rows: DataFrame, feed: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """Read and conform ``<folder>/<feed>.parquet``, which may be one file or a folder of files that are alike."""
-    return conform(_delivered(spark, f"{folder}/{feed}.parquet", feed), feed)
+    path = f"{folder}/{feed}.parquet"
+    return conform(spark.read.schema(_delivered_schema(spark, path, feed)).parquet(path), feed)
 
 
 def stream_feed(spark: SparkSession, folder: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow and conform the Parquet files that land in ``<folder>/<feed>.parquet``, all like the first."""
     path = f"{folder}/{feed}.parquet"
-    reader = spark.readStream.schema(_delivered(spark, path, feed).schema)
+    reader = spark.readStream.schema(_delivered_schema(spark, path, feed))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return conform(reader.parquet(path), feed)
 
 
-def _delivered(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """The files at ``path`` under the schema that they really have, or under the declared one if there are none."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return spark.read.schema(SCHEMAS[feed]).parquet(path)
+def _delivered_schema(spark: SparkSession, path: str, feed: str) -> StructType | str:
+    """The schema that the files at ``path`` really have, or the declared one while there are none.
+
+    Finding it out takes a Spark job, so it is remembered until the files are written anew.
+    """
+    stamp = first_file(spark, path)
+    known_stamp, schema = _delivered.get(path, (None, None))
+    if stamp is None or stamp != known_stamp:
+        try:
+            schema = spark.read.parquet(path).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return SCHEMAS[feed]
+        _delivered[path] = stamp, schema
+    return schema

@@ -32,6 +32,15 @@ def names_below(spark: SparkSession, folder: str, pattern: str) -> set[str]:
     return {path.getName() for path in _matches(spark, folder, pattern)}
 
 
+def first_file(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    """The name, size and time of one file at or below ``path``, which change when that is written anew."""
+    files, location = _locate(spark, path)
+    if not files.exists(location) or not (listing := files.listFiles(location, True)).hasNext():
+        return None
+    status = listing.next()
+    return status.getPath().toString(), status.getLen(), status.getModificationTime()
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """``path`` with its file system and from the root, so that it means the same in any session."""
     files, location = _locate(spark, path)

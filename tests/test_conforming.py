@@ -12,8 +12,10 @@ from tests.builders import at, values
 
 
 def test_a_missing_column_fails_by_name(spark, studio, tmp_path):
-    renamed = studio(transactions=[{}]).raw("raw_transactions").withColumnRenamed("platform_fee_usd", "fee")
-    renamed.write.parquet(str(tmp_path / "raw_transactions.parquet"))
+    sound, path = studio(transactions=[{}]).raw("raw_transactions"), str(tmp_path / "raw_transactions.parquet")
+    sound.write.parquet(path)
+    finance_revenue_book(spark, str(tmp_path))
+    sound.withColumnRenamed("platform_fee_usd", "fee").write.parquet(path, mode="overwrite")
     with pytest.raises(NonconformingFeed, match="raw_transactions lacks the column platform_fee_usd"):
         finance_revenue_book(spark, str(tmp_path))
     with pytest.raises(NonconformingFeed, match="platform_fee_usd"):
