@@ -8,7 +8,7 @@
    between two houses, every shard can be apportioned on its own, and any first shards are a faithful mix.
 4. The quotas are filled with blocks in a seeded order, and no block is repeated before the pass is over.
 
-Only the totals of the sources reach the driver. Tokens are words unless another measure is given.
+Only the totals of the sources are collected. Tokens are words unless another measure is given.
 """
 
 import heapq
