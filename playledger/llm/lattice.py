@@ -5,12 +5,15 @@ end there, and each of them relaxes the best score of that position, as in Viter
 """
 
 import math
+import re
 from collections import deque
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import lru_cache
 
 # What SentencePiece takes off the lowest score for a character that is not a piece.
 UNKNOWN_PENALTY = 10.0
+# What a user-defined piece scores in a unigram vocabulary for each byte after its first. Learned scores are negative.
+USER_PIECE_BONUS = 0.1
 
 _REMEMBERED_PAIRS = 1 << 18
 
@@ -22,10 +25,18 @@ class PieceLattice:
     BPE vocabulary they only rank merges, so with ``by_merges`` a piece may follow another only if
     merging would leave the two side by side. Just one path is then open, and it is the one that merging
     the whole word gives: the first merge across a border of the path would also happen in that pair alone.
+
+    ``user_pieces``, such as the markers of a chat template, were not learned and have no score. In a unigram
+    vocabulary they outscore learned pieces. In a BPE vocabulary the leftmost and longest take part in no merge.
     """
 
-    def __init__(self, scores: Mapping[str, float], by_merges: bool) -> None:
-        self._scores = scores
+    def __init__(self, scores: Mapping[str, float], by_merges: bool, user_pieces: Collection[str] = ()) -> None:
+        self._scores, self._frozen = dict(scores), None
+        if not by_merges:
+            self._scores |= {piece: USER_PIECE_BONUS * (len(piece.encode()) - 1) for piece in user_pieces}
+        elif user_pieces:
+            longest_first = sorted(user_pieces, key=len, reverse=True)
+            self._frozen = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
         self._by_merges = by_merges
         self._unknown_score = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
         self._stay_apart = lru_cache(_REMEMBERED_PAIRS)(self._merge_apart)
@@ -34,6 +45,15 @@ class PieceLattice:
 
     def split(self, word: str) -> list[str]:
         """The pieces of ``word``. A character that no piece covers stands alone. Ties go to the longer last piece."""
+        if self._frozen is None:
+            return self._best_path(word)
+        opening, *rest = self._frozen.split(word)
+        pieces = self._best_path(opening)
+        for frozen, following in zip(rest[::2], rest[1::2]):
+            pieces += [frozen, *self._best_path(following)]
+        return pieces
+
+    def _best_path(self, word: str) -> list[str]:
         moves, failure, outputs, stay_apart = self._moves, self._failure, self._outputs, self._stay_apart
         by_merges, closed = self._by_merges, -math.inf
         best, last, state = [0.0], [""], 0

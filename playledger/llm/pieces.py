@@ -28,6 +28,8 @@ SPACE_MARK = "\u2581"
 # Half the usual memo, since the automaton and its merge verdicts take as much again.
 _MEMO_BYTES = MEMO_BYTES // 2
 _Piece = ModelProto.SentencePiece
+# The kinds of pieces that stand for their own spelling.
+_SPELLED_OUT = (_Piece.NORMAL, _Piece.USER_DEFINED)
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
@@ -78,11 +80,12 @@ class PieceCodec:
         model = ModelProto.FromString(model_bytes)
         numbered = list(enumerate(model.pieces))
         self._normalizer = SentencePieceProcessor(model_proto=model_bytes)
-        self._ids = {entry.piece: number for number, entry in numbered if entry.type == _Piece.NORMAL}
+        self._ids = {entry.piece: number for number, entry in numbered if entry.type in _SPELLED_OUT}
         self._byte_ids = {_byte_of(entry): number for number, entry in numbered if entry.type == _Piece.BYTE}
         self._unknown_id = self._normalizer.unk_id()
-        scores = {piece: model.pieces[number].score for piece, number in self._ids.items()}
-        self._lattice = PieceLattice(scores, by_merges=model.trainer_spec.model_type == TrainerSpec.BPE)
+        scores = {entry.piece: entry.score for entry in model.pieces if entry.type == _Piece.NORMAL}
+        by_merges = model.trainer_spec.model_type == TrainerSpec.BPE
+        self._lattice = PieceLattice(scores, by_merges, user_pieces=self._ids.keys() - scores.keys())
         self._pieces_span_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self._ids)
         self._may_join = _joining_bytes(self._ids) if self._byte_ids else np.ones(1 << 16, bool)
         self._memo = WordMemo(self._cuts, lambda words: [self._word_ids(word) for word in words], _MEMO_BYTES)
@@ -142,9 +145,8 @@ def _broadcast_model(spark: SparkSession, model_file: str) -> Broadcast:
     model = ModelProto.FromString(model_bytes)
     if model.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
         raise ValueError(f"{model_file} is neither a unigram nor a BPE model")
-    has_special_pieces = any(entry.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for entry in model.pieces)
-    if has_special_pieces or model.trainer_spec.treat_whitespace_as_suffix:
-        raise ValueError(f"{model_file}: user-defined pieces, unused pieces and space suffixes are not supported")
+    if any(entry.type == _Piece.UNUSED for entry in model.pieces) or model.trainer_spec.treat_whitespace_as_suffix:
+        raise ValueError(f"{model_file}: unused pieces and space suffixes are not supported")
     ship_library(spark)
     return spark.sparkContext.broadcast(model_bytes)
 
