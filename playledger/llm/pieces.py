@@ -36,6 +36,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """Encode every text. Returns ``doc_id``, ``ids``, ``n_tokens`` and ``round_trip``.
 
     The ids are those that SentencePiece gives, without start and end ids; a null or empty text has none.
+    Only between unigram paths of equal score may its single-precision sums choose another.
     ``round_trip`` says whether decoding them restores the text. It is false where the model loses
     something: by normalizing, by an unknown character, or because the text holds U+2581, its own mark
     for a space.

@@ -9,13 +9,35 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from playledger.llm.lattice import PieceLattice
+from playledger.llm.lattice import USER_PIECE_BONUS, PieceLattice
 from playledger.llm.memo import WordMemo, tokenizer_file
 from playledger.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from playledger.llm.queries import PIECE_MODEL, piece_encodings, read_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 TEXTS = st.lists(st.text(max_size=30) | st.text("theinsa .,é\n▁日", max_size=60), min_size=1, max_size=5)
+# Made-up markers that begin alike, overlap each other and learned pieces, or hold a space.
+MARKERS = ["<turn>", "<turn>end", "n>e", "ngth2", "[日本]", "a b", "\n\n"]
+
+
+def make_unigram(model):
+    """Give the same pieces made-up scores, which are exact in single precision and often tie."""
+    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    for number, entry in enumerate(model.pieces):
+        entry.score = -1 - number * 7919 % 23 / 2
+
+
+def encode_with_markers(model):
+    """Add the markers to ``model``. Returns our ids and those of SentencePiece, for texts that are full of them."""
+    for marker in MARKERS:
+        score = USER_PIECE_BONUS * (len(marker.replace(" ", "▁").encode()) - 1)
+        model.pieces.add(piece=marker.replace(" ", "▁"), score=score, type=ModelProto.SentencePiece.USER_DEFINED)
+    chance, parts = random.Random(0), [*MARKERS, "le", " ", "<", ">", "the", "ing", "\n", "日", "0", "turn"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(5000)]
+    codec = PieceCodec(model.SerializeToString())
+    ids = codec.encode(pa.array(texts))
+    assert [text.decode() for text in codec.decode(ids).to_pylist()] == texts
+    return ids.to_pylist(), SentencePieceProcessor(model_proto=model.SerializeToString()).encode(texts, num_threads=1)
 
 
 @pytest.fixture(scope="module")
@@ -27,10 +49,7 @@ def model_file():
 def codec_and_library(request, model_file):
     model = ModelProto.FromString(Path(model_file).read_bytes())
     if request.param != "bpe":
-        # The same pieces with made-up scores, which are exact in single precision and often tie.
-        model.trainer_spec.model_type = TrainerSpec.UNIGRAM
-        for number, entry in enumerate(model.pieces):
-            entry.score = -1 - number * 7919 % 23 / 2
+        make_unigram(model)
     if request.param == "unigram without bytes":
         model.trainer_spec.byte_fallback = False
         del model.pieces[3:259]
@@ -99,11 +118,24 @@ def test_an_empty_table(spark, model_file):
     assert decode_pieces(encode_pieces(documents(spark, []), model_file), model_file).collect() == []
 
 
-def test_a_model_with_user_defined_pieces_is_refused(spark, model_file, tmp_path):
+def test_user_defined_pieces_take_part_in_no_merge(model_file):
+    ours, theirs = encode_with_markers(ModelProto.FromString(Path(model_file).read_bytes()))
+    assert ours == theirs
+
+
+def test_unigram_paths_through_user_defined_pieces_score_as_well_as_those_of_sentencepiece(model_file):
+    model = ModelProto.FromString(Path(model_file).read_bytes())
+    make_unigram(model)
+    paths = encode_with_markers(model)
+    ours, theirs = ([sum(model.pieces[number].score for number in ids) for ids in side] for side in paths)
+    assert ours == pytest.approx(theirs, abs=1e-5)
+
+
+def test_a_model_with_unused_pieces_is_refused(spark, model_file, tmp_path):
     model = ModelProto.FromString(Path(model_file).read_bytes())
-    model.pieces.add(piece="<mask>", type=ModelProto.SentencePiece.USER_DEFINED)
+    model.pieces.add(piece="<mask>", type=ModelProto.SentencePiece.UNUSED)
     (tmp_path / "model").write_bytes(model.SerializeToString())
-    with pytest.raises(ValueError, match="user-defined"):
+    with pytest.raises(ValueError, match="unused"):
         encode_pieces(documents(spark, []), str(tmp_path / "model"))
 
 
