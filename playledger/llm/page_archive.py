@@ -9,6 +9,7 @@ from playledger.sources.folders import materialize
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
+PAGE_FIELD = "Page-ID"
 
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
@@ -35,7 +36,7 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, cap
     )
     rows = join_lookup(rows, materialize(repeated, "repeated-pages"), "content", "left", spread_by="page_id")
     is_revisit = F.col("original_id").isNotNull() & ~F.col("original_id").eqNullSafe(F.col("page_id"))
-    further = {"Page-ID": F.col("page_id").cast("string"), "WARC-Profile": F.when(is_revisit, REVISIT_PROFILE)}
+    further = {PAGE_FIELD: F.col("page_id").cast("string"), "WARC-Profile": F.when(is_revisit, REVISIT_PROFILE)}
     records = rows.select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         _record_id("page_id").alias("record_id"),
@@ -56,8 +57,8 @@ def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
     Size and digest are measured on the stored payloads. Of a revisit only the header is read; it gets them, and
     the page that it ``refers_to``, from its response, or nulls if that is missing.
     """
-    page_id = F.col("headers")["page-id"].cast("long").alias("page_id")
-    responses = read_warc(spark, folder, ["record_type", "record_id", "headers", "payload"])
+    fields, page_id = {"page_id": PAGE_FIELD}, F.col("page_id").cast("long")
+    responses = read_warc(spark, folder, ["record_type", "record_id", "payload"], fields)
     responses = responses.where("record_type = 'response'").select(
         page_id,
         F.length("payload").cast("long").alias("payload_bytes"),
@@ -66,7 +67,7 @@ def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
         "record_id",
     )
     responses = materialize(responses, "responses").withColumn("payload_digest", _base32(F.col("payload_digest")))
-    revisits = read_warc(spark, folder, ["record_type", "refers_to", "headers"]).where("record_type = 'revisit'")
+    revisits = read_warc(spark, folder, ["record_type", "refers_to"], fields).where("record_type = 'revisit'")
     revisits = materialize(revisits.select(page_id, "record_type", F.col("refers_to").alias("record_id")), "revisits")
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     resolved = join_lookup(revisits, originals, "record_id", "left", spread_by="page_id")

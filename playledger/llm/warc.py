@@ -1,14 +1,16 @@
 """Web archives as a Spark data source, for reading and writing.
 
-Reading packs whole files into partitions of similar size. Predicates on the header columns are pushed down,
-and a record's block is read only if its header passes them and a column of the block is asked for.
+Reading packs whole files into partitions of similar size. A record is read in steps: its own header, the head
+of its HTTP message, and the payload. Predicates on both headers are pushed down, and a step is taken only if
+the record has passed those of the steps before and the query needs it.
 """
 
+import json
 import operator
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -19,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, datasource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from playledger.llm.http_messages import Head, mime_type, payload_text, read_head, read_payload
 from playledger.llm.tasks import ship_library
-from playledger.llm.warc_records import Message, digest, gzip_member, read_records, record_bytes, split_http
+from playledger.llm.warc_records import Record, digest, gzip_member, read_records, record_bytes
 from playledger.sources.folders import full_uri
 
 # The columns that stand for a named field of the record header.
@@ -35,8 +38,12 @@ FIELDS = {
 }
 # What is known before the block is read. ``position`` counts the records of a file from 0.
 HEADER_COLUMNS = {"file": "string", "position": "long", **dict.fromkeys(FIELDS, "string"), "content_length": "long"}
-BLOCK_COLUMNS = {"http_status": "int", "http_headers": "map<string,string>", "payload": "binary"}
-COLUMNS = HEADER_COLUMNS | {"headers": "map<string,string>"} | BLOCK_COLUMNS
+# What is known before the payload is read.
+HTTP_COLUMNS = {"http_status": "int", "mime_type": "string"}
+PAYLOAD_COLUMNS = {"payload": "binary", "text": "string"}
+HEADER_MAPS = dict.fromkeys(["headers", "http_headers"], "map<string,string>")
+COLUMNS = HEADER_COLUMNS | HTTP_COLUMNS | HEADER_MAPS | PAYLOAD_COLUMNS
+USUAL_COLUMNS = tuple(name for name in COLUMNS if name != "text")
 
 PARTITION_BYTES = 128 << 20
 FILE_BYTES = 128 << 20
@@ -57,22 +64,35 @@ _COMPARISONS = {
     datasource.StringContains: operator.contains,
 }
 
+# A predicate as a function of a row, which gives None for SQL's null.
+_Test = Callable[[dict], bool | None]
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS)) -> DataFrame:
+
+def read_warc(
+    spark: SparkSession, path: str, columns: Sequence[str] = USUAL_COLUMNS, fields: Mapping[str, str] | None = None
+) -> DataFrame:
     """One row for each record of an archive, or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
-    Spark does not tell a Python source which columns a query uses, so name them to save reading the blocks.
-    The payload is the body of an HTTP block, and all of any other. A missing field is null, and the keys of
-    the header maps are in lower case. A damaged file fails the job by its name.
+    Spark does not tell a Python source which ``columns`` a query uses, so name them to save reading the blocks.
+    ``fields`` adds columns for further header fields, such as ``{"address": "WARC-IP-Address"}``, and
+    predicates on those are pushed down too.
+
+    The payload is the body of an HTTP block, and all of any other; ``mime_type`` is its type. ``text`` is the
+    payload as ``http_messages.payload_text`` decodes it. A missing field is null, and the keys of the header
+    maps are in lower case. A damaged file fails the job by its name.
 
     Spark keeps only the predicates last pushed into a loaded source. A query that scans the archives twice
     with different predicates must therefore call this twice.
     """
+    fields = dict(fields or {})
+    if taken := sorted(fields.keys() & COLUMNS.keys()):
+        raise ValueError(f"further fields need names of their own, unlike {taken}")
     _register(spark)
-    schema = ", ".join(f"{name} {COLUMNS[name]}" for name in dict.fromkeys(["position", *columns]))
-    reader = spark.read.format("warc").schema(schema).option("parallelism", spark.sparkContext.defaultParallelism)
+    types = {name: COLUMNS[name] for name in ("position", *columns)} | dict.fromkeys(fields, "string")
+    options = {"parallelism": spark.sparkContext.defaultParallelism, "fields": json.dumps(fields)}
+    reader = spark.read.format("warc").schema(_ddl(types)).options(**options)
     # A predicate that always holds makes every query push its own, and not inherit those of the query before.
-    return reader.load(full_uri(spark, path)).where("position >= 0").select(*columns)
+    return reader.load(full_uri(spark, path)).where("position >= 0").select(*columns, *fields)
 
 
 def write_warc(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
@@ -94,26 +114,33 @@ class WarcSource(datasource.DataSource):
         return "warc"
 
     def schema(self) -> str:
-        return ", ".join(f"{name} {data_type}" for name, data_type in COLUMNS.items())
+        return _ddl({name: COLUMNS[name] for name in USUAL_COLUMNS} | dict.fromkeys(self._fields(), "string"))
 
     def reader(self, schema: StructType) -> "WarcReader":
-        return WarcReader(self.options["path"], schema, int(self.options.get("parallelism", 1)))
+        return WarcReader(self.options["path"], schema, int(self.options.get("parallelism", 1)), self._fields())
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
             raise ValueError("archives are only ever added to, never overwritten")
         return WarcWriter(self.options["path"], int(self.options.get("file_bytes", FILE_BYTES)))
 
+    def _fields(self) -> dict[str, str]:
+        return json.loads(self.options.get("fields", "{}"))
+
 
 class WarcReader(datasource.DataSourceReader):
-    def __init__(self, uri: str, schema: StructType, parallelism: int) -> None:
+    def __init__(self, uri: str, schema: StructType, parallelism: int, fields: Mapping[str, str] | None = None) -> None:
         self._uri, self._schema, self._parallelism = uri, to_arrow_schema(schema), parallelism
-        self._tests: list[Callable[[dict], bool | None]] = []
+        self._fields = {column: field.lower() for column, field in {**FIELDS, **(fields or {})}.items()}
+        self._needed = set(schema.names)
+        self._header_tests: list[_Test] = []
+        self._http_tests: list[_Test] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
-        tests = [_header_test(predicate) for predicate in filters]
-        self._tests = [test for test in tests if test]
-        return [predicate for predicate, test in zip(filters, tests) if not test]
+        on_header = [_as_test(predicate, {*HEADER_COLUMNS, *self._fields}) for predicate in filters]
+        on_http = [_as_test(predicate, HTTP_COLUMNS) for predicate in filters]
+        self._header_tests, self._http_tests = list(filter(None, on_header)), list(filter(None, on_http))
+        return [predicate for predicate, *tests in zip(filters, on_header, on_http) if not any(tests)]
 
     def partitions(self) -> list[datasource.InputPartition]:
         """Fill partitions with files from the largest down. They are made smaller if that keeps more cores busy."""
@@ -132,7 +159,7 @@ class WarcReader(datasource.DataSourceReader):
         rows, held = [], 0
         for row in chain.from_iterable(map(self._rows, partition.value)):
             rows.append(row)
-            held += _ROW_BYTES + len(row.get("payload", b""))
+            held += _ROW_BYTES + sum(len(row.get(column) or b"") for column in PAYLOAD_COLUMNS)
             if held >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, self._schema)
                 rows, held = [], 0
@@ -147,21 +174,35 @@ class WarcReader(datasource.DataSourceReader):
         return [info for info in below if info.is_file and re.fullmatch(r"[^._].*\.warc(\.gz)?", info.base_name)]
 
     def _rows(self, path: str) -> Iterator[dict]:
-        needs_block = not BLOCK_COLUMNS.keys().isdisjoint(self._schema.names)
         with fs.FileSystem.from_uri(self._uri)[0].open_input_file(path) as file:
             try:
                 for position, record in enumerate(read_records(file, file.size())):
-                    row = {column: record.headers.get(field.lower()) for column, field in FIELDS.items()}
-                    row.update(file=path, position=position, content_length=record.length, headers=record.headers)
-                    if not all(test(row) for test in self._tests):
-                        continue
-                    if needs_block:
-                        block, is_http = record.read_block(), (row["content_type"] or "").startswith("application/http")
-                        row.update(zip(BLOCK_COLUMNS, split_http(block) if is_http else Message(None, None, block)))
-                    yield row
+                    if row := self._row(path, position, record):
+                        yield row
             except ValueError as error:
                 raise ValueError(f"{path} is not a sound archive: {error}") from error
 
+    def _row(self, path: str, position: int, record: Record) -> dict | None:
+        """Read a record as far as the query needs it; None as soon as it fails a predicate."""
+        row = {column: record.headers.get(field) for column, field in self._fields.items()}
+        row.update(file=path, position=position, content_length=record.length, headers=record.headers)
+        if not all(test(row) for test in self._header_tests):
+            return None
+        if not self._http_tests and self._needed <= row.keys():
+            return row
+        head = Head(None, record.headers)
+        if mime_type(head) == "application/http":
+            head = read_head(record.block)
+            row["http_headers"] = head.headers
+        row.update(http_status=head.status, mime_type=mime_type(head))
+        if not all(test(row) for test in self._http_tests):
+            return None
+        if not self._needed.isdisjoint(PAYLOAD_COLUMNS):
+            row["payload"] = read_payload(head, record.block)
+        if "text" in self._needed:
+            row["text"] = payload_text(head, row["payload"])
+        return row
+
 
 @dataclass
 class _Drafts(datasource.WriterCommitMessage):
@@ -206,12 +247,16 @@ def _register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def _header_test(predicate: datasource.Filter) -> Callable[[dict], bool | None] | None:
-    """A predicate on a header column as a function of a row, which gives None for SQL's null. Others give None."""
+def _ddl(types: Mapping[str, str]) -> str:
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
+
+
+def _as_test(predicate: datasource.Filter, columns: Collection[str]) -> _Test | None:
+    """The test for a predicate on one of ``columns``; None for any other."""
     if isinstance(predicate, datasource.Not):
-        inner = _header_test(predicate.child)
+        inner = _as_test(predicate.child, columns)
         return inner and (lambda row: None if (holds := inner(row)) is None else not holds)
-    if (column := ".".join(predicate.attribute)) not in HEADER_COLUMNS:
+    if (column := ".".join(predicate.attribute)) not in columns:
         return None
     match predicate:
         case datasource.IsNull():

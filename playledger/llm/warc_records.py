@@ -7,11 +7,9 @@ length in the customary ``sl`` extra field, as those written here do; it is then
 import base64
 import hashlib
 import io
-import re
 import struct
 import zlib
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO, NamedTuple
 
 GZIP_MAGIC = b"\x1f\x8b"
@@ -26,18 +24,28 @@ _HEADER_BUFFER = 1 << 10
 _DEFLATED_AT_ONCE = 1 << 13
 
 
+class Block:
+    """The block of a record. It is read only as far as it is asked for, and only until the next record is."""
+
+    def __init__(self, stream: BinaryIO, length: int) -> None:
+        self._stream, self._left = stream, length
+
+    def read(self) -> bytes:
+        return self._used(self._stream.read(self._left))
+
+    def readline(self) -> bytes:
+        return self._used(self._stream.readline(self._left))
+
+    def _used(self, content: bytes) -> bytes:
+        self._left -= len(content)
+        return content
+
+
 class Record(NamedTuple):
     # By lower-case name. The values of a repeated field are joined by commas.
     headers: dict[str, str]
     length: int
-    # Reads the block. It may be called once, before the next record is asked for.
-    read_block: Callable[[], bytes]
-
-
-class Message(NamedTuple):
-    status: int | None
-    headers: dict[str, str] | None
-    payload: bytes
+    block: Block
 
 
 def read_records(file: BinaryIO, size: int) -> Iterator[Record]:
@@ -48,27 +56,16 @@ def read_records(file: BinaryIO, size: int) -> Iterator[Record]:
     while line := stream.readline(LONGEST_HEADER):
         if not line.strip():
             continue
-        headers = _read_fields(stream)
+        headers = read_fields(stream)
         if not line.startswith(b"WARC/") or not headers.get("content-length", "").isdecimal():
             raise ValueError(f"no record with a length begins at {line[:40]!r}")
         length = int(headers["content-length"])
         end = stream.tell() + length + len(_RECORD_END)
-        yield Record(headers, length, partial(stream.read, length))
+        yield Record(headers, length, Block(stream, length))
         if stream.seek(end) < end or (stream.raw is file and end > size):
             raise ValueError("the last record is cut short")
 
 
-def split_http(block: bytes) -> Message:
-    """The parts of an HTTP message. A body sent in chunks is put together again."""
-    stream = io.BytesIO(block)
-    status = re.match(rb"HTTP/\S+ +(\d{3})", stream.readline())
-    headers = _read_fields(stream)
-    body = stream.read()
-    if "chunked" in headers.get("transfer-encoding", "").lower():
-        body = _join_chunks(body)
-    return Message(status and int(status[1]), headers, body)
-
-
 def digest(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
@@ -85,7 +82,7 @@ def gzip_member(content: bytes, level: int) -> bytes:
     return _MEMBER_OPENING + sizes + deflated + _TWO_SIZES.pack(zlib.crc32(content), len(content))
 
 
-def _read_fields(stream: BinaryIO) -> dict[str, str]:
+def read_fields(stream: BinaryIO | Block) -> dict[str, str]:
     """Lines of ``name: value`` up to a blank one. A line that begins with white space continues the last."""
     fields, name = {}, None
     while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):
@@ -98,17 +95,6 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     return fields
 
 
-def _join_chunks(body: bytes) -> bytes:
-    """A body that is not really in chunks stays as it is; crawlers often store it joined under the old header."""
-    stream, chunks = io.BytesIO(body), []
-    while size := re.fullmatch(rb"([0-9a-fA-F]{1,8})(;.*)?\s+", stream.readline()):
-        if not (length := int(size[1], 16)):
-            return b"".join(chunks)
-        chunks.append(stream.read(length))
-        stream.readline()
-    return body
-
-
 class _Inflated(io.RawIOBase):
     """The content of a series of gzip members. It seeks only forwards, and leaps where a member states its length."""
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from playledger.llm.page_archive import archive_inventory, archive_pages
 from playledger.llm.queries import archived_pages, read_table
 from playledger.llm.warc import WarcReader, read_warc, write_warc
-from playledger.llm.warc_records import gzip_member, read_records, record_bytes, split_http
+from playledger.llm.warc_records import gzip_member, read_records, record_bytes
 from tests.llm.corpus import prose, with_clashing_columns
 
 # Records as another tool might write them; the site and its content are made up.
@@ -33,7 +33,7 @@ LAYOUTS = {
 
 def blocks(archive, wanted):
     records = read_records(io.BytesIO(archive), len(archive))
-    return [record.read_block() for number, record in enumerate(records) if number in wanted]
+    return [record.block.read() for number, record in enumerate(records) if number in wanted]
 
 
 def plain_inventory(pages, min_revisit_bytes=0):
@@ -77,8 +77,28 @@ def test_a_skipped_block_is_not_inflated():
         blocks(archive, [0, 1])
 
 
-def test_a_body_that_only_claims_to_be_chunked_is_kept():
-    assert split_http(b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n<p>\r\n").payload == b"<p>\r\n"
+def test_a_payload_is_not_inflated_if_its_http_head_fails_a_predicate(spark, tmp_path):
+    def response(status, mime_type, body):
+        head = f"HTTP/1.1 {status} -\r\nContent-Type: {mime_type}\r\n\r\n"
+        return gzip_member(record_bytes([("Content-Type", "application/http")], head.encode() + body), 1)
+
+    # The ends of the two unwanted payloads are overwritten on purpose.
+    unwanted = [response(*head, prose(0, 50_000).encode()) for head in ((404, "text/html"), (200, "image/png"))]
+    wanted = response(200, "Text/HTML; charset=latin-1", b"caf\xe9")
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(member[:-5000] + bytes(5000) for member in unwanted) + wanted)
+    records = read_warc(spark, str(tmp_path), ["http_status", "mime_type", "text"])
+    assert records.where("http_status = 200 and mime_type = 'text/html'").collect() == [(200, "text/html", "café")]
+    assert read_warc(spark, str(tmp_path), ["http_status"]).collect() == [(404,), (200,), (200,)]
+    with pytest.raises(Exception, match="not a sound archive"):
+        records.collect()
+
+
+def test_predicates_on_further_fields_are_pushed_down(spark, foreign_folder):
+    noted = read_warc(spark, str(foreign_folder), ["record_type"], {"note": "NOTE"}).where("note like 'folded%'")
+    assert "Filter " not in noted._jdf.queryExecution().executedPlan().toString()
+    assert noted.collect() == 2 * [("warcinfo", "folded line, again")]
+    with pytest.raises(ValueError, match="payload"):
+        read_warc(spark, str(foreign_folder), fields={"payload": "Note"})
 
 
 def test_foreign_archives(spark, foreign_folder):
@@ -95,6 +115,8 @@ def test_foreign_archives(spark, foreign_folder):
         ("target_uri not like '%.com/%'", [2]),
         ("not target_uri <=> 'http://example.com/a' and refers_to is null", [0, 2]),
         ("target_uri like 'http%' and http_status = 404", [1]),
+        ("not http_status <=> 404 and mime_type is null", [0, 2]),
+        ("http_status not in (200, 301)", [1]),
     ],
 )
 def test_predicates(spark, foreign_folder, condition, positions):
@@ -113,8 +135,9 @@ def test_partitions_hold_every_file_once_and_only_header_predicates_are_taken(fo
     for parallelism, sizes in ((1, [2]), (8, [1, 1])):
         reader = WarcReader(foreign_folder.as_uri(), StructType(), parallelism)
         assert [len(partition.value) for partition in reader.partitions()] == sizes
-    on_block = datasource.Not(datasource.EqualTo(("http_status",), 200))
-    assert reader.pushFilters([datasource.EqualTo(("record_type",), "response"), on_block]) == [on_block]
+    on_headers = [datasource.EqualTo(("record_type",), "response"), datasource.EqualTo(("http_status",), 200)]
+    on_payload = datasource.Not(datasource.EqualTo(("text",), ""))
+    assert reader.pushFilters([*on_headers, on_payload]) == [on_payload]
 
 
 def test_files_roll_over_and_are_plain_gzip(spark, tmp_path):
