@@ -26,6 +26,11 @@ def new_file(uri: str) -> Iterator[pa.NativeFile]:
     files.move(draft, path)
 
 
+def exists(uri: str) -> bool:
+    files, path = fs.FileSystem.from_uri(uri)
+    return files.get_file_info(path).type != fs.FileType.NotFound
+
+
 def holds_files(uri: str) -> bool:
     files, path = fs.FileSystem.from_uri(uri)
     return bool(files.get_file_info(fs.FileSelector(path, allow_not_found=True)))

@@ -8,6 +8,7 @@ import pytest
 import regex
 
 from playledger.llm.language import LanguageSettings, count_grams, fit_languages, identify_languages, keep_identified
+from playledger.llm.model_files import load_language_model, load_toxicity_model, save_model
 from playledger.llm.queries import document_languages, read_table
 from playledger.llm.training import fit_by_mixing, sample_by_label, text_draw
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -65,6 +66,18 @@ def test_only_confident_wanted_rows_stay(spark, model):
     assert [row.doc_id for row in keep_identified(docs, model, 0, ["bb"]).collect()] == [1]
 
 
+def test_a_stored_model_predicts_the_same(spark, model, tmp_path):
+    path, texts = str(tmp_path / "my models" / "languages.npz"), pa.array([text for _, text, _ in labelled(50)])
+    save_model(spark, model, path)
+    loaded = load_language_model(spark, path)
+    assert (loaded.settings, loaded.languages) == (model.settings, model.languages)
+    assert loaded.predict(texts) == model.predict(texts)
+    with pytest.raises(FileExistsError):
+        save_model(spark, model, path)
+    with pytest.raises(ValueError, match="holds no ToxicityModel"):
+        load_toxicity_model(spark, path)
+
+
 def test_scores_are_calibrated_on_noisy_labels(spark):
     rows = list(labelled(5000, wrong_share=0.25))
     noisy = fit_languages(documents(spark, rows[:4200]))

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from playledger.llm.model_files import load_toxicity_model, save_model
 from playledger.llm.queries import read_table, toxicity_scores
 from playledger.llm.toxicity import ToxicitySettings, fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -68,6 +69,13 @@ def test_odd_rows(spark, model):
     assert {doc_id for doc_id, score in found if score >= 0.5} == {None, 51}
 
 
+def test_a_stored_model_scores_the_same(spark, model, tmp_path):
+    path, docs = str(tmp_path / "toxicity.npz"), documents(spark, [row[:2] for row in ROWS[2000:]])
+    save_model(spark, model, path)
+    loaded = load_toxicity_model(spark, path)
+    assert sorted(score_toxicity(docs, loaded).collect()) == sorted(score_toxicity(docs, model).collect())
+
+
 def test_without_labels_or_with_one_class(spark):
     docs = documents(spark, [(1, "calm words"), (2, "more calm words")])
     ignorant = fit_toxicity(documents(spark, []), spark.createDataFrame([], LABELS))
