@@ -1,10 +1,12 @@
 """From raw documents to token ids: identify, deduplicate, redact, mix and encode.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but the
-last return the columns that they were given. Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
+last return the columns that they were given. Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``,
+and add ``--work-dir`` to be able to resume a run that was stopped.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from playledger.llm.pieces import encode_pieces
 from playledger.llm.queries import PIECE_MODEL, RECIPE, read_table
 from playledger.llm.secret_scan import redact_secrets
 from playledger.llm.simhash import drop_near_duplicates
+from playledger.llm.stages import stored_stage
 from playledger.session import build_session
 from playledger.sources.folders import Passes
 
@@ -62,9 +65,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but every result stays in ``work_dir``, and a stage that has finished on its input is skipped."""
+    docs = read_table(spark, sf_dir)
+    for name, stage in STAGES:
+        docs = stored_stage(docs, partial(stage, spark, sf_dir=sf_dir), f"{work_dir}/{name}")
+    return docs
+
+
+def main() -> None:
     parser = argparse.ArgumentParser(description="Prepare documents for training.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output_dir", help="a new folder for the encoded mix")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
+    parser.add_argument("--work-dir", help="a folder that keeps each stage's result, for a later run to go on from")
+    given = parser.parse_args()
+    spark = build_session()
+    mix = resume(spark, given.data_dir, given.work_dir) if given.work_dir else run(spark, given.data_dir)
+    mix.write.parquet(given.output_dir)
+
+
+if __name__ == "__main__":
+    main()
