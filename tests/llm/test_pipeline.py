@@ -3,6 +3,7 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from playledger.llm.memo import tokenizer_file
@@ -46,6 +47,31 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert Counter(decoded) == Counter(row[:2] for row in mixed)
 
 
+def test_a_stopped_run_goes_on_and_a_changed_corpus_starts_over(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def keep_texts(spark, docs, sf_dir):
+        calls.append("keep")
+        return docs.where("text is not null")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("fail")
+        return docs.select("doc_id") if calls.count("fail") > 1 else docs.selectExpr("int(raise_error('stopped')) x")
+
+    def resumed():
+        return sorted(row.doc_id for row in corpus_pipeline.resume(spark, data_dir, str(tmp_path / "work")).collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("keep", keep_texts), ("fail", fail_once)])
+    data_dir = write_documents(tmp_path, [(1, "one"), (2, None)])
+    with pytest.raises(Exception, match="stopped"):
+        resumed()
+    assert resumed() == resumed() == [1] and calls == ["keep", "fail", "fail"]
+    write_documents(tmp_path, [(1, None), (2, "two")])
+    assert resumed() == [2] and calls[3:] == ["keep", "fail"]
+    write_documents(tmp_path, [])
+    assert resumed() == []
+
+
 def test_an_empty_corpus(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_documents(tmp_path, []))
     assert result.columns == ["doc_id", "ids", "n_tokens", "round_trip"] and result.collect() == []
