@@ -71,6 +71,21 @@ def join_lookup(
     return joined.drop("_lookup_key", "_lane", "_lookup_lane")
 
 
+def narrow_lookup(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Leave out the rows of a large ``lookup`` that none of a few ``rows`` can match, without a shuffle.
+
+    A join of the two then shuffles an amount that follows ``rows``, which should be stored or cached. If their
+    keys are beyond the broadcast limit, or the lookup is within it, the lookup stays whole.
+    """
+    if fits_broadcast(lookup):
+        return lookup
+    if rows.is_cached:
+        # Only a filled cache knows its real size.
+        rows.count()
+    keys = rows.select(key)
+    return lookup.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else lookup
+
+
 def join_intervals(
     events: DataFrame, intervals: DataFrame, key: str, time: str, horizon: tuple[date, date], how: str = "inner"
 ) -> DataFrame:

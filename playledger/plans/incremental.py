@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.joins import narrow_lookup
 from playledger.operators.sizing import compute_once
 from playledger.plans.studio import Studio
 from playledger.sources.changelog import ChangeLog, month_part, parts_of
@@ -60,7 +61,8 @@ class SessionStore:
         new = clean_sessions(load)
         if batch_id > 0:
             new = new.join(new_ids, "session_id", "left_semi")
-        enriched = facts.enrich_sessions(new, studio.players, studio.settings, deliveries=load)
+        players = narrow_lookup(studio.players.select("player_id", "registered_at"), load, "player_id")
+        enriched = facts.enrich_sessions(new, players, studio.settings, deliveries=load)
         rows = facts.session_facts(enriched, studio.releases, studio.settings)
         added = self._facts.write(batch_id, rows.withColumn("is_added", F.lit(batch_id > 0)))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playledger.analyses.visits import VISIT_GAP_SECONDS, merge_visits, single_session_visits, summarize_visits
 from playledger.functions.dates import add_seconds
 from playledger.functions.numbers import ratio
-from playledger.operators.joins import union_all
+from playledger.operators.joins import narrow_lookup, union_all
 from playledger.settings import Settings
 from playledger.sources.changelog import ChangeLog, month_part, parts_of
 from playledger.sources.feeds import read_feed
@@ -48,6 +48,7 @@ class SessionFactsStream(StreamJob):
         players = cleaning.clean_players(read_feed(self.spark, self.static_dir, "raw_players"))
         releases = cleaning.clean_releases(read_feed(self.spark, self.static_dir, "raw_releases"))
         with cached(winners_of(batch)) as winners:
+            players = narrow_lookup(players.select("player_id", "registered_at"), winners, "player_id")
             rows = facts.session_facts(facts.enrich_sessions(winners, players, self.settings), releases, self.settings)
             # A winner without a known player has no row of its own, but still removes the one it displaces.
             self.table.write(batch_id, rows, deletes=replaced_by(winners))

@@ -5,7 +5,8 @@ import pytest
 from playledger.plans.incremental import SessionStore
 from playledger.plans.studio import Studio
 from playledger.sources.changelog import ChangeLog
-from tests.builders import on, values
+from playledger.warehouse import facts
+from tests.builders import on, values, write_feeds
 from tests.comparing import plan_of
 
 
@@ -34,6 +35,21 @@ def test_late_rows_land_in_their_month_and_dropped_ids_stay_dropped(studio, tmp_
     assert values(store.summary()) == [("T1", on("2025-09-01"), 0, 1, 1, 0), ("T1", on("2026-01-01"), 1, 1, 1, 20)]
 
 
+def test_a_small_load_meets_only_its_own_players(spark, tmp_path, monkeypatch):
+    spark, sessions = spark.newSession(), [{"player_id": player} for player in ("P7", "P7", "erased", None)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 2000)
+    studio = Studio.from_parquet(spark, write_feeds(tmp_path / "feeds", players=[{}] * 20_000, play_sessions=sessions))
+    store, enrich, met = SessionStore(studio, str(tmp_path / "store")), facts.enrich_sessions, []
+
+    def recording(sessions, players, *arguments, **options):
+        met.extend(values(players, "player_id"))
+        return enrich(sessions, players, *arguments, **options)
+
+    monkeypatch.setattr(facts, "enrich_sessions", recording)
+    store.merge(studio.raw("raw_play_sessions"))
+    assert met == ["P7"] and values(store.facts(), "session_id") == ["S1", "S2"]
+
+
 def test_a_stopped_merge_is_invisible_and_can_be_run_again(studio, tmp_path, monkeypatch):
     built = studio(players=[{}], play_sessions=[{}, {}])
     store, write = SessionStore(built, str(tmp_path)), ChangeLog.write

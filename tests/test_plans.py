@@ -1,16 +1,20 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from datetime import date
 
 import pytest
 
 from playledger.catalog import QUERIES
+from playledger.operators.joins import join_band, narrow_lookup
+from playledger.operators.sizing import estimated_bytes
 from playledger.plans.build import CONTROL_COLUMNS
 from playledger.plans.studio import Studio
 from playledger.quality.checks import run_checks
 from playledger.quality.declared import FEED_CHECKS
 from playledger.quality.suites import feeds_as_checked
 from playledger.sources.feeds import FEEDS
+from playledger.streaming.job import cached
 from playledger.warehouse.queries import transaction_facts
 from tests.comparing import UNSCALABLE, plan_of
 
@@ -76,6 +80,25 @@ def test_sessions_that_are_used_twice_are_cleaned_once(spark_at_scale, awkward_d
     assert len({file.rpartition("/")[0] for file in files if "enriched_sessions" in file}) == 1
 
 
+@pytest.mark.parametrize(("days", "strategy", "pairs"), [(10, "BroadcastHashJoin", 20), (150, "SortMergeJoin", 300)])
+def test_bands_are_sized_by_the_weeks_that_they_touch(spark, days, strategy, pairs):
+    spark, day = spark.newSession(), "timestampadd(day, {}, timestamp_ntz '2026-01-01 00:00:00') as {}"
+    anchors = spark.range(100).selectExpr("id as key", day.format(180, "released"))
+    events = spark.range(365).selectExpr("id div 365 as key", day.format("int(id)", "at"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 10 * estimated_bytes(anchors))
+    joined = join_band(events, anchors, "key", "at", "released", days, (date(2026, 1, 1), date(2026, 12, 31)))
+    assert strategy in plan_of(joined) and joined.count() == pairs
+
+
+@pytest.mark.parametrize(("batch_rows", "lookup_rows"), [(30, 15), (5000, 10_000)])
+def test_a_large_lookup_is_narrowed_only_to_keys_that_fit_a_broadcast(spark, batch_rows, lookup_rows):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 10_000)
+    with cached(spark.range(10**5).where(f"id < {batch_rows}").selectExpr("id div 2 as id")) as batch:
+        narrowed = narrow_lookup(spark.range(10_000), batch, "id")
+        assert "hashpartitioning" not in plan_of(narrowed) and narrowed.count() == lookup_rows
+
+
 def test_standings_go_back_to_the_scores_only_for_the_flagged_ones(spark_at_scale, awkward_dir):
     scans = scanned_columns(Studio.from_parquet(spark_at_scale, awkward_dir).leaderboard_standings)
     assert sum("flagged_for_cheating" in scan for scan in scans) == 1

@@ -149,6 +149,14 @@ def test_a_winning_delivery_of_an_unknown_player_removes_the_fact(deliver):
     assert deliver("session_facts", play_sessions=[{"player_id": "erased", "_loaded_at": "2026-01-11"}]).isEmpty()
 
 
+def test_a_batch_finds_its_players_among_too_many_to_broadcast(spark, tmp_path):
+    spark, sessions = spark.newSession(), [{"player_id": player} for player in ("P7", "P7", "P4000", "erased", None)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 2000)
+    land(tmp_path / "landing", players=[{}] * 20_000, releases=[], play_sessions=sessions)
+    stored = STREAMS["session_facts"](spark, str(tmp_path / "landing"), str(tmp_path / "job")).catch_up(partitions=2)
+    assert values(stored, "session_id", "player_id") == [("S1", "P7"), ("S2", "P7"), ("S3", "P4000")]
+
+
 def test_a_stream_leaves_the_session_as_it_found_it(spark, deliver):
     before = spark.conf.getAll
     assert values(deliver("daily_revenue", transactions=[{}, {}]), "transactions", "paying_players") == [(2, 1)]
