@@ -244,6 +244,8 @@ class WarcWriter(datasource.DataSourceArrowWriter):
 def _register(spark: SparkSession) -> None:
     ship_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark looks for a Python source in the thread's active session, which a new thread does not have.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcSource)
 
 
