@@ -53,6 +53,13 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file from the driver."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(content)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
     context = spark.sparkContext
