@@ -1,5 +1,6 @@
 """Ordered computations per key that never put a whole key into one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -9,9 +10,11 @@ from playledger.functions.columns import ColumnOrName
 from playledger.functions.numbers import or_zero
 from playledger.operators.blocks import sample_cuts, with_value_block
 from playledger.operators.joins import join_null_safe
-from playledger.operators.sizing import is_small
+from playledger.operators.sizing import is_small, shuffle_partitions
 from playledger.operators.skew import hot_keys
 
+_HEATS_MERGED = 256
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key in ``order``.
@@ -25,6 +28,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return numbered.where("_position = 1").drop("_key_hash", "_position")
 
 
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """The first ``count`` rows of each key in ``order``, which must tell them apart, with their ``rank`` from 1.
+
+    Spark applies only small limits before a shuffle. So the rows of a key compete in heats on all
+    partitions, and the winners of ``_HEATS_MERGED`` heats at a time meet again, until one heat is left.
+    """
+    heats, spread = shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns)
+    while heats > 1:
+        place = F.row_number().over(Window.partitionBy(*keys, F.pmod(spread, F.lit(heats))).orderBy(*order))
+        rows = rows.withColumn("rank", place).where(F.col("rank") <= count)
+        heats = math.ceil(heats / _HEATS_MERGED)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
 def period_delta(value: str, keys: Sequence[str], period: str) -> Column:
     """``value`` minus its value in the key's previous period; null in the first."""
     return F.col(value) - F.lag(value).over(Window.partitionBy(*keys).orderBy(period))

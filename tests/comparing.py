@@ -14,18 +14,18 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def database(data_dir):
-    """An in-process DuckDB with the feeds of ``data_dir`` as views."""
+def database(data_dir, tables=SCHEMAS):
+    """An in-process DuckDB with the feeds, or other ``tables``, of ``data_dir`` as views."""
     # A join's filter must not reach below a DISTINCT ON, where it would change which row comes first.
     connection = duckdb.connect(config={"disabled_optimizers": "join_filter_pushdown"})
-    for feed in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{feed}.parquet").create_view(feed)
+    for table in tables:
+        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
     return connection
 
 
-def assert_matches_sql(rows, sql, data_dir):
+def assert_matches_sql(rows, sql, data_dir, tables=SCHEMAS):
     """Same columns, types and rows. Only doubles are compared with a tolerance."""
-    with database(data_dir) as connection:
+    with database(data_dir, tables) as connection:
         actual, expected = connection.from_arrow(rows.toArrow()), connection.sql(sql)
         layouts = [list(zip(side.columns, map(str, side.types))) for side in (actual, expected)]
         assert layouts[0] == layouts[1], f"columns {layouts[0]} should be {layouts[1]}"
