@@ -1,4 +1,4 @@
-"""Files that tasks read and write themselves, by URI, on any file system that Arrow supports."""
+"""Files that tasks write themselves, by URI, on any file system that Arrow supports."""
 
 import posixpath
 import uuid
@@ -8,16 +8,13 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyarrow import fs
 
-
-def open_file(uri: str) -> pa.NativeFile:
-    files, path = fs.FileSystem.from_uri(uri)
-    return files.open_input_file(path)
+from playledger.sources.direct import file_system
 
 
 @contextmanager
 def new_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears under its name only once it is complete, so that a task can be run again."""
-    files, path = fs.FileSystem.from_uri(uri)
+    files, path = file_system(uri)
     folder, name = posixpath.split(path)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     files.create_dir(folder)
@@ -27,10 +24,10 @@ def new_file(uri: str) -> Iterator[pa.NativeFile]:
 
 
 def exists(uri: str) -> bool:
-    files, path = fs.FileSystem.from_uri(uri)
+    files, path = file_system(uri)
     return files.get_file_info(path).type != fs.FileType.NotFound
 
 
 def holds_files(uri: str) -> bool:
-    files, path = fs.FileSystem.from_uri(uri)
+    files, path = file_system(uri)
     return bool(files.get_file_info(fs.FileSelector(path, allow_not_found=True)))

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm.arrays import offsets_of, runs, steps, strings
-from playledger.llm.tasks import over_texts, ship_library, text_slices, whole_text
+from playledger.llm.tasks import over_texts, text_slices, whole_text
 from playledger.llm.training import Ftrl, fit_by_mixing, sample_by_label, text_draw
+from playledger.shipping import ship_library
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5

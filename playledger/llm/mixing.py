@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.llm.rows import repeat_rows, row_key
-from playledger.llm.tasks import ship_library
 from playledger.operators.sizing import shuffle_partitions
+from playledger.shipping import ship_library
 from playledger.sources.folders import materialize
 
 MOST_SOURCES = 100_000

@@ -11,10 +11,11 @@ from dataclasses import asdict
 import numpy as np
 from pyspark.sql import SparkSession
 
-from playledger.llm.files import exists, new_file, open_file
+from playledger.llm.files import exists, new_file
 from playledger.llm.language import LanguageModel, LanguageSettings
 from playledger.llm.toxicity import ToxicityModel, ToxicitySettings
 from playledger.llm.training import Ftrl
+from playledger.sources.direct import open_file
 from playledger.sources.folders import full_uri
 
 

@@ -21,7 +21,8 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from playledger.llm.arrays import strings
 from playledger.llm.lattice import PieceLattice
 from playledger.llm.memo import MEMO_BYTES, MEMO_SLICE_BYTES, WordMemo
-from playledger.llm.tasks import ship_library, text_slices, whole_text
+from playledger.llm.tasks import text_slices, whole_text
+from playledger.shipping import ship_library
 
 SPACE_MARK = "\u2581"
 

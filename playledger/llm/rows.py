@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import ColumnOrName
 
-def row_key(*content: str) -> Column:
+
+def row_key(*content: ColumnOrName) -> Column:
     """Identifies a row even where ids are null or repeated. Keys are ordered by ``doc_id``, null last."""
     # This is the type that a stored key is read back with. Any other would make a join shuffle the texts again.
     stored_type = "struct<no_id:boolean, doc_id:long, content:long>"

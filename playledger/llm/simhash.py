@@ -26,9 +26,10 @@ from playledger.functions.columns import ColumnOrName
 from playledger.llm.arrays import ranges, runs, steps, strings
 from playledger.llm.groups import with_group_first
 from playledger.llm.rows import repeat_rows, row_key
-from playledger.llm.tasks import over_texts, ship_library
+from playledger.llm.tasks import over_texts
 from playledger.operators.joins import join_lookup
 from playledger.operators.sizing import shuffle_partitions
+from playledger.shipping import ship_library
 from playledger.sources.folders import materialize
 
 SHINGLE_WORDS = 4

@@ -1,12 +1,7 @@
 """Running array code over texts inside Spark tasks, a bounded slice of text at a time."""
 
-import io
-import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -15,32 +10,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import ColumnOrName
-from playledger.llm.files import new_file
-from playledger.sources.folders import full_uri, scratch_folder
+from playledger.shipping import ship_library
 
 SLICE_BYTES = 1 << 20
 
 # What a row counts for beside its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
-_PACKAGE = Path(__file__).parents[1]
-_shipped_to = WeakSet()
-_shipping = threading.Lock()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library. One that runs from a zip file has been shipped already."""
-    with _shipping:
-        if spark.sparkContext in _shipped_to or not _PACKAGE.is_dir():
-            return
-        content = io.BytesIO()
-        with ZipFile(content, "w", strict_timestamps=False) as archive:
-            for module in _PACKAGE.rglob("*.py"):
-                archive.write(module, module.relative_to(_PACKAGE.parent))
-        uri = full_uri(spark, f"{scratch_folder(spark, 'library')}/playledger-tasks.zip")
-        with new_file(uri) as stream:
-            stream.write(content.getvalue())
-        spark.sparkContext.addPyFile(uri)
-        _shipped_to.add(spark.sparkContext)
 
 
 def whole_text(text: ColumnOrName = "text") -> Column:
@@ -55,6 +30,20 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def rebatched(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``batch_bytes`` of ``text``, however Spark has cut them."""
+    held, size = [], 0
+    for batch in batches:
+        for rows in text_slices(batch["text"], min(batch_bytes, SLICE_BYTES)) if len(batch) else ():
+            held.append(batch[rows])
+            size += held[-1]["text"].nbytes + _ROW_BYTES * len(held[-1])
+            if size >= batch_bytes:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def over_texts(
     kernel: Callable[[pa.Array], pa.Array], text: ColumnOrName, result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:

@@ -28,11 +28,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playledger.llm.arrays import offsets_of
-from playledger.llm.files import holds_files, new_file, open_file
+from playledger.llm.files import holds_files, new_file
 from playledger.llm.memo import MEMO_SLICE_BYTES, WordMemo
 from playledger.llm.simple8b import Packed, block_count, pack, unpack
-from playledger.llm.tasks import ship_library, text_slices, whole_text
+from playledger.llm.tasks import text_slices, whole_text
 from playledger.operators.sizing import shuffle_partitions
+from playledger.shipping import ship_library
+from playledger.sources.direct import open_file
 from playledger.sources.folders import full_uri, materialize
 
 MAGIC = b"S8B1"

@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.arrays import steps
-from playledger.llm.tasks import ship_library, whole_text
+from playledger.llm.tasks import whole_text
 from playledger.llm.training import Ftrl, fit_by_mixing, sample_by_label, text_draw
+from playledger.shipping import ship_library
 
 _BATCH_EXAMPLES = 16
 _TEXTS_AT_ONCE = 512

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.arrays import steps
-from playledger.llm.tasks import ship_library, whole_text
+from playledger.llm.tasks import whole_text
 from playledger.operators.windows import first_per_key
+from playledger.shipping import ship_library
 from playledger.sources.folders import materialize
 
 MOST_LABELS = 256

@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.groups import with_group_first
-from playledger.llm.tasks import ship_library
 from playledger.llm.vector_shards import IndexSettings, link_shards, write_shard
 from playledger.operators.joins import join_lookup
 from playledger.operators.sizing import shuffle_partitions
+from playledger.shipping import ship_library
 from playledger.sources.folders import full_uri, materialize, scratch_folder
 
 MIN_COSINE = 0.95

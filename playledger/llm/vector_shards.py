@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 
 from playledger.llm.arrays import offsets_of, runs, steps
-from playledger.llm.files import new_file, open_file
+from playledger.llm.files import new_file
 from playledger.llm.hnsw import Graph
+from playledger.sources.direct import open_file
 
 # Room for rounding: in a single-precision cosine, and in an angle from a double-precision one.
 _COSINE_ERROR = 1e-5

@@ -22,8 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playledger.llm.http_messages import Head, mime_type, payload_text, read_head, read_payload
-from playledger.llm.tasks import ship_library
 from playledger.llm.warc_records import Record, digest, gzip_member, read_records, record_bytes
+from playledger.shipping import ship_library
+from playledger.sources.direct import file_system
 from playledger.sources.folders import full_uri
 
 # The columns that stand for a named field of the record header.
@@ -167,14 +168,14 @@ class WarcReader(datasource.DataSourceReader):
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
     def _archives(self) -> list[fs.FileInfo]:
-        files, path = fs.FileSystem.from_uri(self._uri)
+        files, path = file_system(self._uri)
         if (single := files.get_file_info(path)).is_file:
             return [single]
         below = files.get_file_info(fs.FileSelector(path, recursive=True))
         return [info for info in below if info.is_file and re.fullmatch(r"[^._].*\.warc(\.gz)?", info.base_name)]
 
     def _rows(self, path: str) -> Iterator[dict]:
-        with fs.FileSystem.from_uri(self._uri)[0].open_input_file(path) as file:
+        with file_system(self._uri)[0].open_input_file(path) as file:
             try:
                 for position, record in enumerate(read_records(file, file.size())):
                     if row := self._row(path, position, record):
@@ -216,7 +217,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         self._uri, self._file_bytes = uri, file_bytes
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Drafts:
-        files, folder = fs.FileSystem.from_uri(self._uri)
+        files, folder = file_system(self._uri)
         members = (gzip_member(_record(row), GZIP_LEVEL) for batch in iterator for row in _each_row(batch))
         names = []
         for first in members:
@@ -230,13 +231,13 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return _Drafts(names)
 
     def commit(self, messages: list[_Drafts]) -> None:
-        files, folder = fs.FileSystem.from_uri(self._uri)
+        files, folder = file_system(self._uri)
         files.create_dir(folder)
         for name in chain.from_iterable(drafts.names for drafts in messages):
             files.move(posixpath.join(folder, f".{name}"), posixpath.join(folder, name))
 
     def abort(self, messages: list[_Drafts | None]) -> None:
-        files, folder = fs.FileSystem.from_uri(self._uri)
+        files, folder = file_system(self._uri)
         for name in chain.from_iterable(drafts.names for drafts in messages if drafts):
             files.delete_file(posixpath.join(folder, f".{name}"))
 
