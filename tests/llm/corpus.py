@@ -33,6 +33,10 @@ def prose(seed, words, syllables=("ka", "lo", "mi", "ne", "sur", "tan", "vo", "x
     return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
 
 
+def ascii_lower(text):
+    return (text or "").encode().lower().decode()
+
+
 def with_clashing_columns(rows):
     return rows.withColumns({name: F.lit(f"my {name}") for name in CLASHING})
 
