@@ -8,10 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from playledger.llm import language, simhash, vector_dedup
+from playledger.llm.collocations import TOP_PHRASES, Mining, top_collocations
 from playledger.llm.mixing import Recipe, resample
 from playledger.llm.model_files import load_language_model, load_toxicity_model, save_model
 from playledger.llm.page_archive import archive_pages
 from playledger.llm.pieces import decode_pieces, encode_pieces
+from playledger.llm.postings import build_index, read_index
+from playledger.llm.quality_rules import Limits, clean_documents, host_of, judge_documents
+from playledger.llm.search import Ranking, search
 from playledger.llm.secret_scan import find_secrets, redact_secrets
 from playledger.llm.sketches import containment_in, fingerprint, merge_sketches
 from playledger.llm.token_files import write_token_files
@@ -100,6 +104,30 @@ def _pack_tokens(spark: SparkSession, given: Namespace) -> None:
     write_token_files(spark.read.parquet(given.source), given.target, given.tokenizer, given.end_id)
 
 
+def _collocations(spark: SparkSession, given: Namespace) -> None:
+    """List the phrases of each language whose words belong together most strongly."""
+    mining = Mining(given.max_words, given.min_count)
+    top_collocations(spark.read.parquet(given.source), given.count, mining).write.parquet(given.target)
+
+
+def _quality(spark: SparkSession, given: Namespace) -> None:
+    """Judge the documents by the quality rules, or keep those that pass, without their host's frequent lines."""
+    docs, apply = spark.read.parquet(given.source), clean_documents if given.clean else judge_documents
+    host = host_of(given.url_column) if given.url_column else "source"
+    apply(docs, Limits(max_documents=given.max_documents), host).write.parquet(given.target)
+
+
+def _index(spark: SparkSession, given: Namespace) -> None:
+    """Store an index of the documents' terms in a folder, as its next version."""
+    build_index(spark.read.parquet(given.source), given.target)
+
+
+def _search(spark: SparkSession, given: Namespace) -> None:
+    """Rank the documents of a stored index for each row of item_id and text."""
+    found = search(read_index(spark, given.index), spark.read.parquet(given.source), Ranking(given.results))
+    found.write.parquet(given.target)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("python -m playledger.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -145,4 +173,20 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("pieces", _pieces, model=needed("a SentencePiece model"), decode=switch)
     command("pack-tokens", _pack_tokens, tokenizer=needed("a tokenizer's JSON file"), end_id=needed("ends a text", int))
+    command(
+        "collocations",
+        _collocations,
+        count=usually(TOP_PHRASES),
+        max_words=usually(Mining.max_words),
+        min_count=usually(Mining.min_count),
+    )
+    command(
+        "quality",
+        _quality,
+        clean=switch,
+        max_documents=usually(Limits.max_documents),
+        url_column={"help": "where hosts come from; default: the source is the host"},
+    )
+    command("index", _index)
+    command("search", _search, index=needed("a folder from index"), results=usually(Ranking.results))
     return parser

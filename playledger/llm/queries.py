@@ -1,13 +1,17 @@
-"""The corpus operators applied to whole tables in a folder: ``documents``, ``embeddings``, ``pages``, ``labels``."""
+"""The corpus operators applied to the whole tables of a folder, such as ``documents.parquet``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.llm.collocations import top_collocations
 from playledger.llm.language import fit_languages, identify_languages
 from playledger.llm.memo import tokenizer_file
 from playledger.llm.mixing import Recipe, mix_sources, weights_in_turn
 from playledger.llm.page_archive import archive_inventory, archive_pages
 from playledger.llm.pieces import encode_pieces
+from playledger.llm.postings import build_index
+from playledger.llm.quality_rules import judge_documents
+from playledger.llm.search import search
 from playledger.llm.secret_scan import BASE_RULES, find_secrets
 from playledger.llm.simhash import simhash_groups
 from playledger.llm.token_files import read_token_files, write_token_files
@@ -97,5 +101,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir), RECIPE).taken()
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most strongly."""
+    return top_collocations(read_table(spark, data_dir))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures, how many lines it loses as too frequent in its source, and whether it is kept."""
+    return judge_documents(read_table(spark, data_dir)).selectExpr(
+        "* except (removed_lines, n_words_left)", "bigint(size(removed_lines)) as n_lines_removed", "n_words_left"
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, which is where it would have leaked into the corpus."""
+    return search(build_index(read_table(spark, data_dir)), read_table(spark, data_dir, "benchmark"))
+
+
 def _is_in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
