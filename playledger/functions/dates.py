@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playledger.functions.columns import ColumnOrName, column
 
 GRAINS = ("day", "week", "month", "quarter", "year")
+_MOST_DAYS = dict(zip(GRAINS, (1, 7, 31, 92, 366)))
 
 HOUR = 3_600
 DAY = 24 * HOUR
@@ -34,6 +35,10 @@ def period_start(time: ColumnOrName, grain: str) -> Column:
     return day_of(time) if grain == "day" else F.trunc(day_of(time), grain)
 
 
+def next_period_start(time: ColumnOrName, grain: str) -> Column:
+    return period_start(F.date_add(period_start(time, grain), _MOST_DAYS[grain]), grain)
+
+
 def month_of(time: ColumnOrName) -> Column:
     return period_start(time, "month")
 

@@ -29,3 +29,7 @@ def normalize_email(email: ColumnOrName) -> Column:
 def legacy_sku_id(sku_id: ColumnOrName) -> Column:
     """The id that an item had before the catalogue migration: ``SK-7`` for ``SKU7``."""
     return F.replace(sku_id, F.lit("SKU"), F.lit("SK-"))
+
+
+def sql_literal(value: str | int) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" if isinstance(value, str) else str(value)

@@ -4,11 +4,15 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import closing, contextmanager
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 PUBLISHED_MARKER = "_PUBLISHED"
 NOTE_FILE = "_NOTE.json"
@@ -20,10 +24,19 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def without_wildcards(path: str) -> str:
+    """A glob pattern that matches just ``path``."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def path_of(uri: str) -> str:
+    """What to give a Spark reader for a file that Spark has listed."""
+    return without_wildcards(unquote(uri))
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str) -> list:
     """The Hadoop paths below ``folder`` that match a glob pattern."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    files, location = _locate(spark, f"{literal_folder}/{pattern}")
+    files, location = _locate(spark, f"{without_wildcards(folder)}/{pattern}")
     return [status.getPath() for status in files.globStatus(location) or ()]
 
 
@@ -32,13 +45,18 @@ def names_below(spark: SparkSession, folder: str, pattern: str) -> set[str]:
     return {path.getName() for path in _matches(spark, folder, pattern)}
 
 
-def first_file(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
-    """The name, size and time of one file at or below ``path``, which change when that is written anew."""
-    files, location = _locate(spark, path)
-    if not files.exists(location) or not (listing := files.listFiles(location, True)).hasNext():
-        return None
-    status = listing.next()
-    return status.getPath().toString(), status.getLen(), status.getModificationTime()
+def list_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """The URI of each ``file`` that Spark would read at ``path``, its ``size`` and when it was ``modified``."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=recursive)
+    return files.selectExpr("_metadata.file_path as file", "length as size", "unix_micros(modificationTime) as modified")
+
+
+def read_tail(spark: SparkSession, uri: str, count: int) -> bytes:
+    """The last ``count`` bytes of a file, or all of a shorter one."""
+    files, location = _locate(spark, unquote(uri))
+    with closing(files.open(location)) as stream:
+        stream.seek(max(0, files.getFileStatus(location).getLen() - count))
+        return bytes(stream.readAllBytes())
 
 
 def full_path(spark: SparkSession, path: str) -> str:
@@ -92,6 +110,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def local_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A few rows from the driver, as a table whose size Spark knows and whose scan needs no Python."""
+    schema = StructType.fromDDL(columns)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 class Passes:
     """Stores the successive results of an iteration, each computed from the last, and keeps only the newest."""
 
@@ -129,30 +154,44 @@ class Versions:
     def published(self) -> list[Version]:
         """The published versions, oldest first."""
         names = [marker.getParent().getName() for marker in _matches(self.spark, self.path, f"*/{PUBLISHED_MARKER}")]
-        return sorted(Version(int(name.split(".")[0]), name.split(".")[1], f"{self.path}/{name}") for name in names)
+        return sorted(map(self.named, names))
 
     def latest(self) -> Version | None:
         return max(self.published(), default=None)
 
+    def named(self, name: str) -> Version:
+        """The version whose subfolder has this name."""
+        number, label, _ = name.split(".")
+        return Version(int(number), label, f"{self.path}/{name}")
+
     @contextmanager
-    def publishing(self, label: str, note: Any = None) -> Iterator[Version]:
-        """Yield a new version to write into; publish it, with any ``note``, on success and discard it on failure."""
+    def drafting(self, label: str) -> Iterator[Version]:
+        """Yield a new version to write into, and discard it on failure. It stays invisible until ``publish``."""
         if not re.fullmatch(r"[\w-]+", label, re.ASCII):
             raise ValueError(f"a label holds only letters, digits, _ and -, unlike {label!r}")
         latest = self.latest()
-        number = latest.number + 1 if latest else 0
-        version = Version(number, label, f"{self.path}/{number:08d}.{label}.{uuid.uuid4().hex[:12]}")
-        files, marker = _locate(self.spark, f"{version.path}/{PUBLISHED_MARKER}")
+        version = self.named(f"{latest.number + 1 if latest else 0:08d}.{label}.{uuid.uuid4().hex[:12]}")
+        self._written_here.append(version)
         try:
             yield version
         except Exception:
-            files.delete(marker.getParent(), True)
+            self.discard(version)
             raise
+
+    @contextmanager
+    def publishing(self, label: str, note: Any = None) -> Iterator[Version]:
+        """Yield a new version to write into; publish it, with any ``note``, on success and discard it on failure."""
+        with self.drafting(label) as version:
+            yield version
         if note is not None:
-            with closing(files.create(_locate(self.spark, f"{version.path}/{NOTE_FILE}")[1], False)) as stream:
-                stream.write(json.dumps(note).encode())
-        files.create(marker, False).close()
-        self._written_here.append(version)
+            self.annotate(version, note)
+        self.publish(version)
+
+    def annotate(self, version: Version, note: Any) -> None:
+        write_file(self.spark, f"{version.path}/{NOTE_FILE}", json.dumps(note).encode())
+
+    def publish(self, version: Version) -> None:
+        write_file(self.spark, f"{version.path}/{PUBLISHED_MARKER}", b"")
 
     def note(self, version: Version) -> Any:
         """The small JSON value that a version was published with, or None."""
@@ -165,6 +204,10 @@ class Versions:
     def discard_own(self, below: int, keep: Collection[Version] = ()) -> None:
         """Remove the versions numbered below ``below`` that this very object wrote, except those to ``keep``."""
         for version in [version for version in self._written_here if version.number < below and version not in keep]:
-            files, location = _locate(self.spark, version.path)
-            files.delete(location, True)
-            self._written_here.remove(version)
+            self.discard(version)
+
+    def discard(self, version: Version) -> None:
+        """Remove a version that this very object wrote. Any other is refused."""
+        self._written_here.remove(version)
+        files, location = _locate(self.spark, version.path)
+        files.delete(location, True)
