@@ -1,12 +1,14 @@
 """The raw feeds, their declared schemas, and the step that brings every delivery onto them."""
 
 import re
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType, StructType, TimestampType
 
-from playledger.sources.folders import first_file
+from playledger.sources.conversions import lossless
+from playledger.sources.folders import list_files
+from playledger.sources.footers import by_layout, read_alike, read_footers
 
 # Column names and types of each feed, in file order.
 SCHEMAS = {
@@ -54,11 +56,9 @@ SCHEMAS = {
 # The feeds that make up the warehouse. Earlier player extracts only serve the status history.
 FEEDS = tuple(feed for feed in SCHEMAS if feed != "raw_player_extracts")
 
-_delivered: dict[str, tuple[tuple | None, StructType]] = {}
-
 
 class NonconformingFeed(ValueError):
-    """A delivery lacks columns that its feed declares."""
+    """A delivery cannot be brought onto the columns that its feed declares."""
 
 
 def declared_types(feed: str) -> dict[str, str]:
@@ -68,21 +68,11 @@ def declared_types(feed: str) -> dict[str, str]:
 def conversions(rows: DataFrame, feed: str) -> dict[str, str | None]:
     """For each declared column, SQL that gives its declared type or null where that fails; None if it is missing.
 
-    Columns match by name, in any case. A number must keep its value, and a zoned timestamp is taken in UTC.
+    Columns match by name, in any case. A value must stay the same, and a zoned time is taken in UTC.
     """
     offered = {field.name.lower(): field.dataType for field in rows.schema}
-
-    def conversion(name: str, wanted: str) -> str:
-        cast = f"try_cast({name} as {wanted})"
-        if offered[name].simpleString() == wanted:
-            return name
-        if isinstance(offered[name], TimestampType):
-            return f"try_cast(timestampadd(microsecond, unix_micros({name}), timestamp_ntz '1970-01-01') as {wanted})"
-        if isinstance(offered[name], NumericType) and wanted != "string":
-            return f"if(try_cast({cast} as {offered[name].simpleString()}) = {name}, {cast}, null)"
-        return cast
-
-    return {name: conversion(name, kind) if name in offered else None for name, kind in declared_types(feed).items()}
+    declared = declared_types(feed).items()
+    return {name: lossless(name, offered[name], wanted) if name in offered else None for name, wanted in declared}
 
 
 def conformed_columns(rows: DataFrame, feed: str) -> list[str]:
@@ -109,33 +99,58 @@ def conform(rows: DataFrame, feed: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """Read and conform ``<folder>/<feed>.parquet``, which may be one file or a folder of files that are alike."""
-    path = f"{folder}/{feed}.parquet"
-    return conform(spark.read.schema(_delivered_schema(spark, path, feed)).parquet(path), feed)
+    return read_files(spark, f"{folder}/{feed}.parquet", feed)
 
 
-def stream_feed(spark: SparkSession, folder: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow and conform the Parquet files that land in ``<folder>/<feed>.parquet``, all like the first."""
-    path = f"{folder}/{feed}.parquet"
-    reader = spark.readStream.schema(_delivered_schema(spark, path, feed))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.parquet(path), feed)
+def read_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Read and conform one Parquet file or a folder of them.
+
+    Every file is held to the feed's columns by its own schema, so files may differ in order and types.
+    """
+    files = list_files(spark, path).inputFiles()
+    deliveries = [conform(rows, feed) for _, rows in _deliveries(spark, path, feed, files)]
+    return reduce(DataFrame.union, deliveries) if deliveries else spark.read.schema(SCHEMAS[feed]).parquet(path)
 
 
-def _delivered_schema(spark: SparkSession, path: str, feed: str) -> StructType | str:
-    """The schema that the files at ``path`` really have, or the declared one while there are none.
+class FeedStream:
+    """The conformed ``rows`` of the Parquet files that land in ``<folder>/<feed>.parquet``.
 
-    Finding it out takes a Spark job, so it is remembered until the files are written anew.
+    A stream has one schema: that of the first file, or the declared one if there is none yet. Call
+    ``check_new_files`` before storing each batch. Files that drift are a case for ``sources.ingest``.
     """
-    stamp = first_file(spark, path)
-    known_stamp, schema = _delivered.get(path, (None, None))
-    if stamp is None or stamp != known_stamp:
-        try:
-            schema = spark.read.parquet(path).schema
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return SCHEMAS[feed]
-        _delivered[path] = stamp, schema
-    return schema
+
+    def __init__(self, spark: SparkSession, folder: str, feed: str, files_per_batch: int | None = None) -> None:
+        self._spark, self._path, self._feed = spark, f"{folder}/{feed}.parquet", feed
+        self._checked: set[str] = set()
+        self._types: dict[str, str] = {}
+        self.check_new_files()
+        self._types = self._types or declared_types(feed)
+        reader = spark.readStream.schema(self._schema())
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        self.rows = conform(reader.parquet(self._path), feed)
+
+    def check_new_files(self) -> None:
+        """Refuse any file that has landed since the last call and lacks a column, or has one in another type."""
+        files = set(list_files(self._spark, self._path).inputFiles()) - self._checked
+        for file, rows in _deliveries(self._spark, self._path, self._feed, files):
+            found = {name.lower(): data_type for name, data_type in rows.dtypes}
+            self._types = self._types or {name: found[name] for name in declared_types(self._feed)}
+            for name, wanted in self._types.items():
+                if found[name] != wanted:
+                    raise NonconformingFeed(f"{self._feed} has {name} as {found[name]} in {file}, not as {wanted}")
+        self._checked.update(files)
+
+    def _schema(self) -> str:
+        return ", ".join(map(" ".join, self._types.items()))
+
+
+def _deliveries(spark: SparkSession, path: str, feed: str, files: Iterable[str]) -> Iterator[tuple[str, DataFrame]]:
+    """For each layout among the ``files`` at ``path``, its first file and its rows. All have the feed's columns."""
+    for layout, alike in by_layout(read_footers(spark, sorted(files))).items():
+        if layout is None:
+            raise NonconformingFeed(f"{feed} has a file that is not Parquet: {alike[0]}")
+        rows = read_alike(spark, layout, alike, path)
+        if missing := [name for name, sql in conversions(rows, feed).items() if sql is None]:
+            raise NonconformingFeed(f"{feed} lacks the column {', '.join(missing)} in {alike[0]}")
+        yield alike[0], rows

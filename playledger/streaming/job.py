@@ -3,7 +3,6 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playledger.settings import Settings
 from playledger.sources.changelog import ChangeLog
-from playledger.sources.feeds import stream_feed
+from playledger.sources.feeds import FeedStream
 
 Feeds = Callable[[str], DataFrame]
 
@@ -48,7 +47,8 @@ class StreamJob(ABC):
     """Follows the feeds in ``landing``. It keeps its checkpoint and tables in ``folder``, and resumes from there.
 
     Subclasses declare the ``columns`` and ``key`` of their result. ``apply`` must read stored
-    tables as they were before its batch, so that replaying the batch writes the same rows.
+    tables as they were before its batch, so that replaying the batch writes the same rows. A landing
+    file that lacks a column of its feed stops the job before any of its rows are stored.
     """
 
     columns: str
@@ -89,8 +89,18 @@ class StreamJob(ABC):
         partitions. Each costs a commit per batch, so a small stream should ask for few.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        rows = self.source(partial(stream_feed, self.spark, self.landing, files_per_batch=files_per_batch))
-        writer = rows.writeStream.outputMode("update").foreachBatch(self.apply).trigger(**trigger)
+        followed: list[FeedStream] = []
+
+        def follow(feed: str) -> DataFrame:
+            followed.append(FeedStream(self.spark, self.landing, feed, files_per_batch))
+            return followed[-1].rows
+
+        def check_and_apply(batch: DataFrame, batch_id: int) -> None:
+            for stream in followed:
+                stream.check_new_files()
+            self.apply(batch, batch_id)
+
+        writer = self.source(follow).writeStream.outputMode("update").foreachBatch(check_and_apply).trigger(**trigger)
         sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
         with _configured(self.spark, STATE_SETTINGS | sizing):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")

@@ -2,12 +2,14 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from playledger.analyses.queries import finance_revenue_book
 from playledger.plans.studio import Studio
 from playledger.plans.warehouse import Warehouse
+from playledger.sources.conversions import lossless
 from playledger.sources.deliveries import inspect_deliveries
-from playledger.sources.feeds import NonconformingFeed, conform, read_feed, stream_feed
+from playledger.sources.feeds import FeedStream, NonconformingFeed, conform, read_feed
 from tests.builders import at, values
 
 
@@ -19,7 +21,7 @@ def test_a_missing_column_fails_by_name(spark, studio, tmp_path):
     with pytest.raises(NonconformingFeed, match="raw_transactions lacks the column platform_fee_usd"):
         finance_revenue_book(spark, str(tmp_path))
     with pytest.raises(NonconformingFeed, match="platform_fee_usd"):
-        stream_feed(spark, str(tmp_path), "raw_transactions")
+        FeedStream(spark, str(tmp_path), "raw_transactions")
 
 
 def test_catalog_feeds_of_other_types_build_the_same_table(spark, awkward_dir):
@@ -39,6 +41,39 @@ def test_a_value_that_would_change_fails_by_name(studio, value):
         conform(rows, "raw_reviews").collect()
 
 
+TEXTS = {
+    "decimal(12,2)": {
+        "1.005": None,
+        "1." + "0" * 50 + "1": None,
+        "1e-3": None,
+        "1e10": None,
+        "": None,
+        " +1.500 ": "1.50",
+        "-.5": "-0.50",
+        "1005E-2": "10.05",
+        "0E-10": "0.00",
+    },
+    "bigint": {"1.005": None, "9223372036854775808": None, "1200.0": "1200", "12e2": "1200", "-7": "-7"},
+    "decimal(38,0)": {"9" * 38: "9" * 38, "9" * 37 + ".5": None},
+    "timestamp_ntz": {
+        "2026-01-01T00:30:00+05:00": "2025-12-31 19:30:00",
+        "2026-03-08 02:30:00.25Z": "2026-03-08 02:30:00.25",
+        "2026-07-01 12:00:00 America/New_York": "2026-07-01 16:00:00",
+        "2026-03-08 02:30:00": "2026-03-08 02:30:00",
+        "2026-01-01": "2026-01-01 00:00:00",
+        "2026-01-01 00:00:00.1234567": None,
+        "12:30:00+05:00": None,
+    },
+    "date": {"2026-01-01": "2026-01-01", "2026-01-01 00:00:00": "2026-01-01", "2026-01-01 12:00": None, "2026-01-01 x": None},
+}
+
+
+@pytest.mark.parametrize("wanted", TEXTS)
+def test_text_converts_only_if_it_keeps_its_value(spark, wanted):
+    texts = spark.range(1).select(F.explode(F.lit(list(TEXTS[wanted]))).alias("text"))
+    assert dict(texts.selectExpr("text", f"string({lossless('text', StringType(), wanted)})").collect()) == TEXTS[wanted]
+
+
 def test_zoned_times_are_taken_in_utc(studio):
     rows = studio(reviews=[{}]).raw("raw_reviews")
     rows = rows.withColumn("reviewed_at", F.expr("timestamp '2026-11-01 04:00:00Z'"))
