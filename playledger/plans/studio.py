@@ -10,6 +10,7 @@ from playledger.operators.sizing import compute_once
 from playledger.settings import Settings
 from playledger.sources.csv_feeds import current_export, raw_table, read_csv_feed
 from playledger.sources.feeds import conform, read_feed
+from playledger.sources.ingest import FeedStore
 from playledger.warehouse import cleaning, dimensions, facts, reports, rollups
 
 
@@ -40,6 +41,11 @@ class Studio:
         """Over the raw tables that the CSV loader stored in ``folder``."""
         return cls(spark, lambda feed: raw_table(spark, folder, feed).read(), settings)
 
+    @classmethod
+    def from_ingested(cls, spark: SparkSession, folder: str, settings: Settings | None = None) -> "Studio":
+        """Over the rows of the landing files that were ingested into ``folder``."""
+        return cls(spark, lambda feed: FeedStore(spark, folder, feed).rows(), settings)
+
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str, settings: Settings | None = None) -> "Studio":
         """Over catalog tables that are named after the feeds."""
