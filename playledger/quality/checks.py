@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.text import sql_literal
 from playledger.operators.joins import union_all
 
 Tables = Mapping[str, DataFrame]
@@ -74,17 +75,13 @@ def relationship(table: str, column: str, parent: str, key: str | None = None) -
     return Check("relationship", table, (column,), parent=(parent, key or column))
 
 
-def _literal(value: str | int) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" if isinstance(value, str) else str(value)
-
-
-def _suspect(check: Check) -> str:
+def suspect(check: Check) -> str:
     """The SQL condition under which a row may take part in a failure of ``check``."""
     column = f"`{check.columns[0]}`"
     if check.kind == "not_null":
         return f"{column} is null"
     if check.kind == "accepted_values":
-        return f"{column} not in ({', '.join(map(_literal, check.allowed))})"
+        return f"{column} not in ({', '.join(map(sql_literal, check.allowed))})"
     return f"{column} is not null" if len(check.columns) == 1 else "true"
 
 
@@ -104,7 +101,7 @@ def _faults(tables: Tables, checks: Sequence[Check]) -> DataFrame:
         testimony[table].append(f"{condition}, {number}, {is_parent}, {', '.join(texts)}")
 
     for number, check in enumerate(checks):
-        testify(check.table, f"({check.where}) and {_suspect(check)}", number, False, check.columns)
+        testify(check.table, f"({check.where}) and {suspect(check)}", number, False, check.columns)
         if check.parent:
             testify(check.parent[0], "true", number, True, check.parent[1:])
 
@@ -131,7 +128,7 @@ def _described(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         "column_name": [check.columns[0] for check in checks],
     }
     return rows.withColumns(
-        {name: F.expr(f"array({', '.join(map(_literal, texts))})[check_number]") for name, texts in labels.items()}
+        {name: F.expr(f"array({', '.join(map(sql_literal, texts))})[check_number]") for name, texts in labels.items()}
     )
 
 
@@ -158,9 +155,9 @@ def null_counts(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     for check in checks:
         is_null = f"({check.where}) and `{check.columns[0]}` is null"
         tallies = f"count_if({check.where}) as rows_checked, count_if({is_null}) as null_rows"
-        entries[check.table].append(f"struct({_literal(check.columns[0])} as column_name, {tallies})")
+        entries[check.table].append(f"struct({sql_literal(check.columns[0])} as column_name, {tallies})")
     counts = (
-        tables[table].selectExpr(f"{_literal(table)} as subject", f"array({', '.join(own)}) as counts")
+        tables[table].selectExpr(f"{sql_literal(table)} as subject", f"array({', '.join(own)}) as counts")
         for table, own in entries.items()
     )
     return union_all(counts).selectExpr("subject", "inline(counts)")

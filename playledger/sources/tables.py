@@ -1,16 +1,17 @@
 """Parquet tables that are replaced whole, and the contracts that guard them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playledger.operators.observing import Observer
 from playledger.operators.sizing import input_bytes
-from playledger.sources.folders import Versions
+from playledger.sources.folders import Version, Versions
 
 # Each task writes a file into every partition that it has rows for. From this much input on, a
 # shuffle costs less than all those small files would.
@@ -33,6 +34,12 @@ class Contract:
     key: str | None = None
     partition_by: tuple[str, ...] = ()
     present_by: tuple[str, ...] = ()
+    # What tells the rows of a table without a key apart. These columns may be null.
+    grain: tuple[str, ...] = ()
+
+    @property
+    def row_key(self) -> tuple[str, ...]:
+        return (self.key,) if self.key else self.grain
 
     @cached_property
     def schema(self) -> StructType:
@@ -58,8 +65,8 @@ class Contract:
         if offered:
             raise ContractViolation(next(iter(offered)), "is not declared")
 
-    def check_key(self, rows: DataFrame) -> None:
-        if nulls := self.null_keys(rows):
+    def check_key(self, rows: DataFrame, known_nulls: int | None = None) -> None:
+        if nulls := self.null_keys(rows) if known_nulls is None else known_nulls:
             raise ContractViolation(self.key, f"is null in {nulls} rows")
 
 
@@ -72,39 +79,66 @@ class Verdict(NamedTuple):
 class Table:
     """A stored table whose readers see the old rows or the new ones, never a mixture.
 
-    ``on_replace`` is called whenever new rows have been published.
+    ``on_replace`` is called whenever new rows have been published. ``measures`` are SQL aggregates with
+    whole numbers as results, which are taken while rows are written and stored with them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, contract: Contract, on_replace: Callable[[], None] = lambda: None
+        self,
+        spark: SparkSession,
+        path: str,
+        contract: Contract,
+        on_replace: Callable[[], None] = lambda: None,
+        measures: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.contract = contract
         self.versions = Versions(spark, path)
         self._on_replace = on_replace
+        self._measures = measures
 
     def exists(self) -> bool:
         return self.versions.latest() is not None
 
+    def location(self) -> str:
+        """The folder of the current rows."""
+        if (latest := self.versions.latest()) is None:
+            raise FileNotFoundError(f"no table has been published at {self.versions.path}")
+        return latest.path
+
     def read(self) -> DataFrame:
+        return self._scan(self.location())
+
+    def measured(self) -> dict[str, int]:
+        """The measures that the current rows were written with, and their values."""
         latest = self.versions.latest()
-        if latest is None:
-            raise FileNotFoundError(f"no table has been published at {self.versions.path}")
-        return self._scan(latest.path)
+        return (latest and self.versions.note(latest)) or {}
+
+    def superseded(self, keep: int) -> list[str]:
+        return [version.path for version in self.versions.published()[:-keep]]
 
-    def replace(self, rows: DataFrame, label: str = "run", note: Any = None) -> DataFrame:
-        """Check ``rows`` against the contract, make them the whole table and return them as stored.
+    def stage(self, rows: DataFrame, label: str = "run") -> tuple[Version, DataFrame]:
+        """Check ``rows`` against the contract, and write them as a version that is not yet published.
 
-        Columns are checked on the plan. The key is checked on the still unpublished files, whose
-        statistics answer the question without computing the rows a second time.
+        Columns are checked on the plan, and the key by the tasks that write. Returns the rows as stored, too.
         """
         self.contract.check_columns(rows)
         if self.contract.partition_by and input_bytes(rows) >= REBALANCE_FROM_BYTES:
             rows = rows.hint("rebalance", *self.contract.partition_by)
-        with self.versions.publishing(label, note) as version:
-            rows.write.partitionBy(*self.contract.partition_by).parquet(version.path)
+        null_keys = self.contract.key and f"count_if({self.contract.key} is null)"
+        observer = Observer(rows, list(filter(None, (null_keys, *self._measures))))
+        with self.versions.drafting(label) as version:
+            observer.rows.write.partitionBy(*self.contract.partition_by).parquet(version.path)
             stored = self._scan(version.path)
-            self.contract.check_key(stored)
+            measured = observer.results(stored)
+            self.contract.check_key(stored, measured.get(null_keys))
+            self.versions.annotate(version, measured)
+        return version, stored
+
+    def replace(self, rows: DataFrame, label: str = "run") -> DataFrame:
+        """Check ``rows`` against the contract, make them the whole table and return them as stored."""
+        version, stored = self.stage(rows, label)
+        self.versions.publish(version)
         self._on_replace()
         return stored
 

@@ -93,6 +93,7 @@ RELEASE_HEALTH = Contract(
     crash_rate_delta decimal(6,4), net_revenue_10d_before decimal(22,2), net_revenue_10d_after decimal(22,2),
     net_rev_per_active_before decimal(22,2), net_rev_per_active_after decimal(22,2), regressed_release boolean""",
     present_by=("released_date", "release_id"),
+    grain=("release_id",),
 )
 
 TITLE_PERFORMANCE = Contract(
@@ -101,7 +102,8 @@ TITLE_PERFORMANCE = Contract(
     review_count bigint, sessions_per_active_player decimal(22,2), avg_session_minutes decimal(22,2),
     net_revenue_usd decimal(22,2), studio_net_revenue_usd decimal(22,2), arpu_usd decimal(22,2),
     arppu_usd decimal(22,2), payer_conversion_rate decimal(22,4), avg_review_rating decimal(22,2),
-    map_mom_delta bigint, net_revenue_mom_delta decimal(22,2), has_sufficient_volume boolean"""
+    map_mom_delta bigint, net_revenue_mom_delta decimal(22,2), has_sufficient_volume boolean""",
+    grain=("title_id", "activity_month"),
 )
 
 STUDIO_KPIS = Contract(
@@ -114,6 +116,7 @@ STUDIO_KPIS = Contract(
     top_player_revenue_share decimal(22,4), marketing_spend_usd decimal(22,2), marketing_installs bigint,
     blended_cac_usd decimal(22,2)""",
     present_by=("activity_month",),
+    grain=("activity_month",),
 )
 
 MONETIZATION = Contract(
@@ -123,12 +126,14 @@ MONETIZATION = Contract(
     monthly_active_players bigint, attach_rate decimal(22,4), first_purchase_conversion_rate decimal(22,4),
     refund_rate decimal(22,4)""",
     present_by=("title_id", "activity_month", "purchase_category"),
+    grain=("title_id", "purchase_category", "activity_month"),
 )
 
 COHORT_RETENTION = Contract(
     """registration_cohort_month date, acquisition_channel string, week_offset bigint, cohort_size bigint,
     retained_players bigint, is_observable boolean, retention_rate decimal(5,4)""",
     present_by=("registration_cohort_month", "acquisition_channel", "week_offset"),
+    grain=("registration_cohort_month", "acquisition_channel", "week_offset"),
 )
 
 LEADERBOARD_STANDINGS = Contract(
@@ -136,6 +141,7 @@ LEADERBOARD_STANDINGS = Contract(
     rank_in_leaderboard bigint, leaderboard_player_count bigint, flagged_submissions bigint,
     percentile_in_leaderboard decimal(6,4), percentile_global decimal(6,4)""",
     present_by=("leaderboard_id", "rank_in_leaderboard", "player_id"),
+    grain=("player_id", "title_id", "leaderboard_id"),
 )
 
 TITLE_HISTORY = Contract(
@@ -153,6 +159,8 @@ QUALITY_RESULTS = Contract(
     present_by=("passed", "subject", "kind", "column_name"),
 )
 
+BUILD_DIFFERENCES = Contract("table_name string, row_key string, difference string, changed_columns array<string>")
+
 PLAYER_SKETCHES = Contract("title_id string, session_date date, sessions bigint, players binary")
 
 TABLES = {
