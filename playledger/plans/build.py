@@ -1,7 +1,7 @@
 """The full build: from raw feeds to stored dimensions, facts, reports, histories and check results."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import UTC, datetime
 from functools import partial
 from uuid import uuid4
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from playledger.concurrency import run_together
 from playledger.functions.dates import moment
 from playledger.operators.joins import union_all
+from playledger.plans.audits import Audit
 from playledger.plans.studio import Studio
 from playledger.plans.warehouse import Warehouse
-from playledger.quality.checks import run_checks
 from playledger.quality.declared import TABLE_CHECKS
-from playledger.quality.suites import feed_report, log_results, table_report
-from playledger.sources.folders import materialize
+from playledger.quality.observed import run_remaining_checks
+from playledger.quality.suites import feed_report, log_results, rule_failures, table_report
+from playledger.sources.folders import local_table, materialize
 from playledger.warehouse.histories import ACCOUNT_STATUS_HISTORY, TITLE_HISTORY
 
 log = logging.getLogger(__name__)
@@ -72,30 +73,40 @@ def build(
 ) -> DataFrame:
     """Build the warehouse, or ``only`` some tables, and return their control totals as stored.
 
-    A full build ends by running every declared check, and a partial one those that it could have changed.
-    Failures are logged and stored in ``quality_results``; they neither stop the build nor remove rows.
+    A full build ends by running every declared check and business rule, and a partial one those that it could
+    have changed. Failures are logged and stored in ``quality_results``; they neither stop the build nor remove
+    rows. To let rules block a table, see ``plans.refresh``.
     """
     names = only or TABLE_NAMES
     stored = build_tables(studio, warehouse, names, run_id, run_at)
     if only:
-        recheck(warehouse, stored, only)
+        failures = rule_failures(studio.reading(stored), only)
+        recheck(warehouse, stored, only, failures)
     else:
-        results = feed_report(studio.reading(stored)).unionByName(table_report(stored))
-        log_results(warehouse.table("quality_results").replace(results))
+        results = feed_report(studio.reading(stored)).unionByName(table_report(stored, warehouse.measured()))
+        log_results(results := warehouse.table("quality_results").replace(results))
+        failures = dict(results.where("kind = 'rule'").select("subject", "failures").collect())
+    warehouse.audits.record(Audit(failures, published=True, cleared={}), run_id or "build")
     return control_totals({name: stored[name] for name in names})
 
 
-def recheck(warehouse: Warehouse, stored: Mapping[str, DataFrame], rebuilt: Collection[str]) -> None:
-    """Run the checks on the ``rebuilt`` tables and those that point at them, and keep all other stored results.
+def recheck(
+    warehouse: Warehouse, stored: Mapping[str, DataFrame], rebuilt: Collection[str], by_rule: Mapping[str, int]
+) -> None:
+    """Run the checks on the ``rebuilt`` tables and those that point at them, and store them with the rules' failures.
 
-    A check waits for as long as its table or its parent has never been built.
+    All other stored results are kept. A check waits for as long as its table or its parent has never been built.
     """
     checks = [check for check in TABLE_CHECKS if check.tables <= stored.keys() and not check.tables.isdisjoint(rebuilt)]
     if not checks:
         return
-    table, results = warehouse.table("quality_results"), run_checks(stored, checks)
+    table = warehouse.table("quality_results")
+    rules = [("rule", rule, None, failures, not failures) for rule, failures in by_rule.items()]
+    results = run_remaining_checks(stored, checks, warehouse.measured())
+    results = results.union(local_table(warehouse.spark, rules, table.contract.columns))
     if table.exists():
         rerun = [f"{check.kind} {check.table} {check.columns[0]}" for check in checks]
+        rerun += [f"rule {rule}" for rule in by_rule]
         results = results.union(table.read().where(~F.concat_ws(" ", "kind", "subject", "column_name").isin(rerun)))
     log_results(table.replace(results))
 
@@ -131,7 +142,13 @@ def build_tables(
             return ACCOUNT_STATUS_HISTORY.merge(warehouse.table(name), source.players, observed_at, run_id)
         return warehouse.table(name).replace(getattr(source, name), run_id)
 
-    due = set(filter(is_due, names))
+    return write_in_layers(studio, warehouse, set(filter(is_due, names)), write)
+
+
+def write_in_layers(
+    studio: Studio, warehouse: Warehouse, due: set[str], write: Callable[[Studio, str], DataFrame]
+) -> dict[str, DataFrame]:
+    """Let ``write`` store each ``due`` table from a studio that reads those before it. Returns them and all others."""
     stored = {name: rows for name, rows in warehouse.stored().items() if name not in due}
     shared = {}
     for layer in LAYERS:

@@ -1,38 +1,34 @@
 """Lasting names in Spark's catalog, so that other sessions can use the warehouse in plain SQL, without this library.
 
-A table is registered as external, at its current version. As with any Spark table, a session that has
-already read it sees a later build after ``REFRESH TABLE``.
+A name moves from one version of its table to the next by a single ``ALTER``, so it is never missing and never
+shows a mixture. By default it is a view, which Spark looks up anew for every query: even a session that has
+read it before sees a rebuild at once. The versions behind the views are external tables in ``<schema>_versions``.
+
+A name can instead be an external table itself, for engines that cannot read Spark's views. Spark caches the
+files of such a table per session. A session that has read one needs ``REFRESH TABLE`` after a rebuild, unless
+``spark.sql.filesourceTableRelationCacheSize`` is 0, as ``build_session`` sets it.
 """
 
+import posixpath
+import re
+from itertools import takewhile
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.text import sql_literal
 from playledger.operators.joins import union_all
 from playledger.settings import Settings
-from playledger.sources.feeds import FEEDS, conformed_columns, declared_types
+from playledger.sources.feeds import FEEDS, conformed_columns, declared_types, read_feed
 from playledger.sources.folders import full_path
+from playledger.sources.history_log import HistoryLog
 from playledger.sources.tables import Table
+from playledger.warehouse.dictionary import DESCRIPTIONS, describe_column
 
-DESCRIPTIONS = {
-    "calendar_dimension": "One row per day, with its week, month and quarter",
-    "platform_dimension": "One row per storefront, with its list fee",
-    "sku_dimension": "One row per item on sale, with its title and pre-migration id",
-    "title_dimension": "One row per title, with reach, recent play, reviews and lifecycle stage",
-    "player_dimension": "One row per account, with acquisition, lifetime play and value, tier and churn",
-    "session_facts": "One row per session of a known player, with validity, cohort and release in effect",
-    "transaction_facts": "One row per sale or reversal, with signed revenue before and after fees",
-    "score_facts": "One row per leaderboard submission, ranked if it is clean",
-    "release_facts": "One row per release, with the play and crashes of the ten days around it",
-    "title_performance": "Engagement, revenue and reviews by title and month",
-    "studio_kpis": "Actives, revenue by stream, concentration and acquisition cost by month",
-    "monetization": "Sales, refunds and conversion by title, purchase category and month",
-    "release_health": "The effect of each release on engagement, crashes and revenue",
-    "cohort_retention": "Retention by registration month, channel and week",
-    "leaderboard_standings": "The best clean score and rank of each player on each board",
-    "title_history": "Versions of the list price and sunset date of each title",
-    "account_status_history": "Versions of the status of each account",
-    "stg_platforms": "The cleaned storefront feed, with the revision of the run that stored it",
-}
+# The property that marks a name as this library's, and says how it is laid out.
+_MARK = "playledger.layout"
+_VIEW = "view"
 
 _COUNTRY = "nullif(upper(trim(country_code)), '')"
 _RENAMED = {"platform": "platform_id", "_loaded_at": "loaded_at", "platform_registered_on": "platform_registered_on_id"}
@@ -64,38 +60,105 @@ _FIRST_DELIVERIES = """
     ) where delivery = 1"""
 
 
-def register_table(table: Table, schema: str, name: str) -> None:
-    """Point a name at the table's current version. A name whose data Spark manages is never taken over."""
+def register_table(table: Table | HistoryLog, schema: str, name: str, as_table: bool = False) -> None:
+    """Point a name at the table's current rows, with its descriptions. A name of others is never taken over."""
     spark, full_name = table.spark, f"`{schema}`.{name}"
-    if spark.catalog.tableExists(full_name):
-        if spark.catalog.getTable(full_name).tableType != "EXTERNAL":
-            raise ValueError(f"{full_name} exists and is not an external table")
-        spark.sql(f"drop table {full_name}")
-    partitions = ", ".join(table.contract.partition_by)
-    location = full_path(spark, table.versions.latest().path).replace("\\", "\\\\").replace("'", "\\'")
+    if as_table and _is_registered(spark, full_name, _layout(table)):
+        spark.sql(f"alter table {full_name} set location {_location(table)}")
+    elif as_table:
+        _create_table(table, full_name, name)
+    elif isinstance(table, HistoryLog):
+        _define_view(spark, full_name, DESCRIPTIONS[name], table.query())
+    else:
+        query = f"select {', '.join(table.contract.schema.names)} from {_version_table(table, schema, name)}"
+        _define_view(spark, full_name, DESCRIPTIONS[name], query)
+
+
+def _version_table(table: Table, schema: str, name: str) -> str:
+    """Register the current version under a name of its own, and return that.
+
+    The entry before it stays, for queries that are just being planned. Older entries go, but not their files.
+    """
+    spark, holder = table.spark, f"`{schema}_versions`"
+    number, _, suffix = posixpath.basename(table.location()).split(".")
+    own = f"{name}_{number}_{suffix}"
+    spark.sql(f"create schema if not exists {holder}")
+    listed = (entry.tableName for entry in spark.sql(f"show tables in {holder} like '{name}_*'").collect())
+    entries = sorted(entry for entry in listed if re.fullmatch(rf"{name}_\d+_\w+", entry))
+    if own not in entries:
+        _create_table(table, f"{holder}.{own}", name)
+        in_use = _view_text(spark, f"`{schema}`.{name}")
+        for entry in entries:
+            if entry not in in_use and _mark(spark, f"{holder}.{entry}"):
+                spark.sql(f"drop table {holder}.{entry}")
+    return f"{holder}.{own}"
+
+
+def _create_table(table: Table | HistoryLog, full_name: str, name: str) -> None:
+    spark, partitions = table.spark, ", ".join(table.contract.partition_by)
+    if partitions:
+        # Partitions are found below the table's folder instead of being listed in the catalog, so they move with it.
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+    columns = (
+        f"{field.name} {field.dataType.simpleString()} comment {sql_literal(describe_column(name, field.name))}"
+        for field in table.contract.schema
+    )
     spark.sql(
-        f"create table {full_name} ({table.contract.columns}) using parquet "
+        f"create table {full_name} ({', '.join(columns)}) using parquet "
         + (f"partitioned by ({partitions}) " if partitions else "")
-        + f"comment '{DESCRIPTIONS[name]}' location '{location}'"
+        + f"comment {sql_literal(DESCRIPTIONS[name])} location {_location(table)} "
+        + f"tblproperties ('{_MARK}' = '{_layout(table)}')"
     )
-    if partitions:
-        spark.catalog.recoverPartitions(full_name)
+
+
+def _define_view(spark: SparkSession, full_name: str, description: str, query: str) -> None:
+    """``CREATE OR REPLACE`` would drop the view before it creates it again."""
+    if _is_registered(spark, full_name, _VIEW):
+        spark.sql(f"alter view {full_name} as {query}")
+    else:
+        properties = f"comment {sql_literal(description)} tblproperties ('{_MARK}' = '{_VIEW}')"
+        spark.sql(f"create view {full_name} {properties} as {query}")
+
+
+def _is_registered(spark: SparkSession, full_name: str, layout: str) -> bool:
+    if not spark.catalog.tableExists(full_name):
+        return False
+    if _mark(spark, full_name) != layout:
+        raise ValueError(f"{full_name} exists and is not an external table or view that was registered in this way")
+    return True
+
+
+def _mark(spark: SparkSession, full_name: str) -> str | None:
+    return dict(spark.sql(f"show tblproperties {full_name}").collect()).get(_MARK)
+
+
+def _view_text(spark: SparkSession, full_name: str) -> str:
+    return spark.sql(f"show create table {full_name}").first()[0] if _is_registered(spark, full_name, _VIEW) else ""
+
+
+def _layout(table: Table | HistoryLog) -> str:
+    return f"table-{crc32(repr((table.contract.schema.simpleString(), table.contract.partition_by)).encode())}"
+
+
+def _location(table: Table | HistoryLog) -> str:
+    return sql_literal(full_path(table.spark, table.location()))
 
 
 def register_cleaned_feeds(spark: SparkSession, data_dir: str, schema: str, settings: Settings) -> list[str]:
     """Define a ``stg_`` view over each Parquet feed but the storefronts, which are stored, and return the names."""
     views = {feed: feed.replace("raw_", "stg_", 1) for feed in FEEDS if feed != "raw_platforms"}
     for feed, view in views.items():
+        # A view takes one file's schema for all, so first refuse the feed if any file lacks a column.
+        read_feed(spark, data_dir, feed)
         files = "parquet.`{}`".format(full_path(spark, f"{data_dir}/{feed}.parquet").replace("`", "``"))
         rows = f"select {', '.join(conformed_columns(spark.table(files), feed))} from {files}"
         if feed == "raw_play_sessions":
             rows = _FIRST_DELIVERIES.format(rows=rows)
         columns = {_RENAMED.get(name, name): name for name in declared_types(feed)} | _CLEANED.get(feed, {})
         cleaned = ", ".join(f"{sql} as {name}" for name, sql in columns.items() if sql)
-        spark.sql(
-            f"create or replace view `{schema}`.{view} comment 'The feed {feed}, cleaned' "
-            f"as select {cleaned.format(zone=settings.transaction_zone)} from ({rows})"
-        )
+        query = f"select {cleaned.format(zone=settings.transaction_zone)} from ({rows})"
+        _define_view(spark, f"`{schema}`.{view}", f"The feed {feed}, cleaned", query)
     return list(views.values())
 
 
@@ -114,3 +177,18 @@ def describe_relations(spark: SparkSession, schema: str, names: list[str]) -> Da
             )
         )
     return union_all(described)
+
+
+def data_dictionary(spark: SparkSession, schema: str, names: list[str]) -> DataFrame:
+    """What a session sees of each column under these names: its type, rows, nulls and comment. One scan per table."""
+    listed = []
+    for name in names:
+        described = spark.sql(f"describe `{schema}`.{name}").collect()
+        entries = (
+            f"struct('{column}' as column_name, '{data_type}' as data_type, count(*) as row_count, "
+            f"count_if({column} is null) as null_count, nullif({sql_literal(comment or '')}, '') as description)"
+            for column, data_type, comment in takewhile(lambda line: line.col_name.isidentifier(), described)
+        )
+        columns = spark.table(f"`{schema}`.{name}").selectExpr(f"array({', '.join(entries)}) as columns")
+        listed.append(columns.selectExpr(f"'{name}' as table_name", "inline(columns)"))
+    return union_all(listed)

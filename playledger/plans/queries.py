@@ -6,8 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.plans.build import build
-from playledger.plans.names import describe_relations
+from playledger.plans.build import CONTROL_COLUMNS, build
+from playledger.plans.names import data_dictionary, describe_relations
 from playledger.plans.studio import Studio
 from playledger.plans.warehouse import Warehouse
 from playledger.settings import Settings
@@ -34,8 +34,25 @@ def publish_warehouse_catalog(
     The names go into the catalog ``schema``. By default that is ``playledger``, or a schema of its own for
     a warehouse in scratch space.
     """
-    schema = schema or ("playledger" if target else f"playledger_{uuid4().hex[:12]}")
-    studio, warehouse = Studio.from_parquet(spark, data_dir), Warehouse(spark, target)
+    studio, warehouse, schema = Studio.from_parquet(spark, data_dir), Warehouse(spark, target), _schema(schema, target)
     build(studio, warehouse)
-    seen_by_others = describe_relations(spark.newSession(), schema, warehouse.publish_names(data_dir, schema))
-    return spark.createDataFrame(seen_by_others.collect(), seen_by_others.schema)
+    names = warehouse.publish_names(data_dir, schema, as_tables=True)
+    return spark.createDataFrame(describe_relations(spark.newSession(), schema, names).toArrow())
+
+
+def publish_data_dictionary(
+    spark: SparkSession, data_dir: str, target: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """Build and name the warehouse, and list every column's type, nulls and meaning as other sessions see them.
+
+    The transaction facts are rebuilt after they have their name, so the list also shows that descriptions last.
+    """
+    studio, warehouse, schema = Studio.from_parquet(spark, data_dir), Warehouse(spark, target), _schema(schema, target)
+    build(studio, warehouse)
+    warehouse.register(schema)
+    build(studio, warehouse, only=["transaction_facts"])
+    return spark.createDataFrame(data_dictionary(spark.newSession(), schema, list(CONTROL_COLUMNS)).toArrow())
+
+
+def _schema(given: str | None, target: str | None) -> str:
+    return given or ("playledger" if target else f"playledger_{uuid4().hex[:12]}")

@@ -5,10 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.plans.names import DESCRIPTIONS, register_cleaned_feeds, register_table
+from playledger.plans.audits import AuditLog
+from playledger.plans.names import register_cleaned_feeds, register_table
 from playledger.plans.studio import Studio
+from playledger.quality.declared import TABLE_CHECKS
+from playledger.quality.observed import row_measures
 from playledger.sources.folders import Versions, scratch_folder
+from playledger.sources.history_log import HistoryLog
 from playledger.sources.tables import Table
+from playledger.warehouse.dictionary import DESCRIPTIONS
 from playledger.warehouse.layouts import TABLES
 
 
@@ -18,13 +23,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = folder or scratch_folder(spark, "warehouse")
+        self.audits = AuditLog(spark, f"{self.folder}/audits")
         # One empty version for each catalog schema that the tables are registered in, labelled with its name.
         self._schemas = Versions(spark, f"{self.folder}/catalog_schemas")
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str) -> Table | HistoryLog:
         if name not in TABLES:
             raise ValueError(f"unknown table {name!r}; choose from {', '.join(TABLES)}")
-        return Table(self.spark, f"{self.folder}/{name}", TABLES[name], partial(self._keep_names_current, name))
+        definition = self.spark, f"{self.folder}/{name}", TABLES[name], partial(self.update_names, name)
+        if name.endswith("_history"):
+            return HistoryLog(*definition)
+        return Table(*definition, measures=row_measures(name, TABLE_CHECKS))
 
     def read(self, name: str) -> DataFrame:
         """A stored table, in its reading order if it has one."""
@@ -53,35 +62,46 @@ class Warehouse:
         tables = {name: self.table(name) for name in TABLES}
         return {name: table.read() for name, table in tables.items() if table.exists()}
 
+    def measured(self) -> dict[str, dict[str, int]]:
+        """For each table with declared checks, what was counted while it was written."""
+        return {name: self.table(name).measured() for name in {check.table for check in TABLE_CHECKS}}
+
     def superseded(self, keep: int = 1) -> list[str]:
         """The folders of all but each table's newest ``keep`` versions, for the storage's own tools to expire."""
         if keep < 1:
             raise ValueError("the current version of a table must be kept")
-        return [version.path for name in TABLES for version in self.table(name).versions.published()[:-keep]]
+        return [path for name in TABLES for path in self.table(name).superseded(keep)]
+
+    def register(self, schema: str, as_tables: bool = False) -> list[str]:
+        """Give the stored tables lasting names in a catalog schema, and return those. Rebuilds keep them current.
 
-    def register(self, schema: str) -> list[str]:
-        """Give the stored tables lasting names in a catalog schema, and return those. Rebuilds keep them current."""
+        The names are views, unless ``as_tables``; ``plans.names`` tells the difference.
+        """
         if not re.fullmatch(r"\w+", schema, re.ASCII):
             raise ValueError(f"a schema name holds only letters, digits and _, unlike {schema!r}")
         self.spark.sql(f"create schema if not exists `{schema}`")
         names = [name for name in DESCRIPTIONS if self.table(name).exists()]
         for name in names:
-            register_table(self.table(name), schema, name)
-        if schema not in {version.label for version in self._schemas.published()}:
-            with self._schemas.publishing(schema):
+            register_table(self.table(name), schema, name, as_tables)
+        if self._registered().get(schema) != as_tables:
+            with self._schemas.publishing(schema, note=as_tables):
                 pass
         return names
 
-    def publish_names(self, data_dir: str, schema: str) -> list[str]:
+    def publish_names(self, data_dir: str, schema: str, as_tables: bool = False) -> list[str]:
         """Register the stored tables, and the cleaned feeds of ``data_dir`` as ``stg_<feed>``. Returns all names."""
         studio = Studio.from_parquet(self.spark, data_dir)
         self.table("stg_platforms").replace(studio.platforms)
-        return self.register(schema) + register_cleaned_feeds(self.spark, data_dir, schema, studio.settings)
+        return self.register(schema, as_tables) + register_cleaned_feeds(self.spark, data_dir, schema, studio.settings)
 
-    def _keep_names_current(self, name: str) -> None:
-        for schema in (version.label for version in self._schemas.published()):
+    def update_names(self, name: str) -> None:
+        """Point a table's name at its current rows, in every schema that it is registered in."""
+        for schema, as_tables in self._registered().items():
             if name in DESCRIPTIONS and self.spark.catalog.databaseExists(schema):
-                register_table(self.table(name), schema, name)
+                register_table(self.table(name), schema, name, as_tables)
+
+    def _registered(self) -> dict[str, bool]:
+        return {version.label: bool(self._schemas.note(version)) for version in self._schemas.published()}
 
 
 def open_studio(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> Studio:

@@ -9,7 +9,8 @@ from playledger.plans.build import build_tables
 from playledger.plans.studio import Studio
 from playledger.plans.warehouse import Warehouse
 from playledger.quality import declared, latency, rules
-from playledger.quality.checks import findings, null_counts
+from playledger.quality.checks import Tables, findings, null_counts
+from playledger.quality.observed import failure_count, run_remaining_checks
 from playledger.quality.reconciliation import RECONCILED_TABLES, reconcile
 from playledger.quality.suites import feed_report, feeds_as_checked, log_results, table_report
 from playledger.quality.validation import feed_problems, fit_to_publish
@@ -32,9 +33,18 @@ def quality_report(spark: SparkSession, data_dir: str, on_verdict: Callable[[boo
 def check_built_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the checks declared on the dimensions, facts and reports, first building any not yet stored."""
     warehouse = Warehouse(spark, target)
-    checked = {check.table for check in declared.TABLE_CHECKS}
-    missing = [name for name in checked if not warehouse.table(name).exists()]
-    return table_report(build_tables(Studio.from_parquet(spark, data_dir), warehouse, missing))
+    return table_report(_checked_tables(warehouse, data_dir), warehouse.measured())
+
+
+def check_rows_on_write(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The null and category checks of the built tables as their writes counted them, first building any not stored."""
+    warehouse, checks = Warehouse(spark, target), list(filter(failure_count, declared.TABLE_CHECKS))
+    return run_remaining_checks(_checked_tables(warehouse, data_dir), checks, warehouse.measured())
+
+
+def _checked_tables(warehouse: Warehouse, data_dir: str) -> Tables:
+    missing = {check.table for check in declared.TABLE_CHECKS} - warehouse.stored().keys()
+    return build_tables(Studio.from_parquet(warehouse.spark, data_dir), warehouse, missing)
 
 
 def reconcile_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Running whole suites of checks, and giving the verdict."""
 
 import logging
+from collections.abc import Callable, Collection, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -9,43 +11,63 @@ from playledger.plans.studio import Studio
 from playledger.quality import rules
 from playledger.quality.checks import Tables, run_checks
 from playledger.quality.declared import FEED_CHECKS, TABLE_CHECKS
+from playledger.quality.observed import Measured, run_remaining_checks
 
 log = logging.getLogger(__name__)
 
 
+class Rule(NamedTuple):
+    """A business rule: the built table that it reads, and how to find the rows that break it."""
+
+    table: str
+    violations: Callable[[Studio], DataFrame]
+
+
+RULES = {
+    "check_session_after_registration": Rule(
+        "session_facts", lambda studio: rules.sessions_before_registration(studio.enriched_sessions, studio.players)
+    ),
+    "check_session_after_launch": Rule(
+        "session_facts", lambda studio: rules.sessions_before_launch(studio.enriched_sessions, studio.title_platforms)
+    ),
+    "check_refunds_within_sales": Rule(
+        "transaction_facts", lambda studio: rules.titles_refunded_beyond_sales(studio.transaction_facts)
+    ),
+    "check_monthly_net_nonnegative": Rule(
+        "transaction_facts", lambda studio: rules.months_with_negative_net(studio.transaction_facts)
+    ),
+    "check_utc_conversion": Rule(
+        "transaction_facts", lambda studio: rules.unconverted_transactions(studio.transaction_facts)
+    ),
+}
+
+
 def feeds_as_checked(studio: Studio) -> Tables:
     """Feeds are checked after cleaning, but under the column names that their owners know."""
     return {feed: rows.withColumnRenamed("platform_id", "platform") for feed, rows in studio.cleaned_feeds.items()}
 
 
-def rule_violations(studio: Studio) -> dict[str, DataFrame]:
-    """The rows that break each business rule."""
-    sessions, transactions = studio.enriched_sessions, studio.transaction_facts
-    return {
-        "check_session_after_registration": rules.sessions_before_registration(sessions, studio.players),
-        "check_session_after_launch": rules.sessions_before_launch(sessions, studio.title_platforms),
-        "check_refunds_within_sales": rules.titles_refunded_beyond_sales(transactions),
-        "check_monthly_net_nonnegative": rules.months_with_negative_net(transactions),
-        "check_utc_conversion": rules.unconverted_transactions(transactions),
-    }
+def _rule_results(studio: Studio, names: Iterable[str]) -> list[DataFrame]:
+    tally = ("count(*) as failures", "count(*) = 0 as passed")
+    return [RULES[name].violations(studio).selectExpr("'rule' as kind", f"'{name}' as subject", *tally) for name in names]
+
+
+def rule_failures(studio: Studio, tables: Collection[str]) -> dict[str, int]:
+    """Run the business rules that read any of the ``tables``, and return the failures of each."""
+    results = _rule_results(studio, (name for name, rule in RULES.items() if rule.table in tables))
+    return dict(union_all(results).select("subject", "failures").collect()) if results else {}
 
 
 def feed_report(studio: Studio) -> DataFrame:
     """The result of every declared feed check and business rule. No failure stops the others."""
     checked = ("session_id", "player_id", "title_id", "platform_id", "session_start_at", "network_type")
     studio = studio.computing_once("sessions", *checked, "duration_seconds")
-    rule_results = (
-        violations.selectExpr(
-            "'rule' as kind", f"'{rule}' as subject", "count(*) as failures", "count(*) = 0 as passed"
-        )
-        for rule, violations in rule_violations(studio).items()
-    )
-    return union_all([run_checks(feeds_as_checked(studio), FEED_CHECKS), *rule_results])
+    return union_all([run_checks(feeds_as_checked(studio), FEED_CHECKS), *_rule_results(studio, RULES)])
 
 
-def table_report(tables: Tables) -> DataFrame:
+def table_report(tables: Tables, measured: Measured) -> DataFrame:
     """The result of every check declared on the built dimensions, facts and reports."""
-    return run_checks(tables, TABLE_CHECKS)
+    return run_remaining_checks(tables, TABLE_CHECKS, measured)
 
 
 def log_results(report: DataFrame) -> bool:

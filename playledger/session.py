@@ -8,6 +8,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let every session see at once where a name in the catalog points.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # Recording the Python call site of every Column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs repeat the same stages. Let them, and the session copies that streams make, share compiled code.
@@ -17,6 +19,6 @@ RECOMMENDED = {
 
 
 def build_session(master: str | None = None, overrides: dict[str, str] | None = None) -> SparkSession:
-    """Get or create the session. Results never depend on these settings, only speed does."""
+    """Get or create the session. No job's result depends on these settings."""
     builder = SparkSession.builder.appName("playledger").config(map=RECOMMENDED | (overrides or {}))
     return (builder.master(master) if master else builder).getOrCreate()

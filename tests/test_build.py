@@ -7,12 +7,12 @@ import pytest
 
 from playledger.catalog import QUERIES
 from playledger.plain_sql import LIBRARY, script
-from playledger.plans.build import TABLE_NAMES, build
-from playledger.plans.names import describe_relations
+from playledger.plans.build import CONTROL_COLUMNS, TABLE_NAMES, build
+from playledger.plans.names import data_dictionary, describe_relations
 from playledger.plans.studio import Studio
 from playledger.plans.warehouse import Warehouse
 from playledger.quality.declared import TABLE_CHECKS
-from playledger.quality.queries import check_built_tables, reconcile_warehouse
+from playledger.quality.queries import check_built_tables, check_rows_on_write, reconcile_warehouse
 from playledger.quality.reconciliation import RECONCILED_TABLES, reconcile
 from playledger.settings import DEFAULTS
 from playledger.sources.feeds import read_feed
@@ -87,6 +87,9 @@ def test_checks_of_built_tables_equal_counting_by_hand(spark, warehouse, awkward
 
     results = values(check_built_tables(spark, awkward_dir, warehouse.folder).drop("passed"))
     assert results == sorted((check.kind, check.table, check.columns[0], failures(check)) for check in TABLE_CHECKS)
+    on_write = check_rows_on_write(spark, awkward_dir, warehouse.folder)
+    assert values(on_write.drop("passed")) == [row for row in results if row[0] in ("not_null", "accepted_values")]
+    assert not on_write.inputFiles()
 
 
 def test_the_build_leaves_nothing_unexplained(spark, warehouse, awkward_dir):
@@ -107,7 +110,7 @@ def test_each_row_left_out_counts_under_its_first_reason(spark, studio):
 
 
 def test_another_session_reads_everything_by_name(spark, warehouse, awkward_dir):
-    names, other = warehouse.publish_names(awkward_dir, "studio"), spark.newSession()
+    names, other = warehouse.publish_names(awkward_dir, "studio", as_tables=True), spark.newSession()
     listed = describe_relations(other, "studio", names).collect()
     assert len(listed) == 28 and sum(row.is_view for row in listed) == 10 and all(row.description for row in listed)
     assert all(row.row_count == warehouse.table(row.relation_name).read().count() for row in listed if not row.is_view)
@@ -116,6 +119,17 @@ def test_another_session_reads_everything_by_name(spark, warehouse, awkward_dir)
         assert dict(named.dtypes) == dict(cleaned.dtypes) and values(named, *cleaned.columns) == values(cleaned)
 
 
+def test_every_column_has_its_own_description_in_the_catalog(spark, warehouse):
+    warehouse.register("described")
+    listed = data_dictionary(spark.newSession(), "described", list(CONTROL_COLUMNS)).collect()
+    for name in CONTROL_COLUMNS:
+        own, stored = [row for row in listed if row.table_name == name], warehouse.table(name).read()
+        nulls = [column.null_count for column in stored.toArrow().columns]
+        assert [(row.column_name, row.data_type) for row in own] == stored.dtypes
+        assert [row.null_count for row in own] == nulls
+        assert len({row.description for row in own} - {None, *stored.columns}) == len(own)
+
+
 def test_a_name_follows_a_rebuild_and_old_versions_can_be_listed(spark, studio, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.store("transaction_facts", studio(transactions=[{}]))
