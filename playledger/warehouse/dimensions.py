@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import is_weekend, iso_weekday, month_of, period_start
+from playledger.functions.dates import is_weekend, iso_weekday, moment, month_of, period_start
 from playledger.functions.numbers import or_zero
 from playledger.functions.play import days_since
 from playledger.functions.text import legacy_sku_id
@@ -32,6 +32,13 @@ def calendar_dimension(spark: SparkSession, settings: Settings = DEFAULTS) -> Da
     )
 
 
+def outside_calendar(sessions: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS) -> dict[str, int]:
+    """By feed, how many sessions and cleaned transactions fall on a day in UTC that the calendar lacks."""
+    first, end = moment(settings.window_start), moment(settings.calendar_end)
+    times = {"raw_play_sessions": (sessions, "session_start_at"), "raw_transactions": (transactions, "transaction_at")}
+    return {feed: rows.where((F.col(at) < first) | (F.col(at) >= end)).count() for feed, (rows, at) in times.items()}
+
+
 def platform_dimension(platforms: DataFrame) -> DataFrame:
     return layouts.PLATFORM_DIMENSION.select(platforms)
 

@@ -4,15 +4,22 @@ Those that store their table take the warehouse folder as ``target``, and return
 were stored. Without a target they use scratch space that lasts as long as the application.
 """
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.operators.profile import profile_columns
 from playledger.plans.studio import Studio
 from playledger.plans.warehouse import Warehouse
+from playledger.settings import Settings
 from playledger.sources.feeds import read_feed
+from playledger.warehouse.dimensions import outside_calendar
 from playledger.warehouse.histories import ACCOUNT_STATUS_HISTORY
 
+log = logging.getLogger(__name__)
+
 
 def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session feed reduced to the first delivery of each session."""
@@ -80,6 +87,26 @@ def release_facts(spark: SparkSession, data_dir: str, target: str | None = None)
     return Warehouse(spark, target).store("release_facts", Studio.from_parquet(spark, data_dir))
 
 
+def calendar_dimension(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    settings: Settings | None = None,
+    on_uncovered: Callable[[dict[str, int]], object] = dict,
+) -> DataFrame:
+    """Store the daily calendar that reports join to, and warn of activity on days that it lacks.
+
+    ``settings`` has the reporting window and the calendar's end. ``on_uncovered`` is told how many raw
+    sessions and transactions fall outside the calendar, by feed.
+    """
+    studio = Studio.from_parquet(spark, data_dir, settings)
+    uncovered = outside_calendar(studio.raw("raw_play_sessions"), studio.transactions, studio.settings)
+    for feed, count in uncovered.items():
+        log.log(logging.WARNING if count else logging.INFO, "%d rows of %s fall outside the calendar", count, feed)
+    on_uncovered(uncovered)
+    return Warehouse(spark, target).store("calendar_dimension", studio)
+
+
 def platform_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the storefronts with their fee rates and the build's revision marker."""
     return Warehouse(spark, target).store("platform_dimension", Studio.from_parquet(spark, data_dir))
@@ -138,9 +165,8 @@ def leaderboard_standings(spark: SparkSession, data_dir: str, target: str | None
 def account_status_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the history of every account's status, from successive extracts of the player feed.
 
-    A new history starts from the earliest extract. The extracts are then merged in a single pass,
-    and those that the history has already seen change nothing. Extracts older than the history are
-    refused, so load them before the first build, which dates the current accounts by the clock.
+    A new history starts from the earliest extract. The extracts are then merged in a single pass. Those that
+    the history has already seen change nothing, and those older than its latest run are sorted in.
     """
     table = Warehouse(spark, target).table("account_status_history")
     extracts = read_feed(spark, data_dir, "raw_player_extracts")
