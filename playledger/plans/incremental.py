@@ -10,6 +10,7 @@ from playledger.operators.joins import narrow_lookup
 from playledger.operators.sizing import compute_once
 from playledger.plans.studio import Studio
 from playledger.sources.changelog import ChangeLog, month_part, parts_of
+from playledger.sources.seen_ids import SeenIds
 from playledger.warehouse import facts
 from playledger.warehouse.cleaning import clean_sessions
 from playledger.warehouse.layouts import SESSION_FACTS
@@ -33,7 +34,7 @@ class SessionStore:
 
     def __init__(self, studio: Studio, folder: str) -> None:
         self.studio = studio
-        self._seen = ChangeLog(studio.spark, f"{folder}/seen_sessions", "session_id string")
+        self._seen = SeenIds(studio.spark, f"{folder}/seen_sessions", "session_id")
         columns = f"{SESSION_FACTS.columns}, is_added boolean"
         self._facts = ChangeLog(studio.spark, f"{folder}/facts", columns, part=month_part("session_month"))
         self._summary = ChangeLog(studio.spark, f"{folder}/summary", SUMMARY_COLUMNS, CELL)
@@ -50,12 +51,10 @@ class SessionStore:
     def merge(self, load: DataFrame) -> None:
         """Append the load's new sessions, and recompute the summary rows that they fall into.
 
-        Only the facts of their months are read, and only the files of seen ids within the load's range of ids.
+        Only the facts of their months are read, and only the files of seen ids that may hold one of the load's.
         """
         studio, batch_id = self.studio, self._summary.next_batch()
-        lowest, highest = load.agg(F.min("session_id"), F.max("session_id")).first()
-        seen = self._seen.read(before=batch_id).where(F.col("session_id").between(lowest, highest))
-        new_ids = self._seen.write(batch_id, load.select("session_id").distinct().join(seen, "session_id", "left_anti"))
+        new_ids = self._seen.add(batch_id, load)
         if new_ids.isEmpty():
             return
         new = clean_sessions(load)
