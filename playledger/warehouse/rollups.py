@@ -1,5 +1,7 @@
 """Lifetime and monthly rollups of play and spend, shared by the dimensions and the reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from playledger.functions.play import days_since
 from playledger.functions.revenue import is_reversal, is_type, payer_segment
 from playledger.settings import DEFAULTS, Settings
 
+PLAY_KEYS = ("player_id", "title_id", "platform_id")
+
 
 def valid_minutes() -> Column:
     """The minutes of a group's valid sessions, each rounded before it is added."""
@@ -35,15 +39,32 @@ def monthly_play(sessions: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
 
 
+def play_totals(sessions: DataFrame) -> DataFrame:
+    """Sessions reduced to one row per player, title and storefront."""
+    return sessions.groupBy(*PLAY_KEYS).agg(*_play_totals())
+
+
+def combined(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the totals of play or spend that several loads gave: first and last times by comparing, the rest by sum."""
+    folds = {"first": F.min, "last": F.max}
+    measures = ((name, data_type) for name, data_type in totals.dtypes if name not in keys)
+    return totals.groupBy(*keys).agg(
+        *(folds.get(name.split("_")[0], F.sum)(name).cast(data_type).alias(name) for name, data_type in measures)
+    )
+
+
 def player_activity(sessions: DataFrame) -> DataFrame:
-    """Lifetime play of every player with a session.
+    """Lifetime play of every player with a session."""
+    # One shuffle by player serves both windows and the final aggregate.
+    return lifetime_play(play_totals(sessions).repartition("player_id"))
 
-    The favourite title and main storefront have the most sessions, valid or not, and the smallest
-    id wins a tie. They are picked from one row per title and storefront that the player has used.
+
+def lifetime_play(used: DataFrame) -> DataFrame:
+    """One row per player from the ``play_totals``.
+
+    The favourite title and main storefront have the most sessions, valid or not, and the smallest id wins a tie.
     """
-    used = sessions.groupBy("player_id", "title_id", "platform_id").agg(*_play_totals())
-    # One shuffle by player serves both windows and the final aggregate.
-    tallied = used.repartition("player_id").selectExpr(
+    tallied = used.selectExpr(
         "*",
         "sum(sessions) over (partition by player_id, title_id) as of_title",
         "sum(sessions) over (partition by player_id, platform_id) as on_platform",
@@ -62,8 +83,12 @@ def player_activity(sessions: DataFrame) -> DataFrame:
 
 def player_spend(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Lifetime spend by stream and the payer tier of every player with a transaction."""
+    return with_payer_tier(spend_totals(transactions), settings)
+
+
+def spend_totals(transactions: DataFrame) -> DataFrame:
     net = F.col("net_amount_usd")
-    spend = transactions.groupBy("player_id").agg(
+    return transactions.groupBy("player_id").agg(
         total_where(net, F.col("is_live_service_revenue")).alias("live_service_net_usd"),
         total(net).alias("lifetime_net_revenue_usd"),
         total("studio_net_revenue_usd").alias("lifetime_studio_net_usd"),
@@ -75,6 +100,9 @@ def player_spend(transactions: DataFrame, settings: Settings = DEFAULTS) -> Data
         F.count("*").alias("lifetime_transactions"),
         F.min(F.when(F.col("is_first_purchase"), F.col("transaction_at"))).alias("first_purchase_at"),
     )
+
+
+def with_payer_tier(spend: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return spend.withColumns(
         {
             "payer_segment": payer_segment("live_service_net_usd", settings),
