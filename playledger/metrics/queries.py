@@ -6,11 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.metrics.bitmaps import DailySummaries
 from playledger.metrics.definitions import SESSIONS, TRANSACTIONS, measures_behind
 from playledger.metrics.evaluation import compute_metrics, metrics_at_every_grain
 from playledger.operators.joins import union_all
 from playledger.plans.studio import Studio
 from playledger.plans.warehouse import open_studio
+from playledger.sources.folders import scratch_folder
 
 
 class Request(NamedTuple):
@@ -88,3 +90,28 @@ def revenue_metrics_by_grain(spark: SparkSession, data_dir: str, warehouse: str
     """All revenue metrics at every time grain, per title and for the whole studio."""
     metrics = ["net_revenue", "studio_net_revenue", "gross_revenue", "paying_players", "arppu"]
     return metrics_at_every_grain(open_studio(spark, data_dir, warehouse).transaction_facts, metrics)
+
+
+def metrics_from_bitmaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact weekly and monthly players, payers and revenue, per title and in all, from stored daily summaries."""
+    summaries = _summarize(Studio.from_parquet(spark, data_dir))
+    players = ["monthly_active_players", "session_count", "week_4_retention"]
+    metrics = [*players, "paying_players", "net_revenue", "payer_conversion_rate"]
+    answers = (
+        summaries.metrics(metrics, grain, by).withColumn("grain", F.lit(grain))
+        for grain in ("week", "month")
+        for by in (["title_id"], [])
+    )
+    return union_all(answers).select("grain", "period_start", "title_id", *metrics)
+
+
+def weekly_player_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many players each title kept, gained and lost from week to week, by set operations on daily bitmaps."""
+    turnover = _summarize(Studio.from_parquet(spark, data_dir)).turnover("week", ["title_id"])
+    return turnover.withColumnRenamed("period_start", "week_start_date")
+
+
+def _summarize(studio: Studio) -> DailySummaries:
+    summaries = DailySummaries(studio.spark, scratch_folder(studio.spark, "daily-summaries"))
+    summaries.add({SESSIONS: studio.enriched_sessions, TRANSACTIONS: studio.transaction_facts}, "all")
+    return summaries
