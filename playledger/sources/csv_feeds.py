@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 from playledger.concurrency import run_together
 from playledger.functions.numbers import or_zero
 from playledger.operators.joins import union_all
-from playledger.sources.feeds import FEEDS, SCHEMAS
-from playledger.sources.folders import Versions
+from playledger.sources.csv_ranges import RANGE_BYTES, split_records
+from playledger.sources.direct import can_open
+from playledger.sources.feeds import FEEDS, SCHEMAS, declared_types
+from playledger.sources.folders import Versions, list_files, path_of
 from playledger.sources.tables import Contract, Table
 
 LINE_END = "\r\n"
 
 # monotonically_increasing_id() numbers the rows of each partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
+_PARSING = {"mode": "FAILFAST", "escape": '"', "unescapedQuoteHandling": "RAISE_ERROR"}
+_LEAST_RANGES_TO_SPLIT = 4
 
 
 def _field(name: str, data_type: str) -> Column:
@@ -52,23 +56,33 @@ def write_csv_feed(rows: DataFrame, path: str) -> None:
     lines.write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
 
 
-def read_csv_feed(spark: SparkSession, folder: str, feed: str, line_end: str = LINE_END) -> DataFrame:
+def read_csv_feed(
+    spark: SparkSession, folder: str, feed: str, line_end: str = LINE_END, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
     """Read the file or folder ``<folder>/<feed>.csv`` under the feed's declared schema.
 
-    A wrong header, or a value that doesn't fit its type, fails the job. Quoted line breaks make a
-    file unsplittable, so a large feed should come as many files.
+    A wrong header, or a value that doesn't fit its type, fails the job. A file of several times ``range_bytes``
+    is shared among tasks, with the same rows, unless it is compressed or Python tasks cannot open it.
     """
-    return spark.read.csv(
-        f"{folder}/{feed}.csv",
-        schema=SCHEMAS[feed],
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        multiLine=True,
-        lineSep=line_end,
-        escape='"',
-        unescapedQuoteHandling="RAISE_ERROR",
-    )
+    path = f"{folder}/{feed}.csv"
+    sizes = dict(list_files(spark, path).select("file", "size").collect())
+    large = {
+        file: size
+        for file, size in sizes.items()
+        if size > _LEAST_RANGES_TO_SPLIT * range_bytes and file.endswith((".csv", ".txt"))
+    }
+    if not large or line_end not in (LINE_END, "\n") or not can_open(min(large)):
+        return _read_whole_files(spark, [path], feed, line_end)
+    records, left_out = split_records(spark, large, list(declared_types(feed)), range_bytes)
+    # As the argument of a generator the record is parsed once, and not again for each filter on its columns.
+    rows = records.select(F.inline(F.array(F.from_csv("record", SCHEMAS[feed], _PARSING))))
+    whole = [path_of(file) for file in sizes if file in left_out or file not in large]
+    return rows.union(_read_whole_files(spark, whole, feed, line_end)) if whole else rows
+
+
+def _read_whole_files(spark: SparkSession, paths: list[str], feed: str, line_end: str = LINE_END) -> DataFrame:
+    options = {"header": True, "enforceSchema": False, "multiLine": True, "lineSep": line_end}
+    return spark.read.csv(paths, schema=SCHEMAS[feed], **options, **_PARSING)
 
 
 def export_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame], target: str) -> str:
@@ -91,7 +105,7 @@ def measure_export(spark: SparkSession, folder: str, feeds: Iterable[str] = FEED
     """Each feed's header, records and bytes without headers, as found in the files themselves."""
     records = []
     for feed in feeds:
-        rows = read_csv_feed(spark, folder, feed)
+        rows = _read_whole_files(spark, [f"{folder}/{feed}.csv"], feed)
         labels = (f"'{feed}' as feed", f"'{','.join(rows.columns)}' as header")
         records.append(rows.selectExpr(*labels, "_metadata.file_path", "_metadata.file_size"))
         # A row without a file keeps a feed without records in the result.
