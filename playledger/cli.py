@@ -4,31 +4,38 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.catalog import QUERIES, STREAMS
 from playledger.functions.dates import GRAINS
-from playledger.metrics.definitions import METRICS
+from playledger.metrics.bitmaps import DailySummaries
+from playledger.metrics.definitions import METRICS, SESSIONS, TRANSACTIONS
 from playledger.metrics.queries import Request, answer
-from playledger.plans.build import TABLE_NAMES, build
+from playledger.operators.joins import union_all
+from playledger.plans.build import CONTROL_COLUMNS, TABLE_NAMES, build
 from playledger.plans.incremental import SessionStore
+from playledger.plans.players import PlayerStore
+from playledger.plans.refresh import refresh
 from playledger.plans.studio import Studio
 from playledger.plans.warehouse import Warehouse
-from playledger.quality.suites import feed_report, log_results
+from playledger.quality.comparison import compare_builds
+from playledger.quality.suites import RULES, feed_report, log_results
 from playledger.quality.validation import feed_problems, fit_to_publish
 from playledger.session import build_session
 from playledger.settings import CONF_PREFIX, Settings
 from playledger.sources.csv_feeds import LINE_END, load_feeds
-from playledger.sources.feeds import FEEDS, SCHEMAS, conform
+from playledger.sources.feeds import FEEDS, SCHEMAS, read_files
 from playledger.sources.folders import materialize
+from playledger.sources.ingest import ingest_feeds
 
 SOURCES = {
     "parquet": Studio.from_parquet,
     "csv": Studio.from_csv,
     "loaded": Studio.from_loaded,
+    "ingested": Studio.from_ingested,
     "catalog": Studio.from_catalog,
 }
 
@@ -62,6 +69,20 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
     return not (args.strict and results.exists()) or results.read().where("not passed").isEmpty()
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Rebuild some tables out of sight, and publish them only if no blocking rule fails."""
+    warehouse = Warehouse(spark, args.target)
+    audit = refresh(_studio(spark, args), warehouse, args.tables, args.blocking)
+    _deliver(warehouse.audits.read().orderBy("run_number", "rule_name", ascending=[False, True]), args)
+    return audit.published
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show which rows and columns one built warehouse would restate in another."""
+    counts = compare_builds(Warehouse(spark, args.old), Warehouse(spark, args.new), args.differences)
+    _deliver(counts.orderBy("values_changed", "table_name", "column_name", ascending=[False, True, True]), args)
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run the feed checks and business rules; fail if any does."""
     return log_results(feed_report(_studio(spark, args)))
@@ -82,6 +103,18 @@ def _metrics(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(answer(studio, Request(args.metrics, args.grain, args.by, args.where)), args)
 
 
+def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a load's sessions and transactions to stored daily summaries."""
+    studio = _studio(spark, args)
+    facts = {SESSIONS: studio.enriched_sessions, TRANSACTIONS: studio.transaction_facts}
+    DailySummaries(spark, args.target).add(facts, args.load_id)
+
+
+def _roll_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compute named metrics, exactly, from stored daily summaries."""
+    _deliver(DailySummaries(spark, args.summaries).metrics(args.metrics, args.grain, args.by, args.where), args)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run one named query on Parquet feeds. One that checks the feeds fails if they do."""
     query, verdicts = QUERIES[args.name], []
@@ -97,7 +130,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Give a built warehouse's tables and the cleaned feeds lasting names in the catalog."""
-    print(*Warehouse(spark, args.warehouse).publish_names(args.feeds, args.schema), sep="\n")
+    print(*Warehouse(spark, args.warehouse).publish_names(args.feeds, args.schema, args.as_tables), sep="\n")
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,10 +150,26 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_feeds(spark, args.source, args.target, args.only, "\n" if args.lf else LINE_END)
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Store the sound landing files, for use with --format ingested; fail while any file is in quarantine."""
+    if not (stores := ingest_feeds(spark, args.landing, args.target)):
+        raise ValueError(f"{args.landing} holds no <feed>.parquet")
+    quarantine = union_all(store.quarantine() for store in stores.values())
+    _deliver(quarantine, args)
+    return quarantine.isEmpty()
+
+
+def _advance(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Advance a stored player dimension by a load, which has all players and titles but only new activity."""
+    studio = _studio(spark, args)
+    load = studio.raw("raw_play_sessions"), studio.raw("raw_transactions")
+    _deliver(PlayerStore(studio, args.target, args.buckets).refresh(*load, args.as_of), args)
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a Parquet load of raw sessions into stored facts and their monthly summary."""
     store = SessionStore(_studio(spark, args), args.target)
-    store.merge(conform(spark.read.parquet(args.load), "raw_play_sessions"))
+    store.merge(read_files(spark, args.load, "raw_play_sessions"))
     _deliver(store.summary(), args)
 
 
@@ -140,6 +189,13 @@ def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--rows", type=int, default=30, help="rows to print without --output")
+    request = argparse.ArgumentParser(add_help=False)
+    request.add_argument("metrics", nargs="+", choices=METRICS, metavar="metric", help="any of %(choices)s")
+    request.add_argument("--grain", choices=GRAINS)
+    request.add_argument("--by", nargs="+", default=(), metavar="COLUMN")
+    request.add_argument("--where", help="SQL condition on the fact rows")
+    summaries = argparse.ArgumentParser(add_help=False)
+    summaries.add_argument("summaries", help="the target of summarize")
 
     parser = argparse.ArgumentParser(prog="playledger")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -156,14 +212,25 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--only", nargs="+", default=(), choices=TABLE_NAMES, metavar="TABLE", help="just these")
     options.add_argument("--strict", action="store_true", help="fail at the end if a check failed")
 
+    options = command("refresh", _refresh, feeds, result)
+    options.add_argument("target", help="warehouse folder")
+    options.add_argument("tables", nargs="+", choices=CONTROL_COLUMNS, metavar="table")
+    options.add_argument("--blocking", nargs="+", default=(), choices=RULES, metavar="RULE", help="any of %(choices)s")
+
+    options = command("compare", _compare, result)
+    options.add_argument("old", help="warehouse folder")
+    options.add_argument("new", help="warehouse folder")
+    options.add_argument("--differences", help="folder for the keys of the rows that differ")
+
     command("check", _check, feeds)
     command("validate", _validate, feeds, result)
 
-    options = command("metrics", _metrics, feeds, result)
-    options.add_argument("metrics", nargs="+", choices=METRICS, metavar="metric", help="any of %(choices)s")
-    options.add_argument("--grain", choices=GRAINS)
-    options.add_argument("--by", nargs="+", default=(), metavar="COLUMN")
-    options.add_argument("--where", help="SQL condition on the fact rows")
+    options = command("summarize", _summarize, feeds)
+    options.add_argument("target", help="folder of the daily summaries")
+    options.add_argument("--load-id", required=True, help="a load whose id came before adds nothing")
+    command("roll-up", _roll_up, summaries, request, result)
+
+    options = command("metrics", _metrics, feeds, request, result)
     options.add_argument("--warehouse", help="read the facts stored here instead of computing them")
 
     options = command("query", _query, result)
@@ -178,6 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("feeds", help="folder of the raw feeds")
     options.add_argument("warehouse")
     options.add_argument("--schema", default="playledger")
+    options.add_argument("--as-tables", action="store_true", help="register external tables instead of views")
 
     options = command("superseded", _superseded)
     options.add_argument("warehouse")
@@ -193,6 +261,15 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--only", nargs="+", default=FEEDS, choices=SCHEMAS, metavar="FEED")
     options.add_argument("--lf", action="store_true", help="lines end in LF instead of CRLF")
 
+    options = command("ingest", _ingest, result)
+    options.add_argument("landing", help="folder whose <feed>.parquet folders receive new files")
+    options.add_argument("target", help="folder for the stored feeds and their ledgers")
+
+    options = command("advance", _advance, feeds, result)
+    options.add_argument("target", help="folder of the stored dimension and its rollups")
+    options.add_argument("--as-of", required=True, type=date.fromisoformat, help="the new analysis date")
+    options.add_argument("--buckets", type=int, help="for a new target; by default they suit the player feed")
+
     options = command("merge", _merge, feeds, result)
     options.add_argument("load", help="Parquet file or folder of raw sessions")
     options.add_argument("target", help="folder of the stored facts and summary")
