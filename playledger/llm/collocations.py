@@ -63,7 +63,7 @@ def _unsubsumed(stripes: DataFrame, percent: int) -> DataFrame:
     The most frequent phrase around a candidate has just one word more. If that word comes last, the count
     is the peak of the candidate's own stripe; if it comes first, it is among the extensions of the others.
     """
-    candidates = extended(stripes.where(F.col("prefix") != "")).withColumnRenamed("count", "a")
+    candidates = extended(stripes).withColumnRenamed("count", "a")
     without_first = F.expr("substring(phrase, instr(phrase, ' ') + 1)")
     peaks = stripes.selectExpr("lang", "prefix as phrase", "peak").union(candidates.select("lang", without_first, "a"))
     around = peaks.dropna().groupBy("lang", "phrase").agg(F.max("peak").alias("peak"))

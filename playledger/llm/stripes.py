@@ -3,13 +3,14 @@
 A stripe belongs to a prefix, and maps each word that follows it to a count. Every batch of texts gives its
 own stripes, each crosses the shuffle as one row, and those of one prefix are added element by element.
 
-There is one pass for each length of prefix, from the empty one on. A phrase is no more frequent than its
-parts, so a pass skips what the one before has shown to be rare. It learns that from a Bloom filter of bounded
-size. A fuller filter skips less, but counts are always kept under the words themselves, and stay exact.
+There is one pass for each length of prefix. The first counts all words and pairs. A phrase is no more frequent
+than its parts, so a later pass skips what the one before has shown to be rare. It learns that from a Bloom filter
+of bounded size. A fuller filter skips less, but counts are always kept under the words themselves, and stay exact.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from playledger.llm.tasks import rebatched
 from playledger.llm.words import Words, split_words
 from playledger.operators.joins import union_all
 from playledger.operators.sizing import shuffle_partitions
+from playledger.operators.skew import HOT_KEY_SAMPLE
 from playledger.shipping import ship_library
 from playledger.sources.folders import materialize
 
@@ -37,6 +39,7 @@ FILTER_BYTES = 32 << 20
 _NO_WORD = ""
 _LANES_PER_PARTITION = 8
 _PHRASES_PER_CELL = 2
+_FULL_FILTER = np.array([2**64 - 1], np.uint64)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -64,38 +67,41 @@ class _Frequent:
 def merged_stripes(
     texts: DataFrame, max_words: int, min_count: int, batch_bytes: int = BATCH_BYTES, filter_bytes: int = FILTER_BYTES
 ) -> DataFrame:
-    """The stripes of the empty prefix and of all frequent ones below ``max_words``, from ``lang`` and ``text``.
+    """The stripes of all frequent prefixes below ``max_words``, from rows of ``lang`` and ``text``.
 
     Each row has ``lang``, ``prefix``, its ``total`` of occurrences, the ``extensions`` by one ``word`` whose
     ``count`` reaches ``min_count``, and the ``peak`` among those counts, or null. A prefix that is followed
     by much of the vocabulary would make a stripe without bounds. So a stripe is cut by next word into lanes,
-    in proportion to the prefix's frequency, and each lane is a row with its part of the total.
+    in proportion to the prefix's frequency, and each lane is a row with its part of the total. The total of
+    the empty prefix is the number of words; it lists no extensions.
     """
     spark = texts.sparkSession
     ship_library(spark)
     all_lanes = _LANES_PER_PARTITION * shuffle_partitions(spark)
-    levels, frequent = [], None
-    for length in range(max_words):
-        if length and (frequent := _summarize(levels[-1], all_lanes, filter_bytes)) is None:
+    levels, frequent = [], _Frequent(_FULL_FILTER, *_hot_phrases(_sampled_words(texts), all_lanes))
+    for length in range(1, max_words):
+        if levels and (frequent := _summarize(extended(levels[-1]), all_lanes, filter_bytes)) is None:
             break
-        levels.append(_count(texts, length, frequent, all_lanes, min_count, batch_bytes))
+        levels.append(_count(texts, length, frequent, min_count, batch_bytes))
     return union_all(levels)
 
 
 def extended(stripes: DataFrame) -> DataFrame:
     """The frequent phrases that the stripes hold, as ``lang``, ``phrase`` and ``count``."""
-    phrase = F.concat_ws(" ", F.nullif("prefix", F.lit("")), "word")
+    phrase = F.concat_ws(" ", "prefix", "word")
     return stripes.select("lang", "prefix", F.inline("extensions")).select("lang", phrase.alias("phrase"), "count")
 
 
-def _count(
-    texts: DataFrame, length: int, frequent: _Frequent | None, all_lanes: int, min_count: int, batch_bytes: int
-) -> DataFrame:
+def _count(texts: DataFrame, length: int, frequent: _Frequent, min_count: int, batch_bytes: int) -> DataFrame:
     """One pass: the merged stripes of the prefixes of ``length`` words, as stored."""
     known = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_stripes(batch, length, known.value, all_lanes) for batch in rebatched(batches, batch_bytes))
+        for batch in rebatched(batches, batch_bytes):
+            words, languages = split_words(batch["text"], BLANKS, STOPS), batch["lang"].dictionary_encode()
+            yield _stripes(words, languages, length, known.value)
+            if length == 1:
+                yield _word_totals(words, languages)
 
     key, count = ("lang", "prefix", "lane"), F.col("count")
     extends = (count >= min_count) & (F.col("word") != _NO_WORD)
@@ -118,13 +124,20 @@ def _count(
     return stored
 
 
-def _stripes(batch: pa.RecordBatch, length: int, frequent: _Frequent | None, all_lanes: int) -> pa.RecordBatch:
+def _word_totals(words: Words, languages: pa.DictionaryArray) -> pa.RecordBatch:
+    """The stripes of the empty prefix, which only count the words of each language."""
+    count = len(languages.dictionary)
+    totals = np.bincount(languages.indices.to_numpy()[words.rows], minlength=count)
+    stripes = np.ones(count, np.int64), pa.repeat(_NO_WORD, count), totals
+    return _as_batch(languages.dictionary, pa.repeat("", count), np.zeros(count, np.int32), *stripes)
+
+
+def _stripes(words: Words, languages: pa.DictionaryArray, length: int, frequent: _Frequent) -> pa.RecordBatch:
     """The stripes of one batch of texts. Lanes count from 1, and a stripe that is not cut has lane 0."""
-    words, languages = split_words(batch["text"], BLANKS, STOPS), batch["lang"].dictionary_encode()
     vocabulary = pa.concat_arrays([words.vocabulary, pa.array([_NO_WORD])])
     word_hashes, language = _hashes(vocabulary), languages.indices.to_numpy()[words.rows]
 
-    places = max(0, len(words.numbers) - max(length - 1, 0))
+    places = max(0, len(words.numbers) - length + 1)
     hashes = _hashes(languages.dictionary)[language[:places]]
     for step in range(length):
         hashes = _lengthened(hashes, word_hashes[words.numbers[step : step + places]])
@@ -139,34 +152,29 @@ def _stripes(batch: pa.RecordBatch, length: int, frequent: _Frequent | None, all
     entries, counts = np.unique(prefixes * len(vocabulary) + following, return_counts=True)
     prefix, word = np.divmod(entries, len(vocabulary))
 
-    lanes = frequent.lanes_of(hashes[seen_at])[prefix] if length else np.uint64(all_lanes)
+    lanes = frequent.lanes_of(hashes[seen_at])[prefix]
     lane = (word_hashes[word] % lanes + (lanes > 1)).astype(np.int32)
-    stripe = prefix * (all_lanes + 1) + lane
+    stripe = prefix << 32 | lane
     order = np.argsort(stripe, kind="stable")
     firsts, sizes = runs(stripe[order])
     at = seen_at[prefix[order[firsts]]]
-    spelled = [vocabulary.take(words.numbers[at + step]) for step in range(length)]
-    return pa.record_batch(
-        {
-            "lang": languages.dictionary.take(language[at]).cast(pa.string()),
-            "prefix": pc.binary_join_element_wise(*spelled, " ") if length else pa.repeat("", len(at)),
-            "lane": lane[order[firsts]],
-            "stripe": pa.MapArray.from_arrays(
-                offsets_of(sizes).astype(np.int32), vocabulary.take(word[order]), counts[order].astype(np.int32)
-            ),
-        }
-    )
+    spelled = pc.binary_join_element_wise(*(vocabulary.take(words.numbers[at + step]) for step in range(length)), " ")
+    stripes = sizes, vocabulary.take(word[order]), counts[order]
+    return _as_batch(languages.dictionary.take(language[at]), spelled, lane[order[firsts]], *stripes)
+
 
+def _as_batch(
+    lang: pa.Array, prefix: pa.Array, lane: np.ndarray, sizes: np.ndarray, words: pa.Array, counts: np.ndarray
+) -> pa.RecordBatch:
+    stripe = pa.MapArray.from_arrays(offsets_of(sizes).astype(np.int32), words, counts.astype(np.int32))
+    return pa.record_batch({"lang": lang.cast(pa.string()), "prefix": prefix, "lane": lane, "stripe": stripe})
 
-def _occurrences(
-    words: Words, length: int, hashes: np.ndarray, frequent: _Frequent | None
-) -> tuple[np.ndarray, np.ndarray]:
+
+def _occurrences(words: Words, length: int, hashes: np.ndarray, frequent: _Frequent) -> tuple[np.ndarray, np.ndarray]:
     """Where the prefixes that may be frequent start, and the number of the word that follows each.
 
     That is the number after the vocabulary's last, unless the phrase one word further on may be frequent too.
     """
-    if not length:
-        return np.arange(len(words.numbers)), words.numbers
     piece = np.cumsum(words.opens)
     is_prefix = (piece[: len(hashes)] == piece[length - 1 :]) & frequent.may_hold(hashes)
     starts = np.flatnonzero(is_prefix)
@@ -174,14 +182,12 @@ def _occurrences(
     return starts, np.where(goes_on, words.numbers.take(starts + length, mode="clip"), len(words.vocabulary))
 
 
-def _summarize(stripes: DataFrame, all_lanes: int, filter_bytes: int) -> _Frequent | None:
-    """What the next pass needs to know of the phrases that ``stripes`` found frequent; None if there are none.
+def _summarize(phrases: DataFrame, all_lanes: int, filter_bytes: int) -> _Frequent | None:
+    """What the next pass needs to know of the frequent ``phrases``; None if there are none.
 
-    The driver gets at most the cells of ``filter_bytes``, and fewer hot phrases than there are lanes.
+    The executors fill the filter, and the driver gets at most the cells of ``filter_bytes``.
     """
-    phrases = extended(stripes)
-    n_phrases, occurrences = phrases.agg(F.count("*"), F.sum("count")).first()
-    if not n_phrases:
+    if not (n_phrases := phrases.count()):
         return None
     n_cells = max(1, min(n_phrases // _PHRASES_PER_CELL, filter_bytes // 8))
 
@@ -193,12 +199,24 @@ def _summarize(stripes: DataFrame, all_lanes: int, filter_bytes: int) -> _Freque
     marked = phrases.mapInArrow(mark, "cell long, bits long").groupBy("cell").agg(F.bit_or("bits")).toArrow()
     cells = np.zeros(n_cells, np.int64)
     cells[marked[0].to_numpy()] = marked[1].to_numpy()
+    return _Frequent(cells.view(np.uint64), *_hot_phrases(phrases, all_lanes))
+
+
+def _sampled_words(texts: DataFrame) -> DataFrame:
+    """Word counts from a sample of the texts. They route the stripes of the first pass, and decide nothing else."""
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    words = F.explode(F.regexp_extract_all(lowered, F.lit(f"[^{(BLANKS + STOPS).decode()}]+"), 0))
+    sample = texts.sample(fraction=HOT_KEY_SAMPLE, seed=0).select("lang", words.alias("phrase"))
+    return materialize(sample.groupBy("lang", "phrase").count(), "sampled-words")
+
 
-    lanes = F.ceil(F.col("count") / occurrences * all_lanes)
+def _hot_phrases(phrases: DataFrame, all_lanes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending hashes of the phrases that fill more than one of all lanes, which bounds them, and their lanes."""
+    lanes = F.ceil(F.col("count") / phrases.agg(F.sum("count")).scalar() * all_lanes)
     hot = phrases.withColumn("lanes", lanes).where("lanes > 1").toArrow()
     hashes = _phrase_hashes(hot["lang"].combine_chunks(), hot["phrase"].combine_chunks())
     order = np.argsort(hashes)
-    return _Frequent(cells.view(np.uint64), hashes[order], hot["lanes"].to_numpy()[order])
+    return hashes[order], hot["lanes"].to_numpy()[order]
 
 
 def _hashes(texts: pa.Array) -> np.ndarray:
