@@ -36,9 +36,10 @@ _PULL, _SQUARES, _FACTOR_SQUARES, _FACTORS = 0, 1, 2, slice(3, None)
 class ToxicitySettings:
     # A longer word also counts by its opening of this length, which its inflections share.
     stem_length: int = 5
-    # The bounds on the sample and on the model.
+    # The bound on the sample.
     examples_per_class: int = 12_000
-    max_terms: int = 1 << 16
+    # Every term is hashed to this many bits, which bounds the model.
+    term_bits: int = 24
     # A term's count ratio is smoothed as if this many more texts had it, with the classes in their usual shares.
     ratio_smoothing: float = 30.0
     rank: int = 8
@@ -92,14 +93,18 @@ class ToxicityModel:
         return _Pass(rows, terms, pair_inputs, sums, logits)
 
 
-def hashed_terms(stem_length: int) -> Column:
-    """The distinct 64-bit hashes of the lower-cased words of ``text`` and of their stems."""
+def hashed_terms(settings: ToxicitySettings) -> Column:
+    """The distinct hashes of the lower-cased words of ``text`` and of their stems."""
+    stem_length = settings.stem_length
     words = F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
+    def hashed(*parts: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(*parts), 64 - settings.term_bits)
+
     def with_stems(words: Column) -> Column:
         longer = F.filter(words, lambda word: F.length(word) > stem_length)
-        stems = F.transform(longer, lambda word: F.xxhash64(word.substr(1, stem_length), F.lit(stem_length)))
-        return F.concat(F.transform(words, lambda word: F.xxhash64(word)), F.array_distinct(stems))
+        stems = F.transform(longer, lambda word: hashed(word.substr(1, stem_length), F.lit(stem_length)))
+        return F.array_union(F.transform(words, lambda word: hashed(word)), stems)
 
     return F.transform(F.array(words), with_stems)[0]
 
@@ -113,7 +118,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     labels = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int").alias("label"))
     by_text = docs.select("doc_id", text_draw()).join(labels.distinct(), "doc_id")
     sample = sample_by_label(docs, by_text, settings.examples_per_class)
-    examples = sample.shards.select("draw", "label", hashed_terms(settings.stem_length).alias("terms")).persist()
+    examples = sample.shards.select("draw", "label", hashed_terms(settings).alias("terms")).persist()
     try:
         untrained = _untrained_model(examples, settings)
         state = np.zeros((len(untrained.hashes) + 1, _FACTORS.start + settings.rank), np.float32)
@@ -138,26 +143,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(np.hstack([shared.value.scores(texts[some]) for some in steps(len(texts), _TEXTS_AT_ONCE)]))
 
-    return docs.select("doc_id", score(hashed_terms(model.settings.stem_length)).alias("score"))
+    return docs.select("doc_id", score(hashed_terms(model.settings)).alias("score"))
 
 
 def _untrained_model(examples: DataFrame, settings: ToxicitySettings) -> ToxicityModel:
-    """The terms that are commonest when both classes count alike, with their inputs and small random factors."""
+    """The terms that can come to matter, with their inputs and small random factors.
+
+    A text pulls on a term's weight by less than the term's input in each pass, and the weight stays zero
+    within the L1 penalty. So a term without factors that can never get beyond it needs no place in the model.
+    """
     sizes = dict(examples.groupBy("label").count().collect())
     all_toxic, all_clean = sizes.get(1, 0) + 0.5, sizes.get(0, 0) + 0.5
-    counts = (
+    prior = settings.ratio_smoothing / (all_toxic + all_clean)
+    ratio = (F.sum("label") / all_toxic + prior) / (F.sum(1 - F.col("label")) / all_clean + prior)
+    has_factors = F.col("texts") >= settings.min_texts_for_factors
+    terms = (
         examples.select("label", F.explode("terms").alias("hash"))
         .groupBy("hash")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .where("toxic + clean > 1")
-        .orderBy(F.desc(F.col("toxic") / all_toxic + F.col("clean") / all_clean), "hash")
-        .limit(settings.max_terms)
+        .agg(F.abs(F.log(ratio)).cast("float").alias("input"), F.count("*").alias("texts"))
+        .where(has_factors | (F.col("input") * F.col("texts") * settings.passes > settings.optimizer.l1))
+        .select("hash", "input", has_factors)
         .toArrow()
     )
-    hashes, toxic, clean = (column.to_numpy() for column in counts.columns)
-    prior = settings.ratio_smoothing / (all_toxic + all_clean)
-    inputs = np.abs(np.log((toxic / all_toxic + prior) / (clean / all_clean + prior))).astype(np.float32)
-    is_paired = toxic + clean >= settings.min_texts_for_factors
+    hashes, inputs, is_paired = (column.to_numpy() for column in terms.sort_by("hash").columns)
     factors = np.random.default_rng(0).normal(0, 0.1, (len(hashes), settings.rank)) * is_paired[:, None]
     weights, bias = np.zeros(len(hashes), np.float32), math.log(all_toxic / all_clean)
     return ToxicityModel(settings, hashes, inputs, is_paired, weights, factors.astype(np.float32), bias)

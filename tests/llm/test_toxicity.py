@@ -1,14 +1,19 @@
 import random
 import zlib
 from dataclasses import replace
-from itertools import combinations
+from itertools import combinations, product
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from playledger.llm import toxicity
 from playledger.llm.model_files import load_toxicity_model, save_model
 from playledger.llm.queries import read_table, toxicity_scores
-from playledger.llm.toxicity import ToxicitySettings, fit_toxicity, score_toxicity
+from playledger.llm.toxicity import ToxicitySettings, fit_toxicity, hashed_terms, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 LABELS = "doc_id long, toxic int"
@@ -59,6 +64,42 @@ def test_the_fast_sum_equals_the_sum_over_all_pairs(model):
     assert model.forward(np.ones(30, int), terms, 2).logits == pytest.approx([model.bias, plain], rel=1e-4)
 
 
+def test_terms_are_the_words_and_their_stems(spark):
+    texts = ["Robots, ROBOTS robotic!", "robot", "é1 é1_x", None]
+    terms = spark.range(1).select(F.explode(F.lit(texts)).alias("text")).select(hashed_terms(ToxicitySettings()))
+    first, second, third, none = (set(hashes) for (hashes,) in terms.collect())
+    robots, robotic, robot, *others = (xxh64_intdigest(word.encode(), 42) >> 40 for word in "robots robotic robot é1 x".split())
+    assert len(first - {robots, robotic, robot}) == 1 and len(first) == 3
+    assert (second, third, none) == ({robot}, set(others), set())
+
+
+def test_a_training_step_follows_the_numerical_gradient(model):
+    terms = np.flatnonzero(model.is_paired & (model.inputs > 0.1))[:4]
+    start = replace(model, weights=np.zeros_like(model.weights), factors=model.factors.astype(float) / 10)
+
+    def loss(factors):
+        logit = replace(start, factors=factors).forward(np.zeros(4, int), terms, 1).logits[0]
+        return np.logaddexp(0, -logit) + model.settings.factor_l2 / 2 * np.sum(factors[terms] ** 2)
+
+    gradient = np.zeros_like(start.factors)
+    for cell in product(terms, range(model.settings.rank)):
+        nudge = np.zeros_like(gradient)
+        nudge[cell] = 1e-5
+        gradient[cell] = (loss(start.factors + nudge) - loss(start.factors - nudge)) / 2e-5
+    state = np.zeros((len(model.hashes) + 1, 3 + model.settings.rank))
+    state[:-1, 3:] = start.factors
+    toxicity._train(SimpleNamespace(value=start), state, pa.table({"terms": [model.hashes[terms]], "label": [1]}))
+    step = model.settings.factor_rate * gradient / np.sqrt(0.1 + np.mean(gradient**2, axis=1, keepdims=True))
+    assert state[:-1, 3:] == pytest.approx(start.factors - step, abs=1e-5)
+
+
+def test_no_telling_term_is_left_out_however_many_there_are(spark):
+    vocabularies = [" ".join(f"{number:x}" for number in range(label, 140_000, 2)) for label in (0, 1)]
+    docs = documents(spark, [(n, f"{vocabularies[n % 2]} own{n}") for n in range(24)])
+    model = fit_toxicity(docs, spark.createDataFrame([(n, n % 2) for n in range(24)], LABELS), ToxicitySettings(passes=1))
+    assert len(model.hashes) > 135_000
+
+
 def test_odd_rows(spark, model):
     long_text = f"robots {'zzz ' * 300_000} rusty"
     rows = [*enumerate(ODD_TEXTS), (None, "SOGGY merfolk"), (50, "soggy robots"), (50, "soggy robots"), (51, long_text)]
