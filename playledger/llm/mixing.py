@@ -28,8 +28,6 @@ from playledger.shipping import ship_library
 from playledger.sources.folders import materialize
 
 MOST_SOURCES = 100_000
-# Blocks are made smaller in a mix that would otherwise have fewer than this many for each source.
-LEAST_BLOCKS_PER_SOURCE = 1024
 
 Source = str | None
 
@@ -42,6 +40,7 @@ class Recipe:
     share: float = 1.0
     # How often a token may be taken. What a source lacks for its weight is shared among the others.
     max_passes: int = 3
+    # A source comes within about one block of its target, so a small mix needs small blocks.
     block_tokens: int = 1024
     shard_blocks: int = 8192
     seed: int = 0
@@ -151,8 +150,7 @@ class _House(NamedTuple):
         sizes = np.array([source_sizes[name] for name in names], np.int64)
         caps = recipe.max_passes * sizes
         targets = capped_shares(weights, caps, recipe.share * sizes.sum())
-        fine_enough = targets.sum() // (LEAST_BLOCKS_PER_SOURCE * max(1, len(names)))
-        block = int(np.clip(fine_enough, 1, recipe.block_tokens))
+        block = recipe.block_tokens
         # A source that is used up ends in a short block.
         most_blocks, used_up = -(-caps // block), targets == caps
         seats = most_blocks[used_up].sum() + round(targets[~used_up].sum() / block)

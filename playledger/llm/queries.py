@@ -22,8 +22,8 @@ from playledger.sources.folders import scratch_folder
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
-# A mix as large as the corpus, in which the sources weigh 5, 2 and 1 in turn.
-RECIPE = Recipe(weights_in_turn((5, 2, 1)), share=1.0, max_passes=3)
+# A mix as large as the corpus, in which the sources weigh 5, 2 and 1 in turn, and come within 32 words of that.
+RECIPE = Recipe(weights_in_turn((5, 2, 1)), share=1.0, max_passes=3, block_tokens=32)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:

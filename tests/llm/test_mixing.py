@@ -107,10 +107,26 @@ def test_nothing_to_mix(spark):
         mix_sources(documents(spark, [(1, "w")]), Recipe({None: -1}))
 
 
+@pytest.mark.parametrize("n_documents", [3, 3000])
+def test_blocks_have_the_size_of_the_recipe_at_any_scale(spark, n_documents):
+    docs = spark.range(n_documents).selectExpr("id as doc_id", "'a' as source", "repeat('w ', 1024) as text")
+    blocks = mix_sources(docs, Recipe({"a": 1})).spans.groupBy("block").sum("tokens").collect()
+    assert [tokens for _, tokens in blocks] == [1024] * n_documents
+
+
+def plain_targets(sizes):
+    weights, full = dict(zip(sorted(sizes), [5, 2, 1] * len(sizes))), set()
+    while True:
+        rest = (sizes.total() - sum(3 * sizes[name] for name in full)) / sum(weights[name] for name in sizes.keys() - full)
+        if not (above := {name for name in sizes.keys() - full if weights[name] * rest > 3 * sizes[name]}):
+            return {name: 3 * sizes[name] if name in full else weights[name] * rest for name in sizes}
+        full |= above
+
+
 def test_the_sample_documents(spark, data_root):
-    rows = source_mix(spark, f"{data_root}/sf0.01").collect()
-    targets = {row.source: row.target for row in rows}
-    assert len(rows) == read_table(spark, f"{data_root}/sf0.01").count()
+    rows, docs = source_mix(spark, f"{data_root}/sf0.01").collect(), read_table(spark, f"{data_root}/sf0.01").collect()
+    targets = plain_targets(Counter(doc.source for doc in docs for _ in (doc.text or "").encode().split()))
+    assert len(rows) == len(docs) and {row.source: row.target for row in rows} == pytest.approx(targets)
     assert sum(targets.values()) == pytest.approx(totals(rows, "size").total())
     assert dict(totals(rows, "taken")) == pytest.approx(targets, rel=0.005)
     assert all(row.taken <= 3 * row.size for row in rows)
