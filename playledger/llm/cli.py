@@ -6,6 +6,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from playledger.llm import language, simhash, vector_dedup
 from playledger.llm.collocations import TOP_PHRASES, Mining, top_collocations
@@ -37,9 +38,9 @@ def _archive(spark: SparkSession, given: Namespace) -> None:
 def _extract(spark: SparkSession, given: Namespace) -> None:
     """Read the successful responses of one type out of web archives, as text."""
     kept = ["record_id", "target_uri", "date", "text"]
-    records = read_warc(spark, given.source, [*kept, "record_type", "http_status", "mime_type"])
-    wanted = records.where("record_type = 'response' and http_status = 200").where(records.mime_type == given.type)
-    wanted.select(kept).write.parquet(given.target)
+    wanted = F.expr("record_type = 'response' and http_status = 200") & (F.col("mime_type") == given.type)
+    records = read_warc(spark, given.source, [*kept, "record_type", "http_status", "mime_type"], where=wanted)
+    records.select(kept).write.parquet(given.target)
 
 
 def _learn_languages(spark: SparkSession, given: Namespace) -> None:
@@ -89,7 +90,7 @@ def _secrets(spark: SparkSession, given: Namespace) -> None:
 
 def _mix(spark: SparkSession, given: Namespace) -> None:
     """Drop and repeat documents until the sources have their weights."""
-    recipe = Recipe(given.weights, given.share, given.max_passes, seed=given.seed)
+    recipe = Recipe(given.weights, given.share, given.max_passes, given.block_tokens, seed=given.seed)
     resample(spark.read.parquet(given.source), recipe).write.parquet(given.target)
 
 
@@ -169,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
         weights=needed('such as {"web": 7, "books": 3}', json.loads),
         share=usually(Recipe.share),
         max_passes=usually(Recipe.max_passes),
+        block_tokens=usually(Recipe.block_tokens),
         seed=usually(Recipe.seed),
     )
     command("pieces", _pieces, model=needed("a SentencePiece model"), decode=switch)

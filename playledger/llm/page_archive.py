@@ -58,8 +58,8 @@ def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
     the page that it ``refers_to``, from its response, or nulls if that is missing.
     """
     fields, page_id = {"page_id": PAGE_FIELD}, F.col("page_id").cast("long")
-    responses = read_warc(spark, folder, ["record_type", "record_id", "payload"], fields)
-    responses = responses.where("record_type = 'response'").select(
+    responses = read_warc(spark, folder, ["record_type", "record_id", "payload"], fields, "record_type = 'response'")
+    responses = responses.select(
         page_id,
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
@@ -67,7 +67,7 @@ def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
         "record_id",
     )
     responses = materialize(responses, "responses").withColumn("payload_digest", _base32(F.col("payload_digest")))
-    revisits = read_warc(spark, folder, ["record_type", "refers_to"], fields).where("record_type = 'revisit'")
+    revisits = read_warc(spark, folder, ["record_type", "refers_to"], fields, "record_type = 'revisit'")
     revisits = materialize(revisits.select(page_id, "record_type", F.col("refers_to").alias("record_id")), "revisits")
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     resolved = join_lookup(revisits, originals, "record_id", "left", spread_by="page_id")

@@ -17,7 +17,7 @@ from itertools import chain
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -70,20 +70,24 @@ _Test = Callable[[dict], bool | None]
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = USUAL_COLUMNS, fields: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = USUAL_COLUMNS,
+    fields: Mapping[str, str] | None = None,
+    where: Column | str = "true",
 ) -> DataFrame:
     """One row for each record of an archive, or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
     Spark does not tell a Python source which ``columns`` a query uses, so name them to save reading the blocks.
-    ``fields`` adds columns for further header fields, such as ``{"address": "WARC-IP-Address"}``, and
-    predicates on those are pushed down too.
+    ``fields`` adds columns for further header fields, such as ``{"address": "WARC-IP-Address"}``. The
+    predicates of ``where`` on any header column are pushed down, so that unwanted payloads are never decoded.
 
     The payload is the body of an HTTP block, and all of any other; ``mime_type`` is its type. ``text`` is the
     payload as ``http_messages.payload_text`` decodes it. A missing field is null, and the keys of the header
     maps are in lower case. A damaged file fails the job by its name.
 
-    Spark keeps only the predicates last pushed into a loaded source. A query that scans the archives twice
-    with different predicates must therefore call this twice.
+    Later filters on the result are applied by Spark. It keeps one set of predicates for a loaded Python source,
+    so if those were pushed too, two differently filtered scans in one query would both get the same rows.
     """
     fields = dict(fields or {})
     if taken := sorted(fields.keys() & COLUMNS.keys()):
@@ -92,8 +96,9 @@ def read_warc(
     types = {name: COLUMNS[name] for name in ("position", *columns)} | dict.fromkeys(fields, "string")
     options = {"parallelism": spark.sparkContext.defaultParallelism, "fields": json.dumps(fields)}
     reader = spark.read.format("warc").schema(_ddl(types)).options(**options)
-    # A predicate that always holds makes every query push its own, and not inherit those of the query before.
-    return reader.load(full_uri(spark, path)).where("position >= 0").select(*columns, *fields)
+    records = reader.load(full_uri(spark, path)).where(where)
+    # This always holds, but as Spark takes it to be nondeterministic, no filter is moved below it.
+    return records.where("spark_partition_id() >= 0").select(*columns, *fields)
 
 
 def write_warc(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:

@@ -3,6 +3,8 @@ import gzip
 import hashlib
 import io
 import random
+import re
+from functools import partial
 
 import pytest
 from pyspark.sql import datasource
@@ -86,16 +88,16 @@ def test_a_payload_is_not_inflated_if_its_http_head_fails_a_predicate(spark, tmp
     unwanted = [response(*head, prose(0, 50_000).encode()) for head in ((404, "text/html"), (200, "image/png"))]
     wanted = response(200, "Text/HTML; charset=latin-1", b"caf\xe9")
     (tmp_path / "a.warc.gz").write_bytes(b"".join(member[:-5000] + bytes(5000) for member in unwanted) + wanted)
-    records = read_warc(spark, str(tmp_path), ["http_status", "mime_type", "text"])
-    assert records.where("http_status = 200 and mime_type = 'text/html'").collect() == [(200, "text/html", "café")]
+    records = partial(read_warc, spark, str(tmp_path), ["http_status", "mime_type", "text"])
+    assert records(where="http_status = 200 and mime_type = 'text/html'").collect() == [(200, "text/html", "café")]
     assert read_warc(spark, str(tmp_path), ["http_status"]).collect() == [(404,), (200,), (200,)]
     with pytest.raises(Exception, match="not a sound archive"):
-        records.collect()
+        records().collect()
 
 
 def test_predicates_on_further_fields_are_pushed_down(spark, foreign_folder):
-    noted = read_warc(spark, str(foreign_folder), ["record_type"], {"note": "NOTE"}).where("note like 'folded%'")
-    assert "Filter " not in noted._jdf.queryExecution().executedPlan().toString()
+    noted = read_warc(spark, str(foreign_folder), ["record_type"], {"note": "NOTE"}, "note like 'folded%'")
+    assert not re.search("Filter .*note", noted._jdf.queryExecution().executedPlan().toString())
     assert noted.collect() == 2 * [("warcinfo", "folded line, again")]
     with pytest.raises(ValueError, match="payload"):
         read_warc(spark, str(foreign_folder), fields={"payload": "Note"})
@@ -120,7 +122,7 @@ def test_foreign_archives(spark, foreign_folder):
     ],
 )
 def test_predicates(spark, foreign_folder, condition, positions):
-    rows = read_warc(spark, str(foreign_folder / "a.warc")).where(condition)
+    rows = read_warc(spark, str(foreign_folder / "a.warc"), where=condition)
     assert "PushedFilters: []" not in rows._jdf.queryExecution().executedPlan().toString()
     assert [row.position for row in rows.collect()] == positions
 
@@ -131,6 +133,12 @@ def test_the_predicates_of_one_query_do_not_reach_the_next(spark, foreign_folder
     assert records.count() == 6
 
 
+def test_one_frame_can_be_filtered_twice_in_one_query(spark, foreign_folder):
+    records = read_warc(spark, str(foreign_folder / "a.warc"), ["record_type"], where="position > 0")
+    both = records.where("record_type = 'request'").union(records.where("record_type <> 'request'"))
+    assert sorted(both.collect()) == [("request",), ("response",)]
+
+
 def test_partitions_hold_every_file_once_and_only_header_predicates_are_taken(foreign_folder):
     for parallelism, sizes in ((1, [2]), (8, [1, 1])):
         reader = WarcReader(foreign_folder.as_uri(), StructType(), parallelism)
