@@ -5,6 +5,7 @@ match of each rule begins. Only from there is the match read out. So the time is
 number of rules, and no text can cause backtracking. Nothing is shuffled.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from playledger.llm.tasks import over_texts
 
 
 class Rule(NamedTuple):
-    """A match is ``lead`` followed by ``secret``. It is dropped if the secret has fewer than ``min_length`` bytes.
+    """A match is ``lead``, ``secret`` and a literal ``tail``. It is dropped if the secret is under ``min_length`` bytes.
 
     The secret begins where the longest match of the lead ends. A length is better given as ``min_length``
     than as a counted repeat, because the counts of different rules multiply the automaton's states.
@@ -29,10 +30,11 @@ class Rule(NamedTuple):
     secret: str
     min_length: int = 1
     lead: str = ""
+    tail: str = ""
 
     @property
     def pattern(self) -> str:
-        return f"(?:{self.lead})(?:{self.secret})"
+        return f"(?:{self.lead})(?:{self.secret}){re.escape(self.tail)}"
 
 
 # Assignments to a telling name, cloud access key ids, and long hexadecimal strings.
@@ -49,8 +51,9 @@ FORMAT_RULES = (
     Rule("google", r"AIza[A-Za-z0-9_-]+", 39),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 30),
     Rule("bearer", r"[A-Za-z0-9+/_.=-]+", 16, r"(?i:authorization: *bearer) +"),
-    Rule("url_password", r"[^\s:/@]+@", 4, r"://[^\s:/@]+:"),
-    Rule("private_key", r"(\r?\n[A-Za-z0-9+/=]+)+", 32, r"-----BEGIN ([A-Z]+ )?PRIVATE KEY-----"),
+    Rule("url_password", r"[^\s:/@]+", 3, r"://[^\s:/@]+:", "@"),
+    # The lines of a key may be indented, as in YAML, or have their breaks escaped, as in JSON.
+    Rule("private_key", r"((\r?\n|(\\r)?\\n)[ \t]*[A-Za-z0-9+/=]+)+", 32, r"-----BEGIN ([A-Z]+ )?PRIVATE KEY-----"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
@@ -71,7 +74,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = "[REDACTED]") -> DataFrame:
     """The same rows and columns, with ``placeholder`` in ``text`` for each secret or run of overlapping ones.
 
-    The lead of a secret stays, and so does a null text.
+    The lead and the tail of a secret stay, and so does a null text.
     """
     scanner = docs.sparkSession.sparkContext.broadcast(Scanner(rules))
     redacted = over_texts(lambda texts: scanner.value.redacted(texts, placeholder), "text", "string")
@@ -133,6 +136,6 @@ class Scanner:
             while (following := np.searchsorted(starts, end)) < len(starts):
                 start = int(starts[following])
                 end = whole.longest(data, start, len(data))
-                secret_start = lead.longest(data, start, end)
-                if end - secret_start >= rule.min_length:
-                    yield start, number, secret_start, end
+                secret_start, secret_end = lead.longest(data, start, end), end - len(rule.tail.encode())
+                if secret_end - secret_start >= rule.min_length:
+                    yield start, number, secret_start, secret_end

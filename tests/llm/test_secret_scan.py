@@ -1,6 +1,8 @@
 import hashlib
+import json
 import random
 import re
+import textwrap
 
 import pyarrow as pa
 import pytest
@@ -30,9 +32,9 @@ EXAMPLES = {
 def plain_spans(text, rules=RULES):
     """The spans that Python's own engine finds, one rule at a time."""
     found = [
-        (match.start(), number, rule.kind, match.start("secret"), match.end())
+        (match.start(), number, rule.kind, *match.span("secret"))
         for number, rule in enumerate(rules)
-        for match in re.finditer(f"(?:{rule.lead})(?P<secret>{rule.secret})", text or "", re.ASCII)
+        for match in re.finditer(f"(?:{rule.lead})(?P<secret>{rule.secret}){rule.tail}", text or "", re.ASCII)
         if len(match["secret"].encode()) >= rule.min_length
     ]
     return [(kind, start, secret_start, end) for start, _, kind, secret_start, end in sorted(found)]
@@ -69,6 +71,14 @@ def test_each_rule_finds_its_kind(scan):
     assert [[span[0] for span in spans] for spans in scan(*EXAMPLES.values())] == [[rule.kind] for rule in RULES]
 
 
+def test_keys_in_json_and_yaml_are_redacted_and_a_url_stays_whole():
+    key = EXAMPLES["private_key"]
+    texts = [json.dumps({"key": key}), json.dumps(key.replace("\n", "\r\n")), "key: |\n" + textwrap.indent(key, "  ")]
+    *keys, url = Scanner(RULES).redacted(pa.array([*texts, EXAMPLES["url_password"]]), "#").to_pylist()
+    assert all("MadeUp" not in text and "xx==" not in text and "END RSA" in text for text in keys)
+    assert url == "https://nobody:#@example.com/"
+
+
 def test_spans_worked_by_hand(scan):
     assert scan("é🎲 Token = '" + "ab" * 12 + "'") == [[("assign", 3, 12, 36), ("hex", 12, 12, 36)]]
     assert scan("secret=12345", "secret=123456", ACCESS_KEY[:-1], "f" * 23) == [[], [("assign", 0, 7, 13)], [], []]
