@@ -33,7 +33,8 @@ def link_vectors(
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine is at least ``threshold``.
 
     Returns for each row ``vec_id``, ``n_links`` (the other rows that it links with), ``component_id`` (the
-    smallest id that links lead to) and ``kept`` (it has that id). No pair below the threshold is linked.
+    smallest id that links lead to) and ``kept`` (it has that id). No pair below the threshold is linked. All rows
+    also have the lowest ``audit_recall`` of any search against brute force, and the ``widest_beam`` that one needed.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     neither do vectors of different lengths. Repeated rows link with each other and share their result.
@@ -51,6 +52,8 @@ def link_vectors(
     )
     distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
     found = materialize(_search(_index(distinct, threshold, settings), threshold, settings), "vector-links")
+    recall, beam = found.agg(F.min("recall"), F.max("beam")).first()
+    found = found.dropna(subset="node")
 
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     nodes = with_group_first(distinct.drop("vector"), found.select("node", "root")).join(counts, "node", "left")
@@ -61,6 +64,8 @@ def link_vectors(
         n_links.alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
+        F.lit(recall).cast("double").alias("audit_recall"),
+        F.lit(beam).cast("long").alias("widest_beam"),
     )
 
 
@@ -106,4 +111,4 @@ def _search(shards: DataFrame, threshold: float, settings: IndexSettings) -> Dat
     partitions = shuffle_partitions(shards.sparkSession)
     turn = F.expr(f"int((later * (later + 1) div 2 + shard) % {partitions})")
     meetings = later.join(shards, ["length", "shard"]).repartitionById(partitions, turn)
-    return meetings.mapInArrow(search, "node long, n_links long, root long")
+    return meetings.mapInArrow(search, "node long, n_links long, root long, recall double, beam long")

@@ -216,7 +216,10 @@ class LinkTally:
 
 
 def link_shards(left_uri: str, right_uri: str, threshold: float, settings: IndexSettings) -> Iterator[pa.RecordBatch]:
-    """Query each of two shards with all balls of the other. A link is missed only if both searches miss it."""
+    """Query each of two shards with all balls of the other. A link is missed only if both searches miss it.
+
+    The last row has no node, and tells the lowest ``recall`` and the widest ``beam`` that the audits ended with.
+    """
     left = Shard(left_uri)
     right = left if left_uri == right_uri else Shard(right_uri)
     angle = math.acos(threshold)
@@ -226,7 +229,8 @@ def link_shards(left_uri: str, right_uri: str, threshold: float, settings: Index
     tally = LinkTally(left, right, threshold)
     for left_balls, right_balls in forward.all_pairs(left_hints, right_hints):
         tally.verify(left_balls, right_balls)
-    return map(pa.record_batch, tally.results())
+    audit = {"recall": [min(forward.recall, backward.recall)], "beam": [max(forward.beam, backward.beam)]}
+    yield from pa.concat_tables(map(pa.table, [*tally.results(), audit]), promote_options="default").to_batches()
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -58,7 +58,7 @@ def test_the_beam_is_widened_until_the_audit_passes(tmp_path):
 def test_a_mass_of_near_copies_is_counted_without_listing_its_pairs(tmp_path):
     chance = np.random.default_rng(0)
     uri = stored_shard(tmp_path / "shard", chance.standard_normal(16) + 0.003 * chance.standard_normal((50_000, 16)))
-    (found,) = link_shards(uri, uri, 0.95, IndexSettings())
+    found, _ = link_shards(uri, uri, 0.95, IndexSettings())
     assert len(Shard(uri).sizes) == 1
     assert found["n_links"].to_pylist() == [49_999] * 50_000 and len(found["root"].unique()) == 1
 
@@ -73,8 +73,9 @@ def test_planted_groups_against_brute_force(spark_at_scale):
     borderline = [at_cosine(chance, base[10:60], 0.95 + 1e-9), at_cosine(chance, base[60:110], 0.95 - 1e-9)]
     vectors = chance.permutation(np.vstack([base, chain, *clouds, *borderline, base[[1] * 700], 5 * base[200:220]]))
     rows = embeddings(spark_at_scale, list(enumerate(vectors.tolist())))
-    found = link_vectors(rows, settings=IndexSettings(shard_components=15_000))
-    assert sorted(map(tuple, found.collect())) == brute_force(vectors)
+    found = link_vectors(rows, settings=IndexSettings(shard_components=15_000)).collect()
+    assert sorted(row[:4] for row in found) == brute_force(vectors)
+    assert found[0].audit_recall >= IndexSettings.min_recall and found[0].widest_beam >= IndexSettings.first_beam
 
 
 def test_odd_rows(spark):
@@ -84,7 +85,8 @@ def test_odd_rows(spark):
     expected = [(vec_id, 0, vec_id, True) for vec_id in (*range(12), 22, 25)]
     expected += [(20, 2, 20, True), (21, 2, 20, False), (None, 2, 20, False), (23, 1, 23, True), (24, 1, 23, False)]
     expected += [(26, 1, 26, True)] * 2
-    assert sorted(map(tuple, link_vectors(embeddings(spark, rows)).collect()), key=str) == sorted(expected, key=str)
+    found = link_vectors(embeddings(spark, rows)).collect()
+    assert sorted((row[:4] for row in found), key=str) == sorted(expected, key=str)
 
 
 def test_an_empty_table_and_a_senseless_threshold(spark):
@@ -96,4 +98,4 @@ def test_an_empty_table_and_a_senseless_threshold(spark):
 def test_the_sample_embeddings(spark, data_root):
     rows = sorted(read_table(spark, f"{data_root}/sf0.001", "embeddings").collect())
     expected = brute_force(np.array([row.embedding for row in rows]))
-    assert sorted(map(tuple, embedding_duplicates(spark, f"{data_root}/sf0.001").collect())) == expected
+    assert sorted(row[:4] for row in embedding_duplicates(spark, f"{data_root}/sf0.001").collect()) == expected
