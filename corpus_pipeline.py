@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from playledger.llm.language import fit_languages, keep_identified
 from playledger.llm.memo import tokenizer_file
 from playledger.llm.mixing import resample
+from playledger.llm.model_files import load_language_model
 from playledger.llm.pieces import encode_pieces
 from playledger.llm.queries import PIECE_MODEL, RECIPE, read_table
 from playledger.llm.secret_scan import redact_secrets
@@ -22,29 +23,42 @@ from playledger.llm.stages import stored_stage
 from playledger.session import build_session
 from playledger.sources.folders import Passes
 
+LANGUAGE_MODEL = "spark.playledger.language_model"
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts that are not likely to be in one of them."""
-    return keep_identified(docs, fit_languages(docs))
+    """Drop the texts that are not likely to be in a known language, null and empty ones among them.
+
+    The model is the file that the setting ``LANGUAGE_MODEL`` names, or else is learned from the documents that
+    have a ``lang``. If none has, all documents stay, with a warning. Repeated rows share their fate.
+    """
+    stored = spark.conf.get(LANGUAGE_MODEL, None)
+    return keep_identified(docs, load_language_model(spark, stored) if stored else fit_languages(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, once. Null and empty texts are one group."""
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder. Every document stays, and ``n_chars`` follows its text."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace credentials by a placeholder. Every row stays, null texts as null, and any ``n_chars`` follows its text."""
+    redacted = redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat whole documents until each source has its share of the words."""
+    """Drop and repeat whole documents until each source has its share of the words.
+
+    Texts without words go, the null source is one like any other, and repeated rows are each drawn alone.
+    """
     return resample(docs, RECIPE)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row of the mix into SentencePiece ids, and check that they decode to its text."""
+    """Turn each row of the mix into SentencePiece ids, and check that they decode to its text. Null is empty."""
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL))
 
 

@@ -8,6 +8,7 @@
 The model has ``2 ** feature_bits`` weights for each language, whatever the size of the corpus.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cache, partial
@@ -130,8 +131,14 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, with all their columns, whose text is in one of ``languages`` with at least ``min_score``.
 
-    By default any language of the model will do. Texts that are ``und`` never stay.
+    By default any language of the model will do. Texts that are ``und`` never stay. A model that knows no
+    language cannot judge any text, so with a warning all rows stay; asking it for ``languages`` is an error.
     """
+    if not model.languages:
+        if languages:
+            raise ValueError(f"the model knows no language, so it cannot find {', '.join(languages)}")
+        warnings.warn("the model knows no language, so no document is rejected; fit it on labelled ones", stacklevel=2)
+        return docs
     wanted = list(model.languages if languages is None else languages)
 
     def is_accepted(found: Column) -> Column:

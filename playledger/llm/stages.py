@@ -27,6 +27,7 @@ def stored_stage(docs: DataFrame, stage: Callable[[DataFrame], DataFrame], folde
 
 def _files_digest(docs: DataFrame) -> str:
     """Changes with the name, size or time of any file that has rows. No column of the files is read."""
-    files = docs.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    file = docs.metadataColumn("_metadata")
+    files = docs.select(file.file_path, file.file_size, file.file_modification_time).distinct()
     summary = files.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
     return hashlib.sha256(json.dumps([*summary, docs.schema.json()]).encode()).hexdigest()

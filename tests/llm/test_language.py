@@ -1,3 +1,4 @@
+import math
 import random
 import zlib
 from collections import Counter
@@ -10,7 +11,7 @@ import regex
 from playledger.llm.language import LanguageSettings, count_grams, fit_languages, identify_languages, keep_identified
 from playledger.llm.model_files import load_language_model, load_toxicity_model, save_model
 from playledger.llm.queries import document_languages, read_table
-from playledger.llm.training import fit_by_mixing, sample_by_label, text_draw
+from playledger.llm.training import Ftrl, fit_by_mixing, sample_by_label, text_draw
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 # Three made-up languages.
@@ -87,10 +88,42 @@ def test_scores_are_calibrated_on_noisy_labels(spark):
     assert np.mean([guess["score"] for guess in found]) == pytest.approx(accuracy, abs=0.05)
 
 
+def test_weighting_and_prediction_equal_plain_python(spark):
+    settings, rows = LanguageSettings(passes=1), [(n, prose(n, 8, ("ka", "lo", "xy"[n % 2])), "ab"[n % 2]) for n in range(30)]
+    fitted, text = fit_languages(documents(spark, rows), settings), "kax kax loy unseen"
+
+    def counts(text):
+        grams = count_grams(pa.array([text]), settings)
+        return dict(zip(grams.features.tolist(), grams.values.tolist()))
+
+    spread = Counter(feature for _, known, _ in rows for feature in counts(known))
+    vector = {f: (1 + math.log(n)) * (1 + math.log(31 / (1 + spread[f]))) for f, n in counts(text).items() if spread[f]}
+    scale = math.hypot(*vector.values()) * fitted.temperature
+    odds = [math.exp(sum(float(row[f]) * value for f, value in vector.items()) / scale) for row in fitted.weights]
+    expected = 0, "ab"[odds.index(max(odds))], pytest.approx(max(odds) / sum(odds), rel=1e-4)
+    assert identify_languages(documents(spark, [(0, text)]), fitted).collect() == [expected]
+
+
+def test_the_leader_minimizes_its_regularized_loss():
+    optimizer, pull, squares = Ftrl(rate=0.3, smoothing=1.0, l1=0.5, l2=0.7), np.zeros(1), np.zeros(1)
+    choices, summed_squares = np.linspace(-2, 2, 40_001), 0
+    objective = optimizer.l1 * np.abs(choices) + (optimizer.l2 + optimizer.smoothing / optimizer.rate) / 2 * choices**2
+    for gradient in (0.2, 0.9, 1.4, -0.3, -2.5, -1.1):
+        weight = optimizer.weights(pull, squares)
+        optimizer.update(pull, squares, weight, np.array([gradient]))
+        stiffness = (math.sqrt(summed_squares + gradient**2) - math.sqrt(summed_squares)) / optimizer.rate
+        objective += gradient * choices + stiffness / 2 * (choices - weight) ** 2
+        summed_squares += gradient**2
+        assert optimizer.weights(pull, squares)[0] == pytest.approx(choices[objective.argmin()], abs=1e-4)
+
+
 def test_without_labels_everything_is_undetermined(spark):
     ignorant = fit_languages(documents(spark, []))
     assert identify_languages(documents(spark, [(1, "lomi")]), ignorant).collect() == [(1, "und", 0)]
-    assert keep_identified(documents(spark, [(1, "lomi")]), ignorant).collect() == []
+    with pytest.warns(UserWarning, match="no document is rejected"):
+        assert keep_identified(documents(spark, [(1, "lomi")]), ignorant).count() == 1
+    with pytest.raises(ValueError, match="cannot find aa"):
+        keep_identified(documents(spark, [(1, "lomi")]), ignorant, languages=["aa"])
     assert identify_languages(documents(spark, []), ignorant).collect() == []
 
 

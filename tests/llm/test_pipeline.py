@@ -6,10 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from playledger.llm.language import fit_languages
 from playledger.llm.memo import tokenizer_file
+from playledger.llm.model_files import save_model
 from playledger.llm.pieces import decode_pieces
 from playledger.llm.queries import PIECE_MODEL, read_table
-from tests.llm.corpus import DOCUMENTS, prose, with_clashing_columns
+from playledger.llm.stages import stored_stage
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
 
 ARTICLE = prose(100, 2000)
 
@@ -72,6 +75,30 @@ def test_a_stopped_run_goes_on_and_a_changed_corpus_starts_over(spark, tmp_path,
     assert resumed() == []
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
+def test_each_later_stage_takes_odd_rows_itself(spark, tmp_path, name):
+    rows = [*enumerate(ODD_TEXTS), (None, "no id"), *[(50, prose(50, 40))] * 2]
+    documents(spark, rows).selectExpr("*", "'mine' as _metadata").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    result = stored_stage(docs, lambda given: dict(corpus_pipeline.STAGES)[name](spark, given, ""), str(tmp_path / "out"))
+    assert name == "sentencepiece" or result.dtypes == docs.dtypes
+    missing = Counter(doc_id for doc_id, _ in rows) - Counter(row.doc_id for row in result.collect())
+    if name == "source_mix":
+        assert missing.keys() >= {0, 1, 2} and missing.total() < len(rows)
+    else:
+        assert missing == ({1: 1, 2: 1, 50: 1} if name == "simhash_dedup" else {})
+
+
+def test_an_unlabelled_corpus_stays_whole_or_is_judged_by_a_stored_model(spark, tmp_path):
+    spark, path = spark.newSession(), str(tmp_path / "languages.npz")
+    docs = documents(spark, [(1, prose(1, 50)), (2, "123")])
+    with pytest.warns(UserWarning, match="knows no language"):
+        assert corpus_pipeline.identify_language(spark, docs, "").count() == 2
+    save_model(spark, fit_languages(documents(spark, [(n, prose(n, 50), "aa") for n in range(10)])), path)
+    spark.conf.set(corpus_pipeline.LANGUAGE_MODEL, path)
+    assert [row.doc_id for row in corpus_pipeline.identify_language(spark, docs, "").collect()] == [1]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_documents(tmp_path, []))
     assert result.columns == ["doc_id", "ids", "n_tokens", "round_trip"] and result.collect() == []
