@@ -65,3 +65,13 @@ def test_pages_and_vectors(spark, tmp_path, run):
     store(spark.range(3).selectExpr("id as vec_id", "array(1, id) as embedding"), tmp_path / "vectors")
     groups = run("link-vectors", "vectors", "groups", "--min-cosine", 0.9, columns=["vec_id", "component_id"])
     assert groups == [(0, 0), (1, 1), (2, 1)]
+
+
+def test_cleaning_mining_and_searching(spark, tmp_path, run):
+    store(documents(spark, [(n, f"{text}\nAll rights reserved", "aa", "web") for n, text in enumerate(TEXTS)]), tmp_path / "docs")
+    assert run("quality", "docs", "clean", "--clean", columns=["doc_id", "text"]) == list(enumerate(TEXTS))
+    phrases = run("collocations", "docs", "phrases", "--max-words", 2, "--min-count", 3, "--count", 2, columns=["phrase"])
+    assert phrases == [("all rights",), ("rights reserved",)]
+    store(spark.range(1).selectExpr("id as item_id", "'дано' as text"), tmp_path / "queries")
+    run("index", "clean", "index")
+    assert run("search", "queries", "found", "--index", tmp_path / "index", columns=["rank", "doc_id"]) == [(1, 2)]
