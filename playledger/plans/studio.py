@@ -63,9 +63,14 @@ class Studio:
         """A studio that computes ``name``, or just some of its columns, once for all that is built on it."""
         if name in self._at_hand:
             return self
-        rows, studio = getattr(self, name), copy(self)
+        rows = getattr(self, name)
+        return self.using(name, compute_once(rows.select(*columns) if columns else rows, name))
+
+    def using(self, name: str, rows: DataFrame) -> "Studio":
+        """A studio like this one that takes ``rows`` for ``name``."""
+        studio = copy(self)
         studio._at_hand |= {name}
-        setattr(studio, name, compute_once(rows.select(*columns) if columns else rows, name))
+        setattr(studio, name, rows)
         return studio
 
     def _of_known_players(self, rollup: Callable[[DataFrame], DataFrame]) -> DataFrame:

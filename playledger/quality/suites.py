@@ -7,11 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from playledger.operators.joins import union_all
+from playledger.operators.observing import Observer
+from playledger.operators.sizing import is_small
 from playledger.plans.studio import Studio
 from playledger.quality import rules
-from playledger.quality.checks import Tables, run_checks
+from playledger.quality.checks import Tables
 from playledger.quality.declared import FEED_CHECKS, TABLE_CHECKS
-from playledger.quality.observed import Measured, run_remaining_checks
+from playledger.quality.observed import Measured, row_measures, run_remaining_checks
+from playledger.sources.folders import materialize
 
 log = logging.getLogger(__name__)
 
@@ -59,10 +62,19 @@ def rule_failures(studio: Studio, tables: Collection[str]) -> dict[str, int]:
 
 
 def feed_report(studio: Studio) -> DataFrame:
-    """The result of every declared feed check and business rule. No failure stops the others."""
-    checked = ("session_id", "player_id", "title_id", "platform_id", "session_start_at", "network_type")
-    studio = studio.computing_once("sessions", *checked, "duration_seconds")
-    return union_all([run_checks(feeds_as_checked(studio), FEED_CHECKS), *_rule_results(studio, RULES)])
+    """The result of every declared feed check and business rule. No failure stops the others.
+
+    Sessions are costly to clean, so a large feed of them is stored once, and its row checks ride on that write.
+    """
+    checked = ("session_id", "player_id", "title_id", "platform", "session_start_at", "network_type", "duration_seconds")
+    feed, measured = "raw_play_sessions", {}
+    if not is_small(sessions := feeds_as_checked(studio)[feed].select(*checked)):
+        observer = Observer(sessions, row_measures(feed, FEED_CHECKS))
+        sessions = materialize(observer.rows, "sessions")
+        measured[feed] = observer.results(sessions)
+        studio = studio.using("sessions", sessions.withColumnRenamed("platform", "platform_id"))
+    checks = run_remaining_checks(feeds_as_checked(studio), FEED_CHECKS, measured)
+    return union_all([checks, *_rule_results(studio, RULES)])
 
 
 def table_report(tables: Tables, measured: Measured) -> DataFrame:
