@@ -21,7 +21,7 @@ from playledger.plans.players import PlayerStore
 from playledger.plans.refresh import refresh
 from playledger.plans.studio import Studio
 from playledger.plans.warehouse import Warehouse
-from playledger.quality.comparison import compare_builds
+from playledger.quality.comparison import COMPARED_TABLES, compare_builds
 from playledger.quality.suites import RULES, feed_report, log_results
 from playledger.quality.validation import feed_problems, fit_to_publish
 from playledger.session import build_session
@@ -79,7 +79,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show which rows and columns one built warehouse would restate in another."""
-    counts = compare_builds(Warehouse(spark, args.old), Warehouse(spark, args.new), args.differences)
+    counts = compare_builds(Warehouse(spark, args.old), Warehouse(spark, args.new), args.differences, args.only)
     _deliver(counts.orderBy("values_changed", "table_name", "column_name", ascending=[False, True, True]), args)
 
 
@@ -220,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command("compare", _compare, result)
     options.add_argument("old", help="warehouse folder")
     options.add_argument("new", help="warehouse folder")
+    options.add_argument("--only", nargs="+", default=COMPARED_TABLES, choices=COMPARED_TABLES, metavar="TABLE")
     options.add_argument("--differences", help="folder for the keys of the rows that differ")
 
     command("check", _check, feeds)

@@ -13,7 +13,7 @@ from playledger.operators.profile import profile_columns
 from playledger.operators.ranking import top_ranks, with_positions
 from playledger.operators.skew import hot_keys
 from playledger.operators.subtotals import with_subtotals
-from playledger.operators.windows import with_preceding
+from playledger.operators.windows import top_per_key, with_preceding
 from tests.builders import at, frame, on, values
 
 HORIZON = (on("2026-01-01"), on("2026-03-01"))
@@ -196,3 +196,11 @@ def test_profile_counts_code_points_and_lists_empty_tables(spark):
         ("full", "number", 4, 1, 2, None),
         ("full", "text", 4, 1, 2, 4),
     ]
+
+
+def test_the_top_rows_of_a_key_survive_every_heat(spark, monkeypatch):
+    monkeypatch.setattr("playledger.operators.windows._HEATS_MERGED", 2)
+    rows = spark.range(5000).selectExpr("if(id < 3, null, id % 2) as key", "id")
+    found = values(top_per_key(rows, ["key"], [F.desc("id")], 100))
+    few, many = [(None, n, 3 - n) for n in range(3)], [(n % 2, n, (5001 - n) // 2) for n in range(4800, 5000)]
+    assert found == few + sorted(many)

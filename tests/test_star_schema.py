@@ -3,8 +3,9 @@
 from dataclasses import replace
 from decimal import Decimal
 
-from playledger.settings import DEFAULTS
-from tests.builders import at, on, values
+from playledger.settings import DEFAULTS, Settings
+from playledger.warehouse import queries
+from tests.builders import at, on, values, write_feeds
 
 
 def test_player_text_is_normalized(studio):
@@ -169,3 +170,14 @@ def test_a_run_can_raise_the_revision(studio):
     assert values(studio(platforms=[{}]).platform_dimension, "additional_fee") == [3]
     raised = studio(replace(DEFAULTS, revision_override=4), platforms=[{}])
     assert values(raised.platform_dimension, "additional_fee") == [4]
+
+
+def test_the_calendar_tells_of_activity_that_it_lacks(spark, tmp_path):
+    starts = ["2025-12-31 23:59:59", "2026-01-01", "2026-01-09 23:59:59", "2026-01-10", "2026-01-10"]
+    sessions = [{"session_id": "again", "session_start_at": start} for start in starts]
+    sales = [{"transaction_at": local} for local in ("2025-12-31 19:00", "2026-01-09 18:59", "2026-01-09 19:00")]
+    data_dir, told = write_feeds(tmp_path, play_sessions=sessions, transactions=sales), []
+    settings = Settings(on("2026-01-01"), on("2026-01-05"), on("2026-01-10"))
+    days = queries.calendar_dimension(spark, data_dir, settings=settings, on_uncovered=told.append)
+    assert values(days, "is_within_history_window") == [False] * 4 + [True] * 5
+    assert told == [{"raw_play_sessions": 3, "raw_transactions": 1}]
