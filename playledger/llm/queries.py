@@ -14,6 +14,7 @@ from playledger.llm.quality_rules import judge_documents
 from playledger.llm.search import search
 from playledger.llm.secret_scan import BASE_RULES, find_secrets
 from playledger.llm.simhash import simhash_groups
+from playledger.llm.sketches import containment_in, fingerprint, merge_sketches
 from playledger.llm.token_files import read_token_files, write_token_files
 from playledger.llm.toxicity import fit_toxicity, score_toxicity
 from playledger.llm.vector_dedup import link_vectors
@@ -63,6 +64,13 @@ def packed_tokens(
     return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def benchmark_containment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each short benchmark item lies within the merged sketch of the whole corpus."""
+    items = read_table(spark, data_dir, "benchmark").selectExpr("item_id as doc_id", "text")
+    merged = merge_sketches(read_table(spark, data_dir), fingerprint())
+    return containment_in(items, merged).withColumnRenamed("doc_id", "item_id")
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of the base kinds to compare scans by."""
 

@@ -1,6 +1,10 @@
+from functools import reduce
+
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from playledger.llm.queries import benchmark_containment, read_table
 from playledger.llm.sketches import (
     containment,
     containment_in,
@@ -21,6 +25,16 @@ def shingles(text):
     return {tuple(words[start : start + 5]) for start in range(max(1, len(words) - 4))}
 
 
+def plain_sketch(text):
+    """The lowest eighth of the shingle hashes. Spark hashes a list by seeding each element with the hash so far."""
+
+    def hashed(shingle):
+        words = (xxh64_intdigest(word.encode(), 42).to_bytes(8, "little") for word in shingle)
+        return reduce(lambda seed, word: xxh64_intdigest(word, seed), words, 42)
+
+    return {value - 2**64 for value in map(hashed, filter(None, shingles(text or ""))) if value >> 61 == 0b100}
+
+
 def compare(spark, pairs, **settings):
     rows = spark.createDataFrame(pairs, "a string, b string")
     rows = rows.select(fingerprint("a", **settings).alias("a"), fingerprint("b", **settings).alias("b"))
@@ -67,3 +81,13 @@ def test_the_merged_sketch_of_overlapping_parts_is_the_sketch_of_the_whole(spark
 def test_an_empty_table(spark):
     nothing = documents(spark, [])
     assert containment_in(nothing, merge_sketches(nothing, fingerprint())).collect() == []
+
+
+def test_sketches_and_containment_of_the_samples_equal_plain_python(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    sketched = read_table(spark, data_dir).select("text", fingerprint().hashes).collect()
+    assert all(hashes == sorted(plain_sketch(text)) for text, hashes in sketched)
+    corpus = {value for _, hashes in sketched for value in hashes}
+    items = [(item_id, plain_sketch(text)) for item_id, text in read_table(spark, data_dir, "benchmark").collect()]
+    expected = sorted((item_id, len(own), len(own & corpus) / max(len(own), 1)) for item_id, own in items)
+    assert sorted(benchmark_containment(spark, data_dir).collect()) == expected
