@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from playledger.operators.components import connected_components
 from playledger.operators.joins import join_lookup
+from playledger.sources.folders import materialize
 
 
 def with_group_first(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Replace the ``first`` of each distinct ``node`` by the smallest that can be reached over ``links``."""
     members = connected_components(links)
     firsts = nodes.join(members, "node").groupBy("component").agg(F.min("first").alias("group_first"))
+    # Unless its size is known, Spark may broadcast the members instead, and one task would name a whole group.
+    firsts = materialize(firsts, "group-firsts")
     named = join_lookup(members, firsts, "component", "inner", spread_by="node").drop("component")
     return nodes.join(named, "node", "left").withColumn("first", F.coalesce("group_first", "first")).drop("group_first")
