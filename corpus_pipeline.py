@@ -42,7 +42,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder. Every row stays, null texts as null, and any ``n_chars`` follows its text."""
+    """Replace credentials by a placeholder. Every row stays, null texts too, and any ``n_chars`` follows its text."""
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted

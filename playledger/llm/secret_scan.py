@@ -20,7 +20,7 @@ from playledger.llm.tasks import over_texts
 
 
 class Rule(NamedTuple):
-    """A match is ``lead``, ``secret`` and a literal ``tail``. It is dropped if the secret is under ``min_length`` bytes.
+    """A match is ``lead``, ``secret`` and a literal ``tail``. A secret under ``min_length`` bytes is dropped.
 
     The secret begins where the longest match of the lead ends. A length is better given as ``min_length``
     than as a counted repeat, because the counts of different rules multiply the automaton's states.

@@ -68,9 +68,11 @@ def test_pages_and_vectors(spark, tmp_path, run):
 
 
 def test_cleaning_mining_and_searching(spark, tmp_path, run):
-    store(documents(spark, [(n, f"{text}\nAll rights reserved", "aa", "web") for n, text in enumerate(TEXTS)]), tmp_path / "docs")
+    rows = [(n, f"{text}\nAll rights reserved", "aa", "web") for n, text in enumerate(TEXTS)]
+    store(documents(spark, rows), tmp_path / "docs")
     assert run("quality", "docs", "clean", "--clean", columns=["doc_id", "text"]) == list(enumerate(TEXTS))
-    phrases = run("collocations", "docs", "phrases", "--max-words", 2, "--min-count", 3, "--count", 2, columns=["phrase"])
+    options = "--max-words", 2, "--min-count", 3, "--count", 2
+    phrases = run("collocations", "docs", "phrases", *options, columns=["phrase"])
     assert phrases == [("all rights",), ("rights reserved",)]
     store(spark.range(1).selectExpr("id as item_id", "'дано' as text"), tmp_path / "queries")
     run("index", "clean", "index")

@@ -34,7 +34,7 @@ def brute_force(rows, mining):
         n = sum(count for phrase, count in f.items() if len(phrase) == 1)
         candidates = {" ".join(words): words for words in f if len(words) > 1 and f[words] >= mining.min_count}
         for phrase, words in candidates.items():
-            around = [f[longer] for text, longer in candidates.items() if text != phrase and f" {phrase} " in f" {text} "]
+            around = [f[more] for text, more in candidates.items() if text != phrase and f" {phrase} " in f" {text} "]
             if all(100 * count < mining.subsumed_percent * f[words] for count in around):
                 score, k = min((1000 * f[words] * n // (f[words[:k]] * f[words[k:]]), k) for k in range(1, len(words)))
                 yield lang, phrase, f[words], f[words[:k]], f[words[k:]], n, score
@@ -44,7 +44,8 @@ def corpus():
     chance = random.Random(3)
     parts = ["a", "B", "c", "É", "é", "New York", "new york city hall clerk office", "a a a", "\x00", "\U0001f3b2 ￮"]
     gaps = [" "] * 8 + ["\t", "  ", ". ", ",", "\n", "\x0b", "\xa0"]
-    texts = ["".join(chance.choice(parts) + chance.choice(gaps) for _ in range(chance.randint(1, 40))) for _ in range(150)]
+    sizes = (chance.randint(1, 40) for _ in range(150))
+    texts = ["".join(chance.choice(parts) + chance.choice(gaps) for _ in range(size)) for size in sizes]
     rows = [(n, text, chance.choice(["en", "en", "de", None, "und"])) for n, text in enumerate(texts + ODD_TEXTS)]
     return [*rows, *rows[:10], (None, "so long " * 30_000, "en")]
 

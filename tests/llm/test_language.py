@@ -89,7 +89,8 @@ def test_scores_are_calibrated_on_noisy_labels(spark):
 
 
 def test_weighting_and_prediction_equal_plain_python(spark):
-    settings, rows = LanguageSettings(passes=1), [(n, prose(n, 8, ("ka", "lo", "xy"[n % 2])), "ab"[n % 2]) for n in range(30)]
+    settings = LanguageSettings(passes=1)
+    rows = [(n, prose(n, 8, ("ka", "lo", "xy"[n % 2])), "ab"[n % 2]) for n in range(30)]
     fitted, text = fit_languages(documents(spark, rows), settings), "kax kax loy unseen"
 
     def counts(text):

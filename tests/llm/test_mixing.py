@@ -117,7 +117,8 @@ def test_blocks_have_the_size_of_the_recipe_at_any_scale(spark, n_documents):
 def plain_targets(sizes):
     weights, full = dict(zip(sorted(sizes), [5, 2, 1] * len(sizes))), set()
     while True:
-        rest = (sizes.total() - sum(3 * sizes[name] for name in full)) / sum(weights[name] for name in sizes.keys() - full)
+        left = sizes.total() - sum(3 * sizes[name] for name in full)
+        rest = left / sum(weights[name] for name in sizes.keys() - full)
         if not (above := {name for name in sizes.keys() - full if weights[name] * rest > 3 * sizes[name]}):
             return {name: 3 * sizes[name] if name in full else weights[name] * rest for name in sizes}
         full |= above

@@ -80,7 +80,8 @@ def test_each_later_stage_takes_odd_rows_itself(spark, tmp_path, name):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), *[(50, prose(50, 40))] * 2]
     documents(spark, rows).selectExpr("*", "'mine' as _metadata").write.parquet(str(tmp_path / "docs"))
     docs = spark.read.parquet(str(tmp_path / "docs"))
-    result = stored_stage(docs, lambda given: dict(corpus_pipeline.STAGES)[name](spark, given, ""), str(tmp_path / "out"))
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stored_stage(docs, lambda given: stage(spark, given, ""), str(tmp_path / "out"))
     assert name == "sentencepiece" or result.dtypes == docs.dtypes
     missing = Counter(doc_id for doc_id, _ in rows) - Counter(row.doc_id for row in result.collect())
     if name == "source_mix":

@@ -77,7 +77,8 @@ def test_cleaning_removes_the_lines_and_keeps_all_columns(spark):
     docs, expected = documents(spark, corpus()), []
     for (doc_id, text, _, host), (*_, removed, _, kept) in zip(corpus(), brute_force(corpus(), Limits())):
         if kept:
-            expected.append((doc_id, "\n".join(line for n, line in enumerate(text.split("\n")) if n not in removed), host))
+            lines = [line for n, line in enumerate(text.split("\n")) if n not in removed]
+            expected.append((doc_id, "\n".join(lines), host))
     cleaned = clean_documents(docs)
     assert cleaned.columns == docs.columns
     assert Counter(values(cleaned, "doc_id", "text", "source")) == Counter(expected)
@@ -86,8 +87,9 @@ def test_cleaning_removes_the_lines_and_keeps_all_columns(spark):
 def test_a_line_is_frequent_only_on_its_own_host(spark):
     footer = "All rights reserved"
     rows = [(n, f"{prose(n, 30)}\n{footer}", None, f"https://WWW.a.example/{n}") for n in range(11)]
-    rows += [(11, f"{prose(11, 18)}\n{footer}", None, "http://a.example:80/"), (12, rows[0][1], None, "http://b.example")]
-    verdicts = values(judge_documents(documents(spark, rows), host=host_of("source")), "doc_id", "removed_lines", "kept")
+    rows += [(11, f"{prose(11, 18)}\n{footer}", None, "http://a.example:80/")]
+    docs = documents(spark, [*rows, (12, rows[0][1], None, "http://b.example")])
+    verdicts = values(judge_documents(docs, host=host_of("source")), "doc_id", "removed_lines", "kept")
     assert verdicts[10:] == [(10, [1], True), (11, [1], False), (12, [], True)]
 
 

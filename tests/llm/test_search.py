@@ -101,7 +101,8 @@ def postings(scores):
 def test_any_split_into_short_and_long_lists_finds_the_best(lists, count, short_share):
     totals = sum((Counter({n: s * repeats for n, s in scores.items()}) for scores, repeats in lists), Counter())
     expected = sorted(totals.items(), key=lambda found: (-found[1], found[0]))[:count]
-    assert best_documents([(postings(scores), repeats) for scores, repeats in lists], 30, count, short_share) == expected
+    query = [(postings(scores), repeats) for scores, repeats in lists]
+    assert best_documents(query, 30, count, short_share) == expected
 
 
 def test_long_lists_are_skipped_through(monkeypatch):

@@ -68,7 +68,8 @@ def test_terms_are_the_words_and_their_stems(spark):
     texts = ["Robots, ROBOTS robotic!", "robot", "é1 é1_x", None]
     terms = spark.range(1).select(F.explode(F.lit(texts)).alias("text")).select(hashed_terms(ToxicitySettings()))
     first, second, third, none = (set(hashes) for (hashes,) in terms.collect())
-    robots, robotic, robot, *others = (xxh64_intdigest(word.encode(), 42) >> 40 for word in "robots robotic robot é1 x".split())
+    words = "robots robotic robot é1 x".encode().split()
+    robots, robotic, robot, *others = (xxh64_intdigest(word, 42) >> 40 for word in words)
     assert len(first - {robots, robotic, robot}) == 1 and len(first) == 3
     assert (second, third, none) == ({robot}, set(others), set())
 
@@ -96,7 +97,8 @@ def test_a_training_step_follows_the_numerical_gradient(model):
 def test_no_telling_term_is_left_out_however_many_there_are(spark):
     vocabularies = [" ".join(f"{number:x}" for number in range(label, 140_000, 2)) for label in (0, 1)]
     docs = documents(spark, [(n, f"{vocabularies[n % 2]} own{n}") for n in range(24)])
-    model = fit_toxicity(docs, spark.createDataFrame([(n, n % 2) for n in range(24)], LABELS), ToxicitySettings(passes=1))
+    labels = spark.createDataFrame([(n, n % 2) for n in range(24)], LABELS)
+    model = fit_toxicity(docs, labels, ToxicitySettings(passes=1))
     assert len(model.hashes) > 135_000
 
 
