@@ -2,7 +2,16 @@
 
 import re
 
-from pyspark.sql.types import DataType, NumericType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    AtomicType,
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 # Digits before the point, digits after it, and an exponent.
 _NUMBER = "^ *[+-]?([0-9]*)[.]?([0-9]*)(?:[eE]([+-]?[0-9]{1,6}))? *$"
@@ -14,20 +23,22 @@ def lossless(name: str, offered: DataType, wanted: str) -> str:
     """SQL that gives the column ``name`` as the type ``wanted``, or null where that would change its value.
 
     Nothing is rounded or cut off: 1.005 is no amount in cents, and noon is no date. A time with a zone is
-    taken in UTC, and one without stays as it is, whatever the session's zone.
+    taken in UTC, and one without stays as it is, whatever the session's zone. Nothing converts between unrelated
+    types, such as a number and a time.
     """
     if offered.simpleString() == wanted:
         return name
-    if wanted in ("date", "timestamp_ntz") and isinstance(offered, StringType | TimestampType | TimestampNTZType):
+    is_time = wanted in ("date", "timestamp_ntz")
+    if is_time and isinstance(offered, StringType | DateType | TimestampType | TimestampNTZType):
         time = _wall_clock(name, offered)
         return time if wanted == "timestamp_ntz" else _if_reversible(time, "timestamp_ntz", wanted)
-    if isinstance(offered, TimestampType):
-        return f"try_cast({_in_utc(name)} as {wanted})"
-    if isinstance(offered, NumericType) and wanted != "string":
+    if wanted == "string" and isinstance(offered, AtomicType):
+        return f"string({_in_utc(name) if isinstance(offered, TimestampType) else name})"
+    if isinstance(offered, StringType):
+        return f"try_cast({name} as boolean)" if wanted == "boolean" else _number_from_text(name, wanted)
+    if not is_time and isinstance(offered, NumericType | BooleanType):
         return _if_reversible(name, offered.simpleString(), wanted)
-    if isinstance(offered, StringType) and re.match("bigint|decimal", wanted):
-        return _number_from_text(name, wanted)
-    return f"try_cast({name} as {wanted})"
+    return f"cast(null as {wanted})"
 
 
 def _if_reversible(value: str, offered: str, wanted: str) -> str:
@@ -41,7 +52,7 @@ def _in_utc(instant: str) -> str:
 
 def _wall_clock(name: str, offered: DataType) -> str:
     if not isinstance(offered, StringType):
-        return _in_utc(name) if isinstance(offered, TimestampType) else name
+        return _in_utc(name) if isinstance(offered, TimestampType) else f"cast({name} as timestamp_ntz)"
     plain, zoned = f"try_cast({name} as timestamp_ntz)", _in_utc(f"try_cast({name} as timestamp)")
     return (
         f"case when {plain} is null or {name} rlike '{_FINER_THAN_MICROSECONDS}' then null "

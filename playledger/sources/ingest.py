@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,16 +68,16 @@ class FeedStore:
             if passed := [file for file in files if file not in faults]:
                 sound.append(conform(read_alike(self.spark, layout, passed), self.feed))
         self._rows.write(batch_id, union_all(sound))
-        ledger = [(self.feed, *entry, footers[entry.file].rows, *faults.get(entry.file, (None, None))) for entry in offered]
+        verdicts = {file: (footer.rows, *faults.get(file, (None, None))) for file, footer in footers.items()}
+        ledger = [(self.feed, *entry, *verdicts[entry.file]) for entry in offered]
         self._ledger.upsert(batch_id, local_table(self.spark, ledger, LEDGER_COLUMNS))
         if faults:
             log.warning("%d of %d new files of %s are in quarantine", len(faults), len(offered), self.feed)
 
     def _faults(self, layout: str | None, files: list[str]) -> dict[str, _Fault]:
         """The faulty ones among files of one layout. Only columns that need converting are read."""
-        if layout is None:
+        if (rows := self._open(layout, files)) is None:
             return dict.fromkeys(files, ("unreadable", None))
-        rows = read_alike(self.spark, layout, files)
         converted = conversions(rows, self.feed)
         if missing := [name for name, sql in converted.items() if sql is None]:
             return dict.fromkeys(files, ("missing", missing[0]))
@@ -87,6 +88,15 @@ class FeedStore:
         first_failing = failing.toDF("file", "number").dropna().groupBy("file").min("number")
         return {file: ("unconvertible", retyped[number]) for file, number in first_failing.collect()}
 
+    def _open(self, layout: str | None, files: list[str]) -> DataFrame | None:
+        """None if the files are not Parquet, or have a schema that Spark cannot read."""
+        try:
+            return read_alike(self.spark, layout, files) if layout else None
+        except AnalysisException as error:
+            if (error.getCondition() or "").startswith(("PARQUET_TYPE", "COLUMN_ALREADY_EXISTS")):
+                return None
+            raise
+
 
 def ingest_feeds(
     spark: SparkSession, landing: str, target: str, feeds: Iterable[str] = SCHEMAS

@@ -64,14 +64,20 @@ TEXTS = {
         "2026-01-01 00:00:00.1234567": None,
         "12:30:00+05:00": None,
     },
-    "date": {"2026-01-01": "2026-01-01", "2026-01-01 00:00:00": "2026-01-01", "2026-01-01 12:00": None, "2026-01-01 x": None},
+    "date": {
+        "2026-01-01": "2026-01-01",
+        "2026-01-01 00:00:00": "2026-01-01",
+        "2026-01-01 12:00": None,
+        "2026-01-01 x": None,
+    },
 }
 
 
 @pytest.mark.parametrize("wanted", TEXTS)
 def test_text_converts_only_if_it_keeps_its_value(spark, wanted):
     texts = spark.range(1).select(F.explode(F.lit(list(TEXTS[wanted]))).alias("text"))
-    assert dict(texts.selectExpr("text", f"string({lossless('text', StringType(), wanted)})").collect()) == TEXTS[wanted]
+    converted = texts.selectExpr("text", f"string({lossless('text', StringType(), wanted)})")
+    assert dict(converted.collect()) == TEXTS[wanted]
 
 
 def test_zoned_times_are_taken_in_utc(studio):

@@ -10,16 +10,16 @@ from playledger.sources.changelog import ChangeLog
 from playledger.sources.feeds import NonconformingFeed, read_feed
 from playledger.sources.ingest import FeedStore, ingest_feeds
 from playledger.streaming.revenue import DailyRevenueStream
-from tests.builders import at, feed_table, values
+from tests.builders import at, feed_table, on, values
 
 FEED, FEE = "raw_transactions", "platform_fee_usd"
 
 
 def sale(name, **columns):
-    """One transaction with a fee of 3, and any columns replaced by a value of another type."""
+    """One transaction with a fee of 3, and any columns added or replaced by a value of another type."""
     table = feed_table(FEED, [{"transaction_id": name, FEE: 3}])
     for column, value in columns.items():
-        table = table.drop_columns(column).append_column(column, pa.array([value]))
+        table = table.drop_columns({column} & {*table.column_names}).append_column(column, pa.array([value]))
     return table
 
 
@@ -38,7 +38,8 @@ def test_a_column_missing_from_a_later_file_is_refused(spark, landing):
 
 
 def test_files_of_other_types_are_each_converted(spark, landing):
-    for name, table in {"1": sale("a"), "[2] %": sale("b", platform_fee_usd="4.0"), "3": sale("c", platform_fee_usd=5)}.items():
+    files = {"1": sale("a"), "[2] %": sale("b", platform_fee_usd="4.0"), "3": sale("c", platform_fee_usd=5)}
+    for name, table in files.items():
         pq.write_table(table, landing / f"{name}.parquet")
     assert values(read_feed(spark, str(landing.parent), FEED), FEE) == [3, 4, 5]
 
@@ -91,8 +92,8 @@ def test_ingest_stores_sound_files_once_and_quarantines_the_others(spark, landin
         (store,) = ingest_feeds(spark, str(landing.parent), str(tmp_path / "stored")).values()
     assert values(store.rows(), "transaction_id", FEE) == [("a", 3), ("a", 3), ("b", 3), ("c", 1.5)]
     assert values(store.rows(), "_loaded_at")[0] == at("2026-01-31 22:00")
-    refused = store.quarantine().selectExpr("substring_index(file, '/', -1)", "feed", "problem", "column_name", "rows_delivered")
-    assert values(refused) == [
+    refused = store.quarantine().selectExpr("*", "substring_index(file, '/', -1) as name")
+    assert values(refused, "name", "feed", "problem", "column_name", "rows_delivered") == [
         ("cut%20off", FEED, "unreadable", None, None),
         ("renamed", FEED, "missing", FEE, 1),
         ("rounded", FEED, "unconvertible", FEE, 2),
@@ -105,6 +106,27 @@ def test_ingest_stores_sound_files_once_and_quarantines_the_others(spark, landin
     assert values(stored, "transaction_id") == list("aabcf") and store.quarantine().count() == 2
 
 
+def test_a_file_of_foreign_types_does_not_hold_up_the_others(spark, landing, tmp_path):
+    files = [
+        sale("a", note=[1], sku_id=None, is_first_purchase=1, transaction_at=on("2026-01-01")),
+        sale("b", _loaded_at=1_800_000_000),
+        sale("c", title_id={"name": "T1"}),
+        sale("d", _loaded_at=pa.scalar(1, pa.timestamp("ns"))),
+        sale("e", PLATFORM="tv"),
+    ]
+    for number, table in enumerate(files):
+        pq.write_table(table, landing / str(number))
+    store = FeedStore(spark, str(tmp_path / "stored"), FEED)
+    store.ingest(str(landing))
+    assert values(store.rows(), "sku_id", "is_first_purchase", "transaction_at") == [(None, True, at("2026-01-01"))]
+    assert [row[1:] for row in values(store.quarantine(), "file", "problem", "column_name")] == [
+        ("unconvertible", "_loaded_at"),
+        ("unconvertible", "title_id"),
+        ("unreadable", None),
+        ("unreadable", None),
+    ]
+
+
 def test_a_stopped_ingest_is_invisible_and_adds_nothing_twice(spark, landing, tmp_path, monkeypatch):
     pq.write_table(sale("a"), landing / "1.parquet")
     store = FeedStore(spark, str(tmp_path / "stored"), FEED)
