@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playledger.catalog import QUERIES, STREAMS
 from playledger.functions.dates import GRAINS
 from playledger.metrics.bitmaps import DailySummaries
-from playledger.metrics.definitions import METRICS, SESSIONS, TRANSACTIONS
+from playledger.metrics.definitions import METRICS
 from playledger.metrics.queries import Request, answer
 from playledger.operators.joins import union_all
 from playledger.plans.build import CONTROL_COLUMNS, TABLE_NAMES, build
@@ -105,9 +105,7 @@ def _metrics(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a load's sessions and transactions to stored daily summaries."""
-    studio = _studio(spark, args)
-    facts = {SESSIONS: studio.enriched_sessions, TRANSACTIONS: studio.transaction_facts}
-    DailySummaries(spark, args.target).add(facts, args.load_id)
+    DailySummaries(spark, args.target).add_load(_studio(spark, args), args.load_id)
 
 
 def _roll_up(spark: SparkSession, args: argparse.Namespace) -> None:

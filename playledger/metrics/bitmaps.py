@@ -13,14 +13,27 @@ from pyspark.sql import functions as F
 
 from playledger.concurrency import run_together
 from playledger.functions.dates import next_period_start, period_start
-from playledger.metrics.definitions import METRICS, TIME_AXES, Players, Sum, aggregate, final_value, measures_behind
+from playledger.metrics.definitions import (
+    METRICS,
+    SESSIONS,
+    TIME_AXES,
+    TRANSACTIONS,
+    Players,
+    Sum,
+    aggregate,
+    final_value,
+    measures_behind,
+)
 from playledger.operators.joins import align, union_all
 from playledger.operators.numbering import with_numbers
+from playledger.plans.studio import Studio
 from playledger.sources.folders import Version, Versions, materialize
+from playledger.sources.seen_ids import SeenIds
 
 # What the summaries can be grouped and filtered by, beside each fact table's date.
 DIMENSIONS = ("title_id", "platform_id")
 
+_ROW_IDS = {"raw_play_sessions": "session_id", "raw_transactions": "transaction_id"}
 _SUMS = {name: metric for name, metric in METRICS.items() if isinstance(metric, Sum)}
 # Metrics that count the same players share a bitmap, under the name of the first of them.
 _BITMAPS = {metric: name for name, metric in reversed(METRICS.items()) if isinstance(metric, Players)}
@@ -36,6 +49,21 @@ class DailySummaries:
         self.spark = spark
         self._loads = Versions(spark, folder)
 
+    def add_load(self, load: Studio, load_id: str) -> None:
+        """Summarize the feeds of one load, but for the sessions and transactions that an earlier load delivered."""
+        earlier = self._loads.published()
+        if load_id in {version.label for version in earlier}:
+            return
+
+        def unseen(feed: str) -> DataFrame:
+            if (key := _ROW_IDS.get(feed)) is None:
+                return load.raw(feed)
+            seen = SeenIds(self.spark, f"{self._loads.path}/seen/{feed}", key)
+            return load.raw(feed).join(seen.add(len(earlier), load.raw(feed)), key, "left_semi")
+
+        new = Studio(self.spark, unseen, load.settings)
+        self.add({SESSIONS: new.enriched_sessions, TRANSACTIONS: new.transaction_facts}, load_id)
+
     def add(self, facts: Mapping[str, DataFrame], load_id: str) -> None:
         """Summarize new rows of the session and transaction facts. A ``load_id`` that came before adds nothing."""
         earlier = self._loads.published()
@@ -57,7 +85,11 @@ class DailySummaries:
             run_together(self.spark, store, days)
 
     def metrics(
-        self, metrics: Sequence[str], grain: str | None = None, by: Sequence[str] = (), where: Column | str | None = None
+        self,
+        metrics: Sequence[str],
+        grain: str | None = None,
+        by: Sequence[str] = (),
+        where: Column | str | None = None,
     ) -> DataFrame:
         """The rows that ``compute_metrics`` gives on the facts. ``by`` and ``where`` may use the ``DIMENSIONS``."""
         measures = measures_behind(metrics)
@@ -67,8 +99,7 @@ class DailySummaries:
             own = {name: measure for name, measure in measures.items() if measure.fact == fact}
             buckets = self._cells(fact, grain, by, where).groupBy(*keys, "bucket")
             counted = buckets.agg(*(_within_bucket(name, measure).alias(name) for name, measure in own.items()))
-            totals = (F.sum(name).cast(_SUMS[name].data_type if name in _SUMS else "bigint").alias(name) for name in own)
-            aggregates.append(counted.groupBy(*keys).agg(*totals))
+            aggregates.append(counted.groupBy(*keys).agg(*map(_total, own)))
         combined = aggregates[0] if len(aggregates) == 1 else align(keys, *aggregates)
         return combined.select(*keys, *map(final_value, metrics))
 
@@ -123,7 +154,7 @@ def _summaries(fact: str, player_days: DataFrame) -> DataFrame:
     # Shuffling comes first. A partial aggregate would send a bitmap of four kilobytes for nearly every row.
     placed = player_days.withColumn("bucket", F.bitmap_bucket_number("number")).repartition(*cell)
     return placed.groupBy(*cell).agg(
-        *(F.sum(name).cast(measure.data_type).alias(name) for name, measure in _SUMS.items() if measure.fact == fact),
+        *(_total(name) for name, measure in _SUMS.items() if measure.fact == fact),
         *(F.bitmap_construct_agg(F.when(F.col(name), bit)).alias(name) for name in bitmaps),
     )
 
@@ -131,3 +162,7 @@ def _summaries(fact: str, player_days: DataFrame) -> DataFrame:
 def _within_bucket(name: str, measure: Sum | Players) -> Column:
     """Buckets share no players, so their counts add up like sums."""
     return F.sum(name) if isinstance(measure, Sum) else F.bitmap_count(F.bitmap_or_agg(_BITMAPS[measure]))
+
+
+def _total(name: str) -> Column:
+    return F.sum(name).cast(_SUMS[name].data_type if name in _SUMS else "bigint").alias(name)

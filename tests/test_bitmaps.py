@@ -38,6 +38,13 @@ def test_all_metrics_equal_those_of_the_facts(facts, summaries, request_):
     assert "player_id" not in plan_of(found)
 
 
+def test_a_row_that_comes_again_in_a_later_load_counts_once(spark, studio, tmp_path):
+    stored = DailySummaries(spark, str(tmp_path))
+    for count in (1, 2):
+        stored.add_load(studio(players=[{}], play_sessions=[{}] * count, transactions=[{}]), f"load-{count}")
+    assert values(stored.metrics(["session_count", "monthly_active_players", "net_revenue"])) == [(2, 1, 10)]
+
+
 def test_what_the_summaries_lack_is_refused(summaries):
     with pytest.raises(ValueError, match="network_type"):
         summaries.metrics(["session_count"], by=["network_type"])
