@@ -69,7 +69,9 @@ class PlayerStore:
 
         parts = {"accounts": lambda: buckets.spread(studio.players.drop("email_address")), "play": play, "spend": spend}
         with self._states.publishing(f"as-of-{as_of}") as state:
-            stored = run_together(studio.spark, lambda name: buckets.write(parts[name](), f"{state.path}/{name}"), parts)
+            stored = run_together(
+                studio.spark, lambda name: buckets.write(parts[name](), f"{state.path}/{name}"), parts
+            )
             activity, value = rollups.lifetime_play(stored["play"]), rollups.with_payer_tier(stored["spend"], settings)
             rows = dimensions.player_dimension(stored["accounts"], activity, value, studio.titles, settings)
             PLAYER_DIMENSION.check_columns(rows)

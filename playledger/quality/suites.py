@@ -52,7 +52,8 @@ def feeds_as_checked(studio: Studio) -> Tables:
 
 def _rule_results(studio: Studio, names: Iterable[str]) -> list[DataFrame]:
     tally = ("count(*) as failures", "count(*) = 0 as passed")
-    return [RULES[name].violations(studio).selectExpr("'rule' as kind", f"'{name}' as subject", *tally) for name in names]
+    violations = {name: RULES[name].violations(studio) for name in names}
+    return [rows.selectExpr("'rule' as kind", f"'{name}' as subject", *tally) for name, rows in violations.items()]
 
 
 def rule_failures(studio: Studio, tables: Collection[str]) -> dict[str, int]:
@@ -66,9 +67,9 @@ def feed_report(studio: Studio) -> DataFrame:
 
     Sessions are costly to clean, so a large feed of them is stored once, and its row checks ride on that write.
     """
-    checked = ("session_id", "player_id", "title_id", "platform", "session_start_at", "network_type", "duration_seconds")
+    checked = ("session_id", "player_id", "title_id", "platform", "session_start_at", "network_type")
     feed, measured = "raw_play_sessions", {}
-    if not is_small(sessions := feeds_as_checked(studio)[feed].select(*checked)):
+    if not is_small(sessions := feeds_as_checked(studio)[feed].select(*checked, "duration_seconds")):
         observer = Observer(sessions, row_measures(feed, FEED_CHECKS))
         sessions = materialize(observer.rows, "sessions")
         measured[feed] = observer.results(sessions)

@@ -11,6 +11,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,7 +49,8 @@ def names_below(spark: SparkSession, folder: str, pattern: str) -> set[str]:
 def list_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """The URI of each ``file`` that Spark would read at ``path``, its ``size`` and when it was ``modified``."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=recursive)
-    return files.selectExpr("_metadata.file_path as file", "length as size", "unix_micros(modificationTime) as modified")
+    listed = files.select("_metadata.file_path", "length", F.unix_micros("modificationTime"))
+    return listed.toDF("file", "size", "modified")
 
 
 def read_tail(spark: SparkSession, uri: str, count: int) -> bytes:

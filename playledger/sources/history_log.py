@@ -80,7 +80,8 @@ class HistoryLog:
 
     def observed_after(self, time: str, schema: StructType) -> DataFrame | None:
         """The observations of the runs after ``time``; None if there are no such runs."""
-        paths = {f"{self.versions.path}/{folder}/observed" for at, (_, folder) in self._contents().runs.items() if at > time}
+        folders = {folder for at, (_, folder) in self._contents().runs.items() if at > time}
+        paths = [f"{self.versions.path}/{folder}/observed" for folder in sorted(folders)]
         is_later = F.col("valid_from") > F.lit(time).cast("timestamp_ntz")
         return self.spark.read.schema(schema).parquet(*paths).where(is_later) if paths else None
 

@@ -73,8 +73,8 @@ def test_ingest_refresh_and_compare(feeds, run, tmp_path):
     landing, raw, old, new = (tmp_path / name for name in ("landing", "raw", "old", "new"))
     land(landing, platforms=[{"platform": "pc_store"}], transactions=[{"transaction_type": "refund"}])
     assert run("ingest", landing, raw).isEmpty()
-    blocked = ["refresh", raw, new, "transaction_facts", "--format", "ingested", "--blocking", "check_refunds_within_sales"]
-    assert main(list(map(str, blocked))) == 1
+    options = "--format", "ingested", "--blocking", "check_refunds_within_sales"
+    assert main(["refresh", str(raw), str(new), "transaction_facts", *options]) == 1
     run("refresh", raw, new, "platform_dimension", "--format", "ingested")
     run("refresh", feeds, old, "platform_dimension")
     assert values(run("compare", old, new, "--only", "platform_dimension"), "values_changed") == [0, 1, 1]
@@ -83,7 +83,8 @@ def test_ingest_refresh_and_compare(feeds, run, tmp_path):
 def test_summarize_roll_up_and_advance(feeds, run, tmp_path):
     assert main(["summarize", feeds, str(tmp_path / "days"), "--load-id", "first"]) == 0
     assert values(run("roll-up", tmp_path / "days", "monthly_active_players", "arppu")) == [(1, 20)]
-    assert values(run("advance", feeds, tmp_path / "players", "--as-of", "2026-01-12"), "days_since_last_session") == [2]
+    players = run("advance", feeds, tmp_path / "players", "--as-of", "2026-01-12")
+    assert values(players, "days_since_last_session") == [2]
 
 
 def test_stream(run, tmp_path):

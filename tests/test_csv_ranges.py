@@ -24,7 +24,8 @@ def rendered(records, line_end="\r\n"):
 
 
 def releases(notes, line_end="\r\n"):
-    rows = [[f"R{n}", "T1", "1.0", "2026-03-08 02:30:00", "minor", note, n, "", 0, "True", ""] for n, note in enumerate(notes)]
+    alike = "T1", "1.0", "2026-03-08 02:30:00", "minor"
+    rows = [[f"R{n}", *alike, note, n, "", 0, "True", ""] for n, note in enumerate(notes)]
     return rendered([declared_types(FEED), *rows], line_end)
 
 

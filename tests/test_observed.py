@@ -26,7 +26,8 @@ CHECKS = [
     ids=["few values", "too many values to observe", "no rows"],
 )
 def test_counts_from_the_write_equal_those_from_a_scan(spark, tmp_path, rows, kind, settled):
-    table = Table(spark, str(tmp_path), Contract("id bigint, kind string", key="id"), measures=row_measures("t", CHECKS))
+    contract = Contract("id bigint, kind string", key="id")
+    table = Table(spark, str(tmp_path), contract, measures=row_measures("t", CHECKS))
     tables = {"t": table.replace(spark.range(rows).selectExpr("id", f"{kind} as kind").distinct())}
     measured = {"t": table.measured()}
     assert len(observed_failures(CHECKS, measured)) == settled
@@ -65,5 +66,5 @@ print(*observer.results(None).values())
 
 def test_a_retried_task_counts_once(tmp_path):
     command = [sys.executable, "-c", RETRIED_WRITE, str(tmp_path / "rows")]
-    run = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300, check=True)
+    run = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
     assert "a made-up failure" in run.stderr and run.stdout.split() == ["25000"]

@@ -18,7 +18,7 @@ def load(studio, condition="true"):
     return [studio.raw(feed).where(condition) for feed in ("raw_play_sessions", "raw_transactions")]
 
 
-def test_loads_end_at_the_full_build_and_stored_rows_are_never_shuffled(spark_at_scale, awkward_dir, tmp_path, monkeypatch):
+def test_loads_end_at_the_full_build_without_shuffling_the_store(spark_at_scale, awkward_dir, tmp_path, monkeypatch):
     studio, write, plans = Studio.from_parquet(spark_at_scale, awkward_dir), Buckets.write, {}
     studio.titles = studio.titles.hint("broadcast")
 
