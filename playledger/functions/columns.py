@@ -1,6 +1,6 @@
 """Lets expression builders accept a column or its name, as Spark's own functions do."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -8,3 +8,13 @@ ColumnOrName = Column | str
 
 def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(name: str) -> str:
+    """A name as one identifier, whatever dots or other signs it holds."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
+def sql_text(spark: SparkSession, expression: Column) -> str:
+    """An expression of built-in scalar functions as SQL, for where only text will do, as in a lasting view."""
+    return spark._jsparkSession.expression(expression._jc).sql()

@@ -17,6 +17,7 @@ from zlib import crc32
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import quoted, sql_text
 from playledger.functions.text import sql_literal
 from playledger.operators.joins import union_all
 from playledger.settings import Settings
@@ -24,41 +25,13 @@ from playledger.sources.feeds import FEEDS, conformed_columns, declared_types, r
 from playledger.sources.folders import full_path
 from playledger.sources.history_log import HistoryLog
 from playledger.sources.tables import Table
+from playledger.warehouse.cleaning import DELIVERY_ORDER, cleaned_columns
 from playledger.warehouse.dictionary import DESCRIPTIONS, describe_column
 
 # The property that marks a name as this library's, and says how it is laid out.
 _MARK = "playledger.layout"
 _VIEW = "view"
 
-_COUNTRY = "nullif(upper(trim(country_code)), '')"
-_RENAMED = {"platform": "platform_id", "_loaded_at": "loaded_at", "platform_registered_on": "platform_registered_on_id"}
-# A lasting view has to be SQL text. These are the columns that ``warehouse.cleaning`` changes or adds; None drops one.
-_CLEANED = {
-    "raw_titles": {name: f"trim({name})" for name in ("title_name", "genre", "sub_genre", "internal_team", "engine")},
-    "raw_skus": {"sku_name": "trim(sku_name)"},
-    "raw_releases": {"release_notes": "trim(release_notes)"},
-    "raw_marketing_spend": {"channel": "replace(lower(trim(channel)), ' ', '_')"},
-    "raw_play_sessions": {"country_code": _COUNTRY},
-    "raw_players": {
-        "country_code": _COUNTRY,
-        "acquisition_channel": "replace(lower(trim(acquisition_channel)), ' ', '_')",
-        "acquisition_campaign_id": "nullif(trim(acquisition_campaign_id), '')",
-        "email": None,
-        "email_address": "lower(trim(email))",
-    },
-    "raw_transactions": {
-        "transaction_at": "convert_timezone('{zone}', 'UTC', transaction_at)",
-        "transaction_at_local": "transaction_at",
-        "gross_amount_usd_signed": "-gross_amount_usd",
-        "sku_id": "nullif(trim(sku_id), '')",
-    },
-}
-_FIRST_DELIVERIES = """
-    select * from (
-        select *, row_number() over (partition by session_id order by _loaded_at, session_start_at) as delivery
-        from ({rows})
-    ) where delivery = 1"""
-
 
 def register_table(table: Table | HistoryLog, schema: str, name: str, as_table: bool = False) -> None:
     """Point a name at the table's current rows, with its descriptions. A name of others is never taken over."""
@@ -151,17 +124,22 @@ def register_cleaned_feeds(spark: SparkSession, data_dir: str, schema: str, sett
     for feed, view in views.items():
         # A view takes one file's schema for all, so first refuse the feed if any file lacks a column.
         read_feed(spark, data_dir, feed)
-        files = "parquet.`{}`".format(full_path(spark, f"{data_dir}/{feed}.parquet").replace("`", "``"))
+        files = "parquet." + quoted(full_path(spark, f"{data_dir}/{feed}.parquet"))
         rows = f"select {', '.join(conformed_columns(spark.table(files), feed))} from {files}"
+        columns = cleaned_columns(feed, declared_types(feed), settings)
+        cleaned = ", ".join(f"{sql_text(spark, column)} as {name}" for name, column in columns.items())
+        query = f"select {cleaned} from ({rows})"
         if feed == "raw_play_sessions":
-            rows = _FIRST_DELIVERIES.format(rows=rows)
-        columns = {_RENAMED.get(name, name): name for name in declared_types(feed)} | _CLEANED.get(feed, {})
-        cleaned = ", ".join(f"{sql} as {name}" for name, sql in columns.items() if sql)
-        query = f"select {cleaned.format(zone=settings.transaction_zone)} from ({rows})"
+            query = _first_deliveries(query)
         _define_view(spark, f"`{schema}`.{view}", f"The feed {feed}, cleaned", query)
     return list(views.values())
 
 
+def _first_deliveries(deliveries: str) -> str:
+    position = f"row_number() over (partition by session_id order by {', '.join(DELIVERY_ORDER)})"
+    return f"select * except (delivery) from (select *, {position} as delivery from ({deliveries})) where delivery = 1"
+
+
 def describe_relations(spark: SparkSession, schema: str, names: list[str]) -> DataFrame:
     """What a session sees under each name: whether it is a view, its columns, its rows and its comment."""
     described = []

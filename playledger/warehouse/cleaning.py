@@ -1,8 +1,15 @@
-"""One cleaning step per raw feed. There are no joins here, and only sessions lose rows."""
+"""One cleaning step per raw feed. There are no joins here, and only sessions lose rows.
 
-from pyspark.sql import DataFrame
+``cleaned_columns`` is the only statement of the rules. Jobs select its columns, and the lasting views of the
+catalog are the same columns as SQL text.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import quoted
 from playledger.functions.dates import local_to_utc
 from playledger.functions.text import blank_to_null, normalize_channel, normalize_country, normalize_email
 from playledger.operators.windows import first_per_key
@@ -11,74 +18,102 @@ from playledger.settings import DEFAULTS, Settings
 # Of several deliveries of one session, the first in this order stands.
 DELIVERY_ORDER = ("loaded_at", "session_start_at")
 
-
-def _standard_names(raw: DataFrame) -> DataFrame:
-    return raw.withColumnsRenamed({"platform": "platform_id", "_loaded_at": "loaded_at"})
-
-
-def _trimmed(raw: DataFrame, *names: str) -> DataFrame:
-    return _standard_names(raw).withColumns({name: F.trim(name) for name in names})
+_RENAMED = {"platform": "platform_id", "_loaded_at": "loaded_at", "platform_registered_on": "platform_registered_on_id"}
+# These feeds keep just the columns listed. The others keep all that they are given.
+_KEPT = {
+    "raw_players": """
+        player_id registered_at platform_registered_on_id birth_year marketing_opt_in account_status last_login_at
+        loaded_at country_code acquisition_channel acquisition_campaign_id email_address""".split(),
+    "raw_transactions": """
+        transaction_id player_id title_id transaction_type currency_code payment_method platform_id
+        transaction_at_local gross_amount_usd platform_fee_usd local_amount is_first_purchase loaded_at
+        transaction_at gross_amount_usd_signed sku_id""".split(),
+}
+
+
+def cleaned_columns(feed: str, raw_names: Iterable[str], settings: Settings = DEFAULTS) -> dict[str, Column]:
+    """The columns of a cleaned feed by name, as expressions over the raw ones."""
+    columns = {_RENAMED.get(name, name): F.col(quoted(name)) for name in raw_names} | _changes(feed, settings)
+    return {name: columns[name] for name in _KEPT.get(feed, columns)}
+
+
+def _changes(feed: str, settings: Settings) -> dict[str, Column]:
+    match feed:
+        case "raw_platforms":
+            return {"additional_fee": F.lit(settings.revision).cast("decimal(9,0)")}
+        case "raw_titles":
+            return {name: F.trim(name) for name in ("title_name", "genre", "sub_genre", "internal_team", "engine")}
+        case "raw_skus":
+            return {"sku_name": F.trim("sku_name")}
+        case "raw_releases":
+            return {"release_notes": F.trim("release_notes")}
+        case "raw_marketing_spend":
+            return {"channel": normalize_channel("channel")}
+        case "raw_play_sessions":
+            return {"country_code": normalize_country("country_code")}
+        case "raw_players":
+            return {
+                "country_code": normalize_country("country_code"),
+                "acquisition_channel": normalize_channel("acquisition_channel"),
+                "acquisition_campaign_id": blank_to_null("acquisition_campaign_id"),
+                "email_address": normalize_email("email"),
+            }
+        case "raw_transactions":
+            return {
+                "transaction_at_local": F.col("transaction_at"),
+                "transaction_at": local_to_utc("transaction_at", settings.transaction_zone),
+                "gross_amount_usd_signed": F.negative("gross_amount_usd"),
+                "sku_id": blank_to_null("sku_id"),
+            }
+    return {}
+
+
+def _clean(raw: DataFrame, feed: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return raw.select([column.alias(name) for name, column in cleaned_columns(feed, raw.columns, settings).items()])
 
 
 def clean_platforms(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Storefronts with ``additional_fee``, which is the build's revision marker and not money."""
-    return _standard_names(raw).withColumn("additional_fee", F.lit(settings.revision).cast("decimal(9,0)"))
+    return _clean(raw, "raw_platforms", settings)
 
 
 def clean_titles(raw: DataFrame) -> DataFrame:
-    return _trimmed(raw, "title_name", "genre", "sub_genre", "internal_team", "engine")
+    return _clean(raw, "raw_titles")
 
 
 def clean_title_platforms(raw: DataFrame) -> DataFrame:
-    return _standard_names(raw)
+    return _clean(raw, "raw_title_platforms")
 
 
 def clean_skus(raw: DataFrame) -> DataFrame:
-    return _trimmed(raw, "sku_name")
+    return _clean(raw, "raw_skus")
 
 
 def clean_releases(raw: DataFrame) -> DataFrame:
-    return _trimmed(raw, "release_notes")
+    return _clean(raw, "raw_releases")
 
 
 def clean_scores(raw: DataFrame) -> DataFrame:
-    return _standard_names(raw)
+    return _clean(raw, "raw_high_scores")
 
 
 def clean_reviews(raw: DataFrame) -> DataFrame:
-    return _standard_names(raw)
+    return _clean(raw, "raw_reviews")
 
 
 def clean_marketing(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("channel", normalize_channel("channel"))
+    return _clean(raw, "raw_marketing_spend")
 
 
 def clean_players(raw: DataFrame) -> DataFrame:
     """Accounts with normalized country, channel, campaign and email."""
-    return (
-        _standard_names(raw)
-        .withColumnsRenamed({"platform_registered_on": "platform_registered_on_id"})
-        .select(
-            "player_id",
-            "registered_at",
-            "platform_registered_on_id",
-            "birth_year",
-            "marketing_opt_in",
-            "account_status",
-            "last_login_at",
-            "loaded_at",
-            normalize_country("country_code").alias("country_code"),
-            normalize_channel("acquisition_channel").alias("acquisition_channel"),
-            blank_to_null("acquisition_campaign_id").alias("acquisition_campaign_id"),
-            normalize_email("email").alias("email_address"),
-        )
-    )
+    return _clean(raw, "raw_players")
 
 
 def clean_deliveries(raw: DataFrame) -> DataFrame:
-    """Every delivery in the session feed, repeats included, with its country normalized."""
-    renamed = _standard_names(raw).withColumnRenamed("country_code", "raw_country")
-    return renamed.withColumn("country_code", normalize_country("raw_country")).drop("raw_country")
+    """Every delivery in the session feed, repeats included, with its normalized country as the last column."""
+    cleaned = _clean(raw, "raw_play_sessions")
+    return cleaned.select(*(quoted(name) for name in cleaned.columns if name != "country_code"), "country_code")
 
 
 def clean_sessions(raw: DataFrame) -> DataFrame:
@@ -92,21 +127,4 @@ def clean_transactions(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     ``gross_amount_usd_signed`` is the negated gross of every row, whatever its type. For revenue,
     use ``net_amount_usd`` in the transaction facts.
     """
-    return _standard_names(raw).select(
-        "transaction_id",
-        "player_id",
-        "title_id",
-        "transaction_type",
-        "currency_code",
-        "payment_method",
-        "platform_id",
-        F.col("transaction_at").alias("transaction_at_local"),
-        "gross_amount_usd",
-        "platform_fee_usd",
-        "local_amount",
-        "is_first_purchase",
-        "loaded_at",
-        local_to_utc("transaction_at", settings.transaction_zone).alias("transaction_at"),
-        F.negative("gross_amount_usd").alias("gross_amount_usd_signed"),
-        blank_to_null("sku_id").alias("sku_id"),
-    )
+    return _clean(raw, "raw_transactions", settings)
