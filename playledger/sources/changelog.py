@@ -16,10 +16,6 @@ def month_part(time: ColumnOrName) -> Column:
     return F.year(time) * 12 + F.month(time)
 
 
-def bucket_part(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
 def parts_of(rows: DataFrame, first: Column, last: Column | None = None) -> set[int]:
     """The parts that ``rows`` touch, each from its ``first`` to its ``last``. The number of parts bounds the result."""
     touched = first if last is None else F.explode(F.sequence(first, last))

@@ -9,10 +9,10 @@ from playledger.analyses.purchases import purchases_within_sessions
 from playledger.functions.dates import add_seconds
 from playledger.functions.numbers import total, total_where
 from playledger.functions.revenue import is_payment, is_type, payer_segment
-from playledger.operators.joins import union_all
+from playledger.operators.joins import join_lookup, union_all
 from playledger.operators.sizing import fitting_partitions
 from playledger.operators.windows import with_preceding
-from playledger.sources.changelog import ChangeLog, bucket_part, month_part, parts_of
+from playledger.sources.changelog import ChangeLog, month_part, parts_of
 from playledger.streaming.deliveries import SessionLog
 from playledger.streaming.job import Feeds, StreamJob, cached
 from playledger.vocabulary import LIVE_SERVICE_TYPES
@@ -53,71 +53,74 @@ class DailyRevenueStream(StreamJob):
 class PayerSegmentsStream(StreamJob):
     """Keeps each player's live-service spend, payer tier and the moment they first became a whale.
 
-    Totals are carried forward. A player's past is replayed only if their payments could have
-    reached the whale floor and the batch could change when they did. Both tables are stored in
-    ``buckets`` of players, whose number must not change once the job has run.
+    Totals live in the state store, so a batch never reads the result. A batch cannot change a balance before a
+    player's earliest new row, so it replays only from there on, and only for those who have paid enough and
+    were no whale by then. The spend is stored by month: rows that come in order read back just their own.
     """
 
     columns = """
         player_id string, live_service_net_usd decimal(22,2), payer_segment string,
-        last_transaction_at timestamp_ntz, became_whale_at timestamp_ntz, paid_usd decimal(22,2)"""
+        last_transaction_at timestamp_ntz, became_whale_at timestamp_ntz"""
     key = ("player_id",)
 
-    buckets = 16
-
-    def part(self) -> Column:
-        return bucket_part("player_id", self.buckets)
-
     @cached_property
     def spend(self) -> ChangeLog:
         columns = "player_id string, transaction_at timestamp_ntz, net_amount_usd decimal(12,2)"
-        return self.change_log("spend", columns, part=self.part())
+        return self.change_log("spend", columns, part=month_part("transaction_at"))
+
+    @cached_property
+    def whales(self) -> ChangeLog:
+        """The few players who have ever reached the whale floor."""
+        return self.change_log("whales", "player_id string, became_whale_at timestamp_ntz", self.key)
 
     def source(self, feeds: Feeds) -> DataFrame:
+        """The new rows, and beside them the running totals of their players."""
         transactions = transaction_facts(clean_transactions(feeds("raw_transactions"), self.settings))
-        return transactions.where("is_live_service_revenue").select("player_id", "transaction_at", "net_amount_usd")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.spend.write(batch_id, batch)
-        added = arrived.groupBy("player_id").agg(
+        spend = self.spend.contract.select(transactions.where("is_live_service_revenue"))
+        totals = spend.groupBy("player_id").agg(
             total("net_amount_usd").alias("live_service_net_usd"),
             total_where("net_amount_usd", is_payment()).alias("paid_usd"),
             F.max("transaction_at").alias("last_transaction_at"),
-            F.min("transaction_at").alias("changed_since"),
+            F.count("*").alias("transactions"),
         )
-        stored = self.table.read(batch_id, parts_of(arrived, self.part())).join(added, "player_id", "left_semi")
-        settled = F.when(F.max("became_whale_at") < F.max("changed_since"), F.max("became_whale_at"))
-        players = (
-            union_all([added, stored])
-            .groupBy("player_id")
-            .agg(
-                total("live_service_net_usd").alias("live_service_net_usd"),
-                total("paid_usd").alias("paid_usd"),
-                F.max("last_transaction_at").alias("last_transaction_at"),
-                settled.alias("settled_at"),
-            )
+        return union_all([spend, totals])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as batch:
+            arrived = self.spend.write(batch_id, batch.where("transactions is null"))
+            totals = batch.where("transactions is not null").drop("transaction_at", "net_amount_usd")
+            self._date_whales(totals, arrived, batch_id)
+            players = totals.withColumn("payer_segment", payer_segment("live_service_net_usd", self.settings))
+            self.table.upsert(batch_id, players.join(self.whales.read(batch_id + 1), "player_id", "left"))
+
+    def _date_whales(self, totals: DataFrame, arrived: DataFrame, batch_id: int) -> None:
+        """Store the whale moments that the ``arrived`` rows bring about, move or undo."""
+        in_doubt = (
+            totals.where(F.col("paid_usd") >= self.settings.whale_floor_usd)
+            .join(arrived.groupBy("player_id").agg(F.min("transaction_at").alias("changed_since")), "player_id")
+            .join(self.whales.read(batch_id), "player_id", "left")
+            .where("became_whale_at is null or became_whale_at >= changed_since")
         )
-        with cached(players.coalesce(fitting_partitions(players))) as players:
-            in_doubt = players.where(
-                F.col("settled_at").isNull() & (F.col("paid_usd") >= self.settings.whale_floor_usd)
-            )
-            past = self.spend.read(batch_id + 1, parts_of(in_doubt, self.part()))
-            replayed = self._first_whale_moments(past.join(in_doubt, "player_id", "left_semi"))
-            tiers = {
-                "payer_segment": payer_segment("live_service_net_usd", self.settings),
-                "became_whale_at": F.coalesce("settled_at", "reached_at"),
-            }
-            self.table.upsert(batch_id, players.join(replayed, "player_id", "left").withColumns(tiers))
+        with cached(in_doubt.repartition(fitting_partitions(arrived))) as in_doubt:
+            months = parts_of(in_doubt, month_part("changed_since"), month_part("last_transaction_at"))
+            moments = self._first_whale_moments(self._since_change(self.spend.read(batch_id + 1, months), in_doubt))
+            self.whales.write(batch_id, moments, deletes=in_doubt.where("became_whale_at is not null"))
+
+    def _since_change(self, spend: DataFrame, players: DataFrame) -> DataFrame:
+        """Each player's spend from ``changed_since`` on, and one more row at that time for all spend before it."""
+        players = players.select("player_id", "changed_since", "live_service_net_usd")
+        recent = join_lookup(spend, players, "player_id", "inner", spread_by="transaction_at")
+        recent = recent.where("transaction_at >= changed_since")
+        carried = (F.col("live_service_net_usd") - F.sum("net_amount_usd")).alias("net_amount_usd")
+        opening = recent.groupBy(*players.columns).agg(carried).withColumnRenamed("changed_since", "transaction_at")
+        return self.spend.contract.select(union_all([recent, opening]))
 
     def _first_whale_moments(self, spend: DataFrame) -> DataFrame:
         """When each player's balance first reached the floor. Rows of one instant count together."""
         instants = spend.groupBy("player_id", "transaction_at").agg(total("net_amount_usd").alias("net"))
         balances = with_preceding(instants, ["player_id"], ["transaction_at"], sums={"before": F.col("net")})
         reached = balances.where(F.col("before") + F.col("net") >= self.settings.whale_floor_usd)
-        return reached.groupBy("player_id").agg(F.min("transaction_at").alias("reached_at"))
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop("paid_usd")
+        return reached.groupBy("player_id").agg(F.min("transaction_at").alias("became_whale_at"))
 
 
 class InSessionPurchasesStream(StreamJob):

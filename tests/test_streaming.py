@@ -192,12 +192,28 @@ def test_a_purchase_waits_for_its_session_and_follows_the_winning_delivery(deliv
     assert deliver(name, play_sessions=[{"session_start_at": "2026-01-10 16:50"}]).isEmpty()
 
 
-@pytest.mark.parametrize("name", ["play_visits", "in_session_purchases", "payer_segments"])
+@pytest.mark.parametrize("name", ["play_visits", "in_session_purchases"])
 def test_a_batch_reads_only_the_parts_that_it_touches(spark, tmp_path, parts_read, name):
     land(tmp_path / "landing", play_sessions=[{}], transactions=[{"gross_amount_usd": 300}])
     STREAMS[name](spark, str(tmp_path / "landing"), str(tmp_path / "job")).start(partitions=1).awaitTermination()
     (part,) = set().union(*parts_read.values()) - {STREAMS["play_visits"].across_months}
-    assert part in (2026 * 12 + 1, *range(STREAMS["payer_segments"].buckets))
+    assert part == 2026 * 12 + 1
+
+
+def test_payer_tiers_read_no_totals_and_only_the_months_that_a_batch_can_change(spark, tmp_path, parts_read):
+    def buy(day, usd):
+        """Returns the months of 2026 that one more purchase reads back, and when its buyer became a whale."""
+        land(tmp_path / "landing", transactions=[{"transaction_at": f"2026-{day}", "gross_amount_usd": usd}])
+        job = STREAMS["payer_segments"](spark, str(tmp_path / "landing"), str(tmp_path / "job"))
+        parts_read.clear()
+        job.start(partitions=1).awaitTermination()
+        assert "result" not in parts_read
+        return sorted(part - 2026 * 12 for part in parts_read["spend"]), job.result().first().became_whale_at
+
+    assert buy("01-10", 200) == ([], None)
+    assert buy("06-10", 100) == ([6], at("2026-06-10 04:00"))
+    assert buy("07-10", 100) == ([], at("2026-06-10 04:00"))
+    assert buy("05-10", 100) == ([5, 6, 7], at("2026-05-10 04:00"))
 
 
 def test_session_state_holds_neither_payload_nor_clock_and_a_late_copy_counts_once(spark, deliver, tmp_path):
