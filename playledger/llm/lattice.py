@@ -7,8 +7,9 @@ end there, and each of them relaxes the best score of that position, as in Viter
 import math
 import re
 from collections import deque
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from functools import lru_cache
+from itertools import pairwise
 
 # What SentencePiece takes off the lowest score for a character that is not a piece.
 UNKNOWN_PENALTY = 10.0
@@ -39,6 +40,7 @@ class PieceLattice:
             self._frozen = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
         self._by_merges = by_merges
         self._unknown_score = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
+        self._scores = dict.fromkeys("".join(self._scores), self._unknown_score) | self._scores
         self._stay_apart = lru_cache(_REMEMBERED_PAIRS)(self._merge_apart)
         self._build_trie()
         self._link_suffixes()
@@ -70,9 +72,8 @@ class PieceLattice:
                     top, winner = best[back] + score, piece
                 if by_merges:
                     break
-            if top == closed or (not by_merges and character not in self._scores):
-                if best[-1] + self._unknown_score > top:
-                    top, winner = best[-1] + self._unknown_score, character
+            if top == closed:
+                top = best[-1] + self._unknown_score
             best.append(top)
             last.append(winner)
         pieces, end = [], len(word)
@@ -109,12 +110,22 @@ class PieceLattice:
                 waiting.append(child)
 
     def _merge_apart(self, left: str, right: str) -> bool:
-        """Whether merging their characters, the best and then the leftmost pair first, ends in just these pieces."""
-        symbols = list(left + right)
-        while len(symbols) > 1:
-            scores = [self._scores.get(first + second, -math.inf) for first, second in zip(symbols, symbols[1:])]
-            if max(scores) == -math.inf:
-                break
-            at = scores.index(max(scores))
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        """Whether merging their characters ends in just these pieces."""
+        *_, (symbols, _) = merge_stages(left + right, self._scores)
         return symbols == ([left, right] if left else [right])
+
+
+def merge_stages(text: str, scores: Mapping[str, float]) -> Iterator[tuple[list[str], float]]:
+    """Merge the characters of ``text``, the best and then the leftmost pair first.
+
+    Yields the symbols of every stage with the score of the next merge, which after the last is minus infinity.
+    """
+    symbols = list(text)
+    while True:
+        offers = [scores.get(first + second, -math.inf) for first, second in pairwise(symbols)]
+        top = max(offers, default=-math.inf)
+        yield symbols, top
+        if top == -math.inf:
+            return
+        at = offers.index(top)
+        symbols = [*symbols[:at], symbols[at] + symbols[at + 1], *symbols[at + 2 :]]

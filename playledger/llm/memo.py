@@ -26,15 +26,17 @@ class WordMemo:
     """Encodes texts word by word and remembers the words' ids. It starts afresh once it exceeds ``capacity`` bytes.
 
     ``find_cuts`` gives the positions in UTF-8 bytes at which a text may be cut without changing its ids.
+    ``encode_words`` is given at most ``at_once`` new words at a time.
     """
 
     def __init__(
         self,
         find_cuts: Callable[[np.ndarray], np.ndarray],
-        encode_words: Callable[[list[str]], list[list[int]]],
+        encode_words: Callable[[list[str]], list[list[int]] | pa.ListArray],
         capacity: int = MEMO_BYTES,
+        at_once: int = _WORDS_AT_ONCE,
     ) -> None:
-        self._find_cuts, self._encode_words, self._capacity = find_cuts, encode_words, capacity
+        self._find_cuts, self._encode_words, self._capacity, self._at_once = find_cuts, encode_words, capacity, at_once
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -58,7 +60,7 @@ class WordMemo:
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self._words) + np.arange(len(missing))
         new = distinct.take(missing)
-        ids = [pa.array(self._encode_words(strings(new[some])), _IDS) for some in steps(len(new), _WORDS_AT_ONCE)]
+        ids = [pa.array(self._encode_words(strings(new[some])), _IDS) for some in steps(len(new), self._at_once)]
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *ids])
         return places
 

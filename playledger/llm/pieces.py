@@ -1,11 +1,11 @@
 """SentencePiece encoding and decoding, for unigram and BPE models.
 
 Both are one pass over the rows, with no shuffle. The model file is read where the job is submitted and
-is broadcast. Its own normalizer prepares each text, and ``lattice.PieceLattice`` chooses the pieces.
+is broadcast. Its own normalizer prepares each text, and a ``SteppedLattice`` chooses the pieces.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from playledger.llm.arrays import strings
-from playledger.llm.lattice import PieceLattice
+from playledger.llm.arrays import offsets_of, strings, utf8
 from playledger.llm.memo import MEMO_BYTES, MEMO_SLICE_BYTES, WordMemo
+from playledger.llm.stepped_lattice import SteppedLattice
 from playledger.llm.tasks import text_slices, whole_text
 from playledger.shipping import ship_library
 
@@ -28,12 +28,13 @@ SPACE_MARK = "\u2581"
 
 # Half the usual memo, since the automaton and its merge verdicts take as much again.
 _MEMO_BYTES = MEMO_BYTES // 2
+_WORDS_IN_STEP = 1 << 15
 _Piece = ModelProto.SentencePiece
 # The kinds of pieces that stand for their own spelling.
 _SPELLED_OUT = (_Piece.NORMAL, _Piece.USER_DEFINED)
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, best_split: bool = False) -> DataFrame:
     """Encode every text. Returns ``doc_id``, ``ids``, ``n_tokens`` and ``round_trip``.
 
     The ids are those that SentencePiece gives, without start and end ids; a null or empty text has none.
@@ -41,6 +42,10 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     ``round_trip`` says whether decoding them restores the text. It is false where the model loses
     something: by normalizing, by an unknown character, or because the text holds U+2581, its own mark
     for a space.
+
+    ``best_split`` adds ``best_ids``, the split whose pieces have the highest sum of scores; of equal splits, that
+    with the longer last piece. For a unigram model these are the ``ids``. For a BPE model they are a second
+    spelling of the same text, which greedy merging may miss.
     """
     model = _broadcast_model(docs.sparkSession, model_file)
 
@@ -49,14 +54,20 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
             codec = _codec(model.value)
             for rows in text_slices(batch["text"], MEMO_SLICE_BYTES):
                 texts = batch["text"][rows]
-                ids = codec.encode(texts)
+                normalized = codec.normalize(texts)
+                ids = codec.model_ids(normalized)
                 restored = pc.equal(codec.decode(ids), texts.cast(pa.binary()))
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids, "round_trip": restored})
+                columns = {"doc_id": batch["doc_id"][rows], "ids": ids, "round_trip": restored}
+                if best_split:
+                    columns["best_ids"] = codec.best_ids(normalized)
+                yield pa.record_batch(columns)
                 pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    encoded = texts.mapInArrow(encode, "doc_id long, ids array<int>, round_trip boolean")
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
+    added = ["best_ids"] if best_split else []
+    schema = ", ".join(["doc_id long, ids array<int>, round_trip boolean", *(f"{name} array<int>" for name in added)])
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return texts.mapInArrow(encode, schema).select("doc_id", "ids", n_tokens, "round_trip", *added)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -82,15 +93,18 @@ class PieceCodec:
         model = ModelProto.FromString(model_bytes)
         numbered = list(enumerate(model.pieces))
         self._normalizer = SentencePieceProcessor(model_proto=model_bytes)
-        self._ids = {entry.piece: number for number, entry in numbered if entry.type in _SPELLED_OUT}
-        self._byte_ids = {_byte_of(entry): number for number, entry in numbered if entry.type == _Piece.BYTE}
+        ids = {entry.piece: number for number, entry in numbered if entry.type in _SPELLED_OUT}
+        byte_ids = {_byte_of(entry): number for number, entry in numbered if entry.type == _Piece.BYTE}
+        self._spellings = pa.array(list(ids), pa.string())
         self._unknown_id = self._normalizer.unk_id()
-        scores = {entry.piece: entry.score for entry in model.pieces if entry.type == _Piece.NORMAL}
-        by_merges = model.trainer_spec.model_type == TrainerSpec.BPE
-        self._lattice = PieceLattice(scores, by_merges, user_pieces=self._ids.keys() - scores.keys())
-        self._pieces_span_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self._ids)
-        self._may_join = _joining_bytes(self._ids) if self._byte_ids else np.ones(1 << 16, bool)
-        self._memo = WordMemo(self._cuts, lambda words: [self._word_ids(word) for word in words], _MEMO_BYTES)
+        self._ids = np.array([*ids.values(), self._unknown_id], np.int32)
+        self._byte_ids = np.array([byte_ids[byte] for byte in sorted(byte_ids)], np.int32)
+        self._scores = {entry.piece: entry.score for entry in model.pieces if entry.type == _Piece.NORMAL}
+        self._user_pieces = ids.keys() - self._scores.keys()
+        self._by_merges = model.trainer_spec.model_type == TrainerSpec.BPE
+        self._pieces_span_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in ids)
+        self._may_join = _joining_bytes(ids) if byte_ids else np.ones(1 << 16, bool)
+        self._memo = self._new_memo(self._by_merges)
         # A piece that opens a text loses the space that the normalizer put before it; those forms come second.
         prefix = SPACE_MARK if model.normalizer_spec.add_dummy_prefix else ""
         forms = [_surface(model, entry, dropped) for dropped in ("", prefix) for entry in model.pieces]
@@ -98,7 +112,18 @@ class PieceCodec:
         self._is_visible = np.array([entry.type != _Piece.CONTROL for entry in model.pieces])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._memo.encode(pa.array([self._normalizer.normalize(text) for text in strings(texts)], pa.string()))
+        return self.model_ids(self.normalize(texts))
+
+    def normalize(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._normalizer.normalize(text) for text in strings(texts)], pa.string())
+
+    def model_ids(self, normalized: pa.Array) -> pa.ListArray:
+        """The ids that SentencePiece gives."""
+        return self._memo.encode(normalized)
+
+    def best_ids(self, normalized: pa.Array) -> pa.ListArray:
+        """The ids of the split with the highest score, whether or not merging would arrive at it."""
+        return self._best_memo.encode(normalized)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         size = len(self._is_visible)
@@ -110,6 +135,14 @@ class PieceCodec:
         forms[openers[openers < offsets[1:]]] += size
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(forms)), b"")
 
+    @cached_property
+    def _best_memo(self) -> WordMemo:
+        return self._new_memo(by_merges=False) if self._by_merges else self._memo
+
+    def _new_memo(self, by_merges: bool) -> WordMemo:
+        lattice = SteppedLattice(self._scores, by_merges, self._user_pieces)
+        return WordMemo(self._cuts, lambda words: self._ids_of(lattice.split_all(words)), _MEMO_BYTES, _WORDS_IN_STEP)
+
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         """The positions that no piece can reach across."""
         apart = ~self._may_join[data[:-1].astype(np.uint16) << 8 | data[1:]]
@@ -124,16 +157,21 @@ class PieceCodec:
         marks = marks[(data[marks + 1] == second) & (data[marks + 2] == third)]
         return marks[np.diff(marks, prepend=-4) > 3]
 
-    def _word_ids(self, word: str) -> list[int]:
-        ids = []
-        for piece in self._lattice.split(word):
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            elif self._byte_ids:
-                ids.extend(self._byte_ids[byte] for byte in piece.encode())
-            elif ids[-1:] != [self._unknown_id]:
-                ids.append(self._unknown_id)
-        return ids
+    def _ids_of(self, words: pa.ListArray) -> pa.ListArray:
+        """Number the pieces of words. An unknown character gives its bytes, or else a run of them one unknown id."""
+        pieces, word_offsets = words.values, words.offsets.to_numpy()
+        places = pc.index_in(pieces, value_set=self._spellings).fill_null(-1).to_numpy()
+        is_unknown = places < 0
+        if self._byte_ids.size:
+            counts = np.where(is_unknown, pc.binary_length(pieces).to_numpy(), 1)
+            ids = np.repeat(self._ids[places], counts)
+            ids[np.repeat(is_unknown, counts)] = self._byte_ids[utf8(pieces.filter(is_unknown))[0]]
+        else:
+            follows_unknown = np.append(False, is_unknown)
+            follows_unknown[word_offsets] = False
+            counts = np.where(is_unknown & follows_unknown[:-1], 0, 1)
+            ids = np.repeat(self._ids[places], counts)
+        return pa.ListArray.from_arrays(offsets_of(counts)[word_offsets], ids)
 
 
 @lru_cache(maxsize=1)

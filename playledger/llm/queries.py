@@ -32,8 +32,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str = "documents") ->
 
 
 def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's SentencePiece ids, and whether they decode to its text."""
-    return encode_pieces(read_table(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    """Every document's SentencePiece ids, whether they decode to its text, and the split that scores best."""
+    return encode_pieces(read_table(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir), best_split=True)
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

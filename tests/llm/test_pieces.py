@@ -13,6 +13,7 @@ from playledger.llm.lattice import USER_PIECE_BONUS, PieceLattice
 from playledger.llm.memo import WordMemo, tokenizer_file
 from playledger.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from playledger.llm.queries import PIECE_MODEL, piece_encodings, read_table
+from playledger.llm.stepped_lattice import SteppedLattice
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 TEXTS = st.lists(st.text(max_size=30) | st.text("theinsa .,é\n▁日", max_size=60), min_size=1, max_size=5)
@@ -79,6 +80,51 @@ def test_the_path_has_the_best_score_of_all_splits():
         assert "".join(pieces) == word and sum(map(scores.get, pieces)) == best(word)
 
 
+@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+@given(
+    scores=st.dictionaries(st.text("abé", min_size=1, max_size=4), st.integers(-6, -1), max_size=30),
+    words=st.lists(st.text("aabbé日", max_size=14), max_size=12),
+    by_merges=st.booleans(),
+    user_pieces=st.sampled_from([(), ("b日",)]),
+)
+def test_words_in_step_are_split_as_they_are_alone(scores, words, by_merges, user_pieces):
+    lattice = SteppedLattice(scores, by_merges, user_pieces)
+    for fewest_in_step in (1, 3):
+        assert lattice.split_all(words, fewest_in_step).to_pylist() == [lattice.split(word) for word in words]
+
+
+def test_thousands_of_new_words_and_an_endless_one_get_the_ids_of_sentencepiece(codec_and_library):
+    codec, library = codec_and_library
+    chance, parts = random.Random(0), [*"etaoinshrdlu   =é日ж\U0001f9ea", "ing", "the", "tion"]
+    texts = ["".join(chance.choices(parts, k=60)) for _ in range(1000)] + ["ab" * 20_000]
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
+
+
+def test_the_best_split_beats_every_other_and_follows_the_scores(spark, model_file, tmp_path):
+    words = ["unbelievable", "tokenizers", "weekends", "thermostat", "marmalade", "rollbacks"]
+
+    def totals(word, scores):
+        """The score of every split of ``word``."""
+        heads = [word[:end] for end in range(1, len(word) + 1) if word[:end] in scores]
+        return [scores[head] + rest for head in heads for rest in totals(word[len(head) :], scores)] if word else [0]
+
+    def best_splits(model, name):
+        (tmp_path / name).write_bytes(model.SerializeToString())
+        scores = {entry.piece: entry.score for entry in model.pieces}
+        rows = encode_pieces(documents(spark, list(enumerate(words))), str(tmp_path / name), best_split=True).collect()
+        for row in rows:
+            pieces, word = [model.pieces[number].piece for number in row.best_ids], f"▁{words[row.doc_id]}"
+            assert "".join(pieces) == word and sum(map(scores.get, pieces)) == max(totals(word, scores))
+        assert any(row.best_ids != row.ids for row in rows)
+        return {row.doc_id: row.best_ids for row in rows}
+
+    model = ModelProto.FromString(Path(model_file).read_bytes())
+    as_given = best_splits(model, "given")
+    for number, entry in enumerate(model.pieces):
+        entry.score = -1 - number * 7919 % 101
+    assert best_splits(model, "rescored") != as_given
+
+
 def test_the_memo_encodes_a_word_once_until_it_is_full():
     asked = []
 
@@ -94,12 +140,13 @@ def test_the_memo_encodes_a_word_once_until_it_is_full():
 
 def test_odd_rows_survive_a_round_trip(spark, model_file):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (50, "twice"), (50, "twice"), (51, prose(0, 200_000))]
-    encoded = encode_pieces(documents(spark, rows), model_file).cache()
+    encoded = encode_pieces(documents(spark, rows), model_file, best_split=True).cache()
     library = SentencePieceProcessor(model_file=model_file)
     assert encoded.count() == len(rows)
     for row in encoded.collect():
         assert row.ids == library.encode(dict(rows)[row.doc_id] or "")
         assert row.round_trip and row.n_tokens == len(row.ids)
+        assert library.decode(row.best_ids) == library.decode(row.ids)
     assert dict(decode_pieces(encoded, model_file).collect()) == {doc_id: text or "" for doc_id, text in rows}
 
 
