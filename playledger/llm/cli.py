@@ -14,7 +14,7 @@ from playledger.llm.mixing import Recipe, resample
 from playledger.llm.model_files import load_language_model, load_toxicity_model, save_model
 from playledger.llm.page_archive import archive_pages
 from playledger.llm.pieces import decode_pieces, encode_pieces
-from playledger.llm.postings import build_index, read_index
+from playledger.llm.postings import build_index, extend_index, read_index
 from playledger.llm.quality_rules import Limits, clean_documents, host_of, judge_documents
 from playledger.llm.search import Ranking, search
 from playledger.llm.secret_scan import find_secrets, redact_secrets
@@ -119,8 +119,11 @@ def _quality(spark: SparkSession, given: Namespace) -> None:
 
 
 def _index(spark: SparkSession, given: Namespace) -> None:
-    """Store an index of the documents' terms in a folder, as its next version."""
-    build_index(spark.read.parquet(given.source), given.target)
+    """Store an index of the documents' terms in a folder, as its next version, or add them to it as a load."""
+    if given.load_id:
+        extend_index(spark.read.parquet(given.source), given.target, given.load_id)
+    else:
+        build_index(spark.read.parquet(given.source), given.target)
 
 
 def _search(spark: SparkSession, given: Namespace) -> None:
@@ -189,6 +192,6 @@ def _parser() -> argparse.ArgumentParser:
         max_documents=usually(Limits.max_documents),
         url_column={"help": "where hosts come from; default: the source is the host"},
     )
-    command("index", _index)
+    command("index", _index, load_id={"help": "add to the stored index, unless it has a load of this name"})
     command("search", _search, index=needed("a folder from index"), results=usually(Ranking.results))
     return parser

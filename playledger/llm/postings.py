@@ -14,7 +14,7 @@ from playledger.llm.arrays import offsets_of
 from playledger.llm.tasks import rebatched, whole_text
 from playledger.llm.words import split_words
 from playledger.shipping import ship_library
-from playledger.sources.folders import scratch_folder
+from playledger.sources.folders import Version, Versions, scratch_folder
 from playledger.sources.tables import Contract, Table
 
 # A term is a run of ASCII letters, digits and characters beyond ASCII.
@@ -24,6 +24,8 @@ SHARD_BYTES = 16 << 20
 # The row of a shard that lists its documents: their ids, and as ``counts`` how many terms each has.
 ROSTER = ""
 
+# Begins the label of a version that adds to those before it, instead of replacing them.
+_LOAD = "load-"
 _SEPARATORS = bytes(byte for byte in range(128) if not re.match(TERM, chr(byte)))
 _LAYOUT = Contract(
     """shard bigint, term string, n_documents bigint, n_occurrences bigint, documents array<int>, counts array<int>,
@@ -45,18 +47,46 @@ def build_index(docs: DataFrame, folder: str | None = None, shard_bytes: int = S
     the place of an earlier one only when it is complete. Without a folder it lies in scratch space.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    return Table(spark, folder or scratch_folder(spark, "index"), _LAYOUT).replace(_inverted(docs, shard_bytes))
 
-    def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, batch in enumerate(rebatched(batches, shard_bytes), TaskContext.get().partitionId() << 32):
-            yield from _shard(shard, batch.sort_by("doc_id"))
 
-    lists = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(invert, _LAYOUT.columns)
-    return Table(spark, folder or scratch_folder(spark, "index"), _LAYOUT).replace(lists)
+def extend_index(docs: DataFrame, folder: str, load_id: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Add a load of documents to a stored index as further shards, and return the whole index.
+
+    Nothing stored is rewritten. Weights and norms are summed over all shards at the time of a search, so it
+    ranks just as if the index had been built at once. A ``load_id`` that the index already has adds nothing,
+    and neither does an empty load. A document that comes again in another load is one more document.
+    """
+    spark, label = docs.sparkSession, _LOAD + load_id
+    if all(segment.label != label for segment in _segments(spark, folder)):
+        rosters = read_index(spark, folder).where(F.col("term") == ROSTER)
+        first_free = rosters.agg(F.max(F.col("shard") % (1 << 32)) + 1).first()[0] or 0
+        Table(spark, folder, _LAYOUT).replace(_inverted(docs, shard_bytes, first_free), label)
+    return read_index(spark, folder)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    return Table(spark, folder, _LAYOUT).read()
+    return spark.read.schema(_LAYOUT.columns).parquet(*(segment.path for segment in _segments(spark, folder)))
+
+
+def _segments(spark: SparkSession, folder: str) -> list[Version]:
+    """The index that was last built in a folder, and the loads that were added to it."""
+    published = Versions(spark, folder).published()
+    if not (builds := [place for place, version in enumerate(published) if not version.label.startswith(_LOAD)]):
+        raise FileNotFoundError(f"no index has been built at {folder}")
+    return published[builds[-1] :]
+
+
+def _inverted(docs: DataFrame, shard_bytes: int, first_number: int = 0) -> DataFrame:
+    """A shard is named by its task in the upper 32 bits, and in the lower by its number within the task."""
+    ship_library(docs.sparkSession)
+
+    def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_shard = TaskContext.get().partitionId() << 32 | first_number
+        for shard, batch in enumerate(rebatched(batches, shard_bytes), first_shard):
+            yield from _shard(shard, batch.sort_by("doc_id"))
+
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(invert, _LAYOUT.columns)
 
 
 def _shard(shard: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -77,3 +77,5 @@ def test_cleaning_mining_and_searching(spark, tmp_path, run):
     store(spark.range(1).selectExpr("id as item_id", "'дано' as text"), tmp_path / "queries")
     run("index", "clean", "index")
     assert run("search", "queries", "found", "--index", tmp_path / "index", columns=["rank", "doc_id"]) == [(1, 2)]
+    run("index", "clean", "index", "--load-id", "again")
+    assert run("search", "queries", "twice", "--index", tmp_path / "index", columns=["doc_id"]) == [(2,), (2,)]

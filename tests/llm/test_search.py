@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from playledger.llm.postings import build_index, read_index
+from playledger.llm.postings import build_index, extend_index, read_index
 from playledger.llm.queries import benchmark_matches
 from playledger.llm.search import Ranking, search
 from playledger.llm.top_scores import Cursor, Postings, best_documents
@@ -78,6 +78,19 @@ def test_a_stored_index_is_replaced_whole(spark, tmp_path):
     assert values(search(read_index(spark, str(tmp_path)), items(spark, [(0, "old pear")])), "doc_id") == [3]
 
 
+def test_an_index_that_grew_by_loads_ranks_like_scoring_every_document(spark, tmp_path):
+    folder, loads = str(tmp_path), [documents(spark, corpus()[first::3]) for first in range(3)]
+    with pytest.raises(FileNotFoundError):
+        extend_index(loads[0], folder, "too-early")
+    build_index(documents(spark, []), folder)
+    extend_index(loads[2], folder, "monday")
+    first_files = set(build_index(loads[0], folder, shard_bytes=2000).inputFiles())
+    for load_id, load in ("monday", loads[1]), ("idle", loads[1].limit(0)), ("friday", loads[2]), ("monday", loads[1]):
+        index = extend_index(load, folder, load_id, shard_bytes=2000)
+    assert first_files < set(index.inputFiles())
+    assert Counter(values(search(index, items(spark, QUERIES)))) == Counter(brute_force(corpus(), QUERIES, Ranking()))
+
+
 def test_a_term_of_every_document_in_a_large_corpus_weighs_nothing(spark):
     index = build_index(spark.range(600).selectExpr("id as doc_id", "'same' as text"))
     assert search(index, items(spark, [(0, "same")])).collect() == []
