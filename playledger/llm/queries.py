@@ -10,7 +10,7 @@ from playledger.llm.mixing import Recipe, mix_sources, weights_in_turn
 from playledger.llm.page_archive import archive_inventory, archive_pages
 from playledger.llm.pieces import encode_pieces
 from playledger.llm.postings import build_index
-from playledger.llm.quality_rules import judge_documents
+from playledger.llm.quality_rules import clean_documents, judge_documents
 from playledger.llm.search import search
 from playledger.llm.secret_scan import BASE_RULES, find_secrets
 from playledger.llm.simhash import simhash_groups
@@ -121,6 +121,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that the quality rules keep, without the lines that are too frequent in their source."""
+    return clean_documents(read_table(spark, data_dir).select("doc_id", "source", "text"))
+
+
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best, which is where it would have leaked into the corpus."""
     return search(build_index(read_table(spark, data_dir)), read_table(spark, data_dir, "benchmark"))

@@ -1,8 +1,8 @@
+-- uses: judged_lines
 -- Compares windows and lines as texts, without hashes.
 WITH texts AS (
-    SELECT doc_id, source, coalesce(text, '') AS text,
-           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-           count(*) OVER (PARTITION BY source) AS host_size
+    SELECT doc_id, coalesce(text, '') AS text,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), repeated AS (
     SELECT doc_id, start
@@ -14,19 +14,11 @@ WITH texts AS (
     SELECT doc_id, count(DISTINCT place) AS n
     FROM (SELECT doc_id, unnest(range(start, start + 8)) AS place FROM repeated)
     GROUP BY doc_id
-), lines AS (
-    SELECT *, regexp_extract_all(line, '[^\x20\x09-\x0D]+') AS words
-    FROM (SELECT doc_id, source, host_size, unnest(string_split(text, chr(10))) AS line FROM texts)
-), counted AS (
-    SELECT *, count(DISTINCT doc_id) OVER (
-                  PARTITION BY source, regexp_replace(lower(array_to_string(words, ' ')), '[0-9]+', '0', 'g')) AS holders,
-           holders > 10 OR (holders >= 3 AND 2 * holders > host_size) AS goes
-    FROM lines
-    WHERE len(words) > 0
 ), by_line AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS repeats, count(*) FILTER (goes) AS gone,
            sum(len(words)) FILTER (NOT goes) AS words_left
-    FROM counted
+    FROM judged_lines
+    WHERE len(words) > 0
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

@@ -8,7 +8,7 @@ import pytest
 
 from playledger.llm import quality_rules
 from playledger.llm.quality_rules import Limits, clean_documents, host_of, judge_documents
-from playledger.llm.queries import quality_verdicts
+from playledger.llm.queries import cleaned_documents, quality_verdicts
 from playledger.plain_sql import script
 from playledger.sources.folders import materialize
 from tests.builders import values
@@ -109,3 +109,10 @@ def test_the_query_equals_its_sql_and_runs_no_python(spark, data_root, monkeypat
     assert_matches_sql(verdicts, script("quality_verdicts"), data_dir, ["documents"])
     assert not re.search("Python|Arrow|Pandas|RDD", "".join([*plans, plan_of(verdicts)]))
     assert sum("text:string" in plan for plan in [*plans, plan_of(verdicts)]) == 1
+
+
+def test_the_cleaned_texts_equal_their_sql(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    cleaned = cleaned_documents(spark, data_dir)
+    assert_matches_sql(cleaned, script("cleaned_documents"), data_dir, ["documents"])
+    assert not re.search("Python|Arrow|Pandas|RDD", plan_of(cleaned))
