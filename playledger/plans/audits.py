@@ -29,6 +29,10 @@ class AuditLog:
         run = self._runs.latest()
         return run and Audit(**self._runs.note(run))
 
+    def latest_run_id(self) -> str | None:
+        run = self._runs.latest()
+        return run and run.label
+
     def read(self) -> DataFrame:
         """One row per ``run_number`` and ``rule_name``: whether the run ``evaluated`` the rule and was ``published``.
 

@@ -91,7 +91,11 @@ def build(
 
 
 def recheck(
-    warehouse: Warehouse, stored: Mapping[str, DataFrame], rebuilt: Collection[str], by_rule: Mapping[str, int]
+    warehouse: Warehouse,
+    stored: Mapping[str, DataFrame],
+    rebuilt: Collection[str],
+    by_rule: Mapping[str, int],
+    label: str = "run",
 ) -> None:
     """Run the checks on the ``rebuilt`` tables and those that point at them, and store them with the rules' failures.
 
@@ -108,7 +112,7 @@ def recheck(
         rerun = [f"{check.kind} {check.table} {check.columns[0]}" for check in checks]
         rerun += [f"rule {rule}" for rule in by_rule]
         results = results.union(table.read().where(~F.concat_ws(" ", "kind", "subject", "column_name").isin(rerun)))
-    log_results(table.replace(results))
+    log_results(table.replace(results, label))
 
 
 def build_tables(

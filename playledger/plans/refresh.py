@@ -22,7 +22,8 @@ def refresh(studio: Studio, warehouse: Warehouse, tables: Collection[str], block
 
     The versions are written out of sight, and every business rule that reads one is run on it. If a ``blocking``
     rule fails they are discarded. Either way the results are added to ``warehouse.audits``. That record comes
-    before any table is published, so if the run stops among its tables, the next refresh publishes the rest.
+    before any table is published, so if the run stops among its tables, the next refresh publishes the rest
+    and stores their check results.
     """
     if unknown := ({*tables} - CONTROL_COLUMNS.keys()) | ({*blocking} - RULES.keys()):
         raise ValueError(f"neither a table to refresh nor a rule: {', '.join(sorted(unknown))}")
@@ -50,13 +51,12 @@ def refresh(studio: Studio, warehouse: Warehouse, tables: Collection[str], block
     warehouse.audits.record(audit := Audit(failures, is_cleared, cleared), run_id)
     if is_cleared:
         publish_cleared(warehouse)
-        recheck(warehouse, offered, tables, failures)
     return audit
 
 
 def publish_cleared(warehouse: Warehouse) -> None:
-    """Publish what the latest audit cleared, as far as that has not happened, and bring the names up to date."""
-    if (audit := warehouse.audits.latest()) is None:
+    """Publish what the latest audit cleared, with its names and check results, as far as that has not happened."""
+    if (audit := warehouse.audits.latest()) is None or not audit.cleared:
         return
     for name, folder in audit.cleared.items():
         versions = warehouse.table(name).versions
@@ -65,3 +65,6 @@ def publish_cleared(warehouse: Warehouse) -> None:
             versions.publish(draft)
     for name in audit.cleared:
         warehouse.update_names(name)
+    run_id, results = warehouse.audits.latest_run_id(), warehouse.table("quality_results").versions
+    if all(version.label != run_id for version in results.published()):
+        recheck(warehouse, warehouse.stored(), audit.cleared, audit.failures, run_id)

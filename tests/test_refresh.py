@@ -105,6 +105,20 @@ def test_a_refresh_that_stops_among_its_tables_is_finished_by_the_next(studio, w
     assert [warehouse.read(name).count() for name in tables] == [1, 1]
 
 
+def test_a_refresh_that_stops_before_its_check_results_gets_them_from_the_next(studio, warehouse, monkeypatch):
+    def failed_rules():
+        return values(warehouse.read("quality_results").where("kind = 'rule' and not passed"), "subject")
+
+    refresh(studio(transactions=[{}]), warehouse, ["transaction_facts"])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("playledger.plans.refresh.recheck", lambda *_: 1 / 0)
+        refresh(studio(transactions=[{}, {}, REFUND]), warehouse, ["transaction_facts"])
+    assert (warehouse.read("transaction_facts").count(), failed_rules()) == (3, [])
+    refresh(studio(), warehouse, [])
+    assert failed_rules() == [NET_RULE]
+    assert len(warehouse.table("quality_results").versions.published()) == 2
+
+
 def test_an_unknown_rule_cannot_block(studio, warehouse):
     with pytest.raises(ValueError, match="check_everything"):
         refresh(studio(), warehouse, ["monetization"], ["check_everything"])
