@@ -161,7 +161,11 @@ def _advance(spark: SparkSession, args: argparse.Namespace) -> None:
     """Advance a stored player dimension by a load, which has all players and titles but only new activity."""
     studio = _studio(spark, args)
     load = studio.raw("raw_play_sessions"), studio.raw("raw_transactions")
-    _deliver(PlayerStore(studio, args.target, args.buckets).refresh(*load, args.as_of), args)
+    store = PlayerStore(studio, args.target, args.buckets)
+    dimension = store.refresh(*load, args.as_of)
+    if args.schema:
+        store.register(args.schema)
+    _deliver(dimension, args)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -268,6 +272,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("target", help="folder of the stored dimension and its rollups")
     options.add_argument("--as-of", required=True, type=date.fromisoformat, help="the new analysis date")
     options.add_argument("--buckets", type=int, help="for a new target; by default they suit the player feed")
+    options.add_argument("--schema", help="catalog schema in which the bucketed tables get lasting names")
 
     options = command("merge", _merge, feeds, result)
     options.add_argument("load", help="Parquet file or folder of raw sessions")

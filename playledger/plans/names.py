@@ -11,6 +11,7 @@ files of such a table per session. A session that has read one needs ``REFRESH T
 
 import posixpath
 import re
+from collections.abc import Callable
 from itertools import takewhile
 from zlib import crc32
 
@@ -22,7 +23,7 @@ from playledger.functions.text import sql_literal
 from playledger.operators.joins import union_all
 from playledger.settings import Settings
 from playledger.sources.feeds import FEEDS, conformed_columns, declared_types, read_feed
-from playledger.sources.folders import full_path
+from playledger.sources.folders import Version, full_path
 from playledger.sources.history_log import HistoryLog
 from playledger.sources.tables import Table
 from playledger.warehouse.cleaning import DELIVERY_ORDER, cleaned_columns
@@ -43,23 +44,42 @@ def register_table(table: Table | HistoryLog, schema: str, name: str, as_table:
     elif isinstance(table, HistoryLog):
         _define_view(spark, full_name, DESCRIPTIONS[name], table.query())
     else:
-        query = f"select {', '.join(table.contract.schema.names)} from {_version_table(table, schema, name)}"
+        entry = _version_table(spark, schema, name, table.location(), lambda new: _create_table(table, new, name))
+        query = f"select {', '.join(table.contract.schema.names)} from {entry}"
         _define_view(spark, full_name, DESCRIPTIONS[name], query)
 
 
-def _version_table(table: Table, schema: str, name: str) -> str:
-    """Register the current version under a name of its own, and return that.
+def create_schema(spark: SparkSession, schema: str) -> None:
+    if not re.fullmatch(r"\w+", schema, re.ASCII):
+        raise ValueError(f"a schema name holds only letters, digits and _, unlike {schema!r}")
+    spark.sql(f"create schema if not exists `{schema}`")
+
+
+def register_version(
+    spark: SparkSession, schema: str, name: str, description: str, version: Version, definition: str
+) -> None:
+    """Point a view at a table of ``version``, given by its ``definition``. Readers see its buckets through the view."""
+
+    def create(entry: str) -> None:
+        spark.sql(f"create table {entry} {definition} tblproperties ('{_MARK}' = 'version')")
+
+    entry = _version_table(spark, schema, name, version.path, create)
+    _define_view(spark, f"`{schema}`.{name}", description, f"select * from {entry}")
+
+
+def _version_table(spark: SparkSession, schema: str, name: str, folder: str, create: Callable[[str], None]) -> str:
+    """Let ``create`` register the version in ``folder`` under a name of its own, and return that.
 
     The entry before it stays, for queries that are just being planned. Older entries go, but not their files.
     """
-    spark, holder = table.spark, f"`{schema}_versions`"
-    number, _, suffix = posixpath.basename(table.location()).split(".")
+    holder = f"`{schema}_versions`"
+    number, _, suffix = posixpath.basename(folder).split(".")
     own = f"{name}_{number}_{suffix}"
     spark.sql(f"create schema if not exists {holder}")
     listed = (entry.tableName for entry in spark.sql(f"show tables in {holder} like '{name}_*'").collect())
     entries = sorted(entry for entry in listed if re.fullmatch(rf"{name}_\d+_\w+", entry))
     if own not in entries:
-        _create_table(table, f"{holder}.{own}", name)
+        create(f"{holder}.{own}")
         in_use = _view_text(spark, f"`{schema}`.{name}")
         for entry in entries:
             if entry not in in_use and _mark(spark, f"{holder}.{entry}"):

@@ -3,10 +3,11 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playledger.concurrency import run_together
 from playledger.operators.sizing import fitting_partitions
+from playledger.plans.names import create_schema, register_version
 from playledger.plans.studio import Studio
 from playledger.sources.buckets import Buckets
 from playledger.sources.feeds import conform
@@ -15,6 +16,14 @@ from playledger.sources.seen_ids import SeenIds
 from playledger.warehouse import cleaning, dimensions, facts, rollups
 from playledger.warehouse.layouts import PLAYER_DIMENSION
 
+# Each table's name and description in the catalog.
+NAMES = {
+    "accounts": ("players_accounts", "Every account, cleaned and without its email address"),
+    "play": ("players_play", "Lifetime play of each player by title and storefront"),
+    "spend": ("players_spend", "Lifetime spend of each player by revenue stream"),
+    "dimension": ("players_dimension", "Every account with its play, value, payer tier and churn"),
+}
+
 
 class PlayerStore:
     """The player dimension of ``studio``'s players and titles, with the rollups of play and spend behind it.
@@ -30,15 +39,28 @@ class PlayerStore:
         self.studio = studio
         self._first_buckets = buckets
         self._states = Versions(studio.spark, f"{folder}/states")
+        # One empty version for each catalog schema that the tables are registered in, labelled with its name.
+        self._schemas = Versions(studio.spark, f"{folder}/catalog_schemas")
         self._sessions = SeenIds(studio.spark, f"{folder}/seen_sessions", "session_id")
         self._transactions = SeenIds(studio.spark, f"{folder}/seen_transactions", "transaction_id")
 
     def table(self, name: str = "dimension") -> DataFrame:
         """One of the tables as the last finished refresh left it."""
-        if (state := self._states.latest()) is None:
-            raise FileNotFoundError(f"no players have been published at {self._states.path}")
-        note = self._states.note(state)
-        return self._buckets(state).read(self.studio.spark, f"{state.path}/{name}", note["columns"][name])
+        state = self._latest()
+        return self._buckets(state).read(self.studio.spark, *self._stored(state, name))
+
+    def register(self, schema: str) -> list[str]:
+        """Give the tables lasting names in a catalog schema, and return those. Every later refresh moves them on.
+
+        Any session can then join and group them by player in plain SQL, without a shuffle.
+        """
+        state = self._latest()
+        create_schema(self.studio.spark, schema)
+        self._point_names(schema, state)
+        if schema not in self._registered():
+            with self._schemas.publishing(schema):
+                pass
+        return [name for name, _ in NAMES.values()]
 
     def refresh(self, sessions: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
         """Take in a load of raw sessions and transactions, and return the dimension as of a new analysis date.
@@ -79,9 +101,45 @@ class PlayerStore:
             PLAYER_DIMENSION.check_key(stored["dimension"])
             columns = {name: ", ".join(map(" ".join, table.dtypes)) for name, table in stored.items()}
             self._states.annotate(state, {"buckets": buckets.count, "columns": columns})
+        for schema in filter(studio.spark.catalog.databaseExists, self._registered()):
+            self._point_names(schema, state)
         return stored["dimension"]
 
+    def _latest(self) -> Version:
+        if (state := self._states.latest()) is None:
+            raise FileNotFoundError(f"no players have been published at {self._states.path}")
+        return state
+
+    def _stored(self, state: Version, table: str) -> tuple[str, str]:
+        """The folder and the columns of a table."""
+        return f"{state.path}/{table}", self._states.note(state)["columns"][table]
+
+    def _registered(self) -> set[str]:
+        return {version.label for version in self._schemas.published()}
+
+    def _point_names(self, schema: str, state: Version) -> None:
+        spark, buckets = self.studio.spark, self._buckets(state)
+        for table, (name, description) in NAMES.items():
+            definition = buckets.definition(spark, *self._stored(state, table))
+            register_version(spark, schema, name, description, state, definition)
+
     def _buckets(self, state: Version | None) -> Buckets:
         if state is not None:
             return Buckets("player_id", self._states.note(state)["buckets"])
         return Buckets("player_id", self._first_buckets or fitting_partitions(self.studio.players))
+
+
+def audience_value(spark: SparkSession, schema: str) -> DataFrame:
+    """By title and acquisition channel: its players, their sessions in it, and what they spent on all titles.
+
+    This needs only the registered names. Nothing is shuffled but the partial sums of the result.
+    """
+    return spark.sql(
+        f"""
+        select title_id, acquisition_channel, count(*) as players, count_if(is_payer) as payers,
+               count_if(is_churned) as churned_players, sum(sessions) as sessions,
+               cast(sum(lifetime_net_revenue_usd) as decimal(32,2)) as audience_net_revenue_usd
+        from (select player_id, title_id, sum(sessions) as sessions from `{schema}`.players_play group by all)
+        join `{schema}`.players_dimension using (player_id)
+        group by all"""
+    )

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playledger.plans.build import CONTROL_COLUMNS, build
 from playledger.plans.names import data_dictionary, describe_relations
+from playledger.plans.players import PlayerStore, audience_value
 from playledger.plans.studio import Studio
 from playledger.plans.warehouse import Warehouse
 from playledger.settings import Settings
+from playledger.sources.folders import scratch_folder
 
 
 def build_warehouse(
@@ -54,5 +56,16 @@ def publish_data_dictionary(
     return spark.createDataFrame(data_dictionary(spark.newSession(), schema, list(CONTROL_COLUMNS)).toArrow())
 
 
+def publish_player_store(
+    spark: SparkSession, data_dir: str, target: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """Store and name the player tables in buckets, and ask them in plain SQL what each title's audience is worth."""
+    studio, schema = Studio.from_parquet(spark, data_dir), _schema(schema, target)
+    store = PlayerStore(studio, target or scratch_folder(spark, "players"))
+    store.refresh(studio.raw("raw_play_sessions"), studio.raw("raw_transactions"), studio.settings.as_of)
+    store.register(schema)
+    return audience_value(spark, schema)
+
+
 def _schema(given: str | None, target: str | None) -> str:
     return given or ("playledger" if target else f"playledger_{uuid4().hex[:12]}")

@@ -1,12 +1,11 @@
 """A folder of stored tables, each in a subfolder of its name."""
 
-import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.plans.audits import AuditLog
-from playledger.plans.names import register_cleaned_feeds, register_table
+from playledger.plans.names import create_schema, register_cleaned_feeds, register_table
 from playledger.plans.studio import Studio
 from playledger.quality.declared import TABLE_CHECKS
 from playledger.quality.observed import row_measures
@@ -77,9 +76,7 @@ class Warehouse:
 
         The names are views, unless ``as_tables``; ``plans.names`` tells the difference.
         """
-        if not re.fullmatch(r"\w+", schema, re.ASCII):
-            raise ValueError(f"a schema name holds only letters, digits and _, unlike {schema!r}")
-        self.spark.sql(f"create schema if not exists `{schema}`")
+        create_schema(self.spark, schema)
         names = [name for name in DESCRIPTIONS if self.table(name).exists()]
         for name in names:
             register_table(self.table(name), schema, name, as_tables)

@@ -34,12 +34,16 @@ class Buckets:
 
     def read(self, spark: SparkSession, path: str, columns: str) -> DataFrame:
         with _passing_name(spark) as name:
-            spark.sql(
-                f"create table {name} ({columns}) using parquet clustered by ({self.key}) sorted by ({self.key}) "
-                f"into {self.count} buckets location {sql_literal(full_path(spark, path))}"
-            )
+            spark.sql(f"create table {name} {self.definition(spark, path, columns)}")
             return spark.table(name)
 
+    def definition(self, spark: SparkSession, path: str, columns: str) -> str:
+        """What follows the name in a ``CREATE TABLE`` for the rows that were written to ``path``."""
+        return (
+            f"({columns}) using parquet clustered by ({self.key}) sorted by ({self.key}) "
+            f"into {self.count} buckets location {sql_literal(full_path(spark, path))}"
+        )
+
 
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:

@@ -3,7 +3,7 @@
 import pytest
 
 from playledger.plain_sql import script
-from playledger.plans.players import PlayerStore
+from playledger.plans.players import PlayerStore, audience_value
 from playledger.plans.studio import Studio
 from playledger.sources.buckets import Buckets
 from playledger.sources.seen_ids import SeenIds
@@ -49,6 +49,24 @@ def test_repeats_add_nothing_and_a_late_account_finds_its_past(studio, tmp_path,
     assert values(store.refresh(*load(second), AS_OF), *shown) == [(1, 0, True), (2, 20, True)]
 
 
+def test_another_session_joins_the_names_without_a_shuffle_and_sees_each_refresh(spark, studio, tmp_path):
+    def refresh(sessions):
+        feeds = studio(players=[{}], play_sessions=[{}] * sessions, transactions=[{}])
+        store = PlayerStore(feeds, str(tmp_path), buckets=3)
+        store.refresh(*load(feeds), AS_OF)
+        return store
+
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    first, *others = (f"gamers.{name}" for name in refresh(1).register("gamers"))
+    plan = plan_of(reader.sql(f"from {first} " + " ".join(f"join {name} using (player_id)" for name in others)))
+    assert plan.count("Bucketed: true") == 4 and "Exchange" not in plan
+    assert plan_of(audience_value(reader, "gamers")).count("Exchange") == 1
+    assert values(audience_value(reader, "gamers"), "sessions", "audience_net_revenue_usd") == [(1, 10)]
+    refresh(3)
+    assert values(audience_value(reader, "gamers"), "sessions", "audience_net_revenue_usd") == [(3, 10)]
+
+
 def ids(spark, start, end):
     return spark.range(start, end).selectExpr("md5(string(id)) as session_id")
 
