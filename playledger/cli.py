@@ -110,7 +110,13 @@ def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _roll_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute named metrics, exactly, from stored daily summaries."""
-    _deliver(DailySummaries(spark, args.summaries).metrics(args.metrics, args.grain, args.by, args.where), args)
+    summaries = DailySummaries(spark, args.summaries)
+    if args.trailing is None:
+        _deliver(summaries.metrics(args.metrics, args.grain, args.by, args.where), args)
+    elif args.grain:
+        raise ValueError("trailing windows end on every day, and take no --grain")
+    else:
+        _deliver(summaries.trailing(args.metrics, args.trailing, args.by, args.where), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -231,7 +237,9 @@ def _parser() -> argparse.ArgumentParser:
     options = command("summarize", _summarize, feeds)
     options.add_argument("target", help="folder of the daily summaries")
     options.add_argument("--load-id", required=True, help="a load whose id came before adds nothing")
-    command("roll-up", _roll_up, summaries, request, result)
+
+    options = command("roll-up", _roll_up, summaries, request, result)
+    options.add_argument("--trailing", type=int, metavar="DAYS", help="over so many days up to each day")
 
     options = command("metrics", _metrics, feeds, request, result)
     options.add_argument("--warehouse", help="read the facts stored here instead of computing them")

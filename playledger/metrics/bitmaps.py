@@ -6,9 +6,9 @@ union of its bitmaps. A bitmap is cut into buckets of 32,768 players, each a row
 a task grows with the audience of a title.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.concurrency import run_together
@@ -43,11 +43,14 @@ class DailySummaries:
     """The sums and player bitmaps behind all metrics, by day, title and storefront, added load by load.
 
     A load is published whole or not at all. Summaries merge, so late rows need no rewrite of their day.
+    They do leave a day in many pieces, so the summaries are folded once ``fold_every`` folders would have to be read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str, fold_every: int = 30) -> None:
+        self.spark, self.fold_every = spark, fold_every
         self._loads = Versions(spark, folder)
+        # Each is noted with the number of the last load that it holds.
+        self._folds = Versions(spark, f"{folder}/folded")
 
     def add_load(self, load: Studio, load_id: str) -> None:
         """Summarize the feeds of one load, but for the sessions and transactions that an earlier load delivered."""
@@ -71,18 +74,37 @@ class DailySummaries:
             return
         days = run_together(self.spark, lambda fact: materialize(_player_days(fact, facts[fact]), fact), TIME_AXES)
         players = union_all(rows.select("player_id") for rows in days.values()).dropna().distinct()
-        if earlier:
-            players = players.join(self._read("numbers", earlier), "player_id", "left_anti")
+        if parts := self._parts():
+            players = players.join(self._read("numbers", parts), "player_id", "left_anti")
         players, numbered = materialize(players, "new-players"), self._loads.note(earlier[-1]) if earlier else 0
 
         with self._loads.publishing(load_id, note=numbered + players.count()) as load:
             with_numbers(players, "player_id", after=numbered).write.parquet(f"{load.path}/numbers")
-            numbers = self._read("numbers", [*earlier, load])
+            numbers = self._read("numbers", [*parts, load])
 
             def store(fact: str) -> None:
                 _summaries(fact, days[fact].join(numbers, "player_id", "left")).write.parquet(f"{load.path}/{fact}")
 
             run_together(self.spark, store, days)
+        if len(self._parts()) >= self.fold_every:
+            self.fold()
+
+    def fold(self) -> None:
+        """Merge all loads into one row for each cell, in order of date, so that a filter on the date skips the rest.
+
+        No answer changes, and players keep their numbers. The loads stay, as the record of what has come.
+        """
+        if len(parts := self._parts()) < 2:
+            return
+
+        def merged(fact: str) -> DataFrame:
+            cell = [TIME_AXES[fact], *DIMENSIONS, "bucket"]
+            pieces = self._read(fact, parts).repartitionByRange(*cell)
+            return _merged(fact, pieces, cell).to(pieces.schema).sortWithinPartitions(*cell)
+
+        tables = {fact: merged(fact) for fact in TIME_AXES} | {"numbers": self._read("numbers", parts)}
+        with self._folds.publishing("loads", note=parts[-1].number) as folded:
+            run_together(self.spark, lambda name: tables[name].write.parquet(f"{folded.path}/{name}"), tables)
 
     def metrics(
         self,
@@ -92,16 +114,39 @@ class DailySummaries:
         where: Column | str | None = None,
     ) -> DataFrame:
         """The rows that ``compute_metrics`` gives on the facts. ``by`` and ``where`` may use the ``DIMENSIONS``."""
-        measures = measures_behind(metrics)
         keys = ["period_start", *by] if grain else list(by)
-        aggregates = []
-        for fact in dict.fromkeys(measure.fact for measure in measures.values()):
-            own = {name: measure for name, measure in measures.items() if measure.fact == fact}
-            buckets = self._cells(fact, grain, by, where).groupBy(*keys, "bucket")
-            counted = buckets.agg(*(_within_bucket(name, measure).alias(name) for name, measure in own.items()))
-            aggregates.append(counted.groupBy(*keys).agg(*map(_total, own)))
-        combined = aggregates[0] if len(aggregates) == 1 else align(keys, *aggregates)
-        return combined.select(*keys, *map(final_value, metrics))
+
+        def periods(fact: str) -> DataFrame:
+            return _merged(fact, self._cells(fact, grain, by, where), [*keys, "bucket"])
+
+        return _answer(metrics, keys, periods)
+
+    def trailing(
+        self, metrics: Sequence[str], days: int, by: Sequence[str] = (), where: Column | str | None = None
+    ) -> DataFrame:
+        """Like ``metrics``, but over the so many ``days`` up to and including each ``window_end``.
+
+        A day appears if its window holds any row. The window slides along each bucket of a group, so a longer one
+        shuffles no more bitmaps, and what one task must sort is bounded by the calendar.
+        """
+        if days < 1:
+            raise ValueError(f"a window must have at least one day, unlike {days}")
+        day, in_order = F.col("day"), Window.partitionBy(*by, "bucket").orderBy("day")
+
+        def windows(fact: str) -> DataFrame:
+            cells = self._cells(fact, None, by, where).withColumn("day", F.unix_date(TIME_AXES[fact]))
+            merges = _merges(fact)
+            # Windows also end on the quiet days after a cell, which get an empty one.
+            return (
+                _merged(fact, cells.dropna(subset="day"), [*by, "bucket", "day"])
+                .withColumn("reach", F.least(F.lead(day).over(in_order), day + days) - 1)
+                .withColumn("end", F.explode(F.sequence(day, "reach")))
+                .withColumns({name: F.when(F.col("end") == day, F.col(name)) for name in merges})
+                .withColumns({"day": F.col("end"), "window_end": F.date_from_unix_date("end")})
+                .withColumns({name: merge.over(in_order.rangeBetween(1 - days, 0)) for name, merge in merges.items()})
+            )
+
+        return _answer(metrics, ["window_end", *by], windows)
 
     def turnover(self, grain: str, by: Sequence[str] = (), metric: str = "monthly_active_players") -> DataFrame:
         """Each period's ``players``: those ``retained`` from the period before, those ``gained``, and those ``lost``.
@@ -130,14 +175,21 @@ class DailySummaries:
     def _cells(self, fact: str, grain: str | None, by: Sequence[str], where: Column | str | None) -> DataFrame:
         if lacking := [name for name in by if name not in DIMENSIONS]:
             raise ValueError(f"daily summaries cannot be grouped by {', '.join(lacking)}")
-        cells = self._read(fact, self._loads.published())
+        cells = self._read(fact, self._parts())
         cells = cells if where is None else cells.where(where)
         return cells.withColumn("period_start", period_start(TIME_AXES[fact], grain)) if grain else cells
 
-    def _read(self, name: str, loads: Sequence[Version]) -> DataFrame:
-        if not loads:
+    def _parts(self) -> list[Version]:
+        """What holds every summary once: the latest fold, if any, and the loads since."""
+        if (folded := self._folds.latest()) is None:
+            return self._loads.published()
+        last_folded = self._folds.note(folded)
+        return [folded, *(load for load in self._loads.published() if load.number > last_folded)]
+
+    def _read(self, name: str, parts: Sequence[Version]) -> DataFrame:
+        if not parts:
             raise FileNotFoundError(f"no summaries have been published at {self._loads.path}")
-        return self.spark.read.parquet(*(f"{load.path}/{name}" for load in loads))
+        return self.spark.read.parquet(*(f"{part.path}/{name}" for part in parts))
 
 
 def _player_days(fact: str, rows: DataFrame) -> DataFrame:
@@ -159,9 +211,25 @@ def _summaries(fact: str, player_days: DataFrame) -> DataFrame:
     )
 
 
-def _within_bucket(name: str, measure: Sum | Players) -> Column:
-    """Buckets share no players, so their counts add up like sums."""
-    return F.sum(name) if isinstance(measure, Sum) else F.bitmap_count(F.bitmap_or_agg(_BITMAPS[measure]))
+def _merges(fact: str) -> dict[str, Column]:
+    """For each stored sum and bitmap, the aggregate that merges cells of one bucket."""
+    sums = {name: F.sum(name) for name, measure in _SUMS.items() if measure.fact == fact}
+    return sums | {name: F.bitmap_or_agg(name) for measure, name in _BITMAPS.items() if measure.fact == fact}
+
+
+def _merged(fact: str, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return cells.groupBy(*keys).agg(*(merge.alias(name) for name, merge in _merges(fact).items()))
+
+
+def _answer(metrics: Sequence[str], keys: Sequence[str], buckets_of: Callable[[str], DataFrame]) -> DataFrame:
+    """The metrics by ``keys``, from each fact's row per key and bucket. Buckets share no players, so counts add up."""
+    measures, aggregates = measures_behind(metrics), []
+    for fact in dict.fromkeys(measure.fact for measure in measures.values()):
+        own = {name: measure for name, measure in measures.items() if measure.fact == fact}
+        counts = {name: F.bitmap_count(_BITMAPS[measure]) for name, measure in own.items() if measure in _BITMAPS}
+        aggregates.append(buckets_of(fact).withColumns(counts).groupBy(*keys).agg(*map(_total, own)))
+    combined = aggregates[0] if len(aggregates) == 1 else align(keys, *aggregates)
+    return combined.select(*keys, *map(final_value, metrics))
 
 
 def _total(name: str) -> Column:

@@ -111,6 +111,17 @@ def weekly_player_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnover.withColumnRenamed("period_start", "week_start_date")
 
 
+def trailing_title_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's exact players, payers and revenue over the last 7 and 28 days, day by day, from daily bitmaps."""
+    summaries = _summarize(Studio.from_parquet(spark, data_dir))
+    metrics = ["monthly_active_players", "session_count", "paying_players", "net_revenue", "payer_conversion_rate"]
+    answers = (
+        summaries.trailing(metrics, days, ["title_id"]).withColumn("window_days", F.lit(days)) for days in (7, 28)
+    )
+    rows = union_all(answers).select("window_days", "window_end", "title_id", *metrics)
+    return rows.withColumnRenamed("monthly_active_players", "active_players")
+
+
 def _summarize(studio: Studio) -> DailySummaries:
     summaries = DailySummaries(studio.spark, scratch_folder(studio.spark, "daily-summaries"))
     summaries.add({SESSIONS: studio.enriched_sessions, TRANSACTIONS: studio.transaction_facts}, "all")

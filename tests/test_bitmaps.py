@@ -1,13 +1,14 @@
 """Metrics from stored daily bitmaps equal those from the facts."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from playledger.metrics.bitmaps import DailySummaries
-from playledger.metrics.definitions import METRICS, SESSIONS, TRANSACTIONS
+from playledger.metrics.definitions import METRICS, SESSIONS, TIME_AXES, TRANSACTIONS
 from playledger.metrics.evaluation import compute_metrics
 from playledger.operators.numbering import with_numbers
 from playledger.plans.studio import Studio
-from playledger.sources.folders import materialize
+from playledger.sources.folders import Versions, materialize
 from tests.builders import values
 from tests.comparing import plan_of
 
@@ -38,6 +39,43 @@ def test_all_metrics_equal_those_of_the_facts(facts, summaries, request_):
     assert "player_id" not in plan_of(found)
 
 
+@pytest.mark.parametrize("request_", [(1, []), (9, ["title_id"], "title_id <> 'T1'")], ids=str)
+def test_trailing_metrics_equal_those_of_the_facts_copied_into_each_window(facts, summaries, request_):
+    days, *grouping = request_
+    copied = {
+        fact: facts[fact].withColumn(axis, F.explode(F.sequence(axis, F.date_add(axis, days - 1))))
+        for fact, axis in TIME_AXES.items()
+    }
+    found = summaries.trailing(list(METRICS), *request_).withColumnRenamed("window_end", "period_start")
+    expected = compute_metrics(copied, list(METRICS), "day", *grouping)
+    assert found.dtypes == expected.dtypes and values(found) == values(expected) != []
+
+
+def test_folding_changes_no_answer_and_leaves_one_row_for_each_cell(spark, facts, tmp_path):
+    stored = DailySummaries(spark, str(tmp_path), fold_every=2)
+
+    def add(load):
+        stored.add({name: rows.where(f"pmod(hash(*), 3) = {load}") for name, rows in facts.items()}, f"load-{load}")
+
+    def folders_read():
+        found = stored.metrics(list(METRICS), "month")
+        assert values(found) == expected
+        return sorted(folder.split(".")[1] for folder in {file.split("/")[-3] for file in found.inputFiles()})
+
+    expected = values(compute_metrics(facts, list(METRICS), "month"))
+    add(0)
+    add(1)
+    stored.fold_every = 30
+    add(2)
+    add(0)
+    assert folders_read() == ["load-2", "loads"]
+    stored.fold()
+    assert folders_read() == ["loads"]
+    folded = spark.read.parquet(f"{Versions(spark, f'{tmp_path}/folded').latest().path}/{SESSIONS}")
+    cells = folded.select("session_date", "title_id", "platform_id", "bucket").collect()
+    assert len(cells) == len(set(cells))
+
+
 def test_a_row_that_comes_again_in_a_later_load_counts_once(spark, studio, tmp_path):
     stored = DailySummaries(spark, str(tmp_path))
     for count in (1, 2):
@@ -50,9 +88,11 @@ def test_what_the_summaries_lack_is_refused(summaries):
         summaries.metrics(["session_count"], by=["network_type"])
     with pytest.raises(ValueError, match="not a count of players"):
         summaries.turnover("week", metric="arppu")
+    with pytest.raises(ValueError, match="at least one day"):
+        summaries.trailing(["session_count"], 0)
 
 
-def test_turnover_spans_many_buckets(spark, facts, tmp_path):
+def test_turnover_and_windows_span_many_buckets(spark, facts, tmp_path):
     def players(first, last, day):
         one = facts[SESSIONS].limit(1).drop("player_id", "session_date")
         return one.selectExpr("*", f"date '{day}' as session_date", f"explode(sequence({first}, {last})) as n")
@@ -65,6 +105,7 @@ def test_turnover_spans_many_buckets(spark, facts, tmp_path):
         (30_000, 20_000, 10_000, 50_000),
         (0, 0, 0, 30_000),
     ]
+    assert [row[1] for row in values(stored.trailing(["monthly_active_players"], 2))] == [70_000, 80_000, 30_000]
 
 
 def test_numbers_have_no_gaps_and_ignore_the_order_of_rows(spark):

@@ -83,6 +83,8 @@ def test_ingest_refresh_and_compare(feeds, run, tmp_path):
 def test_summarize_roll_up_and_advance(feeds, run, tmp_path):
     assert main(["summarize", feeds, str(tmp_path / "days"), "--load-id", "first"]) == 0
     assert values(run("roll-up", tmp_path / "days", "monthly_active_players", "arppu")) == [(1, 20)]
+    windows = run("roll-up", tmp_path / "days", "session_count", "--trailing", "3")
+    assert values(windows, "session_count") == [1, 1, 1]
     players = run("advance", feeds, tmp_path / "players", "--as-of", "2026-01-12")
     assert values(players, "days_since_last_session") == [2]
 
