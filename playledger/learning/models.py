@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.sources.folders import Versions
+from playledger.sources.folders import Versions, scratch_folder
 
 Features = Mapping[str, str]
 
@@ -35,8 +35,14 @@ def fit(estimator: Estimator, examples: DataFrame, features: Features, label: st
 
 
 def fit_classifier(examples: DataFrame, features: Features, label: str) -> PipelineModel:
-    """A logistic regression, whose probabilities are calibrated without a further step."""
-    return fit(LogisticRegression(regParam=0.002, tol=1e-3, maxIter=25), examples, features, label)
+    """A logistic regression, whose probabilities are calibrated without a further step.
+
+    It is saved and loaded again to shed its training summary. That holds the session, which Spark 4.1 cannot
+    send to the scoring tasks once any write in it has been observed.
+    """
+    path = f"{scratch_folder(examples.sparkSession, 'classifier')}/model"
+    fit(LogisticRegression(regParam=0.002, tol=1e-3, maxIter=25), examples, features, label).save(path)
+    return PipelineModel.load(path)
 
 
 def probability() -> Column:

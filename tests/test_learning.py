@@ -6,6 +6,7 @@ import pytest
 
 from playledger.learning import cheats, churn, early_value, queries, recommendations, segments
 from playledger.learning.models import load_model
+from playledger.operators.observing import Observer
 from playledger.plain_sql import script
 from playledger.plans.studio import Studio
 from tests.awkward import awkward_feeds
@@ -180,3 +181,15 @@ def test_models_cope_without_any_history(spark, tmp_path, side_by_side, name):
         assert all(np.isfinite(row[-1]) for row in rows)
 
     side_by_side(check)
+
+
+@pytest.fixture
+def after_an_observed_write(spark):
+    session = spark.newSession()
+    Observer(session.range(3), ["count(*)"]).rows.write.format("noop").mode("append").save()
+    return session
+
+
+def test_churn_is_scored_in_a_session_that_has_observed_a_write(after_an_observed_write, awkward_dir):
+    scores = values(queries.churn_prediction(after_an_observed_write, awkward_dir), "churn_probability")
+    assert scores and all(0 <= score <= 1 for score in scores)
