@@ -193,3 +193,8 @@ def after_an_observed_write(spark):
 def test_churn_is_scored_in_a_session_that_has_observed_a_write(after_an_observed_write, awkward_dir):
     scores = values(queries.churn_prediction(after_an_observed_write, awkward_dir), "churn_probability")
     assert scores and all(0 <= score <= 1 for score in scores)
+
+
+def test_cheats_are_scored_in_a_session_that_has_observed_a_write(after_an_observed_write, awkward_dir):
+    scores = values(queries.cheat_detection(after_an_observed_write, awkward_dir), "cheat_probability")
+    assert scores and all(0 <= score <= 1 for score in scores)
