@@ -41,8 +41,11 @@ LAYERS = (
 )
 TABLE_NAMES = tuple(name for layer in LAYERS for name in layer)
 
-# These start from the same rollup of the session facts, which a build computes only once.
-MONTHLY_PLAY_READERS = {"title_dimension", "monetization", "title_performance", "studio_kpis"}
+# The tables that start from each rollup of the session facts, which is computed once for a version of those.
+ROLLUP_READERS = {
+    "monthly_play": {"title_dimension", "monetization", "title_performance", "studio_kpis"},
+    "player_activity": {"player_dimension"},
+}
 
 # The column of each table whose sum is used to reconcile one build with another.
 CONTROL_COLUMNS = {
@@ -162,11 +165,22 @@ def write_in_layers(
     for layer in LAYERS:
         writer = partial(write_from, studio.reading(stored | shared))
         stored |= run_together(studio.spark, writer, [name for name in layer if name in due])
-        if not shared and len(due & MONTHLY_PLAY_READERS) > 1:
-            shared["monthly_play"] = materialize(studio.reading(stored).monthly_play, "monthly-play")
+        if layer is LAYERS[0]:
+            shared = _play_rollups(studio, warehouse, stored, due)
     return stored
 
 
+def _play_rollups(
+    studio: Studio, warehouse: Warehouse, stored: Mapping[str, DataFrame], due: set[str]
+) -> dict[str, DataFrame]:
+    """The rollups that the ``due`` tables start from. Those of stored session facts serve later runs as well."""
+    source = studio.reading(stored)
+    rollups = warehouse.rollups_of(stored["session_facts"], studio.settings) if "session_facts" in stored else {}
+    missing = [name for name, readers in ROLLUP_READERS.items() if due & readers and name not in rollups]
+    rollups |= run_together(studio.spark, lambda name: materialize(getattr(source, name), name), missing)
+    return rollups
+
+
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's row count and the sum of its control column; histories have no such column."""
     summaries = []
