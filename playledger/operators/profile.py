@@ -1,38 +1,67 @@
 """Column statistics for reconciling one copy of a table with another."""
 
+import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.numbers import or_zero
 from playledger.operators.joins import union_all
+from playledger.operators.sizing import is_small
+from playledger.operators.skew import hot_keys
 
+# About how many distinct values one task is given to hold.
+VALUES_PER_TASK = 500_000
 
-def profile_columns(tables: Mapping[str, DataFrame], table_column: str) -> DataFrame:
+
+def profile_columns(
+    tables: Mapping[str, DataFrame], table_column: str, values_per_task: int = VALUES_PER_TASK
+) -> DataFrame:
     """Rows, nulls, exact distinct values and, for strings, code points of every column.
 
-    Each table is scanned once and unpivoted into cells, and equal cells are counted before the
-    shuffle. A cell has a slot per data type, which saves rendering every value as text. A weightless
-    cell per column keeps the columns of empty tables in the result.
+    Each table is unpivoted into cells, and equal cells are counted. A cell has a slot per data type, which saves
+    rendering every value as text. A weightless cell per column keeps the columns of empty tables in the result.
+
+    Cells of columns with few values, and very common cells, are counted before the shuffle. The others are first
+    dealt to as many tasks as their values need, so that no task's memory grows with a table or its files.
     """
     columns = [(table, name, data_type) for table, rows in tables.items() for name, data_type in rows.dtypes]
     types = dict.fromkeys(["string", *(data_type for *_, data_type in columns)])
     slots = [f"slot_{number}" for number in range(len(types))]
-    entries = defaultdict(list)
-    for position, (table, name, data_type) in enumerate(columns):
-        filled = (f"`{name}`" if slot_type == data_type else f"cast(null as {slot_type})" for slot_type in types)
-        entries[table].append(f"{position}, {', '.join(filled)}")
+    cell = ["position", *slots]
+
+    def cells_of(chosen: Collection[tuple[str, str]]) -> list[DataFrame]:
+        entries = defaultdict(list)
+        for position, (table, name, data_type) in enumerate(columns):
+            if (table, name) in chosen:
+                filled = (f"`{name}`" if kind == data_type else f"cast(null as {kind})" for kind in types)
+                entries[table].append(f"{position}, {', '.join(filled)}")
+        return [
+            tables[table].selectExpr(f"stack({len(own)}, {', '.join(own)}) as ({', '.join(cell)})", "1 as weight")
+            for table, own in entries.items()
+        ]
+
+    def counted(cells: DataFrame) -> DataFrame:
+        return cells.groupBy(*cell).agg(F.sum("weight").alias("copies"))
 
     spark = next(iter(tables.values())).sparkSession
-    cells = [spark.range(0, len(columns), 1, 1).selectExpr("cast(id as int) as position", "0 as weight")]
-    for table, own in entries.items():
-        unpivoted = f"stack({len(own)}, {', '.join(own)}) as (position, {', '.join(slots)})"
-        cells.append(tables[table].selectExpr(unpivoted, "1 as weight"))
+    varied = _varied_columns(tables, values_per_task)
+    few = cells_of({(table, name) for table, name, _ in columns} - varied.keys())
+    weightless = spark.range(0, len(columns), 1, 1).selectExpr("cast(id as int) as position", "0 as weight")
+    dealt = []
+    if varied:
+        many = union_all(cells_of(varied))
+        if hot := hot_keys(many.select(F.struct(*cell).alias("cell")), "cell").shares:
+            is_hot = F.xxhash64(F.struct(*cell)).isin(*hot)
+            few, many = [*few, many.where(is_hot)], many.where(~is_hot)
+        tasks = max(math.ceil(sum(varied.values()) / values_per_task), spark.sparkContext.defaultParallelism)
+        dealt.append(counted(many.repartition(tasks, *cell)))
+    slotted = weightless.withColumns({slot: F.lit(None).cast(kind) for slot, kind in zip(slots, types)})
+    values = union_all([counted(union_all([slotted, *few])), *dealt])
 
     is_null = F.expr(" and ".join(f"{slot} is null" for slot in slots))
-    values = union_all(cells).groupBy("position", *slots).agg(F.sum("weight").alias("copies"))
     statistics = values.groupBy("position").agg(
         F.sum("copies").alias("row_count"),
         F.sum(F.when(is_null, F.col("copies"))).alias("null_count"),
@@ -48,3 +77,19 @@ def profile_columns(tables: Mapping[str, DataFrame], table_column: str) -> DataF
         "distinct_count",
         F.when(data_type == "string", F.col("text_length")).alias("text_length"),
     )
+
+
+def _varied_columns(tables: Mapping[str, DataFrame], values_per_task: int) -> dict[tuple[str, str], int]:
+    """The columns with more than their share of one task's values, and roughly how many. That only routes cells."""
+    estimates = [
+        rows.select(F.lit(table), F.array(*(F.approx_count_distinct(f"`{name}`", 0.2) for name in rows.columns)))
+        for table, rows in tables.items()
+        if not is_small(rows)
+    ]
+    found = union_all(estimate.toDF("table", "counts") for estimate in estimates).collect() if estimates else []
+    return {
+        (table, name): count
+        for table, counts in found
+        for name, count in zip(tables[table].columns, counts)
+        if count * len(counts) > values_per_task
+    }
