@@ -86,7 +86,8 @@ def build(
         failures = rule_failures(studio.reading(stored), only)
         recheck(warehouse, stored, only, failures)
     else:
-        results = feed_report(studio.reading(stored)).unionByName(table_report(stored, warehouse.measured()))
+        checked = studio.reading(stored).using("sessions", studio.sessions_in_place)
+        results = feed_report(checked).unionByName(table_report(stored, warehouse.measured()))
         log_results(results := warehouse.table("quality_results").replace(results))
         failures = dict(results.where("kind = 'rule'").select("subject", "failures").collect())
     warehouse.audits.record(Audit(failures, published=True, cleared={}), run_id or "build")
