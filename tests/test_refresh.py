@@ -18,6 +18,13 @@ NET_RULE = "check_monthly_net_nonnegative"
 REFUND = {"transaction_type": "refund", "transaction_at": "2026-03-10"}
 
 
+@pytest.fixture(scope="module", autouse=True)
+def without_temporary_views(spark):
+    """``SHOW TABLES`` lists those in every schema, and other tests leave some in the shared session."""
+    for view in spark.sql("show views").where("isTemporary").collect():
+        spark.catalog.dropTempView(view.viewName)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "it's here"))
