@@ -30,22 +30,26 @@ def merge_visits(visits: DataFrame) -> DataFrame:
     by the calendar and the catalogue, even for an account that is never idle.
     """
     start = F.col("visit_start_at")
-    extent = [
-        F.min(start).alias("visit_start_at"),
-        F.max("visit_end_at").alias("visit_end_at"),
-        F.sum("sessions").alias("sessions"),
-    ]
+    extent = {"visit_start_at": F.min(start), "visit_end_at": F.max("visit_end_at"), "sessions": F.sum("sessions")}
     slot = time_slot(start, VISIT_GAP_SECONDS)
     in_order = Window.partitionBy("player_id").orderBy(start)
     reach = F.max("visit_end_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    # A window sorts the pieces once more. An aggregate that collects would sort them twice and serialize every set.
+    in_visit = Window.partitionBy("player_id", "visit").orderBy(start)
+    whole_visit = in_visit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         visits.groupBy("player_id", slot, "titles")
-        .agg(*extent)
+        .agg(*(total.alias(name) for name, total in extent.items()))
         .withColumn("after_break", start >= add_seconds(reach, VISIT_GAP_SECONDS))
         .withColumn("visit", F.count_if("after_break").over(in_order))
-        .groupBy("player_id", "visit")
-        .agg(*extent, F.array_distinct(F.flatten(F.collect_set("titles"))).alias("titles"))
-        .drop("visit")
+        .select(
+            "player_id",
+            *(total.over(whole_visit).alias(name) for name, total in extent.items()),
+            F.collect_set("titles").over(whole_visit).alias("titles"),
+            F.row_number().over(in_visit).alias("piece"),
+        )
+        .where("piece = 1")
+        .select("player_id", *extent, F.array_distinct(F.flatten("titles")).alias("titles"))
     )
 
 

@@ -16,6 +16,8 @@ from playledger.streaming.deliveries import SessionLog, deliveries_with_state, r
 from playledger.streaming.job import Feeds, StreamJob, cached
 from playledger.warehouse import cleaning, facts, layouts
 
+_DAYS_PER_MONTH = 31
+
 
 class SessionFactsStream(StreamJob):
     """Keeps the session facts current, against the player and release feeds in ``static_dir``.
@@ -105,7 +107,7 @@ class CrashAlertsStream(StreamJob):
 class VisitsStream(StreamJob):
     """Keeps each player's visits, as sessions extend them, unite them or, when displaced, split them.
 
-    New sessions are merged with the stored visits that they could reach, not with earlier sessions.
+    New sessions are merged with just the stored visits that they reach, not with earlier sessions.
     Only a visit that lost a session is rebuilt from its sessions. Visits are stored by month, and the
     few that cross the end of one are kept together in a part that every batch reads.
     """
@@ -131,24 +133,49 @@ class VisitsStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived, displaced = self.sessions.record(batch, batch_id)
         new = single_session_visits(arrived, self.settings)
-        since, until = add_seconds("visit_start_at", -VISIT_GAP_SECONDS), add_seconds("visit_end_at", VISIT_GAP_SECONDS)
-        months = parts_of(new, month_part(since), month_part(until)) | parts_of(displaced, self.sessions.part)
-        stored = self.table.read(batch_id, months | {self.across_months})
-
-        holds = F.expr("player_id = visitor and session_start_at between visit_start_at and visit_end_at")
-        dissolved = stored.join(displaced.withColumnRenamed("player_id", "visitor"), holds, "left_semi")
-        their_months = parts_of(dissolved, month_part("visit_start_at"), month_part("visit_end_at"))
-        remaining = (
-            self.sessions.standing(batch_id - 1, their_months)
-            .join(dissolved.withColumnRenamed("player_id", "visitor"), holds, "left_semi")
-            .join(displaced, "session_id", "left_anti")
+        with cached(self._touched(new, displaced, batch_id)) as touched:
+            dissolved = touched.where("dissolved").withColumnRenamed("player_id", "visitor")
+            their_months = parts_of(dissolved, month_part("visit_start_at"), month_part("visit_end_at"))
+            holds = F.expr("player_id = visitor and session_start_at between visit_start_at and visit_end_at")
+            remaining = (
+                self.sessions.standing(batch_id - 1, their_months)
+                .join(dissolved, holds, "left_semi")
+                .join(displaced, "session_id", "left_anti")
+            )
+            intact = touched.where("not dissolved").drop("dissolved")
+            pieces = union_all([intact, new, single_session_visits(remaining, self.settings)])
+            self.table.write(batch_id, merge_visits(pieces), deletes=touched)
+
+    def _touched(self, new: DataFrame, displaced: DataFrame, batch_id: int) -> DataFrame:
+        """The stored visits that lie within the gap of a ``new`` one, or are ``dissolved`` by a displaced session.
+
+        They are matched by player and day, so that the work on a busy account is spread over the calendar.
+        """
+        reach = new.select(
+            "player_id",
+            add_seconds("visit_start_at", -VISIT_GAP_SECONDS).alias("since"),
+            add_seconds("visit_end_at", VISIT_GAP_SECONDS).alias("until"),
+            F.lit(False).alias("dissolves"),
+        )
+        lost = displaced.select("player_id", "session_start_at", "session_start_at", F.lit(True))
+        changes = _by_day(reach.union(lost), "since", "until")
+        days = parts_of(changes, F.col("day"))
+        stored = self.table.read(batch_id, {day // _DAYS_PER_MONTH for day in days} | {self.across_months})
+        return (
+            _by_day(stored, "visit_start_at", "visit_end_at")
+            .where(F.col("day").isin(sorted(days)))
+            .join(changes, ["player_id", "day"])
+            .where("visit_end_at >= since and visit_start_at <= until")
+            .groupBy(*stored.columns)
+            .agg(F.max("dissolves").alias("dissolved"))
         )
-
-        reach = new.groupBy(F.col("player_id").alias("visitor")).agg(F.min(since).alias("since"))
-        reopened = stored.join(reach, F.expr("player_id = visitor and visit_end_at > since"), "left_semi")
-        intact = reopened.join(dissolved, list(self.key), "left_anti")
-        pieces = union_all([intact, new, single_session_visits(remaining, self.settings)])
-        self.table.write(batch_id, merge_visits(pieces), deletes=reopened.union(dissolved))
 
     def result(self) -> DataFrame:
         return summarize_visits(self.table.read())
+
+
+def _by_day(rows: DataFrame, first: str, last: str) -> DataFrame:
+    """Each row once for every ``day`` between two of its times. Every month takes the same number of day numbers."""
+    times = {"first_day": first, "last_day": last}
+    bounds = {name: month_part(time) * _DAYS_PER_MONTH + F.dayofmonth(time) - 1 for name, time in times.items()}
+    return rows.withColumns(bounds).withColumn("day", F.explode(F.sequence(*bounds))).drop(*bounds)

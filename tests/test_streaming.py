@@ -177,6 +177,17 @@ def test_a_late_session_unites_two_visits_and_its_displacement_splits_them(deliv
     assert values(deliver("play_visits", play_sessions=[displacing]), "sessions") == [1, 1]
 
 
+def test_a_late_session_rewrites_only_the_visit_that_it_reaches(spark, deliver, tmp_path):
+    starts = ("2026-02-28 23:40", "2026-03-01 09:00", "2026-03-02 09:00", "2026-03-31 23:55")
+    deliver("play_visits", play_sessions=[{"session_start_at": start, "duration_seconds": 600} for start in starts])
+    late = {"session_id": "late", "session_start_at": "2026-03-01 00:15", "duration_seconds": 600}
+    visits = values(deliver("play_visits", play_sessions=[late]), "visit_start_at", "sessions")
+    assert sorted(visits) == list(zip(map(at, starts), (2, 1, 1, 1)))
+    (batch,) = (tmp_path / "job" / "result").glob("*.batch-1.*")
+    for kind in ("rows", "deleted"):
+        assert values(spark.read.parquet(str(batch / kind)), "visit_start_at") == [at(starts[0])]
+
+
 def test_a_later_refund_keeps_the_whale_date_and_an_earlier_one_undoes_it(deliver):
     columns, refund = ("payer_segment", "became_whale_at"), {"transaction_type": "refund"}
     spent = [{"gross_amount_usd": 300}, refund | {"transaction_at": "2026-02-01"}]
